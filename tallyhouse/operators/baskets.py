@@ -1,53 +1,72 @@
-"""Products that are ordered together, as candidates for bundles."""
+"""Products that are ordered together, as candidates for bundles.
+
+Sets grow by one product per pass over the baskets: each task counts how the frequent sets so far
+extend within its own baskets, and Spark adds the counts up (the count distribution of Agrawal and
+Shafer, "Parallel Mining of Association Rules", 1996). Baskets are never regrouped by product, so a
+bestseller makes no hot task. MLlib's FPGrowth does regroup them, and its recursive trees overflow
+the stack on a wholesale order of a few hundred products.
+"""
 
 from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import require_present
+from tallyhouse.operators import itemsets
+from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.session import materialize
-from tallyhouse.sources.tables import empty_table
 
-_RESULT = "products string, set_size int, baskets bigint, support double, lift double"
+cloudpickle.register_pickle_by_value(itemsets)
 
 
 def frequent_product_sets(
-    lines: DataFrame, min_baskets: int = 3, min_support: Decimal = Decimal("0.0002")
+    lines: DataFrame, min_baskets: int = 3, min_support: Decimal = Decimal("0.0002"), sets_per_pass: int = 200_000
 ) -> DataFrame:
     """Every set of two or more products found in at least ``min_baskets`` and ``min_support`` of all baskets.
 
     A basket is the set of an order's mapped products, so the catalogue bounds its size. ``lift`` is
-    how many times more often the set occurs than it would if its products sold independently.
+    how many times more often the set occurs than it would if its products sold independently. About
+    ``sets_per_pass`` sets are sent to the tasks at a time; more of them take more passes.
     """
     orders = require_present(lines, "product_id").groupBy("platform", "order_id")
     baskets = materialize(orders.agg(F.collect_set("product_id").alias("items")).select("items"), "baskets")
-    has_several = F.size("items") > 1
-    all_baskets, mined_baskets = baskets.agg(F.count("*"), F.count_if(has_several)).first()
-    threshold = max(min_baskets, math.ceil(min_support * all_baskets), 1)
-    if mined_baskets < threshold:
-        return empty_table(lines.sparkSession, _RESULT)
-
-    # FPGrowth rounds its threshold up; aiming half a basket low keeps floating point from tipping it over.
-    miner = FPGrowth(
-        minSupport=(threshold - 0.5) / mined_baskets, numPartitions=lines.sparkSession.sparkContext.defaultParallelism
-    )
-    sets = miner.fit(baskets.where(has_several)).freqItemsets.where(has_several)
-    singles = baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
-    members = sets.withColumn("product_id", F.explode("items")).join(singles, "product_id")
-    support = F.col("freq") / all_baskets
+    all_baskets = baskets.count()
+    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_support * all_baskets))
+
+    singles = baskets.select(F.explode("items").alias("product_id")).groupBy(F.array("product_id").alias("items"))
+    levels = [materialize(singles.agg(F.count("*").alias("baskets")).where(is_frequent), "product-sets")]
+    while found := levels[-1].count():
+        larger = baskets.where(F.size("items") > len(levels))
+        passes = math.ceil(found / sets_per_pass)
+        shares = (levels[-1].where(F.pmod(F.xxhash64("items"), F.lit(passes)) == number) for number in range(passes))
+        levels.append(stack(materialize(_extend(sets, larger).where(is_frequent), "product-sets") for sets in shares))
+    return _with_support_and_lift(stack(levels).where(F.size("items") > 1), levels[0], all_baskets)
+
+
+def _extend(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Count the baskets that hold each of a bounded number of ``sets`` and one further product."""
+    count_in_task = partial(itemsets.count_extensions, prefixes=[row["items"] for row in sets.collect()])
     return (
-        members.groupBy("items", "freq")
-        .agg(F.product(F.col("count") / all_baskets).alias("independent_support"))
-        .select(
-            F.array_join(F.sort_array("items"), "+").alias("products"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            support.alias("support"),
-            (support / F.col("independent_support")).alias("lift"),
-        )
+        baskets.mapInArrow(count_in_task, itemsets.EXTENSION_COUNTS)
+        .select("prefix", F.inline(F.arrays_zip("product_id", "baskets")))
+        .groupBy(F.array_append("prefix", F.col("product_id")).alias("items"))
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+
+
+def _with_support_and_lift(sets: DataFrame, singles: DataFrame, all_baskets: int) -> DataFrame:
+    support = F.try_divide("baskets", F.lit(all_baskets))
+    own_supports = singles.select(F.col("items")[0].alias("product_id"), support.alias("own_support"))
+    members = sets.withColumn("product_id", F.explode("items")).join(own_supports, "product_id")
+    return members.groupBy("items", "baskets").agg(F.product("own_support").alias("if_independent")).select(
+        F.array_join("items", "+").alias("products"),
+        F.size("items").alias("set_size"),
+        "baskets",
+        support.alias("support"),
+        (support / F.col("if_independent")).alias("lift"),
     )

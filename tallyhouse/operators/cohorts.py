@@ -32,7 +32,7 @@ def assign_cohort(lines: DataFrame) -> DataFrame:
         identified_orders(lines),
         ["customer_email"],
         spread_by=["order_id", "order_date_utc"],
-        minima={"first_day": dates.utc_day()},
+        first_day=(F.min, dates.utc_day()),
     )
     return tagged.select(
         *lines.columns,

@@ -41,11 +41,11 @@ def _forms_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
-    around = with_group_aggregates(_both_directions(edges), ["node"], ["neighbour"], {"smallest": "neighbour"})
+    around = with_group_aggregates(_both_directions(edges), ["node"], ["neighbour"], smallest=(F.min, "neighbour"))
     return around.where("neighbour > node").selectExpr("neighbour AS node", "least(node, smallest) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its parents at the smallest of those parents."""
-    around = with_group_aggregates(edges, ["node"], ["parent"], {"smallest": "parent"})
+    around = with_group_aggregates(edges, ["node"], ["parent"], smallest=(F.min, "parent"))
     return around.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")

@@ -29,7 +29,7 @@ def resolve_identities(clean_shopify: DataFrame) -> DataFrame:
     )
     # Linking every mailbox of a household to the smallest one connects them all with one edge each.
     billed = sightings.where("name != '' AND zip != ''").select("name", "zip", "mailbox")
-    links = with_group_aggregates(billed, ["name", "zip"], ["mailbox"], {"anchor": "mailbox"})
+    links = with_group_aggregates(billed, ["name", "zip"], ["mailbox"], anchor=(F.min, "mailbox"))
     components = connected_components(links, "mailbox", "anchor").withColumnRenamed("node", "mailbox")
     emails = (
         sightings.groupBy("customer_email", "mailbox")
@@ -37,7 +37,14 @@ def resolve_identities(clean_shopify: DataFrame) -> DataFrame:
         .join(components, "mailbox", "left")
         .select("customer_email", "first_order", F.coalesce("component", "mailbox").alias("person"))
     )
-    minima = {"person_id": "customer_email", "first_day": dates.utc_day("first_order")}
-    return with_group_aggregates(emails, ["person"], ["customer_email"], minima, count="email_count").select(
+    people = with_group_aggregates(
+        emails,
+        ["person"],
+        ["customer_email"],
+        person_id=(F.min, "customer_email"),
+        email_count=(F.sum, F.lit(1)),
+        first_day=(F.min, dates.utc_day("first_order")),
+    )
+    return people.select(
         "customer_email", "person_id", "email_count", dates.period_label("month", "first_day").alias("cohort_month")
     )

@@ -1,0 +1,59 @@
+"""Counting which products accompany given sets of products. Runs inside Spark tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+EXTENSION_COUNTS = "prefix array<string>, product_id array<string>, baskets array<bigint>"
+
+# Baskets are counted in lots of about this many products: more means less to shuffle, and more memory.
+_LOT_ITEMS = 2_000_000
+_OUTPUT_ROWS = 1_000
+
+
+def count_extensions(batches: Iterable[pa.RecordBatch], prefixes: Sequence[list[str]]) -> Iterator[pa.RecordBatch]:
+    """For each sorted prefix and each product that sorts after it, the number of baskets that hold them all."""
+    counted = (row for baskets in _lots(batches) for row in _count_in_lot(baskets, prefixes))
+    while rows := list(islice(counted, _OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _count_in_lot(baskets: pa.ListArray, prefixes: Sequence[list[str]]) -> Iterator[dict]:
+    """Index the baskets by product, so that each prefix visits only the baskets that hold it."""
+    items = baskets.flatten()
+    dictionary = items.unique().sort()
+    products, codes = dictionary.to_numpy(zero_copy_only=False), pc.index_in(items, dictionary).to_numpy()
+    code_of = {product: code for code, product in enumerate(products)}
+    coded_baskets = pa.ListArray.from_arrays(baskets.offsets, codes)
+    owners = pc.list_parent_indices(baskets).to_numpy()[np.argsort(codes, kind="stable")]
+    baskets_with = dict(zip(products, np.split(owners, np.bincount(codes).cumsum()[:-1])))
+    for prefix in prefixes:
+        if all(product in code_of for product in prefix):
+            holders = reduce(_intersect, sorted((baskets_with[product] for product in prefix), key=len))
+            others = coded_baskets.take(holders).flatten().to_numpy()
+            extensions, counts = np.unique(others[others > code_of[prefix[-1]]], return_counts=True)
+            if len(extensions):
+                yield {"prefix": prefix, "product_id": products[extensions], "baskets": counts}
+
+
+def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    lot, size = [], 0
+    for batch in batches:
+        lot.append(batch.column(0))
+        size += len(lot[-1].values)
+        if size >= _LOT_ITEMS:
+            yield pa.concat_arrays(lot)
+            lot, size = [], 0
+    if size:
+        yield pa.concat_arrays(lot)
+
+
+def _intersect(few: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The common values of two sorted arrays, at a cost set by the shorter one."""
+    return few[many.take(np.searchsorted(many, few), mode="clip") == few]

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 4096
 
+Merge = Callable[[Column | str], Column]
+
 
 def with_group_aggregates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    minima: Mapping[str, Column | str],
-    count: str | None = None,
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: tuple[Merge, Column | str]
 ) -> DataFrame:
-    """Add each group's ``minima``, and its row count under the name ``count``, to all of its rows.
+    """Add aggregates of each group to all of its rows. Each is a pair of ``F.min``, ``F.max`` or ``F.sum`` and a value.
 
     A group is salted into at most ``SALTS`` slices by the hash of ``spread_by``. Only the slices'
     partial aggregates meet in one task, and the rows join their own slice. Nothing is replicated.
     The keys must not be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    group = Window.partitionBy(*keys)
-    partial = {name: F.min(value) for name, value in minima.items()}
-    merged = {name: F.min(name).over(group) for name in minima}
-    if count:
-        partial[count], merged[count] = F.count("*"), F.sum(count).over(group)
-    slices = salted.groupBy(*keys, "salt").agg(*(value.alias(name) for name, value in partial.items()))
+    slices = salted.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
+    merged = {name: merge(name).over(Window.partitionBy(*keys)) for name, (merge, _) in aggregates.items()}
     return salted.join(slices.withColumns(merged), [*keys, "salt"]).drop("salt")
 
 

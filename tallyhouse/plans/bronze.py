@@ -28,7 +28,7 @@ def build(source: DropFolder, tables: LayerTables) -> None:
         feed.raw_table: feed.with_header_names(typed_records(texts.get(feed, sheets), [feed]))
         for feed in FEEDS.values()
     }
-    tables.write({**raw, INVENTORY: export_inventory(stack([*texts.values(), sheets]))})
+    tables.write({**raw, INVENTORY: stack(map(export_inventory, [*texts.values(), sheets]))})
     validate(tables)
 
 

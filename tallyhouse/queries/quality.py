@@ -20,7 +20,7 @@ def _archived_text_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived export file: records, malformed records, header changes, and whether it is a copy."""
     sheets = workbooks.sheet_chunks(scan_table(spark, folder, "export_workbooks"))
-    return audit.export_file_audit(_archived_text_chunks(spark, folder), sheets)
+    return audit.export_file_audit(_archived_text_chunks(spark, folder), sheets).drop("file_name")
 
 
 def export_schema_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,19 @@ from tallyhouse.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # No stream here has a watermark, so its state keeps growing and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit's choice applies."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("tallyhouse").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

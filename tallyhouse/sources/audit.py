@@ -12,7 +12,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.session import materialize
 from tallyhouse.sources.delimited import split_fields
-from tallyhouse.sources.dropfolder import typed_records
+from tallyhouse.sources.dropfolder import DropFolder, typed_records
 from tallyhouse.sources.feeds import SHEET_FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.fields import FILE_COLUMNS
 
@@ -43,12 +43,18 @@ def export_file_audit(text_chunks: DataFrame, sheet_chunks: DataFrame) -> DataFr
     files = materialize(
         stack([_inspect(text_chunks, TEXT_FEEDS), _inspect(sheet_chunks, SHEET_FEEDS)]), "export-audit"
     )
-    return with_group_aggregates(files, ["feed", "digest"], ["file_id"], {"original": "file_id"}).select(
-        *("feed", "file_id", _status(), "record_count", "malformed_count", "missing_columns", "extra_columns"),
-        F.nullif("original", "file_id").alias("copy_of"),
+    return with_group_aggregates(files, ["feed", "digest"], ["file_id"], original=(F.min, "file_id")).select(
+        *("feed", "file_id", "file_name", _status(), "record_count", "malformed_count"),
+        *("missing_columns", "extra_columns", F.nullif("original", "file_id").alias("copy_of")),
     )
 
 
+def audit_drop_folder(source: DropFolder) -> DataFrame:
+    """``export_file_audit`` of everything in a drop folder."""
+    texts = stack(source.text_chunks(feed, include_empty=True) for feed in TEXT_FEEDS)
+    return export_file_audit(texts, source.sheet_chunks(include_empty=True))
+
+
 def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     names = [F.create_map(*(F.lit(text) for field in feed.fields for text in field[:2])) for feed in feeds]
     declared = F.coalesce(*(F.when(F.col("feed") == feed.name, name) for feed, name in zip(feeds, names)))
@@ -61,8 +67,8 @@ def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "extra_columns": F.sort_array(F.array_except(header, F.map_keys("declared"))),
     }
     described = _with_placeholder_records(chunks.withColumn("declared", declared).withColumns(facts))
-    records = typed_records(described, feeds, keep=["feed", "digest", "is_record", *facts])
-    return records.groupBy("feed", "file_id", "digest", *facts).agg(
+    records = typed_records(described, feeds, keep=["feed", "file_name", "digest", "is_record", *facts])
+    return records.groupBy("feed", "file_id", "file_name", "digest", *facts).agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & F.col("malformed")).alias("malformed_count"),
     )
