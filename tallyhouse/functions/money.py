@@ -1,7 +1,8 @@
 """Exact money arithmetic.
 
-Amounts are decimals from end to end, so totals do not depend on how rows are partitioned. Every
-rounding here sends halves away from zero, and every division by zero gives null.
+Amounts are never floating-point numbers, so totals do not depend on how rows are partitioned. Every
+rounding here sends halves away from zero, and every division by zero gives null. An operand is a
+column, a column's name or a SQL expression.
 """
 
 from __future__ import annotations
@@ -18,42 +19,52 @@ MONEY = "decimal(18,2)"
 _OPERAND = "decimal(20,2)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _cast(value: Column | str, spark_type: str) -> Column:
+    return F.expr(f"CAST({value} AS {spark_type})") if isinstance(value, str) else value.cast(spark_type)
 
 
 def cents(amount: Column | str) -> Column:
     """Round a decimal to whole cents."""
-    return _column(amount).cast(MONEY)
+    return _cast(amount, MONEY)
 
 
 def zero() -> Column:
     """The amount 0.00."""
-    return cents(F.lit(0))
+    return cents("0")
 
 
 def or_zero(amount: Column | str) -> Column:
     """The amount, or 0.00 in place of null."""
-    return cents(F.coalesce(amount, F.lit(0)))
+    return F.coalesce(cents(amount), zero())
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum, null without values."""
-    return cents(F.sum(amount))
+def _sum(amount: str, where: str | None) -> str:
+    """Add up whole cents as 64-bit integers.
 
+    Spark keeps a sum of decimals in 28 digits, which costs a big-integer conversion for every row and
+    triples its size in a shuffle. Any total that fits ``MONEY`` also fits 64 bits.
+    """
+    condition = f" FILTER (WHERE {where})" if where else ""
+    return f"sum(CAST(({amount}) * 100 AS bigint)){condition} * 0.01"
 
-def total_or_zero(amount: Column | str) -> Column:
-    """Aggregate: the sum, 0.00 without values."""
-    return or_zero(F.sum(amount))
 
+def total(amount: str, where: str | None = None) -> Column:
+    """Aggregate: the sum of an amount in whole cents over the rows that meet ``where``; null without values."""
+    return cents(_sum(amount, where))
 
-def mean(amount: Column | str) -> Column:
+
+def total_or_zero(amount: str, where: str | None = None) -> Column:
+    """Aggregate: like ``total``, but 0.00 without values."""
+    return cents(f"coalesce({_sum(amount, where)}, 0)")
+
+
+def mean(amount: str) -> Column:
     """Aggregate: the mean in cents. Spark's ``avg`` would round twice, first to six places."""
-    return per(F.sum(amount), F.count(amount))
+    return per(_sum(amount, None), f"count({amount})")
 
 
 def _quotient(numerator: Column | str, denominator: Column | str) -> Column:
-    return F.try_divide(_column(numerator).cast(_OPERAND), _column(denominator).cast(_OPERAND))
+    return F.try_divide(_cast(numerator, _OPERAND), _cast(denominator, _OPERAND))
 
 
 def per(amount: Column | str, units: Column | str) -> Column:
@@ -66,15 +77,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return (F.round(_quotient(part, whole), 4) * 100).cast("double")
 
 
-def growth_percent(current: Column | str, earlier: Column | str) -> Column:
+def growth_percent(current: str, earlier: str) -> Column:
     """The change from ``earlier`` to ``current`` as a percentage of ``earlier``."""
-    return percent(_column(current) - _column(earlier), earlier)
+    return percent(f"({current}) - ({earlier})", earlier)
 
 
-def in_dollars(amount: Column | str, currency: Column | str, rates: Mapping[str, Decimal]) -> Column:
+def in_dollars(amount: str, currency: str, rates: Mapping[str, Decimal]) -> Column:
     """Convert at fixed ``rates`` (dollars per unit). An amount in any other currency is left as it is."""
-    amount = _column(amount)
-    converted = amount
-    for code, rate in rates.items():
-        converted = F.when(_column(currency) == code, cents(amount * F.lit(rate))).otherwise(converted)
-    return converted
+    cases = " ".join(f"WHEN {code!r} THEN CAST(({amount}) * {rate:f} AS {MONEY})" for code, rate in rates.items())
+    return F.expr(f"CASE {currency} {cases} ELSE {amount} END" if rates else amount)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.kpis import total_fees
+from tallyhouse.operators.marts import enrich_products
 from tallyhouse.session import materialize
 
 # What is measured on an order. Each is a share or a logarithm, so 0.01 is about one per cent.
@@ -57,8 +58,8 @@ def order_anomaly_scores(lines: DataFrame, financials: DataFrame, products: Data
 
 def _measured_orders(lines: DataFrame, financials: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order. Measures are clamped and rounded, so their exact percentiles take bounded memory."""
-    priced = F.expr("quantity > 0 AND base_price_usd > 0 AND gross_sales IS NOT NULL")
-    sold = lines.join(products.select("product_id", "base_price_usd"), "product_id", "left")
+    priced = "quantity > 0 AND base_price_usd > 0 AND gross_sales IS NOT NULL"
+    sold = enrich_products(lines, products, "base_price_usd")
     orders = (
         stack([sold.withColumn("ordered", F.lit(True)), financials.drop("order_date_utc")])
         .groupBy("platform", "order_id")
@@ -66,8 +67,8 @@ def _measured_orders(lines: DataFrame, financials: DataFrame, products: DataFram
             F.bool_or("ordered").alias("ordered"),
             F.min("order_date_utc").alias("order_date_utc"),
             money.total("gross_sales").alias("gross_sales"),
-            money.total(F.when(priced, F.col("gross_sales"))).alias("priced_sales"),
-            money.total(F.when(priced, F.col("base_price_usd") * F.col("quantity"))).alias("list_value"),
+            money.total("gross_sales", where=priced).alias("priced_sales"),
+            money.total("base_price_usd * quantity", where=priced).alias("list_value"),
             F.max("quantity").alias("largest_quantity"),
             money.total("discount_amount").alias("discount"),
             money.total("tax").alias("tax"),

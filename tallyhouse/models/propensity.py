@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
+from tallyhouse.functions import dates, money
 from tallyhouse.models.logistic import learn_probability
 from tallyhouse.operators.filters import identified_orders
 from tallyhouse.session import materialize
@@ -38,7 +38,7 @@ def _snapshots(lines: DataFrame, days: list[date], horizon_days: int) -> DataFra
     orders = (
         identified_orders(lines)
         .groupBy("customer_email", "order_id", dates.utc_day().alias("day"))
-        .agg(F.sum("gross_sales").alias("spend"))
+        .agg(money.total("gross_sales").alias("spend"))
         .withColumn("as_of", F.explode(F.lit(days)))
     )
     age = F.datediff("as_of", "day")
@@ -49,7 +49,7 @@ def _snapshots(lines: DataFrame, days: list[date], horizon_days: int) -> DataFra
             F.count_if(age.between(1, horizon_days)).alias("recent_orders"),
             F.min(F.when(age > 0, age)).alias("recency"),
             F.max(age).alias("tenure"),
-            F.sum(F.when(age > 0, F.col("spend"))).alias("spend"),
+            money.total("spend", where="day < as_of").alias("spend"),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
         )
         .where("tenure > 0")

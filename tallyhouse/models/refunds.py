@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
+from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.models.logistic import learn_probability
 from tallyhouse.operators.marts import enrich_products
@@ -68,8 +68,8 @@ def _orders(clean_shopify: DataFrame, cutoff: date) -> DataFrame:
         F.min("loaded_at").alias("loaded_at"),
         F.min("customer_email").alias("customer_email"),
         F.count("*").alias("line_count"),
-        F.sum("subtotal").alias("sales"),
-        F.sum("discount_amount").alias("discount"),
+        money.total("subtotal").alias("sales"),
+        money.total("discount_amount").alias("discount"),
         # Bounded by the catalogue. All unmapped lines count as one more product.
         F.collect_set(F.coalesce("product_id", F.lit(""))).alias("products"),
     )

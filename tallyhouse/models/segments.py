@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import money
 from tallyhouse.session import materialize
 
 _MEASURES = ("recency_days", "frequency", "monetary")
@@ -24,7 +25,7 @@ def customer_segments(activity: DataFrame, k: int = 5, seed: int = 1) -> DataFra
     coordinates = _standardised_logs(activity)
     points = materialize(
         activity.groupBy(F.array(*coordinates).alias("point")).agg(
-            F.count("*").alias("customers"), F.sum("monetary").alias("spend")
+            F.count("*").alias("customers"), money.total("monetary").alias("spend")
         ),
         "segment-points",
     )

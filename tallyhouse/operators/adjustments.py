@@ -40,18 +40,17 @@ def order_adjustments(
         F.col("adjustment_type").eqNullSafe(REFUND).alias("is_refund"),
         money.in_dollars("adjustment_amount", "currency", rates).alias("amount"),
     )
-    is_refund, amount = F.col("is_refund"), F.col("amount")
     orders = stack([lines, changes]).groupBy("order_id")
     totals = orders.agg(
         F.min("order_date_utc").alias("order_date_utc"),
         money.total_or_zero("settlement_amount").alias("settlement_amount"),
-        F.count(is_refund).alias("adjustment_count"),
-        F.count_if(is_refund).alias("refund_count"),
-        money.total_or_zero(F.when(is_refund, amount)).alias("refund_usd"),
-        money.total_or_zero(F.when(~is_refund, amount)).alias("correction_usd"),
+        F.count("is_refund").alias("adjustment_count"),
+        F.count_if("is_refund").alias("refund_count"),
+        money.total_or_zero("amount", where="is_refund").alias("refund_usd"),
+        money.total_or_zero("amount", where="NOT is_refund").alias("correction_usd"),
         F.bool_or("ordered").alias("ordered"),
     )
-    remaining = money.cents(F.expr("settlement_amount + refund_usd + correction_usd"))
+    remaining = money.cents("settlement_amount + refund_usd + correction_usd")
     return totals.where("ordered").drop("ordered").withColumn("adjusted_settlement", remaining)
 
 
@@ -60,7 +59,7 @@ def daily_adjustment_totals(adjustments: DataFrame, rates: Mapping[str, Decimal]
     reported = F.col("adjustment_type")
     kind = F.when(reported == REFUND, "refund").when(reported == CORRECTION, "correction").otherwise("other")
     day = dates.parse_us_day(F.col("adjustment_date"))
-    return adjustments.groupBy(day.alias("adjustment_day"), kind.alias("kind")).agg(
-        F.count("*").alias("adjustments"),
-        money.total_or_zero(money.in_dollars("adjustment_amount", "currency", rates)).alias("amount_usd"),
+    converted = adjustments.withColumn("dollars", money.in_dollars("adjustment_amount", "currency", rates))
+    return converted.groupBy(day.alias("adjustment_day"), kind.alias("kind")).agg(
+        F.count("*").alias("adjustments"), money.total_or_zero("dollars").alias("amount_usd")
     )

@@ -12,6 +12,8 @@ from tallyhouse.functions import money
 from tallyhouse.functions.text import fold_lower
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.fuzzy import edit_distance_join
+from tallyhouse.operators.joins import look_up
+from tallyhouse.session import materialize
 
 
 def channel_listings(products: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def sku_mapping_review(clean: Mapping[Channel, DataFrame], products: DataFrame)
         .when(F.isnotnull("similar_product_id"), "variant")
         .otherwise("unknown")
     )
-    matched = sold.join(exact, ["platform", "sku"], "left").join(loose, ["platform", "folded"], "left")
+    matched = look_up(look_up(sold, exact, ["platform", "sku"]), loose, ["platform", "folded"])
     return matched.select(
         "platform", "sku", issue.alias("issue"), suggestion.alias("suggested_product_id"), "line_count", "gmv"
     ).where(F.isnotnull("issue"))
@@ -71,12 +73,8 @@ def sku_mapping_review(clean: Mapping[Channel, DataFrame], products: DataFrame)
 
 def product_title_match(lines: DataFrame, products: DataFrame, max_distance: int = 3) -> DataFrame:
     """For each title on unmapped lines, the product whose name is the fewest edits away, if it is close enough."""
-    titles = (
-        lines.where(F.isnull("product_id"))
-        .groupBy(fold_lower("product_name").alias("title"))
-        .agg(*_sales_at_stake())
-        .where(F.col("title") != "")
-    )
+    unmapped = lines.where(F.isnull("product_id")).withColumn("title", fold_lower("product_name"))
+    titles = materialize(unmapped.where("title != ''").groupBy("title").agg(*_sales_at_stake()), "unmapped-titles")
     names = products.select(fold_lower("product_name").alias("name"), "product_id").where(F.col("name") != "")
     nearest = (
         edit_distance_join(titles.select("title"), "title", names, "name", max_distance)
@@ -96,15 +94,14 @@ def cross_channel_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     platforms = [channel.platform for channel in CHANNELS]
     units = {platform: f"{platform.lower()}_units" for platform in platforms}
     prices = {platform: f"{platform.lower()}_price" for platform in platforms}
-
-    def total_on(platform: str, column: str) -> Column:
-        return F.sum(F.when(F.col("platform") == platform, F.col(column)))
-
+    figures = []
+    for platform in platforms:
+        on_platform = f"platform = '{platform}'"
+        quantity = F.expr(f"sum(quantity) FILTER (WHERE {on_platform})")
+        price = money.per(money.total("gross_sales", where=on_platform), quantity)
+        figures += [quantity.alias(units[platform]), price.alias(prices[platform])]
     priced = require_present(lines, "product_id", "gross_sales").where(F.col("quantity") > 0)
-    sold = priced.groupBy("product_id").agg(
-        *(total_on(p, "quantity").alias(units[p]) for p in platforms),
-        *(money.per(total_on(p, "gross_sales"), total_on(p, "quantity")).alias(prices[p]) for p in platforms),
-    )
+    sold = priced.groupBy("product_id").agg(*figures)
     known_prices = F.array_compact(F.array(*prices.values()))
     spread = F.when(F.size(known_prices) > 1, F.array_max(known_prices) - F.array_min(known_prices))
     leaders = [F.when(F.col(units[p]) == F.greatest(*units.values()), p) for p in sorted(platforms)]

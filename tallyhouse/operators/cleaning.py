@@ -16,6 +16,7 @@ from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK, Channel
 from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import UNKNOWN, or_default
 from tallyhouse.operators.frames import first_per_group
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.feeds import AMAZON_ORDERS, TIKTOK_ORDERS
 
 # Dollars per unit of the currencies that are converted at a fixed rate.
@@ -68,15 +69,11 @@ def dedup_orders(reports: DataFrame, keys: Sequence[str] = (AMAZON.order_id,), k
 def map_sku(rows: DataFrame, products: DataFrame, channel: Channel) -> DataFrame:
     """Add the ``product_id`` of each row's SKU, null if the master does not list it.
 
-    A SKU listed twice maps to its smallest product, so the join never adds or drops a row. The lookup
-    carries no hint: Spark broadcasts it while the master is under its size threshold.
+    A SKU listed twice maps to its smallest product, so the join never adds or drops a row.
     """
-    lookup = (
-        products.where(F.col(channel.master_sku) != "")
-        .groupBy(F.col(channel.master_sku).alias("listed_sku"))
-        .agg(F.min("product_id").alias("product_id"))
-    )
-    return rows.join(lookup, F.col(channel.sku) == F.col("listed_sku"), "left").drop("listed_sku")
+    listed = products.where(f"{channel.master_sku} != ''").withColumnRenamed(channel.master_sku, channel.sku)
+    lookup = listed.groupBy(channel.sku).agg(F.min("product_id").alias("product_id"))
+    return look_up(rows, lookup, [channel.sku]).select(*rows.columns, "product_id")
 
 
 def prepare_shopify(raw: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def customer_cohort(lines: DataFrame) -> DataFrame:
     customer_months = (
         identified_orders(lines)
         .groupBy("customer_email", dates.period_start("month").alias("month"))
-        .agg(F.count("*").alias("lines"), F.sum("gross_sales").alias("revenue"))
+        .agg(F.count("*").alias("lines"), money.total("gross_sales").alias("revenue"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_email")))
     )
     activity = customer_months.groupBy("cohort", "month").agg(

@@ -114,8 +114,8 @@ def discount_code_performance(clean_shopify: DataFrame) -> DataFrame:
     coded = clean_shopify.withColumn("code", or_default(fold_upper("discount_code"), "none"))
     usage = coded.groupBy("code").agg(
         F.count_distinct("order_name").alias("unique_orders"),
-        F.sum("subtotal").alias("gmv"),
-        F.sum("discount_amount").alias("discounts"),
+        money.total("subtotal").alias("gmv"),
+        money.total("discount_amount").alias("discounts"),
     )
     customers = (
         dated(coded)

@@ -15,12 +15,14 @@ from tallyhouse.operators.marts import enrich_products
 def executive_summary(lines: DataFrame, financials: DataFrame) -> DataFrame:
     """One row: GMV, orders, average order value and net revenue before refunds, over both whole facts."""
     sales = lines.groupBy("platform").agg(
-        F.sum("gross_sales").alias("gmv"), F.count_distinct("order_id").alias("orders"), F.sum("total").alias("paid")
+        money.total("gross_sales").alias("gmv"),
+        F.count_distinct("order_id").alias("orders"),
+        money.total("total").alias("paid"),
     )
     return stack([sales, financials.select("net_revenue")]).agg(
         money.total("gmv").alias("total_gmv"),
         F.zeroifnull(F.sum("orders")).alias("total_orders"),
-        money.per(F.sum("paid"), F.sum("orders")).alias("aov"),
+        money.per(money.total("paid"), F.sum("orders")).alias("aov"),
         money.total("net_revenue").alias("net_revenue"),
     )
 
@@ -48,12 +50,12 @@ def ordered_preview(mart: DataFrame, keys: Sequence[str], k: int = 10) -> DataFr
 
 def channel_margin_summary(channel_months: DataFrame) -> DataFrame:
     """Each platform's revenue, and its mean monthly fee ratio and margin with all months weighing the same."""
-    return channel_months.groupBy("platform").agg(
-        *(money.total(name).alias(name) for name in ("gross_revenue", "net_revenue")),
-        *(
-            money.mean(money.cents(name)).cast("double").alias(f"avg_{name}")
-            for name in ("fee_ratio_pct", "net_margin_pct")
-        ),
+    exact = channel_months.withColumns({name: money.cents(name) for name in ("fee_ratio_pct", "net_margin_pct")})
+    return exact.groupBy("platform").agg(
+        money.total("gross_revenue").alias("gross_revenue"),
+        money.total("net_revenue").alias("net_revenue"),
+        money.mean("fee_ratio_pct").cast("double").alias("avg_fee_ratio_pct"),
+        money.mean("net_margin_pct").cast("double").alias("avg_net_margin_pct"),
     )
 
 

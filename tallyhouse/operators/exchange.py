@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.channels import TIKTOK
 from tallyhouse.functions import dates, money
 from tallyhouse.operators.cleaning import FIXED_RATES
+from tallyhouse.operators.joins import look_up
 
 
 def attach_rate_asof(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
@@ -29,9 +30,9 @@ def attach_rate_asof(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     )
     newest = foreign.groupBy("currency").agg(F.max("rate_date").alias("newest_date"))
     lookup_day = F.when(F.col(day) > F.col("newest_date"), F.col("newest_date")).otherwise(F.col(day))
-    keyed = rows.join(newest, "currency", "left").withColumn("lookup_day", lookup_day)
+    keyed = look_up(rows, newest, ["currency"]).withColumn("lookup_day", lookup_day)
     rate = F.when(F.col("currency") == "USD", F.lit(Decimal(1))).otherwise(F.col("usd_rate"))
-    return keyed.join(calendar, ["currency", "lookup_day"], "left").select(
+    return look_up(keyed, calendar, ["currency", "lookup_day"]).select(
         *rows.columns, "rate_date", rate.cast(rates.schema["usd_rate"].dataType).alias("usd_rate")
     )
 

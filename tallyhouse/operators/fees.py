@@ -82,12 +82,9 @@ def fee_schedule_audit(
 
 
 def _amazon_checks(settled_items: DataFrame, clean_amazon: DataFrame, schedule: FeeSchedule) -> DataFrame:
-    # Joining on the order alone reuses the partitioning that cleaning left behind.
-    ordered = clean_amazon.select(
-        F.col(AMAZON.order_id).alias("order_id"), F.col("sku").alias("ordered_sku"), "quantity"
-    )
-    items = settled_items.where(F.col("item_revenue") > 0).join(ordered, "order_id", "left")
-    fulfilled_units = F.when(F.expr("sku = ordered_sku AND quantity > 0 AND fba_fee != 0"), F.col("quantity"))
+    ordered = clean_amazon.select(F.col(AMAZON.order_id).alias("order_id"), "sku", "quantity")
+    items = settled_items.where(F.col("item_revenue") > 0).join(ordered, ["order_id", "sku"], "left")
+    fulfilled_units = F.when(F.expr("quantity > 0 AND fba_fee != 0"), F.col("quantity"))
     return _one_row_per_check(
         items,
         AMAZON,

@@ -30,13 +30,13 @@ def _in_each_period(days: DataFrame, grains: Sequence[str]) -> DataFrame:
 
 def total_fees() -> Column:
     """Aggregate: the signed sum of all fees of the financial fact, nulls counting as 0."""
-    return money.cents(sum(money.total_or_zero(fee) for fee in FEE_COLUMNS))
+    return money.total_or_zero(" + ".join(f"coalesce({fee}, 0)" for fee in FEE_COLUMNS))
 
 
 def gmv(lines: DataFrame, grains: Sequence[str] = ("day", "month", "total"), by: Sequence[str] = ()) -> DataFrame:
     """Sales before any deduction, per platform and for all together. Undated lines count only in the total."""
     days = lines.groupBy(dates.utc_day().alias("day"), "platform", *by).agg(
-        F.count("*").alias("lines"), F.sum("gross_sales").alias("gmv")
+        F.count("*").alias("lines"), money.total("gross_sales").alias("gmv")
     )
     periods = require_present(_in_each_period(_also_under_all_platforms(days), grains), "period")
     return periods.groupBy("grain", "period", "platform", *by).agg(
@@ -61,13 +61,13 @@ def net_revenue(
     sums = [money.total_or_zero(part).alias(part) for part in parts]
     days = stack([sales, fees, adjustments]).groupBy(dates.utc_day().alias("day"), "platform").agg(*sums)
     periods = _in_each_period(days, grains).groupBy("grain", "period", "platform").agg(*sums)
-    return periods.withColumn("net_revenue", money.cents(F.expr(" + ".join(parts))))
+    return periods.withColumn("net_revenue", money.cents(" + ".join(parts)))
 
 
 def revenue_growth_mom(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Growth of GMV over the previous calendar month. A month without sales is never bridged."""
     keys = ["platform", *by]
-    per_platform = by_period(dated(lines), "month", keys, F.sum("gross_sales").alias("gmv"))
+    per_platform = by_period(dated(lines), "month", keys, money.total("gross_sales").alias("gmv"))
     months = _also_under_all_platforms(per_platform).groupBy("order_month", *keys).agg(money.total("gmv").alias("gmv"))
     calendar = Window.partitionBy(*keys).orderBy(dates.month_index(dates.month_from_label("order_month")))
     compared = months.withColumn("previous_gmv", F.max("gmv").over(calendar.rangeBetween(-1, -1)))
@@ -81,14 +81,14 @@ def average_order_value(lines: DataFrame, grain: str = "month", by: Sequence[str
         grain,
         ["platform", *by],
         F.count_distinct("order_id").alias("orders"),
-        F.sum("total").alias("revenue"),
+        money.total("total").alias("revenue"),
     )
     # Platforms share no orders, so their distinct counts add up.
     periods = _also_under_all_platforms(per_platform).groupBy(f"order_{grain}", "platform", *by)
     return periods.agg(
         F.sum("orders").alias("unique_orders"),
         money.total("revenue").alias("total_revenue"),
-        money.per(F.sum("revenue"), F.sum("orders")).alias("aov"),
+        money.per(money.total("revenue"), F.sum("orders")).alias("aov"),
     )
 
 
@@ -170,11 +170,12 @@ def repeat_purchase_rate(lines: DataFrame, grain: str = "quarter") -> DataFrame:
         .groupBy("customer_email", dates.period_start(grain).alias(period))
         .agg((F.min("order_id") != F.max("order_id")).alias("repeats"))
     )
-    return customers.groupBy(period).agg(
+    rates = customers.groupBy(period).agg(
         F.count("*").alias("customers"),
         F.count_if("repeats").alias("repeat_customers"),
         money.percent(F.count_if("repeats"), F.count("*")).alias("repeat_rate_pct"),
-    ).withColumn(period, dates.period_label(grain, period))
+    )
+    return rates.withColumn(period, dates.period_label(grain, period))
 
 
 def creator_roi(clean_tiktok: DataFrame, grain: str = "month") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, money
 from tallyhouse.operators.filters import dated, is_refunded, refunded_lines
 from tallyhouse.operators.frames import require_present
+from tallyhouse.operators.joins import look_up
 
 # The amounts of the financial fact and what reports call their sums.
 FINANCIAL_TOTALS = {
@@ -54,8 +55,8 @@ def daily_sales_summary(lines: DataFrame) -> DataFrame:
 
 
 def enrich_products(report: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of the product dimension to an already aggregated report."""
-    return report.join(products.select("product_id", *attributes), "product_id", "left")
+    """Add attributes of the product dimension to a report."""
+    return look_up(report, products.select("product_id", *attributes), ["product_id"])
 
 
 def product_performance(lines: DataFrame, products: DataFrame, count_undated_refunds: bool = False) -> DataFrame:
@@ -92,7 +93,7 @@ def refund_counts(lines: DataFrame) -> DataFrame:
 def channel_analysis(financials: DataFrame) -> DataFrame:
     """Revenue, fees, fee ratio and net margin per platform and month."""
     months = by_period(dated(financials), "month", ["platform"], F.count("*").alias("order_count"), *financial_totals())
-    fees = money.cents(F.expr("platform_fees + fulfillment_fees + affiliate_costs"))
+    fees = money.cents("platform_fees + fulfillment_fees + affiliate_costs")
     return months.select(
         *("platform", "order_month", "order_count", *FINANCIAL_TOTALS.values()),
         fees.alias("total_fees"),

@@ -82,36 +82,42 @@ def star_summary(lines: DataFrame, financials: DataFrame) -> DataFrame:
 
 
 def gmv_layer_bridge(
-    raw: Mapping[Channel, DataFrame], lines: DataFrame, daily_sales: DataFrame, performance: DataFrame
+    raw: Mapping[Channel, DataFrame],
+    clean: Mapping[Channel, DataFrame],
+    lines: DataFrame,
+    daily_sales: DataFrame,
+    performance: DataFrame,
 ) -> DataFrame:
     """Trace each channel's GMV from its raw table through the order fact to the daily and product marts.
 
-    Every layer is measured on its own table, so a mart that has drifted from the fact fails to add up.
+    Every layer is measured on its own table, so a fact or mart that has drifted fails to add up.
     """
-    sales = F.col("gross_sales")
-    conversion = money.in_dollars(sales, "currency", FIXED_RATES) - sales
-    landed = [
-        channel_figures(
-            rows,
-            channel,
-            raw_gmv=F.sum(channel.gross_sales),
-            conversion_change=F.sum(conversion) if channel == TIKTOK else money.zero(),
-        )
-        for channel, rows in raw.items()
+    feeds = [
+        channel_figures(rows, channel, **{name: money.total(channel.gross_sales)})
+        for name, layer in (("raw_gmv", raw), ("clean_gmv", clean))
+        for channel, rows in layer.items()
     ]
-    conformed = lines.groupBy("platform").agg(
-        F.sum(sales).alias("fact_gmv"),
-        F.sum(F.when(F.isnull("order_date_utc"), sales)).alias("undated_gmv"),
-        F.sum(F.when(F.isnull("product_id"), sales)).alias("unmapped_gmv"),
+    fact = lines.groupBy("platform").agg(
+        money.total("gross_sales").alias("fact_gmv"),
+        money.total("gross_sales", where="order_date_utc IS NULL").alias("undated_gmv"),
+        money.total("gross_sales", where="product_id IS NULL").alias("unmapped_gmv"),
     )
-    published = [
-        mart.groupBy("platform").agg(F.sum("gmv").alias(name))
+    marts = [
+        mart.groupBy("platform").agg(money.total("gmv").alias(name))
         for name, mart in (("daily_mart_gmv", daily_sales), ("product_mart_gmv", performance))
     ]
-    figures = side_by_side([*landed, conformed, *published])
+    figures = side_by_side([*feeds, fact, *marts])
     amounts = figures.withColumns({name: money.or_zero(name) for name in figures.columns if name != "platform"})
-    removed = money.cents(F.expr("raw_gmv + conversion_change - fact_gmv"))
+    # Cleaning converts TikTok's amounts and drops none of its rows; on the other channels it is the reverse.
+    converted = f"platform = '{TIKTOK.platform}'"
     return amounts.select(
-        *("platform", "raw_gmv", removed.alias("removed_gmv"), "conversion_change", "fact_gmv"),
-        *("undated_gmv", "daily_mart_gmv", "unmapped_gmv", "product_mart_gmv"),
+        "platform",
+        "raw_gmv",
+        money.cents(f"if({converted}, 0, raw_gmv - clean_gmv)").alias("removed_gmv"),
+        money.cents(f"if({converted}, clean_gmv - raw_gmv, 0)").alias("conversion_change"),
+        "fact_gmv",
+        "undated_gmv",
+        "daily_mart_gmv",
+        "unmapped_gmv",
+        "product_mart_gmv",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.channels import AMAZON
 from tallyhouse.functions import dates, money
+from tallyhouse.operators.joins import splittable_join
 
 ITEM_KEYS = ("settlement_id", "order_id", "sku")
 PRINCIPAL = "Principal"
@@ -29,18 +30,15 @@ def pivot_settlement(ledger: DataFrame, kinds: Mapping[str, str] = AMOUNT_KINDS)
 
     Conditional sums take one shuffle where ``pivot`` takes two, and fix the columns whatever the data holds.
     """
-    description, amount = F.col("amount_description"), F.col("amount")
-    return ledger.groupBy(*ITEM_KEYS).agg(
-        *(money.total_or_zero(F.when(description == kind, amount)).alias(name) for kind, name in kinds.items()),
-        money.total_or_zero(F.when(description.isin(*kinds), None).otherwise(amount)).alias("other_amount"),
-    )
+    conditions = {name: f"amount_description <=> {kind!r}" for kind, name in kinds.items()}
+    conditions["other_amount"] = f"NOT ({' OR '.join(conditions.values())})"
+    sums = [money.total_or_zero("amount", where=condition).alias(name) for name, condition in conditions.items()]
+    return ledger.groupBy(*ITEM_KEYS).agg(*sums)
 
 
 def settlement_net(items: DataFrame) -> DataFrame:
     """Add what the seller keeps. Tax is passed on and undeclared amounts are not attributed, so both stay out."""
-    return items.withColumn(
-        "net_revenue", money.cents(F.expr("item_revenue + shipping_revenue + referral_fee + fba_fee"))
-    )
+    return items.withColumn("net_revenue", money.cents("item_revenue + shipping_revenue + referral_fee + fba_fee"))
 
 
 def amazon_order_dates(reports: DataFrame) -> DataFrame:
@@ -58,16 +56,16 @@ def backfill_order_date(items: DataFrame, order_dates: DataFrame) -> DataFrame:
 
     The ledger is pivoted first, so even the busiest order brings one row per batch and SKU to the join.
     """
-    return items.join(order_dates, "order_id", "left")
+    return splittable_join(items, order_dates, ["order_id"])
 
 
 def reconcile_settlements(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compare what each cleaned Amazon order was sold for with the principal that was paid out for it."""
-    principal = F.when(F.col("amount_description") == PRINCIPAL, F.col("amount"))
+    principal = money.total("amount", where=f"amount_description = '{PRINCIPAL}'")
     settled = (
         ledger.where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(F.count_distinct("settlement_id").alias("batches"), F.sum(principal).alias("settled_amount"))
+        .agg(F.count_distinct("settlement_id").alias("batches"), principal.alias("settled_amount"))
     )
     ordered = orders.select(
         F.col(AMAZON.order_id).alias("order_id"), "order_status", "item_price", F.lit(True).alias("reported")

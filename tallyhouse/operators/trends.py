@@ -79,12 +79,12 @@ def daily_gmv_trend(daily_sales: DataFrame) -> DataFrame:
 def category_seasonality(performance: DataFrame, years: Sequence[int]) -> DataFrame:
     """How far each calendar month of ``years`` runs above or below its category's average month of 100."""
     month = dates.month_from_label("order_month")
-    monthly_sums = [money.total_or_zero(F.when(F.col("month") == number, F.col("gmv"))) for number in range(1, 13)]
+    monthly_sums = [money.total_or_zero("gmv", where=f"month = {number}") for number in range(1, 13)]
     categories = (
         performance.where(F.year(month).isin(list(years)))
         .withColumn("month", F.month(month))
         .groupBy("category")
-        .agg(F.array(*monthly_sums).alias("months"), F.sum("gmv").alias("category_gmv"))
+        .agg(F.array(*monthly_sums).alias("months"), money.total("gmv").alias("category_gmv"))
     )
     month_of_year = F.col("index") + 1
     return categories.select("*", F.posexplode("months").alias("index", "gmv")).select(

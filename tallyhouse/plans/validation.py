@@ -15,7 +15,7 @@ class ValidationError(Exception):
     """A layer's stored tables disagree with what they were built from."""
 
 
-def control_figures(name: str, table: DataFrame, control_column: Column | str | None, **others: Column) -> DataFrame:
+def control_figures(name: str, table: DataFrame, control_column: str | None, **others: Column) -> DataFrame:
     """One row on a table, even an empty one: ``row_count``, the ``control_total`` of an amount, and ``others``."""
     control = money.zero() if control_column is None else money.total_or_zero(control_column)
     figures = {"table_name": F.lit(name), "row_count": F.count("*"), "control_total": control, **others}

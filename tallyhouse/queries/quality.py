@@ -56,5 +56,9 @@ def gmv_layer_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's GMV from the raw tables to the marts, with every amount that drops out on the way."""
     tables = Lineage.from_folder(spark, folder)
     return quality.gmv_layer_bridge(
-        tables.raw_orders, tables.fact_orders, tables.daily_sales_summary, tables.product_performance
+        tables.raw_orders,
+        tables.clean_orders,
+        tables.fact_orders,
+        tables.daily_sales_summary,
+        tables.product_performance,
     )
