@@ -94,7 +94,7 @@ class ProductVelocity(IncrementalStore):
         weekly = changes.groupBy(dates.period_start("week").alias("week"), "product_id").agg(
             F.sum("sign").alias("line_count"),
             F.sum(F.col("sign") * F.col("quantity").cast("bigint")).alias("units_sold"),
-            money.total(F.col("sign") * F.col("gross_sales")).alias("gmv"),
+            money.total("sign * gross_sales").alias("gmv"),
         )
         starts = F.explode(F.array(*(F.date_sub("week", 7 * back) for back in range(self._weeks))))
         windows = weekly.withColumn("window_start", starts).drop("week")

@@ -66,9 +66,9 @@ class SettlementMatches(IncrementalStore):
     def _match(self, sightings: DataFrame) -> DataFrame:
         orders = sightings.groupBy(_ORDER).agg(F.min("shipped_seen_at").alias("shipped_seen_at"))
         in_time = (F.unix_micros("settled_at") - F.unix_micros("shipped_seen_at")).between(-self._early, self._due)
-        candidates = orders.join(self._payments.read(), _ORDER, "left")
+        candidates = orders.join(self._payments.read(), _ORDER, "left").withColumn("in_time", in_time)
         return candidates.groupBy(_ORDER, "shipped_seen_at").agg(
             F.sum(F.when(in_time, F.col("ledger_rows")).otherwise(0)).alias("matched_rows"),
-            money.total_or_zero(F.when(in_time, F.col("amount"))).alias("principal"),
+            money.total_or_zero("amount", where="in_time").alias("principal"),
             F.min(F.when(in_time, F.col("settled_at"))).alias("first_settled_at"),
         )
