@@ -90,7 +90,7 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
-    query.add_argument("--tables", required=True, help="folder of landed Parquet tables")
+    query.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
 
     command("audit", _audit).add_argument("--source", required=True, help="drop folder")
@@ -105,6 +105,8 @@ def _parser() -> ArgumentParser:
     land = command("land", _land)
     land.add_argument("--source", required=True, help="drop folder")
 
+    history = command("history", _history)
+
     merge = command("merge", _merge)
     merge.add_argument("store", choices=[*_PRODUCT_STORES, *_PLAIN_STORES])
     merge.add_argument("--tables", required=True, help="folder with the load's landed Parquet tables")
@@ -115,10 +117,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--source", required=True, help="landing area; for exports, the drop folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for writer in (rebuild, land, merge, stream):
-        writer.add_argument("--target", required=True, help="location of the stored tables")
-    for mapper in (rebuild, merge, stream):
-        mapper.add_argument("--products", help="product master, as Parquet or CSV")
+    for subparser in (rebuild, land, history, merge, stream):
+        subparser.add_argument("--target", required=True, help="location of the stored tables")
+    for subparser in (rebuild, merge, stream):
+        subparser.add_argument("--products", help="product master, as Parquet or CSV")
     return parser
 
 
@@ -150,6 +152,11 @@ def _land(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh.land_exports(Warehouse(spark, options.target), options.source)
 
 
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what each refresh did to each layer, newest first."""
+    return Warehouse(spark, options.target).history().orderBy("run", "recorded_at", ascending=False)
+
+
 def _open_store(spark: SparkSession, options: Namespace) -> IncrementalStore:
     if options.store in _PLAIN_STORES:
         return _PLAIN_STORES[options.store](spark, options.target)

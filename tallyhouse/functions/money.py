@@ -72,6 +72,13 @@ def per(amount: Column | str, units: Column | str) -> Column:
     return cents(_quotient(amount, units))
 
 
+def pro_rata(amount: str, units: str, all_units: str) -> Column:
+    """``amount * units / all_units`` in cents, for whole units. The product may be far larger than any amount."""
+    # Cutting the quotient off after a tenth of a cent keeps all that rounding looks at.
+    tenths = f"CAST(({amount}) * 1000 AS decimal(19,0)) * ({units}) DIV nullif({all_units}, 0)"
+    return cents(f"({tenths}) * 0.001")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` to two places, as a double."""
     return (F.round(_quotient(part, whole), 4) * 100).cast("double")

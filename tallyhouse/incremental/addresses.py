@@ -55,7 +55,10 @@ def address_history(sightings: DataFrame) -> DataFrame:
         .select(
             "customer_email",
             F.expr("int(earlier_versions + run - continued)").alias("version"),
-            *("address.*", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")),
+            "address.*",
+            "valid_from",
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
         )
     )
 
@@ -74,7 +77,9 @@ def _link_weeks(runs: DataFrame) -> DataFrame:
     versions = F.col("runs") - F.col("continued")
     first_move = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
     return weeks.withColumn("continued", continued.cast("int")).select(
-        *("customer_email", "week", "continued"),
+        "customer_email",
+        "week",
+        "continued",
         (F.sum(versions).over(timeline) - versions).alias("earlier_versions"),
         F.min(first_move).over(timeline.rowsBetween(1, Window.unboundedFollowing)).alias("next_after_week"),
     )
@@ -96,11 +101,11 @@ class AddressHistory(IncrementalStore):
         self._history = MergeTable(spark, f"{self.location}/history", _HISTORY, keys, partitioning)
 
     def read(self) -> DataFrame:
+        """One row per customer and version."""
         return self._history.read().drop("bucket")
 
     def _merge(self, load: Load) -> None:
         self._sightings.add(load.load_id, address_sightings(prepare_shopify(load.tables[SHOPIFY.feed])))
-        sightings = self._sightings.read()
-        customers = sightings.where(F.col("load") == load.load_id).select("customer_email").distinct()
-        versions = address_history(sightings.join(customers, "customer_email", "semi"))
+        customers = self._sightings.read(load.load_id).select("customer_email")
+        versions = address_history(self._sightings.read_related(load.load_id, customers))
         self._history.merge(load.load_id, customers, lambda stored: versions)

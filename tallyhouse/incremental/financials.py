@@ -12,6 +12,7 @@ from tallyhouse.incremental.orders import ORDER_FEEDS
 from tallyhouse.incremental.tables import AppendTable, MergeTable, by_month
 from tallyhouse.operators import cleaning, settlement, star
 from tallyhouse.operators.frames import stack
+from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, schema_text
 
 
@@ -41,31 +42,38 @@ class FinancialFact(IncrementalStore):
         )
 
     def read(self) -> DataFrame:
+        """One row per Shopify line, settled Amazon item and TikTok line."""
         return stack([self._inserted.read(), self._settled.read()]).select(*star.FINANCIAL_FACT)
 
     def _merge(self, load: Load) -> None:
+        run_together(self.spark, [lambda: self._insert_lines(load), lambda: self._merge_settlements(load)])
+
+    def _insert_lines(self, load: Load) -> None:
         shopify = star.shopify_financials(cleaning.clean_shopify(load.tables[SHOPIFY.feed], self._products))
         tiktok = star.tiktok_financials(cleaning.clean_tiktok(load.tables[TIKTOK.feed], self._products))
         self._inserted.add(load.load_id, stack([shopify, tiktok]))
-        self._merge_settlements(load)
 
     def _merge_settlements(self, load: Load) -> None:
         reports, ledger = load.tables[AMAZON.feed], load.tables[AMAZON_SETTLEMENT.name]
         self._order_dates.add(load.load_id, settlement.amazon_order_dates(reports))
-        order_dates = self._order_dates.read().groupBy("order_id").agg(F.min("order_date_utc").alias("order_date_utc"))
-        items = cleaning.map_sku(settlement.settlement_net(settlement.pivot_settlement(ledger)), self._products, AMAZON)
-        undated = star.AMAZON_FINANCIAL_MAPPING | {"order_date_utc": "NULL"}
-        arrived = items.selectExpr(
-            *star.fact_expressions(star.FINANCIAL_FACT, AMAZON.platform, undated), "settlement_id", "sku"
+        affected = stack([ledger, self._order_dates.read(load.load_id)]).select("order_id")
+        order_dates = (
+            self._order_dates.read_related(load.load_id, affected)
+            .groupBy("order_id")
+            .agg(F.min("order_date_utc").alias("order_date_utc"))
         )
 
         def add_up_and_date(stored: DataFrame) -> DataFrame:
-            lines = stack([stored, arrived]).groupBy(*settlement.ITEM_KEYS, "platform")
-            totals = lines.agg(
-                F.min("product_id").alias("product_id"),
-                *(money.total(name).alias(name) for name in star.FINANCIAL_AMOUNTS),
-            )
-            return settlement.backfill_order_date(totals, order_dates)
+            items = stack([stored, self._undated_lines(ledger)]).groupBy(*settlement.ITEM_KEYS, "platform")
+            totals = items.agg(*(money.total(name).alias(name) for name in star.FINANCIAL_AMOUNTS))
+            return settlement.backfill_order_date(cleaning.map_sku(totals, self._products, AMAZON), order_dates)
 
-        affected = stack([ledger.select("order_id"), reports.select(F.col(AMAZON.order_id).alias("order_id"))])
         self._settled.merge(load.load_id, affected, add_up_and_date)
+
+    @staticmethod
+    def _undated_lines(ledger: DataFrame) -> DataFrame:
+        """The amounts that a load's ledger rows add to their items."""
+        mapping = star.AMAZON_FINANCIAL_MAPPING | {"order_date_utc": "NULL", "product_id": "NULL"}
+        columns = star.fact_expressions(star.FINANCIAL_FACT, AMAZON.platform, mapping)
+        items = settlement.settlement_net(settlement.pivot_settlement(ledger))
+        return items.selectExpr(*columns, "settlement_id", "sku")

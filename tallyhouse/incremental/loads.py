@@ -25,7 +25,7 @@ class Load:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.load_id):
-            raise ValueError(f"a load id names a folder, so it may hold only letters, digits, - and _: {self.load_id!r}")
+            raise ValueError(f"load id {self.load_id!r} must name a folder: use only letters, digits, - and _")
 
 
 class IncrementalStore(ABC):
@@ -51,19 +51,19 @@ class IncrementalStore(ABC):
 
         A load that was interrupted must be delivered again before any other.
         """
-        applied = self.applied_loads()
-        if load.load_id in applied:
+        pending, applied = f"{load.load_id}.pending", f"{load.load_id}.applied"
+        if self._log.holds(applied):
             return False
-        interrupted = self._logged("started") - applied
-        if interrupted - {load.load_id}:
-            raise RuntimeError(f"load {interrupted.pop()} was interrupted; deliver it again first")
-        if not interrupted:
-            self._mark(load, "started")
+        if not self._log.holds(pending):
+            if interrupted := self._logged("pending"):
+                raise RuntimeError(f"load {interrupted.pop()} was interrupted; deliver it again first")
+            self._log.add_text(pending, datetime.now(timezone.utc).isoformat())
         self._merge(load)
-        self._mark(load, "applied")
+        self._log.rename(pending, applied)
         return True
 
     def applied_loads(self) -> set[str]:
+        """The ids of all loads that are completely merged."""
         return self._logged("applied")
 
     def backfill(self, raw: Callable[[str], DataFrame], cutoffs: Sequence[date]) -> list[Load]:
@@ -73,11 +73,8 @@ class IncrementalStore(ABC):
             self.apply(load)
         return loads
 
-    def _logged(self, event: str) -> set[str]:
-        return {name.removesuffix(f".{event}") for name in self._log.names() if name.endswith(f".{event}")}
-
-    def _mark(self, load: Load, event: str) -> None:
-        self._log.add_text(f"{load.load_id}.{event}", datetime.now(timezone.utc).isoformat())
+    def _logged(self, state: str) -> set[str]:
+        return {name.removesuffix(f".{state}") for name in self._log.names(f"*.{state}")}
 
 
 def split_loads(tables: Mapping[str, DataFrame], cutoffs: Sequence[date]) -> list[Load]:

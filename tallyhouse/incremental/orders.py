@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.tables import AppendTable, MergeTable, by_month
 from tallyhouse.operators import cleaning, star
 from tallyhouse.operators.frames import stack
+from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import AMAZON_ORDERS, schema_text
 
 ORDER_FEEDS = tuple(channel.feed for channel in CHANNELS)
@@ -37,39 +40,53 @@ class AmazonLines:
         return changes.selectExpr(*self._as_line, "order_month", "sign")
 
     def read(self) -> DataFrame:
+        """The stored lines, with their ``order_month``."""
         return self._reports.read().selectExpr(*self._as_line, "order_month")
 
 
-class OrderFact(IncrementalStore):
-    """The order fact, divided by month. After any sequence of loads it equals a rebuild from all of them.
+class OrderLines:
+    """The stored lines of all channels, divided by month, with the chosen ``columns`` of the order fact.
 
     Shopify and TikTok lines are inserted. An Amazon line replaces its order's stored line if cleaning
     prefers it, even if that moves the order to another month.
     """
 
+    def __init__(self, spark: SparkSession, location: str, products: DataFrame, columns: Iterable[str]):
+        self._spark = spark
+        self._products = products
+        self._columns = {name: star.ORDER_FACT[name] for name in columns}
+        self._inserted = AppendTable(spark, f"{location}/lines", schema_text(self._columns), by_month())
+        self._amazon = AmazonLines(spark, f"{location}/amazon_lines")
+
+    def merge(self, load: Load) -> DataFrame:
+        """Merge a load and return every line that it added (``sign`` 1) or withdrew (``sign`` -1)."""
+
+        def insert() -> DataFrame:
+            self._inserted.add(load.load_id, inserted_lines(load, self._products).select(*self._columns))
+            return self._inserted.read(load.load_id).withColumn("sign", F.lit(1))
+
+        return stack(run_together(self._spark, [insert, lambda: self._amazon.merge(load, self._products)]))
+
+    def read(self) -> DataFrame:
+        """The stored lines, with their ``order_month``."""
+        return stack([self._inserted.read(), self._amazon.read().select(*self._columns, "order_month")])
+
+
+class OrderFact(IncrementalStore):
+    """The order fact. After any sequence of loads it equals a rebuild from all of them."""
+
     feeds = ORDER_FEEDS
 
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
-        self._products = products
-        self._inserted = AppendTable(spark, f"{self.location}/lines", schema_text(star.ORDER_FACT), by_month())
-        self._amazon = AmazonLines(spark, f"{self.location}/amazon_lines")
+        self._lines = OrderLines(spark, self.location, products, star.ORDER_FACT)
 
     def read(self) -> DataFrame:
-        return self._lines().drop("order_month")
-
-    def _lines(self) -> DataFrame:
-        return stack([self._inserted.read().drop("load"), self._amazon.read()])
+        """One row per order line of any channel."""
+        return self._lines.read().drop("order_month")
 
     def _merge(self, load: Load) -> None:
-        self._merge_lines(load)
-
-    def _merge_lines(self, load: Load) -> DataFrame:
-        """Merge a load and return every line that it added (``sign`` 1) or withdrew (``sign`` -1)."""
-        self._inserted.add(load.load_id, inserted_lines(load, self._products))
-        replaced = self._amazon.merge(load, self._products)
-        inserted = self._inserted.read().where(F.col("load") == load.load_id).withColumn("sign", F.lit(1))
-        return stack([inserted.drop("load"), replaced])
+        self._lines.merge(load)
 
 
 class LatestAmazonOrders(IncrementalStore):
@@ -87,9 +104,17 @@ class LatestAmazonOrders(IncrementalStore):
         self._orders = MergeTable(spark, f"{self.location}/orders", schema, [AMAZON.order_id], by_month())
 
     def read(self) -> DataFrame:
+        """One row per order."""
         return self._orders.read().select(
-            *(AMAZON.order_id, "order_date_utc", "order_status", "sku", "quantity", "item_price"),
-            *("versions", "first_loaded_at", "last_loaded_at"),
+            AMAZON.order_id,
+            "order_date_utc",
+            "order_status",
+            "sku",
+            "quantity",
+            "item_price",
+            "versions",
+            "first_loaded_at",
+            "last_loaded_at",
         )
 
     def _merge(self, load: Load) -> None:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, money
 from tallyhouse.functions.money import MONEY
 from tallyhouse.incremental.loads import IncrementalStore, Load
-from tallyhouse.incremental.orders import ORDER_FEEDS, AmazonLines, OrderFact, inserted_lines
+from tallyhouse.incremental.orders import ORDER_FEEDS, AmazonLines, OrderLines, inserted_lines
 from tallyhouse.incremental.tables import UNDATED, MergeTable, PartitionedTable, Partitioning
+from tallyhouse.operators.filters import dated
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.marts import daily_sales_summary
-from tallyhouse.session import materialize
+from tallyhouse.session import cached, materialize
 
+_DAILY_SALES_INPUTS = ("order_id", "platform", "order_date_utc", "quantity", "gross_sales", "discount_amount", "total")
 _DAILY_SALES = (
     f"order_date string, platform string, order_count bigint, unique_orders bigint, gmv {MONEY}, "
     f"total_discounts {MONEY}, total_revenue {MONEY}, avg_order_value {MONEY}, units_sold bigint"
@@ -23,26 +25,30 @@ _WINDOW_TOTALS = (
 )
 
 
-class DailySales(OrderFact):
-    """The daily sales mart, divided by month, on top of a stored order fact.
+class DailySales(IncrementalStore):
+    """The daily sales mart, divided by month, on top of the stored order lines that it summarises.
 
     Distinct order counts cannot be adjusted by differences, so each month that gains or loses a line
-    is worked out again from that month of the fact. Other months are not read or written.
+    is worked out again from that month's lines. Other months are not read or written.
     """
 
+    feeds = ORDER_FEEDS
+
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
-        super().__init__(spark, location, products)
+        super().__init__(spark, location)
+        self._lines = OrderLines(spark, self.location, products, _DAILY_SALES_INPUTS)
         by_own_month = Partitioning("order_month", F.col("order_month"))
         self._mart = PartitionedTable(spark, f"{self.location}/daily_sales_summary", _DAILY_SALES, by_own_month)
 
     def read(self) -> DataFrame:
+        """One row per day and platform."""
         return self._mart.read()
 
     def _merge(self, load: Load) -> None:
         def summarise(months: set[str]) -> DataFrame:
-            return daily_sales_summary(self._lines().where(F.col("order_month").isin(sorted(months))))
+            return daily_sales_summary(self._lines.read().where(F.col("order_month").isin(sorted(months))))
 
-        self._mart.rewrite(self._merge_lines(load).where(F.col("order_month") != UNDATED), summarise)
+        self._mart.rewrite(self._lines.merge(load).where(F.col("order_month") != UNDATED), summarise)
 
     def restate(self, load: Load) -> DataFrame:
         """Apply a load, and return each day and platform with its lines and GMV before and after."""
@@ -79,26 +85,28 @@ class ProductVelocity(IncrementalStore):
 
     def __init__(self, spark: SparkSession, location: str, products: DataFrame, weeks: int = 4):
         super().__init__(spark, location)
-        self._products, self._weeks = products, weeks
+        self._products = products
+        self._weeks = weeks
         self._amazon = AmazonLines(spark, f"{self.location}/amazon_lines")
         by_quarter = Partitioning("quarter", dates.period_label("quarter", "window_start"))
         keys = ["window_start", "product_id"]
         self._totals = MergeTable(spark, f"{self.location}/windows", _WINDOW_TOTALS, keys, by_quarter)
 
     def read(self) -> DataFrame:
+        """One row per window and product with sales."""
         return self._totals.read().drop("quarter")
 
     def _merge(self, load: Load) -> None:
         added = inserted_lines(load, self._products).withColumn("sign", F.lit(1))
-        changes = require_present(stack([added, self._amazon.merge(load, self._products)]), "order_date_utc", "product_id")
+        changes = require_present(dated(stack([added, self._amazon.merge(load, self._products)])), "product_id")
         weekly = changes.groupBy(dates.period_start("week").alias("week"), "product_id").agg(
             F.sum("sign").alias("line_count"),
             F.sum(F.col("sign") * F.col("quantity").cast("bigint")).alias("units_sold"),
             money.total("sign * gross_sales").alias("gmv"),
         )
         starts = F.explode(F.array(*(F.date_sub("week", 7 * back) for back in range(self._weeks))))
-        windows = weekly.withColumn("window_start", starts).drop("week")
-        self._totals.upsert(load.load_id, materialize(windows, "velocity-changes"), self._add_up)
+        with cached(weekly):
+            self._totals.upsert(load.load_id, weekly.withColumn("window_start", starts).drop("week"), self._add_up)
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
         windows = totals.groupBy("window_start", "product_id").agg(

@@ -14,11 +14,14 @@ from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.tables import AppendTable, MergeTable, by_month
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.settlement import PRINCIPAL, SHIPPED
+from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import AMAZON_SETTLEMENT
 
 _ORDER = AMAZON.order_id
 _PAYMENTS = f"{_ORDER} string, settled_at timestamp, ledger_rows bigint, amount {MONEY}"
-_MATCHES = f"{_ORDER} string, shipped_seen_at timestamp, matched_rows bigint, principal {MONEY}, first_settled_at timestamp"
+_MATCHES = (
+    f"{_ORDER} string, shipped_seen_at timestamp, matched_rows bigint, principal {MONEY}, first_settled_at timestamp"
+)
 
 
 class SettlementMatches(IncrementalStore):
@@ -45,7 +48,7 @@ class SettlementMatches(IncrementalStore):
         self._matches = MergeTable(spark, f"{self.location}/matches", _MATCHES, [_ORDER], partitioning)
 
     def read(self) -> DataFrame:
-        # The status is derived on reading, so the passing of time alone rewrites nothing.
+        """One row per shipped order. Its status is derived here, so the passing of time alone rewrites nothing."""
         now = self._clock.read().select(F.max("latest")).scalar()
         overdue = F.unix_micros(now) - F.unix_micros("shipped_seen_at") > self._due
         status = F.when(F.col("matched_rows") > 0, "settled").when(overdue, "overdue").otherwise("waiting")
@@ -53,20 +56,24 @@ class SettlementMatches(IncrementalStore):
 
     def _merge(self, load: Load) -> None:
         reports, ledger = (load.tables[feed] for feed in self.feeds)
-        self._clock.add(load.load_id, stack([reports, ledger]).agg(F.max("loaded_at").alias("latest")))
-        principal = ledger.where(F.col("amount_description") == PRINCIPAL).withColumnRenamed("order_id", _ORDER)
-        payments = principal.groupBy(_ORDER, F.col("loaded_at").alias("settled_at")).agg(
-            F.count("*").alias("ledger_rows"), money.total("amount").alias("amount")
-        )
-        self._payments.add(load.load_id, payments.where(F.isnotnull(_ORDER)))
         shipped = reports.where(F.col("order_status") == SHIPPED).selectExpr(_ORDER, "loaded_at AS shipped_seen_at")
-        affected = stack([shipped, principal]).select(_ORDER)
-        self._matches.merge(load.load_id, affected, lambda stored: self._match(stack([stored, shipped])))
+        payments = (
+            ledger.where((F.col("amount_description") == PRINCIPAL) & F.isnotnull("order_id"))
+            .groupBy(F.col("order_id").alias(_ORDER), F.col("loaded_at").alias("settled_at"))
+            .agg(F.count("*").alias("ledger_rows"), money.total("amount").alias("amount"))
+        )
+        latest = stack([reports, ledger]).agg(F.max("loaded_at").alias("latest"))
+        writes = [lambda: self._payments.add(load.load_id, payments), lambda: self._clock.add(load.load_id, latest)]
+        run_together(self.spark, writes)
+        affected = stack([shipped, self._payments.read(load.load_id)]).select(_ORDER)
+        candidates = self._payments.read_related(load.load_id, affected)
+        self._matches.merge(load.load_id, affected, lambda stored: self._match(stack([stored, shipped]), candidates))
 
-    def _match(self, sightings: DataFrame) -> DataFrame:
+    def _match(self, sightings: DataFrame, payments: DataFrame) -> DataFrame:
+        """Payments are summed per order and load time, so even the busiest order joins few rows."""
         orders = sightings.groupBy(_ORDER).agg(F.min("shipped_seen_at").alias("shipped_seen_at"))
         in_time = (F.unix_micros("settled_at") - F.unix_micros("shipped_seen_at")).between(-self._early, self._due)
-        candidates = orders.join(self._payments.read(), _ORDER, "left").withColumn("in_time", in_time)
+        candidates = orders.join(payments, _ORDER, "left").withColumn("in_time", in_time)
         return candidates.groupBy(_ORDER, "shipped_seen_at").agg(
             F.sum(F.when(in_time, F.col("ledger_rows")).otherwise(0)).alias("matched_rows"),
             money.total_or_zero("amount", where="in_time").alias("principal"),

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import matching
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import empty_table
 
 UNDATED = "undated"
 
+# Marks in a load's journal folder: the load found the table empty, or its changes are completely stored.
+_FIRST_LOAD, _STAGED = "first", "staged"
+
 
 class Partitioning(NamedTuple):
     """A table's partition column and its value for a row. Its values are listed, so they must be few."""
@@ -41,23 +45,37 @@ class AppendTable:
     """Rows that never change. Each load has its own folder, so writing a load again just replaces it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None = None):
-        self._spark, self._folder, self._partitioning = spark, Folder(spark, path), partitioning
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._partitioning = partitioning
         self._schema = f"{schema}, load string" + (f", {partitioning.column} string" if partitioning else "")
 
     def add(self, load_id: str, rows: DataFrame) -> None:
+        """Store the rows of one load."""
         writer = _partitioned_writer(rows, self._partitioning) if self._partitioning else rows.write
         writer.parquet(f"{self._folder.path}/load={load_id}", mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """All rows, with the ``load`` that brought them."""
-        return read_if_written(self._spark, self._folder, self._schema)
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """The rows of one load, or of all."""
+        rows = read_if_written(self._spark, self._folder, self._schema)
+        return (rows if load_id is None else rows.where(F.col("load") == load_id)).drop("load")
+
+    def read_related(self, load_id: str, keys: DataFrame) -> DataFrame:
+        """The rows of one load, and those rows of all other loads that match ``keys``."""
+        if self._folder.count("load=*") <= 1:
+            return self.read()
+        others = read_if_written(self._spark, self._folder, self._schema).where(F.col("load") != load_id)
+        return stack([self.read(load_id), matching(others.drop("load"), keys)])
 
 
 class PartitionedTable:
     """A table whose partitions are replaced one by one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
-        self._spark, self._folder, self._partitioning = spark, Folder(spark, path), partitioning
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._partitioning = partitioning
+        self._row_schema = schema
         self._schema = f"{schema}, {partitioning.column} string"
 
     def read(self) -> DataFrame:
@@ -75,13 +93,16 @@ class PartitionedTable:
             return
         shrinking = {partition for partition, gained in gains.items() if not gained}
         emptied = shrinking - self._partitions_of(contents(shrinking)) if shrinking else set()
-        writer = _partitioned_writer(contents(set(gains)), self._partitioning)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode="overwrite")
+        self._replace_partitions(contents(set(gains)))
         # A dynamic overwrite leaves a partition alone if there is no row to write to it.
         for partition in emptied:
-            nothing = empty_table(self._spark, self._schema).drop(column)
+            nothing = empty_table(self._spark, self._row_schema)
             nothing.write.parquet(f"{self._folder.path}/{column}={partition}", mode="overwrite")
 
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        writer = _partitioned_writer(rows, self._partitioning).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite")
+
     def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
         return rows.where(F.col(self._partitioning.column).isin(sorted(partitions)))
 
@@ -92,51 +113,55 @@ class PartitionedTable:
 class MergeTable(PartitionedTable):
     """A table with one row per key, changed by rewriting only the partitions in which a row changes.
 
-    A load's changes are stored before the table is touched. After a crash the stored changes are
-    applied again rather than worked out anew from a half-updated table.
+    A load's changes are stored beside the table before it is touched. After a crash the stored changes
+    are applied again rather than worked out anew from a half-updated table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
         super().__init__(spark, path, schema, partitioning)
         self._keys = list(keys)
 
+    def upsert(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``merge`` new rows with the stored rows of their keys; ``combine`` reduces both to one row per key."""
+        return self.merge(load_id, rows.select(*self._keys), lambda stored: combine(stack([stored, rows])))
+
     def merge(self, load_id: str, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put ``revise(rows)`` in place of the stored rows that match ``affected`` in all its columns.
 
         Returns the changes: withdrawn rows with ``sign`` -1 and new rows with ``sign`` 1.
         """
-        folder = Folder(self._spark, f"{self._folder.path}_changes/{load_id}")
-        if not folder.holds("complete"):
-            self._changes(affected, revise).write.parquet(f"{folder.path}/rows", mode="overwrite")
-            folder.add_text("complete", "")
-        changes = self._spark.read.schema(f"{self._schema}, sign int").parquet(f"{folder.path}/rows")
-
-        def contents(partitions: set[str]) -> DataFrame:
-            unchanged = _matching(self.read(), changes.select(*self._keys), "anti")
-            return self._within(stack([unchanged, changes.where("sign > 0").drop("sign")]), partitions)
-
-        self.rewrite(changes, contents)
+        journal = Folder(self._spark, f"{self._folder.path}_changes/{load_id}")
+        if not journal.count() and not self._folder.count():
+            journal.add_text(_FIRST_LOAD)
+        if journal.holds(_FIRST_LOAD):
+            # The first load is often the whole history. It depends on no stored row, so it is written just once.
+            nothing = empty_table(self._spark, self._row_schema)
+            self._replace_partitions(revise(nothing).select(*nothing.columns))
+            return self.read().withColumn("sign", F.lit(1))
+        if not journal.holds(_STAGED):
+            self._changes(affected, revise).write.parquet(f"{journal.path}/rows", mode="overwrite")
+            journal.add_text(_STAGED)
+        changes = self._spark.read.schema(f"{self._schema}, sign int").parquet(f"{journal.path}/rows")
+        self._apply(changes)
         return changes
 
-    def upsert(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge ``rows`` with the stored rows of their keys; ``combine`` reduces both to one row per key."""
-        return self.merge(load_id, rows.select(*self._keys), lambda stored: combine(stack([stored, rows])))
+    def replace(self, rows: DataFrame) -> None:
+        """Store finished rows in place of those with their keys. A key must always fall in the same partition."""
+        self._apply(rows.withColumn(*self._partitioning).withColumn("sign", F.lit(1)))
 
     def _changes(self, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = self.read()
         # Searching on the key columns first keeps the wide rows of unaffected partitions out of any shuffle.
-        holding = self._partitions_of(_matching(self.read(), affected, "semi")) if self._folder.exists() else set()
-        old = _matching(self._within(self.read(), holding), affected, "semi").drop(self._partitioning.column)
-        changes = revise(old).select(*old.columns, F.lit(1).alias("sign"))
-        if holding:
-            both = stack([changes, old.withColumn("sign", F.lit(-1))])
-            changes = both.groupBy(*old.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
+        holding = self._partitions_of(matching(stored, affected))
+        old = matching(self._within(stored, holding), affected).drop(self._partitioning.column)
+        both = stack([revise(old).withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
+        changes = both.groupBy(*old.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
         return changes.withColumn(*self._partitioning)
 
-
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which null equals null."""
-    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns)).distinct()
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns], how)
+    def _apply(self, changes: DataFrame) -> None:
+        unchanged = matching(self.read(), changes.select(*self._keys), "anti")
+        rows = stack([unchanged, changes.where("sign > 0").drop("sign")])
+        self.rewrite(changes, lambda partitions: self._within(rows, partitions))
 
 
 def read_if_written(spark: SparkSession, folder: Folder, schema: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.kpis import total_fees
 from tallyhouse.operators.marts import enrich_products
 from tallyhouse.session import materialize
 
 # What is measured on an order. Each is a share or a logarithm, so 0.01 is about one per cent.
 MEASURES = {
-    "price": "ln(greatest(priced_sales, 0.01) / nullif(list_value, 0))",
+    "price": "ln(try_divide(greatest(priced_sales, 0.01), double(list_value)))",
     "quantity": "ln(largest_quantity)",
-    "discount": "try_divide(discount, gross_sales)",
-    "tax": "try_divide(tax, gross_sales)",
-    "fees": "if(gross_revenue > 0, try_divide(-fees, gross_revenue), NULL)",
+    "discount": "try_divide(discount, double(gross_sales))",
+    "tax": "try_divide(tax, double(gross_sales))",
+    "fees": "if(gross_revenue > 0, try_divide(-fees, double(gross_revenue)), NULL)",
 }
 
 _TAIL = 0.025
@@ -39,7 +40,7 @@ def order_anomaly_scores(lines: DataFrame, financials: DataFrame, products: Data
         *(F.percentile(name, [_TAIL, 0.5, 1 - _TAIL]).alias(f"{name}_norm") for name in MEASURES)
     )
     worst = F.greatest(*map(_deviation, MEASURES)).alias("worst")
-    scored = orders.join(materialize(norms, "order-norms"), "platform").select(
+    scored = look_up(orders, materialize(norms, "order-norms"), ["platform"]).select(
         "platform", "order_id", "order_date_utc", "gross_sales", worst
     )
     scored = scored.withColumn("anomaly_score", F.coalesce("worst.score", F.lit(0.0)))
@@ -51,8 +52,15 @@ def order_anomaly_scores(lines: DataFrame, financials: DataFrame, products: Data
     )
     # Scores have two decimals and cannot exceed 2,000, which bounds the ranks of a platform.
     return scored.join(F.broadcast(ranks), ["platform", "anomaly_score"]).select(
-        *("platform", "order_id", "order_date_utc", "gross_sales", "anomaly_score", "anomaly_rank"),
-        *("worst.reason", "worst.observed", "worst.usual"),
+        "platform",
+        "order_id",
+        "order_date_utc",
+        "gross_sales",
+        "anomaly_score",
+        "anomaly_rank",
+        "worst.reason",
+        "worst.observed",
+        "worst.usual",
     )
 
 
@@ -76,10 +84,10 @@ def _measured_orders(lines: DataFrame, financials: DataFrame, products: DataFram
             total_fees().alias("fees"),
         )
     )
-    identity = ("platform", "order_id", "order_date_utc", "gross_sales")
-    measured = orders.where("ordered").selectExpr(*identity, *(f"double({sql}) AS {name}" for name, sql in MEASURES.items()))
+    measures = [f"{formula} AS {name}" for name, formula in MEASURES.items()]
+    measured = orders.where("ordered").selectExpr("platform", "order_id", "order_date_utc", "gross_sales", *measures)
     return measured.withColumns(
-        {name: F.round(F.signum(name) * F.least(F.abs(name), F.lit(_MEASURE_LIMIT)), 3) for name in MEASURES}
+        {name: _rounded(F.signum(name) * F.least(F.abs(name), F.lit(_MEASURE_LIMIT)), 3) for name in MEASURES}
     )
 
 
@@ -88,5 +96,12 @@ def _deviation(name: str) -> Column:
     low, median, high = (F.col(f"{name}_norm")[index] for index in range(3))
     reach = F.when(value > median, high - median).otherwise(median - low)
     score = F.abs(value - median) / F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_SMALLEST_DEVIATION))
-    finding = [F.round(score, 2).alias("score"), F.lit(name).alias("reason"), value.alias("observed"), median.alias("usual")]
-    return F.when(value.isNotNull(), F.struct(*finding))
+    finding = F.struct(
+        _rounded(score, 2).alias("score"), F.lit(name).alias("reason"), value.alias("observed"), median.alias("usual")
+    )
+    return F.when(value.isNotNull(), finding)
+
+
+def _rounded(value: Column, places: int) -> Column:
+    """Many times faster than ``round``, which takes a double through its decimal digits."""
+    return F.rint(value * 10**places) / 10**places

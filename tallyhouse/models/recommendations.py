@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import identified_orders
 from tallyhouse.operators.frames import require_present, top_per_group
+from tallyhouse.operators.joins import look_up
 from tallyhouse.session import materialize
 
 _WHOLE_CATALOGUE = 0
@@ -28,7 +29,7 @@ def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 5, p
     catalogue = materialize(_popularity(purchases, products), "popularity")
     # The catalogue bounds the set of even the largest account.
     customers = (
-        purchases.join(catalogue, "product_id")
+        look_up(purchases, catalogue, ["product_id"], "inner")
         .groupBy("customer_email")
         .agg(F.collect_set(F.struct("product_id", "category_id")).alias("owned"))
     )
@@ -45,7 +46,7 @@ def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 5, p
     )
     taste = (owned_in("category_id") + prior_weight * F.col("category_share")) / (F.size("owned") + prior_weight)
     candidates = (
-        places.join(lists, ["list_id", "place"])
+        look_up(places, lists, ["list_id", "place"], "inner")
         .where(~F.array_contains("owned.product_id", F.col("product_id")))
         .select("customer_email", "product_id", (taste * F.col("share_in_category")).alias("score"))
         .distinct()

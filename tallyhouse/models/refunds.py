@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.models.logistic import learn_probability
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.marts import enrich_products
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.session import materialize
@@ -40,7 +41,7 @@ def refund_risk(clean_shopify: DataFrame, products: DataFrame, cutoff: date) ->
     by_product = orders.withColumn("product_id", F.explode("products")).drop("products")
     lifts = materialize(_product_lifts(by_product, products), "refund-lifts")
     with_products = (
-        by_product.join(lifts, ["product_id", "fold"])
+        look_up(by_product, lifts, ["product_id", "fold"])
         .groupBy(*orders.drop("products").columns)
         .agg(F.avg("lift").alias("mean_product_lift"), F.max("lift").alias("max_product_lift"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import itemsets
 from tallyhouse.operators.frames import require_present, stack
+from tallyhouse.operators.joins import look_up
 from tallyhouse.session import materialize
 
 cloudpickle.register_pickle_by_value(itemsets)
@@ -33,7 +34,7 @@ def frequent_product_sets(
     how many times more often the set occurs than it would if its products sold independently. About
     ``sets_per_pass`` sets are sent to the tasks at a time; more of them take more passes.
     """
-    orders = require_present(lines, "product_id").groupBy("platform", "order_id")
+    orders = require_present(lines, "product_id").groupBy("order_id", "platform")
     baskets = materialize(orders.agg(F.collect_set("product_id").alias("items")).select("items"), "baskets")
     all_baskets = baskets.count()
     is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_support * all_baskets))
@@ -62,7 +63,7 @@ def _extend(sets: DataFrame, baskets: DataFrame) -> DataFrame:
 def _with_support_and_lift(sets: DataFrame, singles: DataFrame, all_baskets: int) -> DataFrame:
     support = F.try_divide("baskets", F.lit(all_baskets))
     own_supports = singles.select(F.col("items")[0].alias("product_id"), support.alias("own_support"))
-    members = sets.withColumn("product_id", F.explode("items")).join(own_supports, "product_id")
+    members = look_up(sets.withColumn("product_id", F.explode("items")), own_supports, ["product_id"])
     return members.groupBy("items", "baskets").agg(F.product("own_support").alias("if_independent")).select(
         F.array_join("items", "+").alias("products"),
         F.size("items").alias("set_size"),

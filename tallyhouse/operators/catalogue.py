@@ -84,7 +84,11 @@ def product_title_match(lines: DataFrame, products: DataFrame, max_distance: int
         .agg(F.min(F.struct("distance", "product_id", "candidates")).alias("best"))
     )
     return titles.join(nearest, "title", "left").select(
-        *("title", "line_count", "gmv", "best.product_id", "best.distance"),
+        "title",
+        "line_count",
+        "gmv",
+        "best.product_id",
+        "best.distance",
         F.zeroifnull("best.candidates").alias("candidates"),
     )
 

@@ -73,18 +73,18 @@ def map_sku(rows: DataFrame, products: DataFrame, channel: Channel) -> DataFrame
     """
     listed = products.where(f"{channel.master_sku} != ''").withColumnRenamed(channel.master_sku, channel.sku)
     lookup = listed.groupBy(channel.sku).agg(F.min("product_id").alias("product_id"))
-    return look_up(rows, lookup, [channel.sku]).select(*rows.columns, "product_id")
+    return look_up(rows, lookup, [channel.sku])
 
 
 def prepare_shopify(raw: DataFrame) -> DataFrame:
-    """The part of cleaning Shopify lines that needs no product master."""
+    """``clean_shopify`` without the product mapping, for jobs that are only about customers."""
     return fill_unknown(parse_iso_timestamp(drop_voided(raw), SHOPIFY.date_text), "email", "customer_email")
 
 
 def clean_shopify(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Shopify lines without test orders, with UTC payment times, products and a never-null email."""
-    mapped = map_sku(prepare_shopify(raw), products, SHOPIFY)
-    return mapped.select(*raw.columns, "order_date_utc", "product_id", "customer_email")
+    lines = parse_iso_timestamp(drop_voided(raw), SHOPIFY.date_text)
+    return fill_unknown(map_sku(lines, products, SHOPIFY), "email", "customer_email")
 
 
 def clean_amazon(raw: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money
 from tallyhouse.operators.filters import identified_orders
-from tallyhouse.operators.frames import numbered
+from tallyhouse.operators.frames import numbered, require_present
 from tallyhouse.operators.skew import with_group_aggregates
 
 
@@ -41,19 +41,42 @@ def assign_cohort(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohort(lines: DataFrame) -> DataFrame:
-    """Active customers, lines, revenue and retention per cohort and month since the first order.
+def customer_months(lines: DataFrame) -> DataFrame:
+    """The ``lines`` and ``revenue`` of each known ``customer`` in each ``month``.
 
-    Lines are reduced to one row per customer and month first. That bounds the window of even the
-    largest account, and turns the distinct count of customers into a plain count.
+    Starting from these rows bounds the window of even the largest account, and turns a distinct count of
+    customers into a plain count.
     """
-    customer_months = (
+    return (
         identified_orders(lines)
-        .groupBy("customer_email", dates.period_start("month").alias("month"))
+        .groupBy(F.col("customer_email").alias("customer"), dates.period_start("month").alias("month"))
         .agg(F.count("*").alias("lines"), money.total("gross_sales").alias("revenue"))
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_email")))
     )
-    activity = customer_months.groupBy("cohort", "month").agg(
+
+
+def customer_cohort(lines: DataFrame) -> DataFrame:
+    """Active customers, lines, revenue and retention per cohort and month since the first order."""
+    return _cohort_mart(customer_months(lines))
+
+
+def person_cohort(lines: DataFrame, identities: DataFrame) -> DataFrame:
+    """The cohort mart over people instead of emails, so that a buyer with a new email is not counted as new.
+
+    ``identities`` gives the ``person_id`` of each ``customer_email``. An email that it lacks is left out.
+    """
+    people = identities.select(F.col("customer_email").alias("customer"), "person_id")
+    person_months = (
+        customer_months(lines)
+        .join(people, "customer")
+        .groupBy(F.col("person_id").alias("customer"), "month")
+        .agg(F.sum("lines").alias("lines"), money.total("revenue").alias("revenue"))
+    )
+    return _cohort_mart(person_months)
+
+
+def _cohort_mart(active_months: DataFrame) -> DataFrame:
+    with_cohort = active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
+    activity = with_cohort.groupBy("cohort", "month").agg(
         dates.period_label("month", "cohort").alias("cohort_month"),
         (dates.month_index("month") - dates.month_index("cohort")).alias("months_since_first"),
         F.count("*").alias("active_customers"),
@@ -105,3 +128,31 @@ def cohort_lifetime_value(cohorts: DataFrame) -> DataFrame:
         "cumulative_revenue",
         money.per("cumulative_revenue", "cohort_size").alias("value_per_customer"),
     )
+
+
+def customer_lifecycle(lines: DataFrame) -> DataFrame:
+    """Each month's customers and their GMV by ``stage``, to show where growth comes from.
+
+    An active customer is ``new``, ``retained`` from the month before, or ``reactivated`` after a pause.
+    ``lapsed`` counts those active in the month before but not in this one, with what they spent then.
+    """
+    history = Window.partitionBy("customer").orderBy("month")
+    previous, following = F.lag("month").over(history), F.lead("month").over(history)
+    next_month = F.add_months("month", 1)
+    stage = F.when(previous.isNull(), "new").when(previous == F.add_months("month", -1), "retained")
+    months = customer_months(lines).withColumns(
+        {
+            "active_as": stage.otherwise("reactivated"),
+            "lapses_in": F.when(~following.eqNullSafe(next_month), next_month),
+        }
+    )
+    events = months.selectExpr("revenue", "stack(2, month, active_as, lapses_in, 'lapsed') AS (month, stage)")
+    stages = (
+        require_present(events, "month")
+        .groupBy("month", "stage")
+        .agg(F.count("*").alias("customers"), money.total_or_zero("revenue").alias("gmv"))
+        # Everyone seems to lapse in the month after the data ends, so that last row is left out.
+        .withColumn("is_observed", F.col("month") < F.max("month").over(Window.partitionBy()))
+    )
+    month_label = dates.period_label("month", "month").alias("order_month")
+    return stages.where("is_observed").select(month_label, "stage", "customers", "gmv")

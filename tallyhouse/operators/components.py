@@ -42,7 +42,8 @@ def _forms_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     around = with_group_aggregates(_both_directions(edges), ["node"], ["neighbour"], smallest=(F.min, "neighbour"))
-    return around.where("neighbour > node").selectExpr("neighbour AS node", "least(node, smallest) AS parent").distinct()
+    larger = around.where("neighbour > node")
+    return larger.selectExpr("neighbour AS node", "least(node, smallest) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

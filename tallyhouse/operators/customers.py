@@ -11,6 +11,7 @@ from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import UNKNOWN, fold_upper, or_default
 from tallyhouse.operators.filters import dated, identified_orders
 from tallyhouse.operators.frames import stack, top_per_group
+from tallyhouse.operators.marts import enrich_products
 from tallyhouse.operators.skew import block_offsets
 from tallyhouse.session import materialize
 
@@ -134,3 +135,36 @@ def discount_code_performance(clean_shopify: DataFrame) -> DataFrame:
         F.count("customer_email").alias("new_customers"),
         F.count_if("returned").alias("returning_customers"),
     )
+
+
+def first_product_retention(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Which products win customers who stay.
+
+    Per product: the customers who bought it on their first day, how many of them ordered again on a later
+    day, and their mean spend on all products. A customer counts for every product of their first day.
+    """
+    # One row per customer and product, so the catalogue bounds each window.
+    purchases = (
+        identified_orders(lines)
+        .groupBy("customer_email", "product_id")
+        .agg(
+            dates.utc_day(F.min("order_date_utc")).alias("first_day"),
+            dates.utc_day(F.max("order_date_utc")).alias("last_day"),
+            money.total_or_zero("gross_sales").alias("spend"),
+        )
+    )
+    customer = Window.partitionBy("customer_email")
+    entries = purchases.withColumns(
+        {
+            "customer_since": F.min("first_day").over(customer),
+            "last_seen": F.max("last_day").over(customer),
+            "customer_spend": F.sum("spend").over(customer),
+        }
+    ).where("first_day = customer_since AND product_id IS NOT NULL")
+    won = entries.groupBy("product_id").agg(
+        F.count("*").alias("new_customers"),
+        F.count_if(F.col("last_seen") > F.col("first_day")).alias("returning_customers"),
+        money.mean("customer_spend").alias("spend_per_customer"),
+    )
+    rated = won.withColumn("return_rate_pct", money.percent("returning_customers", "new_customers"))
+    return enrich_products(rated, products, "product_name", "category")

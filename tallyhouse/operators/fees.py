@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK, Channel
 from tallyhouse.functions import money
 from tallyhouse.functions.text import is_blank
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.kpis import total_fees
-from tallyhouse.operators.marts import by_period
+from tallyhouse.operators.marts import by_period, enrich_products
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,28 @@ def order_net_margin(lines: DataFrame, financials: DataFrame) -> DataFrame:
     return totals.where(~F.col("orphan")).drop("orphan").withColumn("net_margin_pct", margin)
 
 
+def product_profitability(financials: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, fees and net margin of each product on each platform, and the gap to its best platform's margin.
+
+    A fixed fulfilment fee can take most of a cheap product's price, which GMV alone does not show.
+    """
+    margin = F.when(F.col("gross_revenue") > 0, money.percent("net_revenue", "gross_revenue"))
+    best_margin = F.max("net_margin_pct").over(Window.partitionBy("product_id"))
+    margins = (
+        require_present(financials, "product_id")
+        .groupBy("product_id", "platform")
+        .agg(
+            F.count("*").alias("financial_rows"),
+            money.total_or_zero("gross_revenue").alias("gross_revenue"),
+            total_fees().alias("total_fees"),
+            money.total_or_zero("net_revenue").alias("net_revenue"),
+        )
+        .withColumn("net_margin_pct", margin)
+        .withColumn("margin_gap_pct", F.round(best_margin - F.col("net_margin_pct"), 2))
+    )
+    return enrich_products(margins, products, "product_name", "category")
+
+
 def fee_schedule_audit(
     settled_items: DataFrame, clean_amazon: DataFrame, clean_tiktok: DataFrame, schedule: FeeSchedule = STANDARD_FEES
 ) -> DataFrame:

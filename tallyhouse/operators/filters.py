@@ -29,7 +29,10 @@ def refunded_lines(lines: DataFrame, statuses: Sequence[str] = REFUND_STATUSES)
 
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that can be placed in time."""
-    return require_present(lines, "order_date_utc")
+    # A bare filter is pushed below the step that parses the date, and every date is then parsed twice.
+    # No filter is pushed through a generator.
+    parsed_once = lines.withColumn("order_date_utc", F.explode(F.array("order_date_utc")))
+    return require_present(parsed_once, "order_date_utc")
 
 
 def identified_orders(lines: DataFrame, platforms: Sequence[str] = (SHOPIFY.platform,)) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Joins that stay balanced when a single key holds much of the larger side."""
+"""Joins that stay balanced when a single key holds much of the larger side.
+
+In all of them the columns of ``rows`` keep their places, and the other side's further columns follow.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +20,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a reference table, such as the product master or the exchange rates.
+    """Join ``rows`` to a table that is normally small, such as the product master or the exchange rates.
 
     The table is broadcast if it is within ``BROADCAST_LIMIT``, so that the rows are not shuffled at all.
     A larger one, or one of unknown size, is joined by ``splittable_join``.
     """
     if estimated_bytes(table) <= BROADCAST_LIMIT:
-        return rows.join(F.broadcast(table), list(keys), how)
+        return _join(rows, F.broadcast(table), keys, how, "{0} = {1}")
     return splittable_join(rows, table, keys, how)
 
 
@@ -31,15 +34,18 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     """A join in which adaptive execution can spread a hot key of ``rows`` over many tasks.
 
     It does that only if both sides come straight from a shuffle, and a table that has just been grouped
-    by the join keys is not shuffled again. Joining on the keys' hash as well gives it that shuffle.
+    by the join keys is not shuffled again. Joining on the keys' hashes as well gives it that shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    return _join(rows, table, keys, how, "xxhash64({0}) = xxhash64({1}) AND {0} = {1}")
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which null equals null."""
-    key = F.struct(*keys.columns).alias("wanted_key")
-    joined = splittable_join(rows.select("*", key), keys.distinct().select(key), ["wanted_key"], how)
-    return joined.drop("wanted_key")
+    """A splittable ``semi`` or ``anti`` join on all columns of ``keys``, in which null equals null."""
+    return _join(rows, keys.distinct(), keys.columns, how, "xxhash64({0}) = xxhash64({1}) AND {0} <=> {1}")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, comparison: str) -> DataFrame:
+    """Join where ``comparison``, a SQL template for a key's two sides, holds for all keys."""
+    renamed = {key: f"joined_{key}" for key in keys}
+    condition = F.expr(" AND ".join(comparison.format(*sides) for sides in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

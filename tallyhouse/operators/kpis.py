@@ -20,7 +20,8 @@ from tallyhouse.operators.marts import by_period, enrich_products
 from tallyhouse.operators.star import FEE_COLUMNS
 
 
-def _also_under_all_platforms(totals: DataFrame) -> DataFrame:
+def also_under_all_platforms(totals: DataFrame) -> DataFrame:
+    """Repeat each row under the platform ``All``, so that one more aggregation also totals the business."""
     return totals.withColumn("platform", F.explode(F.array("platform", F.lit(ALL_PLATFORMS))))
 
 
@@ -38,7 +39,7 @@ def gmv(lines: DataFrame, grains: Sequence[str] = ("day", "month", "total"), by:
     days = lines.groupBy(dates.utc_day().alias("day"), "platform", *by).agg(
         F.count("*").alias("lines"), money.total("gross_sales").alias("gmv")
     )
-    periods = require_present(_in_each_period(_also_under_all_platforms(days), grains), "period")
+    periods = require_present(_in_each_period(also_under_all_platforms(days), grains), "period")
     return periods.groupBy("grain", "period", "platform", *by).agg(
         F.sum("lines").alias("line_count"), money.total("gmv").alias("gmv")
     )
@@ -68,7 +69,7 @@ def revenue_growth_mom(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Growth of GMV over the previous calendar month. A month without sales is never bridged."""
     keys = ["platform", *by]
     per_platform = by_period(dated(lines), "month", keys, money.total("gross_sales").alias("gmv"))
-    months = _also_under_all_platforms(per_platform).groupBy("order_month", *keys).agg(money.total("gmv").alias("gmv"))
+    months = also_under_all_platforms(per_platform).groupBy("order_month", *keys).agg(money.total("gmv").alias("gmv"))
     calendar = Window.partitionBy(*keys).orderBy(dates.month_index(dates.month_from_label("order_month")))
     compared = months.withColumn("previous_gmv", F.max("gmv").over(calendar.rangeBetween(-1, -1)))
     return compared.withColumn("growth_pct", money.growth_percent("gmv", "previous_gmv"))
@@ -84,7 +85,7 @@ def average_order_value(lines: DataFrame, grain: str = "month", by: Sequence[str
         money.total("total").alias("revenue"),
     )
     # Platforms share no orders, so their distinct counts add up.
-    periods = _also_under_all_platforms(per_platform).groupBy(f"order_{grain}", "platform", *by)
+    periods = also_under_all_platforms(per_platform).groupBy(f"order_{grain}", "platform", *by)
     return periods.agg(
         F.sum("orders").alias("unique_orders"),
         money.total("revenue").alias("total_revenue"),
@@ -97,12 +98,16 @@ def top_skus(
 ) -> DataFrame:
     """The ``k`` products with the highest revenue in each period, over all platforms."""
     sums = [money.total("gross_sales").alias("gross_sales"), F.sum("quantity").alias("quantity")]
-    mapped = require_present(lines, "order_date_utc", "product_id")
+    mapped = require_present(dated(lines), "product_id")
     days = mapped.groupBy(dates.utc_day().alias("day"), "product_id").agg(*sums)
     periods = _in_each_period(days, grains).groupBy("grain", "period", "product_id").agg(*sums)
     best = top_per_group(periods, ["grain", "period"], [F.desc("gross_sales"), "product_id"], k)
     return enrich_products(best, products, "product_name").select(
-        *("grain", "period", "position", "product_id", "product_name"),
+        "grain",
+        "period",
+        "position",
+        "product_id",
+        "product_name",
         F.col("gross_sales").alias("revenue"),
         F.col("quantity").alias("units_sold"),
     )
@@ -116,7 +121,7 @@ def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "mont
     """
     period = f"order_{grain}"
     # An order's products cannot outgrow the catalogue, so one shuffle by order serves both distinct counts.
-    orders = lines.groupBy("platform", "order_id", dates.period_start(grain).alias(period)).agg(
+    orders = lines.groupBy("order_id", "platform", dates.period_start(grain).alias(period)).agg(
         F.bool_or(is_refunded()).alias("by_status"),
         F.collect_set("product_id").alias("products"),
         F.collect_set(F.when(is_refunded(), F.col("product_id"))).alias("refunded_products"),
@@ -134,7 +139,10 @@ def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "mont
     return rates.select(
         F.when(whole_order, "platform").otherwise("product").alias("grain"),
         dates.period_label(grain, period).alias(period),
-        *("platform", "product_id", "total_orders", "refunded_orders"),
+        "platform",
+        "product_id",
+        "total_orders",
+        "refunded_orders",
         money.percent("refunded_orders", "total_orders").alias("refund_rate_pct"),
     )
 

@@ -78,7 +78,13 @@ def product_performance(lines: DataFrame, products: DataFrame, count_undated_ref
     )
     attributes = ("product_name", "category", "base_price_usd")
     return enrich_products(months, products, *attributes).select(
-        *("product_id", "platform", "order_month", "order_count", "units_sold", "gmv", "avg_selling_price"),
+        "product_id",
+        "platform",
+        "order_month",
+        "order_count",
+        "units_sold",
+        "gmv",
+        "avg_selling_price",
         *attributes,
         "refund_count",
         money.percent("refund_count", "order_count").alias("refund_rate"),
@@ -95,7 +101,10 @@ def channel_analysis(financials: DataFrame) -> DataFrame:
     months = by_period(dated(financials), "month", ["platform"], F.count("*").alias("order_count"), *financial_totals())
     fees = money.cents("platform_fees + fulfillment_fees + affiliate_costs")
     return months.select(
-        *("platform", "order_month", "order_count", *FINANCIAL_TOTALS.values()),
+        "platform",
+        "order_month",
+        "order_count",
+        *FINANCIAL_TOTALS.values(),
         fees.alias("total_fees"),
         money.percent(F.abs(fees), "gross_revenue").alias("fee_ratio_pct"),
         money.percent("net_revenue", "gross_revenue").alias("net_margin_pct"),

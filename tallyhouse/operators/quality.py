@@ -7,12 +7,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.channels import TIKTOK, Channel
-from tallyhouse.functions import money
+from tallyhouse.channels import AMAZON, TIKTOK, Channel
+from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import is_blank
-from tallyhouse.operators.cleaning import FIXED_RATES
+from tallyhouse.operators.cleaning import FIXED_RATES, parse_iso_timestamp
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.marts import financial_totals
+from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.marts import by_period, financial_totals
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,8 +39,15 @@ def cleaning_audit(raw: Mapping[Channel, DataFrame], clean: Mapping[Channel, Dat
     before = [channel_figures(rows, channel, raw_rows=F.count("*")) for channel, rows in raw.items()]
     after = [_clean_row_counts(rows, channel) for channel, rows in clean.items()]
     return side_by_side(before + after).selectExpr(
-        *("platform", "raw_rows", "raw_rows - clean_rows AS removed_rows", "clean_rows"),
-        *("missing_dates", "failed_dates", "converted_rows", "missing_skus", "unknown_skus"),
+        "platform",
+        "raw_rows",
+        "raw_rows - clean_rows AS removed_rows",
+        "clean_rows",
+        "missing_dates",
+        "failed_dates",
+        "converted_rows",
+        "missing_skus",
+        "unknown_skus",
     )
 
 
@@ -58,6 +66,52 @@ def _clean_row_counts(clean: DataFrame, channel: Channel) -> DataFrame:
     )
 
 
+def dropped_report_review(reports: DataFrame, clean_amazon: DataFrame) -> DataFrame:
+    """What keeping one report per Amazon order throws away, by the kept report's month and the ``reason``.
+
+    A dropped report is an ``other_item`` (a real sale that the order fact lacks), has an ``other_status``
+    or an ``other_date``, or is simply ``resent``.
+    """
+    traits = {"sku": "other_item", "order_status": "other_status", "order_date_utc": "other_date"}
+    versions = (
+        parse_iso_timestamp(reports, AMAZON.date_text)
+        .groupBy(AMAZON.order_id, F.struct(*traits).alias("version"))
+        .agg(F.count("*").alias("reports"), money.total_or_zero("item_price").alias("sales"))
+    )
+    differences = [F.when(F.expr(f"NOT version.{name} <=> {name}"), reason) for name, reason in traits.items()]
+    compared = splittable_join(versions, clean_amazon, [AMAZON.order_id], "inner")
+    # The kept report is one of those that do not differ from it.
+    reasons = by_period(
+        compared.withColumn("reason", F.coalesce(*differences, F.lit("resent"))),
+        "month",
+        ["reason"],
+        F.sum(F.expr("reports - int(reason = 'resent')")).alias("dropped_rows"),
+        money.total("sales - if(reason = 'resent', coalesce(item_price, 0), 0)").alias("dropped_sales"),
+    )
+    return reasons.where("dropped_rows > 0")
+
+
+def load_timeliness(clean: Mapping[Channel, DataFrame], late_after_days: int = 7) -> DataFrame:
+    """Per platform and load day: how many lines came late, and how far back the load changed the reports."""
+    lines = stack(
+        rows.select(
+            F.lit(channel.platform).alias("platform"),
+            dates.utc_day("loaded_at").alias("load_day"),
+            dates.utc_day().alias("order_day"),
+            F.col(channel.gross_sales).alias("gross_sales"),
+        )
+        for channel, rows in clean.items()
+    ).withColumn("late", F.datediff("load_day", "order_day") > late_after_days)
+    return lines.groupBy("platform", "load_day").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("order_day")).alias("undated_lines"),
+        F.count_if("late").alias("late_lines"),
+        money.total_or_zero("gross_sales", where="late").alias("late_gmv"),
+        F.min("order_day").alias("earliest_order_day"),
+        F.max("order_day").alias("latest_order_day"),
+    )
+
+
 def platform_order_summary(lines: DataFrame) -> DataFrame:
     """Per platform, over the whole order fact: lines, unmapped lines, GMV, mean line and date range."""
     return lines.groupBy("platform").agg(

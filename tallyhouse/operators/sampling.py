@@ -29,7 +29,9 @@ def order_audit_sample(
         headers.select(
             F.struct("platform", month.alias("order_month")).alias("stratum"),
             F.shiftright(ticket, 64 - _BLOCK_BITS).alias("block"),
-            *(ticket.alias("ticket"), "order_id", "gross_sales"),
+            ticket.alias("ticket"),
+            "order_id",
+            "gross_sales",
         ),
         "sample-tickets",
     )
@@ -46,7 +48,11 @@ def order_audit_sample(
         .where("draw <= quota")
     )
     return drawn.select(
-        *("stratum.platform", "stratum.order_month", "draw", "order_id", "gross_sales"),
+        "stratum.platform",
+        "stratum.order_month",
+        "draw",
+        "order_id",
+        "gross_sales",
         size.alias("stratum_orders"),
         (size / F.col("quota")).alias("weight"),
     )

@@ -41,6 +41,17 @@ def settlement_net(items: DataFrame) -> DataFrame:
     return items.withColumn("net_revenue", money.cents("item_revenue + shipping_revenue + referral_fee + fba_fee"))
 
 
+def settlement_payouts(items: DataFrame) -> DataFrame:
+    """What each payout batch is made of. ``payout`` sums all its amounts, and should match the bank statement."""
+    amounts = [*AMOUNT_KINDS.values(), "other_amount"]
+    batches = items.groupBy("settlement_id").agg(
+        F.count_if(F.col("item_revenue") > 0).alias("sold_items"),
+        F.count_if(F.col("item_revenue") < 0).alias("reversed_items"),
+        *(money.total(name).alias(name) for name in amounts),
+    )
+    return batches.withColumn("payout", money.cents(" + ".join(amounts)))
+
+
 def amazon_order_dates(reports: DataFrame) -> DataFrame:
     """Each order's ``order_date_utc`` from the raw reports.
 

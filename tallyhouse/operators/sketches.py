@@ -65,7 +65,10 @@ def heavy_hitters(dimensions: Mapping[str, DataFrame], k: int = 10, capacity: in
     # The null value carries the row count. Nothing outnumbers it, so it leads its dimension.
     leaders = top_per_group(estimates, ["dimension"], [F.desc("estimated_rows"), "key_value"], k + 1)
     return leaders.selectExpr(
-        *("dimension", "position - 1 AS position", "key_value", "estimated_rows"),
+        "dimension",
+        "position - 1 AS position",
+        "key_value",
+        "estimated_rows",
         "max(estimated_rows) OVER (PARTITION BY dimension) AS total_rows",
     ).where("position > 0")
 

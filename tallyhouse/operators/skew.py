@@ -22,7 +22,8 @@ def with_group_aggregates(
     The keys must not be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    slices = salted.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
+    partials = [merge(value).alias(name) for name, (merge, value) in aggregates.items()]
+    slices = salted.groupBy(*keys, "salt").agg(*partials)
     merged = {name: merge(name).over(Window.partitionBy(*keys)) for name, (merge, _) in aggregates.items()}
     return salted.join(slices.withColumns(merged), [*keys, "salt"]).drop("salt")
 

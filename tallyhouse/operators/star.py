@@ -106,18 +106,22 @@ def financial_lines(clean: DataFrame, platform: str, mapping: Mapping[str, str])
 
 
 def shopify_order_lines(clean: DataFrame) -> DataFrame:
+    """Cleaned Shopify lines as lines of the order fact."""
     return order_lines(clean, SHOPIFY.platform, SHOPIFY_ORDER_MAPPING)
 
 
 def amazon_order_lines(clean: DataFrame) -> DataFrame:
+    """Cleaned Amazon orders as lines of the order fact. They have no discount and no known customer."""
     return order_lines(clean, AMAZON.platform, AMAZON_ORDER_MAPPING)
 
 
 def tiktok_order_lines(clean: DataFrame) -> DataFrame:
+    """Cleaned TikTok lines as lines of the order fact. They are all settled, and so ``completed``."""
     return order_lines(clean, TIKTOK.platform, TIKTOK_ORDER_MAPPING)
 
 
 def shopify_financials(clean: DataFrame) -> DataFrame:
+    """Cleaned Shopify lines as financial lines. The export has no fees, so net equals gross."""
     return financial_lines(clean, SHOPIFY.platform, SHOPIFY_FINANCIAL_MAPPING)
 
 
@@ -128,6 +132,7 @@ def amazon_financials(items: DataFrame, products: DataFrame, order_dates: DataFr
 
 
 def tiktok_financials(clean: DataFrame) -> DataFrame:
+    """Cleaned TikTok lines as financial lines. Their gross revenue is after the seller's discount."""
     return financial_lines(clean, TIKTOK.platform, TIKTOK_FINANCIAL_MAPPING)
 
 
@@ -160,7 +165,8 @@ def dim_customers(clean_shopify: DataFrame) -> DataFrame:
 def order_headers(lines: DataFrame) -> DataFrame:
     """Roll order lines up to one row per platform and order."""
     known_email = F.nullif("customer_email", F.lit(UNKNOWN))
-    return lines.groupBy("platform", "order_id").agg(
+    # Spark sorts by the keys to take a minimum of text, and sorts fastest if the first key tells rows apart.
+    orders = lines.groupBy("order_id", "platform").agg(
         F.min("order_date_utc").alias("order_date_utc"),
         F.coalesce(F.min(known_email), F.lit(UNKNOWN)).alias("customer_email"),
         F.count("*").alias("line_count"),
@@ -170,3 +176,4 @@ def order_headers(lines: DataFrame) -> DataFrame:
         *(money.total(name).alias(name) for name in ORDER_AMOUNTS),
         F.bool_or(is_refunded()).alias("refunded"),
     )
+    return orders.selectExpr("platform", "* EXCEPT (platform)")

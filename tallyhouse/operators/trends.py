@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money
-from tallyhouse.functions.text import UNKNOWN, fold_upper
+from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.filters import dated, is_refunded
+from tallyhouse.operators.frames import require_present, stack
+from tallyhouse.operators.kpis import also_under_all_platforms
 from tallyhouse.operators.marts import by_period
 
 WEEK_DAYS = 7
@@ -47,6 +49,94 @@ def weekly_period_comparison(lines: DataFrame) -> DataFrame:
     )
 
 
+def weekly_scorecard(lines: DataFrame, financials: DataFrame) -> DataFrame:
+    """The four executive cards per week, for each platform and for all, beside the prior week and last year.
+
+    ``card`` is ``gmv``, ``orders``, ``aov`` or ``net_revenue``, each as in ``executive_summary``.
+    """
+    keys = ["platform", dates.period_start("week").alias("week_start")]
+    sales = dated(lines).groupBy(*keys)
+    earnings = dated(financials).groupBy(*keys)
+    totals = stack(
+        [
+            sales.agg(
+                money.total("gross_sales").alias("gmv"),
+                F.count_distinct("order_id").alias("orders"),
+                money.total("total").alias("paid"),
+            ),
+            earnings.agg(money.total("net_revenue").alias("net_revenue")),
+        ]
+    )
+    cards = (
+        also_under_all_platforms(totals)
+        .groupBy("platform", "week_start")
+        .agg(
+            money.total("gmv").alias("gmv"),
+            money.cents(F.sum("orders")).alias("orders"),
+            money.per(money.total("paid"), F.sum("orders")).alias("aov"),
+            money.total("net_revenue").alias("net_revenue"),
+        )
+        .unpivot(["platform", "week_start"], None, "card", "value")
+    )
+    return period_over_period(cards, {"value": "value"}, ["platform", "card"]).withColumns(
+        {
+            "wow_pct": money.growth_percent("value", "prior_week_value"),
+            "yoy_pct": money.growth_percent("value", "last_year_value"),
+        }
+    )
+
+
+def gmv_variance_bridge(performance: DataFrame) -> DataFrame:
+    """Explain each platform's change in GMV from one month to the next. The five effects add up to it exactly.
+
+    Among products with units in both months, ``volume_effect`` is what more units brought at the old
+    average price, ``mix_effect`` the shift to dearer or cheaper products, and ``price_effect`` the change
+    in each product's own price. Other products count as ``new_products`` if they have units now, and
+    else as ``lost_products``.
+    """
+    month = dates.month_from_label("order_month")
+    sold = require_present(performance, "order_month").select(
+        "platform", "product_id", month.alias("month"), "units_sold", "gmv", F.explode(F.lit([0, 1])).alias("age")
+    )
+    products = sold.groupBy("platform", F.add_months("month", "age").alias("month"), "product_id").agg(
+        F.min("age").alias("least_age"),
+        F.max("age").alias("greatest_age"),
+        money.total_or_zero("gmv", where="age = 0").alias("now"),
+        money.total_or_zero("gmv", where="age = 1").alias("before"),
+        F.sum(F.expr("if(age = 0, coalesce(units_sold, 0), 0)")).alias("units_now"),
+        F.sum(F.expr("if(age = 1, coalesce(units_sold, 0), 0)")).alias("units_before"),
+    )
+    continuing = "units_now > 0 AND units_before > 0"
+    months = (
+        products.withColumn("at_old_price", money.pro_rata("before", "units_now", "units_before"))
+        .groupBy("platform", "month")
+        .agg(
+            F.expr("min(least_age) = 0 AND max(greatest_age) = 1").alias("sold_in_both"),
+            money.total("before").alias("previous_gmv"),
+            money.total("now").alias("gmv"),
+            money.total_or_zero("before", where=continuing).alias("base"),
+            F.expr(f"sum(units_before) FILTER (WHERE {continuing})").alias("base_units"),
+            F.expr(f"sum(units_now - units_before) FILTER (WHERE {continuing})").alias("more_units"),
+            money.total_or_zero("at_old_price - before", where=continuing).alias("volume_and_mix"),
+            money.total_or_zero("now - at_old_price", where=continuing).alias("price_effect"),
+            money.total_or_zero("now - before", where="units_now > 0 AND units_before <= 0").alias("new_products"),
+            money.total_or_zero("now - before", where="units_now <= 0").alias("lost_products"),
+        )
+        .withColumn("volume_effect", money.or_zero(money.pro_rata("base", "more_units", "base_units")))
+    )
+    return months.where("sold_in_both").select(
+        "platform",
+        dates.period_label("month", "month").alias("order_month"),
+        "previous_gmv",
+        "volume_effect",
+        money.cents("volume_and_mix - volume_effect").alias("mix_effect"),
+        "price_effect",
+        "new_products",
+        "lost_products",
+        "gmv",
+    )
+
+
 def daily_gmv_trend(daily_sales: DataFrame) -> DataFrame:
     """Every day of each active month, with moving averages and a flag for sale spikes and feed outages.
 
@@ -66,7 +156,9 @@ def daily_gmv_trend(daily_sales: DataFrame) -> DataFrame:
     last_week = F.sum("gmv").over(calendar.rangeBetween(1 - WEEK_DAYS, 0))
     weeks_before = F.sum("gmv").over(calendar.rangeBetween(-BASELINE_DAYS, -1))
     trend = days.select(
-        *("platform", "order_day", "gmv"),
+        "platform",
+        "order_day",
+        "gmv",
         money.cents(F.sum("gmv").over(this_month)).alias("month_to_date"),
         money.per(last_week, F.lit(WEEK_DAYS)).alias("avg_7d"),
         money.per(money.or_zero(weeks_before), F.lit(BASELINE_DAYS)).alias("baseline"),
@@ -98,8 +190,7 @@ def category_seasonality(performance: DataFrame, years: Sequence[int]) -> DataFr
 
 def state_sales(lines: DataFrame, grain: str = "quarter") -> DataFrame:
     """Orders, sales, shipping and collected tax per state, without refunds. Only two-letter codes name a state."""
-    code = fold_upper("state")
-    state = F.when(code.rlike(r"^[A-Z]{2}\z"), code).otherwise(UNKNOWN)
+    state = F.when(F.col("state").rlike(r"^ *[A-Za-z]{2} *\z"), F.upper(F.trim("state"))).otherwise(UNKNOWN)
     amounts = {"gmv": "gross_sales", "discounts": "discount_amount", "shipping": "shipping", "tax": "tax"}
     return by_period(
         dated(lines).where(~is_refunded()),

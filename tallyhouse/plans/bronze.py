@@ -25,7 +25,7 @@ def build(source: DropFolder, tables: LayerTables) -> None:
     texts = {feed: source.text_chunks(feed) for feed in TEXT_FEEDS}
     sheets = materialize(source.sheet_chunks(), "workbook-cells")
     raw = {
-        feed.raw_table: feed.with_header_names(typed_records(texts.get(feed, sheets), [feed]))
+        feed.raw_table: feed.with_header_names(typed_records(texts.get(feed, sheets), feed))
         for feed in FEEDS.values()
     }
     tables.write({**raw, INVENTORY: stack(map(export_inventory, [*texts.values(), sheets]))})
@@ -48,6 +48,8 @@ def validate(tables: LayerTables) -> None:
 
 def raw_table(tables: LayerTables, feed_name: str) -> DataFrame:
     """A landed feed in the shape that cleaning takes."""
+    if feed_name not in FEEDS:
+        raise LookupError(f"{feed_name} is not an export feed, so a warehouse does not hold it")
     feed = FEEDS[feed_name]
     return feed.with_column_names(tables.table(feed.raw_table)).drop("file_id", "malformed")
 

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 
 class Mart(NamedTuple):
+    """A mart's grain, the amount by which it is checked against its fact, and the month that its rows belong to."""
+
     keys: tuple[str, ...]
     control_column: str
     month_column: str = "order_month"

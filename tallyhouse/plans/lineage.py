@@ -2,100 +2,141 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property, partial
+from collections.abc import Callable, Mapping
+from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.channels import AMAZON, CHANNELS, SHOPIFY, TIKTOK, Channel
 from tallyhouse.operators import adjustments, cleaning, cohorts, marts, settlement, star
+from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.operators.frames import stack
+from tallyhouse.plans import bronze
+from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, TIKTOK_ADJUSTMENTS
 from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.warehouse import BRONZE, LayerTables, Warehouse
+
+
+def _published_or_derived(derive: Callable[[Lineage], DataFrame]) -> cached_property:
+    """Like ``cached_property``, but a published table of the same name is read instead of being derived again."""
+    name = derive.__name__
+
+    @wraps(derive)
+    def table(lineage: Lineage) -> DataFrame:
+        return lineage.published[name].table(name) if name in lineage.published else derive(lineage)
+
+    return cached_property(table)
 
 
 class Lineage:
     """Every table that derives from one set of raw tables.
 
-    ``raw`` maps a raw table's name to its rows. It is asked only for the tables that the requested
-    results need. Nothing is computed or cached here, so Spark optimizes each report end to end.
+    ``raw`` maps a raw table's name to its rows, and is asked only for the tables that a result needs.
+    ``published`` says which layer of a warehouse already holds a derived table. Nothing is computed or
+    cached here, so Spark optimizes each report end to end.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame]):
+    def __init__(self, raw: Callable[[str], DataFrame], published: Mapping[str, LayerTables] | None = None):
         self.raw = cache(raw)
+        self.published = published or {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Lineage:
-        """Derive everything from a folder of landed Parquet tables."""
-        return cls(partial(scan_table, spark, folder))
+        """Start from a folder of landed Parquet tables, or from the location of a warehouse."""
+        warehouse = Warehouse(spark, folder)
+        return cls.from_warehouse(warehouse) if warehouse.exists() else cls(partial(scan_table, spark, folder))
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> Lineage:
+        """Start from what the refresh job has published, so that a report does not clean the feeds again."""
+        return cls(lambda feed: bronze.raw_table(warehouse.published(BRONZE), feed), warehouse.published_tables())
 
     @property
     def raw_orders(self) -> dict[Channel, DataFrame]:
+        """Each channel's order feed as it landed."""
         return {channel: self.raw(channel.feed) for channel in CHANNELS}
 
     @property
     def clean_orders(self) -> dict[Channel, DataFrame]:
+        """Each channel's order feed after cleaning, still under its own columns."""
         return {SHOPIFY: self.clean_shopify, AMAZON: self.clean_amazon, TIKTOK: self.clean_tiktok}
 
     @cached_property
     def clean_shopify(self) -> DataFrame:
+        """One row per Shopify line that is not a test order."""
         return cleaning.clean_shopify(self.raw(SHOPIFY.feed), self.dim_products)
 
     @cached_property
     def clean_amazon(self) -> DataFrame:
+        """One row per Amazon order."""
         return cleaning.clean_amazon(self.raw(AMAZON.feed), self.dim_products)
 
     @cached_property
     def clean_tiktok(self) -> DataFrame:
+        """One row per TikTok line, in dollars."""
         return cleaning.clean_tiktok(self.raw(TIKTOK.feed), self.dim_products)
 
     @cached_property
     def settled_items(self) -> DataFrame:
-        return settlement.settlement_net(settlement.pivot_settlement(self.raw("amazon_settlement")))
+        """One row per Amazon payout batch, order and SKU."""
+        return settlement.settlement_net(settlement.pivot_settlement(self.raw(AMAZON_SETTLEMENT.name)))
 
     @cached_property
     def adjusted_tiktok_orders(self) -> DataFrame:
-        return adjustments.order_adjustments(self.clean_tiktok, self.raw("tiktok_adjustments"))
+        """One row per TikTok order, with its refunds and corrections."""
+        return adjustments.order_adjustments(self.clean_tiktok, self.raw(TIKTOK_ADJUSTMENTS.name))
 
-    @cached_property
+    @_published_or_derived
     def dim_products(self) -> DataFrame:
+        """One row per product."""
         return star.dim_products(self.raw("product_master"))
 
-    @cached_property
+    @_published_or_derived
     def dim_customers(self) -> DataFrame:
+        """One row per known email."""
         return star.dim_customers(self.clean_shopify)
 
     @cached_property
     def shopify_lines(self) -> DataFrame:
         """The Shopify part of the order fact, which is the only part that names customers."""
+        if "fact_orders" in self.published:
+            return reporting_slice(self.fact_orders, platforms=[SHOPIFY.platform])
         return star.shopify_order_lines(self.clean_shopify)
 
-    @cached_property
+    @_published_or_derived
     def fact_orders(self) -> DataFrame:
+        """One row per order line of any channel."""
         amazon, tiktok = star.amazon_order_lines(self.clean_amazon), star.tiktok_order_lines(self.clean_tiktok)
         return stack([self.shopify_lines, amazon, tiktok])
 
-    @cached_property
+    @_published_or_derived
     def fact_financials(self) -> DataFrame:
+        """One row per Shopify line, settled Amazon item and TikTok line."""
         order_dates = settlement.amazon_order_dates(self.raw(AMAZON.feed))
         amazon = star.amazon_financials(self.settled_items, self.dim_products, order_dates)
         return stack([star.shopify_financials(self.clean_shopify), amazon, star.tiktok_financials(self.clean_tiktok)])
 
     @cached_property
     def order_headers(self) -> DataFrame:
+        """One row per platform and order."""
         return star.order_headers(self.fact_orders)
 
-    @cached_property
+    @_published_or_derived
     def daily_sales_summary(self) -> DataFrame:
+        """One row per day and platform."""
         return marts.daily_sales_summary(self.fact_orders)
 
-    @cached_property
+    @_published_or_derived
     def product_performance(self) -> DataFrame:
+        """One row per product, platform and month."""
         return marts.product_performance(self.fact_orders, self.dim_products)
 
-    @cached_property
+    @_published_or_derived
     def channel_analysis(self) -> DataFrame:
+        """One row per platform and month."""
         return marts.channel_analysis(self.fact_financials)
 
-    @cached_property
+    @_published_or_derived
     def customer_cohort(self) -> DataFrame:
+        """One row per cohort and month since the first order."""
         return cohorts.customer_cohort(self.shopify_lines)

@@ -60,10 +60,11 @@ def line_accounts(lineage: Lineage, stored_lines: DataFrame) -> DataFrame:
     """
     raw, rows = lineage.raw_orders, F.count("*")
     converted = F.count_if(F.col("currency").isin(*FIXED_RATES))
+    reports_per_order = raw[AMAZON].groupBy(AMAZON.order_id).count()
     expected = [
         channel_figures(raw[SHOPIFY], SHOPIFY, raw_rows=rows),
         channel_figures(drop_voided(raw[SHOPIFY]), SHOPIFY, expected_lines=rows),
-        channel_figures(raw[AMAZON].groupBy(AMAZON.order_id).count(), AMAZON, raw_rows=F.sum("count"), expected_lines=rows),
+        channel_figures(reports_per_order, AMAZON, raw_rows=F.sum("count"), expected_lines=rows),
         channel_figures(raw[TIKTOK], TIKTOK, raw_rows=rows, expected_lines=rows, converted_rows=converted),
     ]
     stored = stored_lines.groupBy("platform").agg(

@@ -1,4 +1,5 @@
-"""Ready-made queries. Each takes a session and a folder of landed tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder, and returns a DataFrame.
 
+The folder holds landed tables or is the location of a warehouse.
 The operators that they call say what each result means and take further parameters.
 """

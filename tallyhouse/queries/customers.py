@@ -59,3 +59,20 @@ def discount_code_performance(spark: SparkSession, folder: str) -> DataFrame:
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each email."""
     return identity.resolve_identities(Lineage.from_folder(spark, folder).clean_shopify)
+
+
+def person_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort mart with all emails of one buyer counted as one customer."""
+    tables = Lineage.from_folder(spark, folder)
+    return cohorts.person_cohort(tables.shopify_lines, identity.resolve_identities(tables.clean_shopify))
+
+
+def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, reactivated and lapsed customers per month, with their GMV."""
+    return cohorts.customer_lifecycle(Lineage.from_folder(spark, folder).shopify_lines)
+
+
+def first_product_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers who started with each product came back, and what they spent."""
+    tables = Lineage.from_folder(spark, folder)
+    return customers.first_product_retention(tables.shopify_lines, tables.dim_products)

@@ -38,3 +38,14 @@ def fee_schedule_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Marketplace fees that lie outside the fee schedule."""
     tables = Lineage.from_folder(spark, folder)
     return fees.fee_schedule_audit(tables.settled_items, tables.clean_amazon, tables.clean_tiktok)
+
+
+def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """The net margin of each product on each platform."""
+    tables = Lineage.from_folder(spark, folder)
+    return fees.product_profitability(tables.fact_financials, tables.dim_products)
+
+
+def settlement_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Amazon payout and the amounts that make it up, for matching with the bank statement."""
+    return settlement.settlement_payouts(Lineage.from_folder(spark, folder).settled_items)

@@ -82,3 +82,14 @@ def category_seasonality(spark: SparkSession, folder: str, years: Sequence[int]
 def state_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, sales, shipping and collected tax per state, platform and quarter."""
     return trends.state_sales(Lineage.from_folder(spark, folder).fact_orders)
+
+
+def weekly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """GMV, orders, order value and net revenue per week, beside the prior week and last year."""
+    tables = Lineage.from_folder(spark, folder)
+    return trends.weekly_scorecard(tables.fact_orders, tables.fact_financials)
+
+
+def gmv_variance_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in GMV, split into volume, mix, price, new products and lost products."""
+    return trends.gmv_variance_bridge(Lineage.from_folder(spark, folder).product_performance)

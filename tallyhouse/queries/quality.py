@@ -8,7 +8,7 @@ from tallyhouse.operators import quality
 from tallyhouse.operators.expectations import Rule, check_expectations, standard_rules
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries.settings import BUSINESS_END, BUSINESS_START
-from tallyhouse.sources import audit, delimited, workbooks
+from tallyhouse.sources import audit, delimited, inference, workbooks
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.tables import scan_table
 
@@ -19,13 +19,15 @@ def _archived_text_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived export file: records, malformed records, header changes, and whether it is a copy."""
-    sheets = workbooks.sheet_chunks(scan_table(spark, folder, "export_workbooks"))
+    # Unpacking a workbook costs far more than moving it, so the workbooks are dealt out first.
+    archive = scan_table(spark, folder, "export_workbooks")
+    sheets = workbooks.sheet_chunks(archive.repartition(spark.sparkContext.defaultParallelism, "file_id"))
     return audit.export_file_audit(_archived_text_chunks(spark, folder), sheets).drop("file_name")
 
 
 def export_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The column types that the archived text exports would be inferred to have."""
-    return audit.infer_export_schema(_archived_text_chunks(spark, folder))
+    return inference.infer_export_schema(_archived_text_chunks(spark, folder))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +64,14 @@ def gmv_layer_bridge(spark: SparkSession, folder: str) -> DataFrame:
         tables.daily_sales_summary,
         tables.product_performance,
     )
+
+
+def dropped_report_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The Amazon reports that cleaning drops, by month and by how they differ from the one it keeps."""
+    tables = Lineage.from_folder(spark, folder)
+    return quality.dropped_report_review(tables.raw("amazon_orders"), tables.clean_amazon)
+
+
+def load_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """The late lines of each load, and how far back it reached."""
+    return quality.load_timeliness(Lineage.from_folder(spark, folder).clean_orders)

@@ -33,4 +33,5 @@ def expand(statement: str) -> str:
 
     define_inputs(statement)
     definitions["result"] = statement
-    return "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in definitions.items()) + "\nSELECT * FROM result"
+    tables = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in definitions.items())
+    return f"WITH {tables}\nSELECT * FROM result"

@@ -10,7 +10,8 @@ SELECT
     round(affiliate_commission * rate, 2)::DECIMAL(18, 2) AS affiliate_commission,
     round(settlement_amount * rate, 2)::DECIMAL(18, 2) AS settlement_amount,
     loaded_at,
-    CASE WHEN regexp_full_match(order_date, '\d\d/\d\d/\d{4}') THEN try_strptime(order_date, '%m/%d/%Y') END AS order_date_utc,
+    CASE WHEN regexp_full_match(order_date, '\d\d/\d\d/\d{4}')
+        THEN try_strptime(order_date, '%m/%d/%Y') END AS order_date_utc,
     rated.currency AS original_currency,
     (SELECT min(product_id) FROM product_master WHERE tiktok_sku = nullif(sku_id, '')) AS product_id
 FROM rated

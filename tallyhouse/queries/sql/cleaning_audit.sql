@@ -1,5 +1,6 @@
 WITH clean AS (
-    SELECT 'Shopify' AS platform, paid_at AS date_text, order_date_utc, NULL AS currency, lineitem_sku AS sku, product_id
+    SELECT 'Shopify' AS platform, paid_at AS date_text, order_date_utc,
+        NULL AS currency, lineitem_sku AS sku, product_id
     FROM clean_shopify
     UNION ALL
     SELECT 'Amazon', purchase_date, order_date_utc, NULL, sku, product_id FROM clean_amazon

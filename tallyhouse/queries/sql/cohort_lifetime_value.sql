@@ -6,7 +6,8 @@ WITH cohorts AS (
         date_diff('month', first_day, max(first_day + to_months(months_since_first)) OVER ()) AS last_offset
     FROM cohorts
 ), calendar AS (
-    SELECT cohort_month, unnest(generate_series(0, last_offset))::INTEGER AS months_since_first, cohort_size FROM horizon
+    SELECT cohort_month, unnest(generate_series(0, last_offset))::INTEGER AS months_since_first, cohort_size
+    FROM horizon
 ), months AS (
     SELECT calendar.*, coalesce(cohort_revenue, 0)::DECIMAL(18, 2) AS revenue
     FROM calendar

@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT DISTINCT platform, (order_month || '-01')::DATE AS first_day FROM daily_sales_summary
 ), calendar AS (
-    SELECT platform, first_day, unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS order_day
+    SELECT platform, first_day,
+        unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS order_day
     FROM months
 ), days AS (
     SELECT calendar.*, coalesce(gmv, 0)::DECIMAL(18, 2) AS gmv
@@ -13,7 +14,8 @@ WITH months AS (
         sum(gmv) OVER (PARTITION BY platform, first_day ORDER BY order_day) AS this_month,
         sum(gmv) OVER (PARTITION BY platform ORDER BY order_day RANGE INTERVAL 6 DAY PRECEDING) AS one_week,
         sum(gmv) OVER (
-            PARTITION BY platform ORDER BY order_day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+            PARTITION BY platform ORDER BY order_day
+            RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
         ) AS four_weeks
     FROM days
 )

@@ -12,12 +12,15 @@ WITH results (rule_name, checked_rows, violations) AS (
     ) FROM fact_orders
     UNION ALL
     SELECT 'missed_refund', count(*), count(*) FILTER (
-        platform = 'TikTok' AND order_id IN (SELECT related_order_id FROM tiktok_adjustments WHERE adjustment_type = 'Refund')
+        platform = 'TikTok'
+        AND order_id IN (SELECT related_order_id FROM tiktok_adjustments WHERE adjustment_type = 'Refund')
     ) FROM fact_orders
     UNION ALL
-    SELECT 'full_margin', count(*), count(*) FILTER (gross_revenue > 0 AND gross_revenue = net_revenue) FROM fact_financials
+    SELECT 'full_margin', count(*), count(*) FILTER (gross_revenue > 0 AND gross_revenue = net_revenue)
+    FROM fact_financials
     UNION ALL
-    SELECT 'unconverted_currency', count(*), count(*) FILTER (coalesce(currency, '') NOT IN ('USD', 'CAD')) FROM tiktok_orders
+    SELECT 'unconverted_currency', count(*), count(*) FILTER (coalesce(currency, '') NOT IN ('USD', 'CAD'))
+    FROM tiktok_orders
     UNION ALL
     SELECT 'orphan_settlement', count(*), count(order_id) FILTER (
         order_id NOT IN (SELECT amazon_order_id FROM amazon_orders)

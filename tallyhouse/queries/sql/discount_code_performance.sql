@@ -2,7 +2,8 @@ WITH coded AS (
     SELECT
         *,
         coalesce(
-            nullif(translate(trim(discount_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''), 'none'
+            nullif(translate(trim(discount_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''),
+            'none'
         ) AS code
     FROM clean_shopify
 ), won AS (

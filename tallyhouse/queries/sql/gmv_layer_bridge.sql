@@ -2,7 +2,8 @@ WITH amounts (platform, step, amount) AS (
     SELECT 'Shopify', 'raw', sum(subtotal) FROM shopify_orders
     UNION ALL SELECT 'Amazon', 'raw', sum(item_price) FROM amazon_orders
     UNION ALL SELECT 'TikTok', 'raw', sum(gross_sales) FROM tiktok_orders
-    UNION ALL SELECT 'Shopify', 'removed', subtotal FROM shopify_orders WHERE coalesce(financial_status, 'voided') = 'voided'
+    UNION ALL SELECT 'Shopify', 'removed', subtotal
+    FROM shopify_orders WHERE coalesce(financial_status, 'voided') = 'voided'
     UNION ALL SELECT 'Amazon', 'removed', item_price FROM amazon_orders
     UNION ALL SELECT 'Amazon', 'removed', -item_price FROM clean_amazon
     UNION ALL SELECT 'TikTok', 'conversion', gross_sales FROM clean_tiktok

@@ -5,4 +5,6 @@ SELECT
     max(loaded_at) OVER reports AS last_loaded_at
 FROM dated_amazon_reports AS report
 WINDOW reports AS (PARTITION BY amazon_order_id)
-QUALIFY row_number() OVER (PARTITION BY amazon_order_id ORDER BY order_date_utc DESC NULLS LAST, loaded_at DESC, report) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY amazon_order_id ORDER BY order_date_utc DESC NULLS LAST, loaded_at DESC, report
+) = 1

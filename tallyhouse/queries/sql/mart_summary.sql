@@ -1,6 +1,7 @@
 SELECT
     'daily_sales_summary' AS table_name, count(*) AS row_count, coalesce(sum(order_count), 0)::BIGINT AS line_count,
-    coalesce(sum(gmv), 0)::DECIMAL(18, 2) AS control_total, min(order_month) AS first_month, max(order_month) AS last_month
+    coalesce(sum(gmv), 0)::DECIMAL(18, 2) AS control_total,
+    min(order_month) AS first_month, max(order_month) AS last_month
 FROM daily_sales_summary
 UNION ALL
 SELECT

@@ -3,7 +3,9 @@ WITH settled AS (
         platform, order_id,
         count(*) AS financial_rows,
         sum(coalesce(gross_revenue, 0))::DECIMAL(18, 2) AS gross_revenue,
-        sum(coalesce(platform_fee, 0) + coalesce(fulfillment_fee, 0) + coalesce(affiliate_commission, 0))::DECIMAL(18, 2) AS total_fees,
+        sum(
+            coalesce(platform_fee, 0) + coalesce(fulfillment_fee, 0) + coalesce(affiliate_commission, 0)
+        )::DECIMAL(18, 2) AS total_fees,
         sum(coalesce(net_revenue, 0))::DECIMAL(18, 2) AS net_revenue
     FROM fact_financials
     GROUP BY platform, order_id

@@ -1,5 +1,6 @@
 WITH shipped AS (
-    SELECT amazon_order_id, min(loaded_at) AS shipped_seen_at FROM amazon_orders WHERE order_status = 'Shipped' GROUP BY ALL
+    SELECT amazon_order_id, min(loaded_at) AS shipped_seen_at
+    FROM amazon_orders WHERE order_status = 'Shipped' GROUP BY ALL
 ), clock AS (
     SELECT loaded_at FROM amazon_orders UNION ALL SELECT loaded_at FROM amazon_settlement
 )

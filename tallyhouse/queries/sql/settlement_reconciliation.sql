@@ -1,5 +1,6 @@
 WITH settled AS (
-    SELECT order_id, count(DISTINCT settlement_id) AS batches, sum(amount) FILTER (amount_description = 'Principal') AS paid
+    SELECT order_id, count(DISTINCT settlement_id) AS batches,
+        sum(amount) FILTER (amount_description = 'Principal') AS paid
     FROM amazon_settlement
     WHERE order_id IS NOT NULL
     GROUP BY order_id

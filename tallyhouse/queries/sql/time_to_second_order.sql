@@ -1,11 +1,13 @@
 WITH placed AS (
-    SELECT customer_email, min(order_date_utc)::DATE AS order_day FROM identified_orders GROUP BY customer_email, order_id
+    SELECT customer_email, min(order_date_utc)::DATE AS order_day
+    FROM identified_orders GROUP BY customer_email, order_id
 ), buyers AS (
     SELECT list(order_day ORDER BY order_day) AS order_days FROM placed GROUP BY customer_email
 ), waits AS (
     SELECT
         len(order_days) > 1 AS came_back,
-        (coalesce(order_days[2], (SELECT max(order_date_utc)::DATE FROM identified_orders)) - order_days[1]) // 7 AS waited
+        (coalesce(order_days[2], (SELECT max(order_date_utc)::DATE FROM identified_orders)) - order_days[1]) // 7
+            AS waited
     FROM buyers
 ), weeks AS (
     SELECT

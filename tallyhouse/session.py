@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark's default encoding of timestamps has no statistics, so date filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Reports share most of their stages, and a cached stage has also been through the JIT compiler already.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No stream here has a watermark, so its state keeps growing and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,11 +68,20 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for a handful of items at once, so that one job's last tasks do not idle the cluster.
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for one step. Streams use this, as it leaves nothing behind per batch."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
-    All jobs have ended when this returns or raises the first failure.
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a handful of independent jobs at once, so that one job's last tasks do not idle the cluster.
+
+    All jobs have ended when this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

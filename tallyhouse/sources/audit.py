@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.session import materialize
-from tallyhouse.sources.delimited import split_fields
-from tallyhouse.sources.dropfolder import DropFolder, typed_records
+from tallyhouse.sources.dropfolder import DropFolder, typed_chunk_rows
 from tallyhouse.sources.feeds import SHEET_FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.fields import FILE_COLUMNS
 
 UNREADABLE = "unreadable"
-_VALUE_CLASSES = ("empty", "integer", "decimal", "instant", "text")
 
 
 def _header_problem() -> Column:
@@ -44,8 +41,15 @@ def export_file_audit(text_chunks: DataFrame, sheet_chunks: DataFrame) -> DataFr
         stack([_inspect(text_chunks, TEXT_FEEDS), _inspect(sheet_chunks, SHEET_FEEDS)]), "export-audit"
     )
     return with_group_aggregates(files, ["feed", "digest"], ["file_id"], original=(F.min, "file_id")).select(
-        *("feed", "file_id", "file_name", _status(), "record_count", "malformed_count"),
-        *("missing_columns", "extra_columns", F.nullif("original", "file_id").alias("copy_of")),
+        "feed",
+        "file_id",
+        "file_name",
+        _status(),
+        "record_count",
+        "malformed_count",
+        "missing_columns",
+        "extra_columns",
+        F.nullif("original", "file_id").alias("copy_of"),
     )
 
 
@@ -66,52 +70,9 @@ def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "missing_columns": F.sort_array(missing),
         "extra_columns": F.sort_array(F.array_except(header, F.map_keys("declared"))),
     }
-    described = _with_placeholder_records(chunks.withColumn("declared", declared).withColumns(facts))
-    records = typed_records(described, feeds, keep=["feed", "file_name", "digest", "is_record", *facts])
+    described = chunks.withColumn("declared", declared).withColumns(facts)
+    records = typed_chunk_rows(described, feeds, keep=["feed", "file_name", "digest", *facts])
     return records.groupBy("feed", "file_id", "file_name", "digest", *facts).agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & F.col("malformed")).alias("malformed_count"),
     )
-
-
-def _with_placeholder_records(chunks: DataFrame) -> DataFrame:
-    """Give an empty chunk one null record, so that a single pass over the records still meets every file."""
-    filled = F.size("records") > 0
-    records = F.when(filled, F.col("records")).otherwise(F.array(F.get("records", 0)))
-    return chunks.withColumns({"is_record": filled, "records": records})
-
-
-def infer_export_schema(text_chunks: DataFrame) -> DataFrame:
-    """Classify every field of all complete records, and infer a type for each header name of each feed.
-
-    ``leading_zero_count`` counts the values, such as zip codes, that an integer column would damage.
-    """
-    cells = F.when(F.size("cells") == F.size("header"), F.col("cells")).otherwise(F.array())
-    value = F.col("value")
-    value_class = (
-        F.when(value == "", "empty")
-        .when(value.rlike(r"^-?\d+(?:\.\d+)?\z"), F.when(value.contains("."), "decimal").otherwise("integer"))
-        .when(dates.parse_instant(value).isNotNull(), "instant")
-        .when(value.isNotNull(), "text")
-    )
-    leading_zero = (F.col("class") == "integer") & value.rlike(r"^-?0\d")
-    files = (
-        text_chunks.select("feed", "file_id", "header", F.explode_outer("records").alias("record"))
-        .withColumn("cells", split_fields(F.col("record")))
-        .select("feed", "file_id", F.inline(F.arrays_zip("header", cells)).alias("header_name", "value"))
-        .withColumn("class", value_class)
-        .groupBy("feed", "header_name", "file_id")
-        .agg(
-            *(F.count_if(F.col("class") == name).alias(f"{name}_count") for name in _VALUE_CLASSES),
-            F.count_if(leading_zero).alias("leading_zero_count"),
-        )
-    )
-    counts = [F.sum(name).alias(name) for name in files.columns if name.endswith("_count")]
-    numbers, instants, texts = F.expr("integer_count + decimal_count"), F.col("instant_count"), F.col("text_count")
-    inferred = (
-        F.when((numbers > 0) & (instants + texts == 0), F.expr("if(decimal_count = 0, 'integer', 'decimal')"))
-        .when((instants > 0) & (numbers + texts == 0), "timestamp")
-        .otherwise("string")
-    )
-    columns = files.groupBy("feed", "header_name").agg(F.count("*").alias("file_count"), *counts)
-    return columns.withColumn("inferred_type", inferred)

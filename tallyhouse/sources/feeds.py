@@ -34,17 +34,19 @@ class Feed:
 
     name: str
     fields: tuple[Field, ...]
-    control_column: str
+    control_column: str | None = None
     separator: str | None = None
     sheet: str | None = None
     date_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
+        """The names of all columns, in the order of the export."""
         return [field.name for field in self.fields]
 
     @property
     def money_columns(self) -> list[str]:
+        """The names of the columns that hold amounts."""
         return [field.name for field in self.fields if field.type == MONEY]
 
     @property
@@ -54,6 +56,7 @@ class Feed:
 
     @property
     def raw_table(self) -> str:
+        """The name of the table in which the feed lands."""
         return f"{self.name}_raw"
 
     def with_header_names(self, records: DataFrame) -> DataFrame:

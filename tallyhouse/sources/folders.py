@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_NOT_HIDDEN = "[!._]*"
+
+
+def escape_glob(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's schemes and credentials."""
@@ -17,48 +26,58 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def exists(self) -> bool:
+        """Whether the folder itself exists."""
         return self._files.exists(self._root)
 
     def holds(self, name: str) -> bool:
+        """Whether there is an entry of exactly that name."""
         return self._files.exists(self._child(name))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._root)
+    def count(self, pattern: str = _NOT_HIDDEN) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._list(pattern))
+
+    def names(self, pattern: str = _NOT_HIDDEN) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._list(pattern))
 
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self.create()
+        self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's visible entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
+    def add_text(self, name: str, text: str = "") -> None:
         """Add a new file. It is written under a hidden name first, so readers see all of it or nothing."""
-        if self.holds(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        draft = self._child(f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not write {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not yet taken."""
+        if self.holds(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not write {self.path}/{new_name}")
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _list(self, pattern: str) -> list[JavaObject]:
+        if not self.exists():
+            return []
+        return self._files.listStatus(self._root, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))

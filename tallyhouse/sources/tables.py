@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.feeds import TABLE_SCHEMAS
 
@@ -21,7 +24,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def product_master(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """The SKU mapping from hand-kept rows, each in the declared column order."""
-    return spark.createDataFrame(list(rows), TABLE_SCHEMAS["product_master"])
+    # Spark knows the size of a frame made from an Arrow table, and so can broadcast it.
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS["product_master"]))
+    products = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(products, schema))
 
 
 def read_product_master(spark: SparkSession, path: str) -> DataFrame:

@@ -9,9 +9,10 @@ to a warehouse at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,7 +40,7 @@ class LayerTables:
             tables[name].write.save(f"{self.folder}/{name}", self.table_format, "overwrite", list(partition_by))
             self.schemas[name] = tables[name].schema.jsonValue()
 
-        run_together(self.spark, save, tables)
+        run_together(self.spark, [partial(save, name) for name in tables])
 
     def table(self, name: str) -> DataFrame:
         """Read a table with the columns it was written with, even if it has no rows."""
@@ -56,18 +57,25 @@ class Warehouse:
         self.table_format = table_format
         self._log = Folder(spark, f"{self.location}/runs")
 
+    def exists(self) -> bool:
+        """Whether any run has been started at this location."""
+        return self._log.exists()
+
+    def published_tables(self) -> dict[str, LayerTables]:
+        """The name of every published table, with the layer that holds it."""
+        layers = [self.published(layer) for layer in LAYERS if self.last_run(layer, SUCCEEDED)]
+        return {name: tables for tables in layers for name in tables.schemas}
+
     def table(self, name: str) -> DataFrame:
         """The published table of that name, from whichever layer has it."""
-        for tables in self._published_layers():
-            if name in tables.schemas:
-                return tables.table(name)
+        if tables := self.published_tables().get(name):
+            return tables.table(name)
         raise LookupError(f"no table {name} has been published at {self.location}")
 
     def register_views(self) -> None:
         """Make all published tables available to ``spark.sql`` and ``spark.table`` under their names."""
-        for tables in self._published_layers():
-            for name in tables.schemas:
-                tables.table(name).createOrReplaceTempView(name)
+        for name, tables in self.published_tables().items():
+            tables.table(name).createOrReplaceTempView(name)
 
     def published(self, layer: str) -> LayerTables:
         """The tables of the layer's last successful run."""
@@ -77,9 +85,6 @@ class Warehouse:
         entry = json.loads(self._log.read_text(_entry_name(run, layer, SUCCEEDED)))
         return LayerTables(self.spark, f"{self.location}/{entry['folder']}", entry["format"], entry["schemas"])
 
-    def _published_layers(self) -> Iterator[LayerTables]:
-        return (self.published(layer) for layer in LAYERS if self.last_run(layer, SUCCEEDED))
-
     def draft(self, layer: str) -> LayerTables:
         """The folder of the layer that readers are not using."""
         blue, green = (f"{self.location}/{layer}/{colour}" for colour in ("blue", "green"))
@@ -92,14 +97,13 @@ class Warehouse:
         self.record(run, layer, SUCCEEDED, folder=folder, format=tables.table_format, schemas=tables.schemas)
 
     def record(self, run: int, layer: str, status: str, **details: object) -> None:
+        """Add an entry to the run log. Entries are never changed or removed."""
         entry = {"run": run, "layer": layer, "status": status, "recorded_at": datetime.now(timezone.utc).isoformat()}
         self._log.add_text(_entry_name(run, layer, status), json.dumps(entry | details))
 
-    def last_run(self, layer: str | None = None, status: str | None = None) -> int:
+    def last_run(self, layer: str = "*", status: str = "*") -> int:
         """The number of the latest run with an entry of that layer and status; 0 if there is none."""
-        entries = (name.removesuffix(".json").split("-") for name in self._log.names())
-        runs = (int(run) for run, of, outcome in entries if layer in (None, of) and status in (None, outcome))
-        return max(runs, default=0)
+        return max((int(name.partition("-")[0]) for name in self._log.names(f"*-{layer}-{status}.json")), default=0)
 
     def first_stale_layer(self) -> str | None:
         """The first layer whose last attempt did not succeed, or that is older than the layer it is built from."""

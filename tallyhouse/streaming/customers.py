@@ -14,6 +14,7 @@ from tallyhouse.incremental.tables import MergeTable, by_hash
 from tallyhouse.operators.cleaning import prepare_shopify
 from tallyhouse.operators.filters import dated
 from tallyhouse.operators.frames import stack
+from tallyhouse.session import cached
 from tallyhouse.streaming.streams import feed_stream, first_arrivals, start
 
 _PROFILES = (
@@ -46,21 +47,20 @@ class CustomerProfiles:
     """The stored profiles. After each batch, the customers that it changed are upserted."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
-        self._spark, self._location = spark, location
+        self._spark = spark
+        self._location = location
         partitioning = by_hash("customer_email", buckets)
         self._profiles = MergeTable(spark, f"{location}/profiles", _PROFILES, ["customer_email"], partitioning)
 
     def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Start, or resume, reading Shopify's orders from a landing area."""
         profiles = running_profiles(feed_stream(self._spark, landing, SHOPIFY.feed))
         return start(profiles, self._upsert, f"{self._location}/checkpoint", every, output_mode="update")
 
-    def _upsert(self, changed: DataFrame, load_id: str) -> None:
-        # Spark commits a batch's state only if all its rows are read, which a repeated merge would skip.
-        changed.persist().count()
-        try:
-            self._profiles.merge(load_id, changed.select("customer_email"), lambda stored: changed)
-        finally:
-            changed.unpersist()
-
     def read(self) -> DataFrame:
+        """One row per customer."""
         return self._profiles.read().drop("bucket")
+
+    def _upsert(self, changed: DataFrame, load_id: str) -> None:
+        with cached(changed):
+            self._profiles.replace(changed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +12,22 @@ from tallyhouse.functions import money
 from tallyhouse.incremental.tables import AppendTable
 from tallyhouse.operators.frames import stack
 from tallyhouse.session import run_together
-from tallyhouse.sources.dropfolder import BINARY_FILE_SCHEMA, read_export
+from tallyhouse.sources.dropfolder import BINARY_FILE_SCHEMA, feed_pattern, read_export
 from tallyhouse.sources.feeds import FEEDS, TEXT_FEEDS, Feed
-from tallyhouse.sources.folders import Folder
-from tallyhouse.streaming.streams import start
+from tallyhouse.sources.folders import escape_glob
+from tallyhouse.streaming.streams import FILES_PER_BATCH, file_stream_reader, start
 
 
 class ExportIngestion:
     """One raw table per text feed, to which each new file is appended exactly once."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._location = spark, location
-        self._tables = {
-            feed: AppendTable(spark, f"{location}/{feed.raw_table}", f"file_id bigint, {feed.schema}, malformed boolean")
-            for feed in TEXT_FEEDS
-        }
+        self._spark = spark
+        self._location = location
 
-    def follow(self, drop_folder: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    def follow(
+        self, drop_folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
         """Watch a drop folder, taking at most ``files_per_batch`` files of each feed at a time.
 
         The stream carries only the names of new files. Reading them is left to the batch reader, which
@@ -36,39 +35,38 @@ class ExportIngestion:
         """
         arrivals = []
         for feed in TEXT_FEEDS:
-            folder = Folder(self._spark, f"{drop_folder}/{feed.name}")
-            folder.create()
-            options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-            files = self._spark.readStream.load(folder.path, "binaryFile", BINARY_FILE_SCHEMA, **options)
+            pattern = f"{escape_glob(drop_folder)}/{feed_pattern(feed)}"
+            reader = file_stream_reader(self._spark, BINARY_FILE_SCHEMA, files_per_batch)
+            files = reader.load(pattern, "binaryFile", recursiveFileLookup=True)
             arrivals.append(files.select(F.lit(feed.name).alias("feed"), "path"))
         return start(stack(arrivals), self._land, f"{self._location}/checkpoint", every)
 
-    def _land(self, files: DataFrame, load_id: str) -> None:
-        paths: dict[Feed, list[str]] = {}
-        for feed, path in files.collect():
-            paths.setdefault(FEEDS[feed], []).append(_escape_glob(path))
-
-        def append(feed: Feed) -> None:
-            self._tables[feed].add(load_id, read_export(self._spark, paths[feed], feed))
-
-        run_together(self._spark, append, paths)
-
     def read(self, feed: Feed) -> DataFrame:
         """The records landed so far for one feed."""
-        return self._tables[feed].read().drop("load")
+        return self._table(feed).read()
 
     def landed_files(self) -> DataFrame:
         """Rows, malformed rows and the control total of each file that has landed."""
         records = stack(
-            self.read(feed).selectExpr("file_id", f"'{feed.name}' AS feed", "malformed", f"{feed.control_column} AS amount")
+            self.read(feed).withColumns({"feed": F.lit(feed.name), "control": F.col(feed.control_column)})
             for feed in TEXT_FEEDS
         )
         return records.groupBy("file_id", "feed").agg(
             F.count("*").alias("row_count"),
             F.count_if("malformed").alias("malformed_rows"),
-            money.total_or_zero("amount").alias("control_total"),
+            money.total_or_zero("control").alias("control_total"),
         )
 
+    def _table(self, feed: Feed) -> AppendTable:
+        schema = f"file_id bigint, {feed.schema}, malformed boolean"
+        return AppendTable(self._spark, f"{self._location}/{feed.raw_table}", schema)
+
+    def _land(self, files: DataFrame, load_id: str) -> None:
+        paths: dict[Feed, list[str]] = {}
+        for feed, path in files.collect():
+            paths.setdefault(FEEDS[feed], []).append(escape_glob(path))
+
+        def append(feed: Feed) -> None:
+            self._table(feed).add(load_id, read_export(self._spark, paths[feed], feed))
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        run_together(self._spark, [partial(append, feed) for feed in paths])

@@ -19,10 +19,12 @@ class RefundTotals:
     """Adjustments and their dollar amount per day and kind. A row that is sent again counts once."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._location = spark, location
+        self._spark = spark
+        self._location = location
         self._totals = Folder(spark, f"{location}/totals")
 
     def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Start, or resume, reading the adjustments from a landing area."""
         adjustments = feed_stream(self._spark, landing, TIKTOK_ADJUSTMENTS.name)
         totals = daily_adjustment_totals(first_arrivals(adjustments, TIKTOK_ADJUSTMENTS.columns))
         return start(totals, self._store, f"{self._location}/checkpoint", every, output_mode="complete")
@@ -32,4 +34,5 @@ class RefundTotals:
         totals.write.parquet(self._totals.path, mode="overwrite")
 
     def read(self) -> DataFrame:
+        """One row per day and kind of adjustment."""
         return read_if_written(self._spark, self._totals, _TOTALS)

@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.operators.frames import stack
-from tallyhouse.streaming.streams import feed_stream, start
+from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.folders import escape_glob
+from tallyhouse.sources.tables import empty_table
+from tallyhouse.streaming.streams import FILES_PER_BATCH, feed_stream, start
 
 
-def follow(store: IncrementalStore, landing: str, every: str | None = None) -> StreamingQuery:
-    """Apply each batch of the store's feeds as one load.
+def follow(
+    store: IncrementalStore, landing: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Apply each batch of the store's feeds, of at most ``files_per_batch`` files each, as one load.
 
     The feeds are stacked into one query, so that they share a checkpoint and a batch is the same set of
     files when it is run again. The store's own record of loads then makes it count once.
+
+    A merge reads its load several times, each time a few columns of one feed. The rows that a stream
+    hands over can be neither pruned nor sized, so the load scans the batch's files instead.
     """
-    streams = {feed: feed_stream(store.spark, landing, feed) for feed in store.feeds}
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        batch.persist()
-        try:
-            tables = {feed: batch.where(F.col("feed") == feed).select(*rows.columns) for feed, rows in streams.items()}
-            store.apply(Load(load_id, tables))
-        finally:
-            batch.unpersist()
-
-    stacked = stack(rows.withColumn("feed", F.lit(feed)) for feed, rows in streams.items())
-    return start(stacked, apply, f"{store.location}/checkpoint", every)
+        files = batch.distinct().collect()
+        tables = {
+            feed: _scan(store.spark, feed, [file.uri for file in files if file.feed == feed]) for feed in store.feeds
+        }
+        store.apply(Load(load_id, tables))
+
+    arrivals = stack(
+        feed_stream(store.spark, landing, feed, files_per_batch).select(
+            F.lit(feed).alias("feed"), F.col("_metadata.file_path").alias("uri")
+        )
+        for feed in store.feeds
+    )
+    return start(arrivals, apply, f"{store.location}/checkpoint", every)
+
+
+def _scan(spark: SparkSession, feed: str, uris: list[str]) -> DataFrame:
+    if not uris:
+        return empty_table(spark, FEEDS[feed].schema)
+    return spark.read.schema(FEEDS[feed].schema).parquet(*(escape_glob(unquote(uri)) for uri in uris))

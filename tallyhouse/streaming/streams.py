@@ -9,16 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.feeds import FEEDS
 
+FILES_PER_BATCH = 10_000
+
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 _DEDUP_SALTS = 64
 
 
-def feed_stream(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however old its timestamp, and a bounded number of them per batch."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def feed_stream(spark: SparkSession, landing: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of one feed as they land, with its declared schema."""
-    return spark.readStream.schema(FEEDS[feed].schema).parquet(f"{landing}/{feed}")
+    return file_stream_reader(spark, FEEDS[feed].schema, files_per_batch).parquet(f"{landing}/{feed}")
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,14 +17,22 @@ ISO_TIMES = [
     *(None, "", " ", "n/a", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01 10:00:00Z"),
     *("2025-03-01T10:00:00", "2025-03-01T10:00:00+25:00", "2025-03-01T10:00:00Z\n", "1969-12-31T23:59:59Z"),
     *("2025-12-31T20:00:00-08:00", "2024-01-01T00:30:00+01:00", "2024-02-29T00:00:00Z", "2024-02-29T00:00:00+00:00"),
-    *(f"{date(2024, 10, 28) + timedelta(days=days)}T{hour:02}:00:00Z" for days in (0, 1, 7, 35, 64) for hour in (0, 23)),
+    *(f"{date(2024, 10, 28) + timedelta(days)}T{hour:02}:00:00Z" for days in (0, 1, 7, 35, 64) for hour in (0, 23)),
     *(f"{date(2025, 3, 3) + timedelta(weeks=weeks)}T09:30:00-05:00" for weeks in (0, 1, 9, 20, 34, 35, 39)),
 ]
 US_DAYS = [
     *(None, "", "TBD", "3/7/2025", "23/06/2025", "02/29/2025", " 03/07/2025", "01/01/1970", "02/29/2024"),
     *("10/28/2024", "10/29/2024", "11/04/2024", "03/09/2025", "10/27/2025", "11/03/2025", "12/31/2025", "06/01/2031"),
 ]
-LOADS = [utc(2025, 4, 22), utc(2025, 6, 3), utc(2025, 6, 30, 23, 59, 59), utc(2025, 7, 1), utc(2025, 11, 3), utc(2025, 12, 1)]
+LOADS = [
+    utc(2025, 4, 22),
+    utc(2025, 6, 3),
+    utc(2025, 6, 30, 23, 59, 59),
+    utc(2025, 7, 1),
+    utc(2025, 11, 3),
+    utc(2025, 12, 1),
+]
+KINDS = [None, "Principal", "Principal", "Tax", "Shipping", "Commission", "commission", "FBAPerUnitFulfillmentFee"]
 
 PRODUCTS = records(
     "product_id product_name category shopify_sku amazon_sku tiktok_sku base_price_usd",
@@ -68,13 +76,19 @@ POOLS = {
     "billing_name": [None, "", *(f"Buyer {number}" for number in range(400)), " buyer 1", "BUYER 2"],
     "billing_zip": [None, "", "02134", "02134 ", "90210"],
     "settlement_id": [40_000_000_001, 40_000_000_002],
-    "amount_description": [None, "Principal", "Principal", "Tax", "Shipping", "Commission", "commission", "FBAPerUnitFulfillmentFee"],
+    "amount_description": KINDS,
     "adjustment_id": ["j1", "j2", "j3"],
     "related_order_id": [None, "nobody", *_ids(30)],
     "adjustment_type": [None, "Refund", "Refund", "refund", "Correction"],
     "loaded_at": LOADS,
 }
-ROW_COUNTS = {"shopify_orders": 400, "amazon_orders": 350, "amazon_settlement": 500, "tiktok_orders": 250, "tiktok_adjustments": 60}
+ROW_COUNTS = {
+    "shopify_orders": 400,
+    "amazon_orders": 350,
+    "amazon_settlement": 500,
+    "tiktok_orders": 250,
+    "tiktok_adjustments": 60,
+}
 
 
 def awkward_rows(seed):
@@ -82,7 +96,8 @@ def awkward_rows(seed):
     rng = random.Random(seed)
     tables = {"product_master": PRODUCTS, "fx_rates": RATES}
     for name, feed in FEEDS.items():
-        pools = dict.fromkeys(feed.columns, [None, "", "x", "X", "ÿ"]) | POOLS | dict.fromkeys(feed.money_columns, AMOUNTS)
+        pools = dict.fromkeys(feed.columns, [None, "", "x", "X", "ÿ"]) | POOLS
+        pools |= dict.fromkeys(feed.money_columns, AMOUNTS)
         if name == "amazon_settlement":
             pools["order_id"] = [None] * 10 + _ids(140)
         columns = [*feed.columns, "loaded_at"]

@@ -1,9 +1,10 @@
 """Building small tables, running SQL on them, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -96,6 +97,12 @@ def assert_matches_sql(result, folder, statement_name):
     assert_same_rows(result, expected)
 
 
+def physical_plan(result):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, changed):
     """Change session settings for a while."""

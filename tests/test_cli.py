@@ -27,6 +27,8 @@ def test_refresh_fails_on_a_bad_master_and_resumes_with_a_good_one(spark, tmp_pa
     assert main([*command, f"{tmp_path}/bad.csv", "--source", source]) == 1
     assert main([*command, f"{tmp_path}/good.csv", "--resume"]) == 0
     assert "customer_cohort" in capsys.readouterr().out
+    assert main(["history", "--target", f"{tmp_path}/warehouse"]) == 0
+    assert "ids must be present and unique" in capsys.readouterr().out
 
 
 def test_audit_shows_only_files_that_need_attention(spark, tmp_path, capsys):
@@ -37,6 +39,6 @@ def test_audit_shows_only_files_that_need_attention(spark, tmp_path, capsys):
 
 
 def test_merge_applies_a_load_once(spark, awkward_tables, tmp_path):
-    command = ["merge", "latest-amazon-orders", "--tables", awkward_tables, "--load-id", "w1", "--target", str(tmp_path)]
+    command = ["merge", "latest-amazon-orders", "--tables", awkward_tables, "--load-id=w1", "--target", str(tmp_path)]
     assert main(command) == main(command) == 0
     assert_matches_sql(LatestAmazonOrders(spark, str(tmp_path)).read(), awkward_tables, "latest_amazon_orders")

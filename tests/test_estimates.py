@@ -83,7 +83,9 @@ def test_heavy_hitters_with_far_more_values_than_counters(spark, value):
 
 
 def test_audit_sample_has_exact_sizes_and_no_bias_by_id(spark, tables):
-    statement = "SELECT platform, strftime(order_date_utc, '%Y-%m'), list(order_id ORDER BY order_id) FROM order_headers GROUP BY ALL"
+    statement = """
+        SELECT platform, strftime(order_date_utc, '%Y-%m'), list(order_id ORDER BY order_id)
+        FROM order_headers GROUP BY ALL"""
     strata = {(platform, month): ids for platform, month, ids in tuples(run_sql(tables, statement))}
     drawn, in_first_half = defaultdict(list), []
     for row in estimates.order_audit_sample(spark, tables).collect():

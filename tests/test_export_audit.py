@@ -14,7 +14,10 @@ from tallyhouse.sources.feeds import FEEDS, TIKTOK_ADJUSTMENTS, TIKTOK_ORDERS
 from tests.exports import BYTE_ORDER_MARK, deliver, expected_records, parse_text, sheet_rows, workbook
 from tests.support import assert_same_rows, records, write_tables
 
-LEDGER = f"{BYTE_ORDER_MARK}Zone\tsettlement-id\tsku\tamount\tNote\tNote\nx\t1\t007\t1.5\t\t\nx\t2\t12\tN/A\t\t\nshort\n"
+LEDGER = (
+    f"{BYTE_ORDER_MARK}Zone\tsettlement-id\tsku\tamount\tNote\tNote\n"
+    "x\t1\t007\t1.5\t\t\nx\t2\t12\tN/A\t\t\nshort\n"
+)
 TEXT_FILES = records(
     "file_id feed content",
     (1, "amazon_settlement", LEDGER),
@@ -78,7 +81,8 @@ def text_audit(files):
 
 
 def test_audit_of_text_files(spark, archive):
-    assert_same_rows(export_file_audit(spark, archive).where("feed NOT LIKE 'tiktok%'"), text_audit(known_files(archive)))
+    audit = export_file_audit(spark, archive).where("feed NOT LIKE 'tiktok%'")
+    assert_same_rows(audit, text_audit(known_files(archive)))
 
 
 def test_audit_of_workbooks(spark, made_up_tables):

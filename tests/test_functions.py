@@ -14,6 +14,7 @@ from tallyhouse.functions import dates, money, text
 from tests.support import settings, tuples, utc
 
 AMOUNTS = strategies.integers(-(10**12), 10**12).map(lambda cents: Decimal(cents) / 100)
+UNITS = strategies.integers(-99, 99)
 
 
 def two_places(fraction):
@@ -31,6 +32,15 @@ def test_quotients_are_rounded_exactly(spark, pairs):
         assert percent == (float(two_places(100 * Fraction(a) / Fraction(b))) if b else None)
 
 
+@search(max_examples=15, deadline=None, database=None)
+@given(strategies.lists(strategies.tuples(AMOUNTS, UNITS, UNITS), min_size=1))
+@example([(Decimal("-0.01"), 1, 2), (Decimal("0.01"), 499, 1000), (Decimal(10**13), 10**12, 3 * 10**12)])
+def test_shares_of_an_amount_are_rounded_exactly(spark, triples):
+    rows = spark.createDataFrame(triples, f"amount {money.MONEY}, units bigint, whole bigint")
+    for amount, units, whole, share in rows.select("*", money.pro_rata("amount", "units", "whole")).collect():
+        assert share == (two_places(Fraction(amount) * units / whole) if whole else None)
+
+
 def evaluate(spark, function, texts):
     rows = spark.createDataFrame([(value,) for value in texts], "value string")
     return dict(tuples(rows.select("value", function(F.col("value")))))

@@ -83,7 +83,8 @@ def test_a_load_that_crashes_after_each_of_its_writes_counts_once(spark, awkward
 
 def amazon_load(spark, load_id, *reports):
     rows = records("amazon_order_id purchase_date item_price", *((o, f"{day}T12:00:00Z", p) for o, day, p in reports))
-    return Load(load_id, {feed: frame(spark, feed, rows if feed == "amazon_orders" else []) for feed in DailySales.feeds})
+    tables = {feed: frame(spark, feed, rows if feed == "amazon_orders" else []) for feed in DailySales.feeds}
+    return Load(load_id, tables)
 
 
 def test_restating_rewrites_only_the_months_that_change(spark, tmp_path):

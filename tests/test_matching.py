@@ -7,13 +7,14 @@ from decimal import Decimal
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.baskets import frequent_product_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tallyhouse.queries import catalogue, customers
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples, write_tables
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -38,7 +39,8 @@ def test_edit_distance_join_finds_every_close_pair(spark, limit):
     text_rows = spark.createDataFrame([(value,) for value in texts], "text string")
     name_rows = spark.createDataFrame([(value,) for value in names], "name string")
     pairs = [(text, name, edit_distance(text, name)) for text in texts for name in names]
-    assert_same_rows(edit_distance_join(text_rows, "text", name_rows, "name", limit), [p for p in pairs if p[2] <= limit])
+    close_pairs = [(text, name, distance) for text, name, distance in pairs if distance <= limit]
+    assert_same_rows(edit_distance_join(text_rows, "text", name_rows, "name", limit), close_pairs)
 
 
 def test_title_match(spark, any_tables):
@@ -55,7 +57,8 @@ def test_title_match(spark, any_tables):
         # Each letter that a name lacks takes an edit, which rules most names out quickly.
         distances = [(edit_distance(title, name), p) for p, name, has in names if (letters - has).total() <= 3]
         distance, product = min((pair for pair in distances if pair[0] <= 3), default=(None, None))
-        expected.append((title, len(amounts), sum(amounts), product, distance, sum(d == distance for d, _ in distances)))
+        candidates = sum(other == distance for other, _ in distances)
+        expected.append((title, len(amounts), sum(amounts), product, distance, candidates))
     assert_same_rows(catalogue.product_title_match(spark, any_tables), expected)
 
 
@@ -80,10 +83,10 @@ def test_components_of_long_chains_hubs_and_tangles(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b"), expected)
 
 
-def test_identity_resolution(spark, any_tables):
+def identities(folder):
     statement = "SELECT customer_email, billing_name, billing_zip, strftime(order_date_utc, '%Y-%m') FROM clean_shopify"
     links, months = set(), defaultdict(set)
-    for email, name, zip_code, month in tuples(run_sql(any_tables, statement)):
+    for email, name, zip_code, month in tuples(run_sql(folder, statement)):
         if fold(email) not in ("", "unknown"):
             months[email] |= {month} - {None}
             links.add((email, ("mailbox", fold(email))))
@@ -94,7 +97,18 @@ def test_identity_resolution(spark, any_tables):
         emails = groups[email] & months.keys()
         cohort = min((month for other in emails for month in months[other]), default=None)
         expected.append((email, min(emails), len(emails), cohort))
-    assert_same_rows(customers.customer_identity_resolution(spark, any_tables), expected)
+    return expected
+
+
+def test_identity_resolution(spark, any_tables):
+    assert_same_rows(customers.customer_identity_resolution(spark, any_tables), identities(any_tables))
+
+
+def test_person_cohorts_are_the_cohorts_of_a_shop_where_nobody_changes_email(spark, any_tables, tmp_path):
+    person_of = {email: person for email, person, *_ in identities(any_tables)}
+    lines = pq.read_table(f"{any_tables}/shopify_orders.parquet").to_pylist()
+    renamed = write_tables(tmp_path, shopify_orders=[line | {"email": person_of.get(line["email"])} for line in lines])
+    assert_matches_sql(customers.person_cohort(spark, any_tables), renamed, "customer_cohort")
 
 
 def all_frequent_sets(order_products, min_baskets=3, min_support=Fraction(2, 10_000)):

@@ -5,6 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import available_queries
 from tallyhouse.operators import marts, star
 from tallyhouse.plans import bronze, gold, refresh, silver
 from tallyhouse.plans.validation import ValidationError
@@ -19,10 +20,11 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, tuples, w
 def as_exported(seed):
     """Rows as a file can hold them: one load time, and no difference between empty and null."""
     tables = awkward_rows(seed)
-    return {
-        feed: [{name: value for name, value in row.items() if value != ""} | {"loaded_at": LOADED_AT} for row in tables[feed]]
-        for feed in FEEDS
-    }
+
+    def exported(row):
+        return {name: value for name, value in row.items() if value != ""} | {"loaded_at": LOADED_AT}
+
+    return {feed: [exported(row) for row in tables[feed]] for feed in FEEDS}
 
 
 @pytest.fixture
@@ -40,7 +42,7 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def test_files_become_thirteen_tables_and_more_runs_change_nothing(spark, warehouse, source, products, tmp_path, caplog):
+def test_files_become_thirteen_tables_and_reruns_change_nothing(spark, warehouse, source, products, tmp_path, caplog):
     deliver(source, WORKBOOK_FOLDER, 2, b"a workbook cut off, made up for the test")
     with caplog.at_level(logging.INFO, "tallyhouse"):
         summary = tuples(refresh.refresh(warehouse, source, products))
@@ -61,6 +63,22 @@ def test_files_become_thirteen_tables_and_more_runs_change_nothing(spark, wareho
     assert sorted(folder.name for folder in (tmp_path / "warehouse" / "gold").iterdir()) == ["blue", "green"]
 
 
+def test_queries_on_a_warehouse_read_the_latest_layer_that_serves(spark, warehouse, source, products, tmp_path):
+    refresh.refresh(warehouse, source, products)
+    landed = write_tables(tmp_path, **as_exported(1), product_master=PRODUCTS)
+    for name, layer in (
+        ("top_products", "gold"),
+        ("platform_fee_ratio", "silver"),
+        ("repeat_purchase_rate", "silver"),
+        ("settlement_payouts", "bronze"),
+    ):
+        result = available_queries()[name](spark, warehouse.location)
+        assert all(f"/warehouse/{layer}/" in file for file in result.inputFiles())
+        assert_matches_sql(result, landed, name)
+    with pytest.raises(LookupError, match="fx_rates"):
+        available_queries()["historical_fx_conversion"](spark, warehouse.location)
+
+
 def test_a_failure_in_mid_write_keeps_the_last_good_tables(spark, warehouse, source, products, tmp_path, monkeypatch):
     before = tuples(refresh.refresh(warehouse, source, products))
     export_tables(source, as_exported(2), file_id=2)

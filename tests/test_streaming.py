@@ -15,6 +15,7 @@ from tests.exports import deliver, expected_records
 from tests.support import assert_matches_sql, assert_same_rows
 
 BATCHES = 3
+AWKWARD_NAME = "export [1] {a}+100%.txt"
 
 
 def forget_commit(location, batch):
@@ -29,7 +30,7 @@ def replay(tables, folder, start):
         for feed in FEEDS:
             (folder / "landing" / feed).mkdir(parents=True, exist_ok=True)
             rows = pq.read_table(f"{tables}/{feed}.parquet")[batch::BATCHES]
-            pq.write_table(rows, folder / "landing" / feed / f"{batch}.parquet")
+            pq.write_table(rows, folder / "landing" / feed / f"{batch} [a]+100%.parquet")
         start(str(folder / "store"), str(folder / "landing")).awaitTermination()
         if batch == 1:
             forget_commit(folder / "store", batch)
@@ -37,7 +38,11 @@ def replay(tables, folder, start):
 
 @pytest.mark.parametrize(
     ("kind", "statement"),
-    [(DailySales, "daily_sales_summary"), (ProductVelocity, "product_velocity"), (SettlementMatches, "settlement_matches")],
+    [
+        (DailySales, "daily_sales_summary"),
+        (ProductVelocity, "product_velocity"),
+        (SettlementMatches, "settlement_matches"),
+    ],
 )
 def test_stores_follow_their_feeds(spark, awkward_tables, tmp_path, kind, statement):
     products = [] if kind is SettlementMatches else [scan_table(spark, awkward_tables, "product_master")]
@@ -58,8 +63,9 @@ def test_each_export_lands_once(spark, sample_tables, tmp_path):
     drop_folder, location = tmp_path / "drop", tmp_path / "store"
     for delivery, files_per_batch in ((files[:12], 100), (files[12:], 3)):
         for file in delivery:
-            deliver(drop_folder, file["feed"], file["file_id"], file["content"], file["loaded_at"], "export [1] {a}.txt")
-        ExportIngestion(spark, str(location)).follow(str(drop_folder), files_per_batch=files_per_batch).awaitTermination()
+            deliver(drop_folder, file["feed"], file["file_id"], file["content"], file["loaded_at"], AWKWARD_NAME)
+        ingestion = ExportIngestion(spark, str(location))
+        ingestion.follow(str(drop_folder), files_per_batch=files_per_batch).awaitTermination()
         if files_per_batch == 100:
             forget_commit(location, 0)
     landed, summaries = ExportIngestion(spark, str(location)), []

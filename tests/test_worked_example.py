@@ -5,14 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators import cleaning, dashboards, kpis, marts, star
+from tallyhouse.operators import cleaning, dashboards, kpis, marts, star, trends
 from tallyhouse.operators.catalogue import shared_skus
 from tallyhouse.operators.expectations import Lookup, Rule, check_expectations
 from tallyhouse.operators.filters import reporting_slice
-from tallyhouse.operators.quality import table_row_counts
+from tallyhouse.operators.quality import dropped_report_review, table_row_counts
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.sources.tables import product_master
-from tests.support import assert_same_rows, records, tuples, write_tables
+from tests.support import assert_same_rows, physical_plan, records, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -136,7 +136,8 @@ def test_kpis_take_a_slice_a_grain_and_further_keys(example):
         "quarter 2025-Q1 All P1 3 80.00",
         "quarter 2025-Q1 All P2 1 50.00",
     ]
-    assert printed(kpis.average_order_value(lines, "year")) == ["2025 All 3 136.00 45.33", "2025 Shopify 3 136.00 45.33"]
+    yearly = kpis.average_order_value(lines, "year")
+    assert printed(yearly) == ["2025 All 3 136.00 45.33", "2025 Shopify 3 136.00 45.33"]
     with pytest.raises(ValueError, match="fortnight"):
         kpis.average_order_value(lines, "fortnight")
 
@@ -178,3 +179,28 @@ def test_the_product_master_is_checked(spark):
     assert_same_rows(shared_skus(star.dim_products(master)), [("Shopify", "same", 2, "P1")])
     with pytest.raises(ValueError, match="category should be string but is missing"):
         star.dim_products(master.drop("category"))
+
+
+def test_a_master_typed_in_by_hand_is_broadcast(spark, example):
+    master = product_master(spark, [("P1", None, None, "s-a", None, None, Decimal("1.50"), 1)])
+    assert "BroadcastHashJoin" in physical_plan(cleaning.clean_shopify(example.raw("shopify_orders"), master))
+
+
+def test_the_second_item_of_an_amazon_order_shows_as_dropped(example):
+    review = dropped_report_review(example.raw("amazon_orders"), example.clean_amazon)
+    assert printed(review) == ["2025-01 other_item 1 50.00"]
+
+
+def test_a_change_in_gmv_is_explained_to_the_cent(spark):
+    """Tea and mugs go from 20 units at 20.00 to 30 units, all the growth is in mugs, and mugs cost 1.00 more."""
+    sales = [
+        ("tea", "2024-12", 10, 100),
+        ("mug", "2024-12", 10, 300),
+        ("jug", "2024-12", 1, 7),
+        ("tea", "2025-01", 10, 100),
+        ("mug", "2025-01", 20, 620),
+        ("pot", "2025-01", 1, 40),
+    ]
+    mart = spark.createDataFrame(sales, "product_id string, order_month string, units_sold bigint, gmv int")
+    bridge = trends.gmv_variance_bridge(mart.selectExpr("*", "'Shopify' AS platform"))
+    assert printed(bridge) == ["Shopify 2025-01 407.00 200.00 100.00 20.00 40.00 -7.00 760.00"]
