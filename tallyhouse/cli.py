@@ -7,7 +7,9 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,9 @@ from tallyhouse.incremental.orders import LatestAmazonOrders, OrderFact
 from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
 from tallyhouse.plans import refresh
-from tallyhouse.session import build_session
+from tallyhouse.plans.validation import ValidationError, require_none
+from tallyhouse.queries.quality import data_expectations
+from tallyhouse.session import build_session, materialize
 from tallyhouse.sources.audit import audit_drop_folder
 from tallyhouse.sources.dropfolder import DropFolder
 from tallyhouse.sources.tables import read_product_master, scan_table
@@ -48,7 +52,11 @@ _STREAM_JOBS = {"exports": ExportIngestion, "refund-totals": RefundTotals, "cust
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``tallyhouse.queries``, by name."""
     found = (info for info in pkgutil.iter_modules(queries.__path__) if not info.ispkg)
-    modules = [import_module(f"{queries.__name__}.{info.name}") for info in found]
+    return public_functions([import_module(f"{queries.__name__}.{info.name}") for info in found])
+
+
+def public_functions(modules: Sequence[ModuleType]) -> dict[str, Callable]:
+    """The public functions that the modules themselves define, by name."""
     return {
         name: function
         for module in modules
@@ -71,6 +79,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except refresh.LayerFailed:
         log.exception("the refresh stopped; fix the cause and run it again with --resume")
         return 1
+    except ValidationError as error:
+        log.error("%s", error)
+        return 1
     if result is not None:
         result.show(options.rows, truncate=60)
     return 0
@@ -92,6 +103,11 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+
+    check = command("check", _check)
+    check.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
+    check.add_argument("--allow", action="append", default=[], metavar="RULE", help="a rule that may be violated")
 
     command("audit", _audit).add_argument("--source", required=True, help="drop folder")
 
@@ -126,10 +142,34 @@ def _parser() -> ArgumentParser:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a ready-made query."""
-    result = available_queries()[options.name](spark, options.tables)
+    query = available_queries()[options.name]
+    result = query(spark, options.tables, **_parameters(query, options.set))
     return result.write.parquet(options.output) if options.output else result
 
 
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` texts, each as the type of that parameter's default."""
+    declared = inspect.signature(query).parameters.values()
+    defaults = {one.name: one.default for one in declared if isinstance(one.default, (date, int, tuple))}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{query.__name__} has no parameter {min(unknown)}; it takes: {', '.join(defaults) or 'none'}")
+    return {name: _read_like(defaults[name], text) for name, text in given.items()}
+
+
+def _read_like(example: object, text: str) -> object:
+    if isinstance(example, tuple):
+        return tuple(_read_like(example[0], item) for item in text.split(","))
+    return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)
+
+
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the declared data tests, and fail if a rule is violated that is not allowed to be."""
+    results = materialize(data_expectations(spark, options.tables), "expectations")
+    require_none(results.where(~results.passed & ~results.rule_name.isin(options.allow)), "rules are violated")
+    return results
+
+
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the files of a drop folder that need attention."""
     files = audit_drop_folder(DropFolder(spark, options.source))

@@ -20,8 +20,8 @@ from tallyhouse.sources.tables import empty_table
 
 UNDATED = "undated"
 
-# Marks in a load's journal folder: the load found the table empty, or its changes are completely stored.
-_FIRST_LOAD, _STAGED = "first", "staged"
+# Files in a load's journal: the partitions that the load found, and a mark that its changes are completely stored.
+_FOUND, _STAGED = "partitions_found", "staged"
 
 
 class Partitioning(NamedTuple):
@@ -130,10 +130,8 @@ class MergeTable(PartitionedTable):
 
         Returns the changes: withdrawn rows with ``sign`` -1 and new rows with ``sign`` 1.
         """
-        journal = Folder(self._spark, f"{self._folder.path}_changes/{load_id}")
-        if not journal.count() and not self._folder.count():
-            journal.add_text(_FIRST_LOAD)
-        if journal.holds(_FIRST_LOAD):
+        journal = self._open_journal(load_id)
+        if not journal.read_text(_FOUND):
             # The first load is often the whole history. It depends on no stored row, so it is written just once.
             nothing = empty_table(self._spark, self._row_schema)
             self._replace_partitions(revise(nothing).select(*nothing.columns))
@@ -145,10 +143,24 @@ class MergeTable(PartitionedTable):
         self._apply(changes)
         return changes
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, load_id: str, rows: DataFrame) -> None:
         """Store finished rows in place of those with their keys. A key must always fall in the same partition."""
+        self._open_journal(load_id)
         self._apply(rows.withColumn(*self._partitioning).withColumn("sign", F.lit(1)))
 
+    def _open_journal(self, load_id: str) -> Folder:
+        """Note the table's partitions when a load is first tried, and check on a retry that all are still there.
+
+        Spark replaces a partition by deleting its folder and renaming the new one. A crash between the two
+        loses the partition's unchanged rows, which must not go unnoticed.
+        """
+        journal, partitions = Folder(self._spark, f"{self._folder.path}_changes/{load_id}"), self._folder.names()
+        if not journal.holds(_FOUND):
+            journal.add_text(_FOUND, "\n".join(partitions))
+        elif lost := set(journal.read_text(_FOUND).splitlines()) - set(partitions):
+            raise RuntimeError(f"{self._folder.path} lost {sorted(lost)} in an interrupted write; rebuild the store")
+        return journal
+
     def _changes(self, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = self.read()
         # Searching on the key columns first keeps the wide rows of unaffected partitions out of any shuffle.

@@ -1,15 +1,19 @@
-"""Orders that are valid but unusual for their channel."""
+"""Orders that pass the declared tests but are unusual for their channel."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.channels import TIKTOK
 from tallyhouse.functions import money
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.expectations import Rule, first_broken_rule
+from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.kpis import total_fees
 from tallyhouse.operators.marts import enrich_products
+from tallyhouse.operators.star import FEE_COLUMNS
 from tallyhouse.session import materialize
 
 # What is measured on an order. Each is a share or a logarithm, so 0.01 is about one per cent.
@@ -18,79 +22,104 @@ MEASURES = {
     "quantity": "ln(largest_quantity)",
     "discount": "try_divide(discount, double(gross_sales))",
     "tax": "try_divide(tax, double(gross_sales))",
-    "fees": "if(gross_revenue > 0, try_divide(-fees, double(gross_revenue)), NULL)",
+    "platform_fee": "try_divide(-platform_fee, double(gross_revenue))",
+    "commission": "try_divide(-affiliate_commission, double(gross_revenue))",
+    "fulfillment_fee": "ln(try_divide(-double(fulfillment_fee), units))",
 }
 
+_ORDER = ("platform", "order_id", "order_date_utc", "gross_sales", "failed_rule")
 _TAIL = 0.025
 _TAIL_DEVIATIONS = 1.96
 _SMALLEST_DEVIATION = 0.02
 _MEASURE_LIMIT = 20
 
 
-def order_anomaly_scores(lines: DataFrame, financials: DataFrame, products: DataFrame) -> DataFrame:
-    """Score and rank every order by its measure that lies furthest from its platform's norm.
+def order_anomaly_scores(
+    lines: DataFrame, financials: DataFrame, tiktok_orders: DataFrame, products: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
+    """Score every order by its measure that lies furthest from its platform's norm.
 
     ``anomaly_score`` is that distance in robust standard deviations, ``reason`` names the measure, and
     ``observed`` and ``usual`` are its value and the platform's median. Deviations are estimated on each
-    side of the median from the central 95% of orders, so neither skew nor the outliers themselves
-    distort them. Orders of equal score share an ``anomaly_rank`` within their platform.
+    side of the median from the central 95% of orders, so neither skew nor the outliers distort them.
+
+    An order with a fact line or raw TikTok row that breaks one of ``rules`` is a known problem: it shows
+    that ``failed_rule``, and is neither learned from nor ranked. The others get an ``anomaly_rank`` within
+    their platform, which equal scores share.
     """
-    orders = materialize(_measured_orders(lines, financials, products), "order-measures")
-    norms = orders.groupBy("platform").agg(
-        *(F.percentile(name, [_TAIL, 0.5, 1 - _TAIL]).alias(f"{name}_norm") for name in MEASURES)
-    )
-    worst = F.greatest(*map(_deviation, MEASURES)).alias("worst")
-    scored = look_up(orders, materialize(norms, "order-norms"), ["platform"]).select(
-        "platform", "order_id", "order_date_utc", "gross_sales", worst
-    )
-    scored = scored.withColumn("anomaly_score", F.coalesce("worst.score", F.lit(0.0)))
-    higher_scores = Window.partitionBy("platform").orderBy(F.desc("anomaly_score"))
-    ranks = (
-        scored.groupBy("platform", "anomaly_score")
-        .count()
-        .withColumn("anomaly_rank", F.sum("count").over(higher_scores) - F.col("count") + 1)
+    orders = materialize(_measures(_order_totals(lines, financials, tiktok_orders, products, rules)), "order-measures")
+    norms = materialize(_norms(orders.where(F.isnull("failed_rule"))), "order-norms")
+    scored = (
+        look_up(orders, norms, ["platform"])
+        .select(*_ORDER, F.greatest(*map(_deviation, MEASURES)).alias("worst"))
+        .withColumn("anomaly_score", F.coalesce("worst.score", F.lit(0.0)))
     )
     # Scores have two decimals and cannot exceed 2,000, which bounds the ranks of a platform.
-    return scored.join(F.broadcast(ranks), ["platform", "anomaly_score"]).select(
-        "platform",
-        "order_id",
-        "order_date_utc",
-        "gross_sales",
-        "anomaly_score",
-        "anomaly_rank",
-        "worst.reason",
-        "worst.observed",
-        "worst.usual",
+    ranks = F.broadcast(_ranks(scored.where(F.isnull("failed_rule"))))
+    rank = F.when(F.isnull("failed_rule"), F.col("rank")).alias("anomaly_rank")
+    return scored.join(ranks, ["platform", "anomaly_score"], "left").select(
+        *_ORDER, "anomaly_score", rank, "worst.reason", "worst.observed", "worst.usual"
     )
 
 
-def _measured_orders(lines: DataFrame, financials: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order. Measures are clamped and rounded, so their exact percentiles take bounded memory."""
-    priced = "quantity > 0 AND base_price_usd > 0 AND gross_sales IS NOT NULL"
-    sold = enrich_products(lines, products, "base_price_usd")
-    orders = (
-        stack([sold.withColumn("ordered", F.lit(True)), financials.drop("order_date_utc")])
+def _order_totals(
+    lines: DataFrame, financials: DataFrame, tiktok_orders: DataFrame, products: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
+    """One row per order. An amount counts only beside the sales that it is compared with, and reversals do not."""
+    sold = enrich_products(lines, products, "base_price_usd").withColumns(
+        {"ordered": F.lit(True), "failed_rule": first_broken_rule(rules, "fact_orders")}
+    )
+    settled = financials.where("gross_revenue > 0").drop("order_date_utc")
+    checked = tiktok_orders.select(
+        F.lit(TIKTOK.platform).alias("platform"), "order_id", first_broken_rule(rules, TIKTOK.feed).alias("failed_rule")
+    )
+    has_sales = "gross_sales IS NOT NULL"
+    has_price = f"{has_sales} AND quantity > 0 AND base_price_usd > 0"
+    return (
+        stack([sold, settled, require_present(checked, "failed_rule")])
         .groupBy("platform", "order_id")
         .agg(
             F.bool_or("ordered").alias("ordered"),
+            F.min("failed_rule").alias("failed_rule"),
             F.min("order_date_utc").alias("order_date_utc"),
-            money.total("gross_sales").alias("gross_sales"),
-            money.total("gross_sales", where=priced).alias("priced_sales"),
-            money.total("base_price_usd * quantity", where=priced).alias("list_value"),
+            F.sum("quantity").alias("units"),
             F.max("quantity").alias("largest_quantity"),
-            money.total("discount_amount").alias("discount"),
-            money.total("tax").alias("tax"),
-            money.total("gross_revenue").alias("gross_revenue"),
-            total_fees().alias("fees"),
+            money.total("gross_sales").alias("gross_sales"),
+            money.total("gross_sales", where=has_price).alias("priced_sales"),
+            money.total("base_price_usd * quantity", where=has_price).alias("list_value"),
+            money.total("discount_amount", where=has_sales).alias("discount"),
+            money.total("tax", where=has_sales).alias("tax"),
+            *(money.total(name).alias(name) for name in ("gross_revenue", *FEE_COLUMNS)),
         )
+        .where("ordered")
+        .withColumn("failed_rule", F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), "failed_rule"))
     )
-    measures = [f"{formula} AS {name}" for name, formula in MEASURES.items()]
-    measured = orders.where("ordered").selectExpr("platform", "order_id", "order_date_utc", "gross_sales", *measures)
+
+
+def _measures(totals: DataFrame) -> DataFrame:
+    """Measures are clamped and rounded, so that each takes a bounded number of values."""
+    measured = totals.selectExpr(*_ORDER, *(f"{formula} AS {name}" for name, formula in MEASURES.items()))
     return measured.withColumns(
         {name: _rounded(F.signum(name) * F.least(F.abs(name), F.lit(_MEASURE_LIMIT)), 3) for name in MEASURES}
     )
 
 
+def _norms(orders: DataFrame) -> DataFrame:
+    """One row per platform, with each measure's exact low tail, median and high tail as ``<measure>_norm``."""
+    values = orders.select("platform", F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+    quantiles = (
+        values.groupBy("platform", "measure", "value")
+        .count()
+        .groupBy("platform", "measure")
+        .agg(F.percentile("value", [_TAIL, 0.5, 1 - _TAIL], F.col("count")).alias("norm"))
+    )
+    norms = [
+        F.max(F.when(F.col("measure") == index, F.col("norm"))).alias(f"{name}_norm")
+        for index, name in enumerate(MEASURES)
+    ]
+    return quantiles.groupBy("platform").agg(*norms)
+
+
 def _deviation(name: str) -> Column:
     value = F.col(name)
     low, median, high = (F.col(f"{name}_norm")[index] for index in range(3))
@@ -99,7 +128,14 @@ def _deviation(name: str) -> Column:
     finding = F.struct(
         _rounded(score, 2).alias("score"), F.lit(name).alias("reason"), value.alias("observed"), median.alias("usual")
     )
-    return F.when(value.isNotNull(), finding)
+    return F.when(value.isNotNull() & median.isNotNull(), finding)
+
+
+def _ranks(scored: DataFrame) -> DataFrame:
+    """The ``rank`` of each score within its platform. Only the distinct scores are sorted, not the orders."""
+    higher_first = Window.partitionBy("platform").orderBy(F.desc("anomaly_score"))
+    scores = scored.groupBy("platform", "anomaly_score").count()
+    return scores.withColumn("rank", F.sum("count").over(higher_first) - F.col("count") + 1)
 
 
 def _rounded(value: Column, places: int) -> Column:

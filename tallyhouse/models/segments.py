@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,7 @@ from tallyhouse.functions import money
 from tallyhouse.session import materialize
 
 _MEASURES = ("recency_days", "frequency", "monetary")
-_POINTS_PER_TASK = 200_000
+_MAX_STARTS = 50
 
 
 def customer_segments(activity: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
@@ -32,13 +32,15 @@ def customer_segments(activity: DataFrame, k: int = 5, seed: int = 1) -> DataFra
     size = points.count()
     if size == 0:
         return activity.withColumn("segment", F.lit(1))
-    for attempt in count(seed):
+    for attempt in range(seed, seed + _MAX_STARTS):
         centres = _cluster_centres(points, size, k, attempt)
         clusters = points.groupBy(_nearest([F.col("point")[axis] for axis in range(len(_MEASURES))], centres))
         spend = dict(clusters.agg(F.sum("spend") / F.sum("customers")).collect())
         # On few points k-means can leave a cluster empty. Another start then fills it.
         if len(spend) == min(k, size):
             break
+    else:
+        raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
     by_spend = sorted(spend, key=lambda cluster: (-spend[cluster], cluster))
     return activity.withColumn("segment", F.array_position(F.lit(by_spend), _nearest(coordinates, centres)).cast("int"))
 
@@ -54,7 +56,8 @@ def _cluster_centres(points: DataFrame, size: int, k: int, seed: int) -> list[li
     if size <= k:
         return sorted(row.point for row in points.collect())
     # The random start depends on how the rows are laid out, so the layout is made a function of the data.
-    laid_out = points.repartition(1 + size // _POINTS_PER_TASK, "point").sortWithinPartitions("point")
+    # A million points make 20 tasks, and a billion about 600.
+    laid_out = points.repartition(math.ceil(math.sqrt(size) / 50), "point").sortWithinPartitions("point")
     kmeans = KMeans(k=k, seed=seed, weightCol="customers", maxIter=40, tol=5e-3)
     model = kmeans.fit(laid_out.select(array_to_vector("point").alias("features"), "customers"))
     return sorted(centre.round(8).tolist() for centre in model.clusterCenters())

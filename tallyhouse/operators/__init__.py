@@ -1 +1,8 @@
-"""Operators from DataFrames to DataFrames: cleaning, the star schema, marts, KPIs and analyses."""
+"""Steps from DataFrames to a DataFrame. None of them knows where its input is stored.
+
+- From feeds to facts: ``cleaning``, ``settlement``, ``adjustments``, ``exchange`` and ``star``.
+- From facts to reports: ``filters``, ``marts``, ``cohorts``, ``kpis``, ``dashboards``, ``trends`` and ``fees``.
+- Customers and products: ``customers``, ``identity``, ``catalogue``, ``baskets`` and ``itemsets``.
+- Checks and estimates: ``quality``, ``expectations``, ``sketches`` and ``sampling``.
+- Building blocks that know nothing of commerce: ``frames``, ``joins``, ``skew``, ``fuzzy`` and ``components``.
+"""

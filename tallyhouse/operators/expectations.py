@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
@@ -85,6 +85,16 @@ def check_expectations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -
     )
 
 
+def first_broken_rule(rules: Sequence[Rule], source: str) -> Column:
+    """The index in ``rules`` of the first rule without a lookup that a row of ``source`` breaks; null if none."""
+    broken = [
+        F.when(F.expr(rule.violated_when), index)
+        for index, rule in enumerate(rules)
+        if rule.source == source and not rule.lookup
+    ]
+    return F.coalesce(*broken, F.lit(None).cast("int"))
+
+
 def _scan(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     results = [
         F.struct(

@@ -186,12 +186,12 @@ def repeat_purchase_rate(lines: DataFrame, grain: str = "quarter") -> DataFrame:
     return rates.withColumn(period, dates.period_label(grain, period))
 
 
-def creator_roi(clean_tiktok: DataFrame, grain: str = "month") -> DataFrame:
-    """GMV per dollar of commission for each TikTok creator. Organic sales are left out."""
+def creator_roi(clean_tiktok: DataFrame, grain: str = "month", by: Sequence[str] = ("affiliate_creator",)) -> DataFrame:
+    """GMV per dollar of commission for each TikTok creator, or for all if ``by`` is empty. Omits organic sales."""
     periods = by_period(
         dated(clean_tiktok).where(F.col("affiliate_creator") != ""),
         grain,
-        ["affiliate_creator"],
+        list(by),
         F.count_distinct("order_id").alias("unique_orders"),
         money.total("gross_sales").alias("gmv"),
         F.abs(money.total("affiliate_commission")).alias("commission"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import anomalies, forecasts, propensity, recommendations, refunds, segments
 from tallyhouse.operators.customers import customer_activity
+from tallyhouse.operators.expectations import standard_rules
 from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries.settings import (
@@ -54,6 +55,9 @@ def product_recommendations(spark: SparkSession, folder: str, cutoff: date = HOL
 
 
 def order_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order ranked by how unusual its price, quantity, discount, tax or fees are for its platform."""
+    """Orders that pass the declared tests, ranked by how unusual their price, quantity, discount, tax or fees are."""
     tables = Lineage.from_folder(spark, folder)
-    return anomalies.order_anomaly_scores(tables.fact_orders, tables.fact_financials, tables.dim_products)
+    rules = standard_rules(BUSINESS_START, BUSINESS_END)
+    return anomalies.order_anomaly_scores(
+        tables.fact_orders, tables.fact_financials, tables.raw("tiktok_orders"), tables.dim_products, rules
+    )

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark spends a task of its own on looking up each file of a stream's batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No stream here has a watermark, so its state keeps growing and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -60,8 +60,8 @@ def audit_drop_folder(source: DropFolder) -> DataFrame:
 
 
 def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    names = [F.create_map(*(F.lit(text) for field in feed.fields for text in field[:2])) for feed in feeds]
-    declared = F.coalesce(*(F.when(F.col("feed") == feed.name, name) for feed, name in zip(feeds, names)))
+    """One row per file and feed, with what is wrong with its header and how many of its records are malformed."""
+    declared = F.coalesce(*(F.when(F.col("feed") == feed.name, _columns_by_header(feed)) for feed in feeds))
     # Without a header there is nothing to compare, so the declared one stands in.
     header = F.coalesce(F.array_compact("header"), F.map_keys("declared"))
     missing = F.map_values(F.map_filter("declared", lambda name, _: ~F.array_contains(header, name)))
@@ -76,3 +76,7 @@ def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & F.col("malformed")).alias("malformed_count"),
     )
+
+
+def _columns_by_header(feed: Feed) -> Column:
+    return F.map_from_arrays(F.lit([field.header for field in feed.fields]), F.lit(feed.columns))

@@ -63,4 +63,4 @@ class CustomerProfiles:
 
     def _upsert(self, changed: DataFrame, load_id: str) -> None:
         with cached(changed):
-            self._profiles.replace(changed)
+            self._profiles.replace(load_id, changed)

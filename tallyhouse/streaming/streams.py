@@ -5,10 +5,10 @@ A landing area has one folder per feed, into which loads are added as Parquet fi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.feeds import FEEDS
@@ -17,7 +17,6 @@ FILES_PER_BATCH = 10_000
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-_DEDUP_SALTS = 64
 
 
 def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
@@ -31,13 +30,18 @@ def feed_stream(spark: SparkSession, landing: str, feed: str, files_per_batch: i
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of ``columns`` of a file stream, once, however far apart its copies arrive.
+    """Each distinct value of ``columns``, once, however far apart its copies arrive.
 
     Streaming deduplication has no map-side step, so one task would meet all copies of a hot value.
-    They are therefore first thinned out separately, in slices chosen by the file split they came from.
+    They are therefore first thinned out within each Arrow batch, which takes no state and no shuffle.
     """
-    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(_DEDUP_SALTS))
-    return stream.select(*columns, salt.alias("salt")).dropDuplicates().drop("salt").dropDuplicates()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    values = stream.select(*columns)
+    return values.mapInArrow(thin_out, values.schema).dropDuplicates()
 
 
 def start(

@@ -1,12 +1,16 @@
 """The command line."""
 
+from datetime import date
+
 import pyarrow.csv
+import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.incremental.orders import LatestAmazonOrders
+from tallyhouse.queries.marts import product_ranking_slice
 from tests.awkward import PRODUCTS, awkward_rows
 from tests.exports import deliver, export_tables
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_tables
 
 
 def test_list_describes_the_queries(capsys):
@@ -19,6 +23,21 @@ def test_query_writes_its_whole_result(spark, awkward_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), awkward_tables, "fact_orders")
 
 
+def test_query_takes_parameters(spark, awkward_tables, tmp_path):
+    command = ["query", "product_ranking_slice", "--tables", awkward_tables, "--output", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit, match="start, end, platforms"):
+        main([*command, "--set", "begin=2024-10-01"])
+    assert main([*command, "--set", "start=2024-10-01", "--set", "platforms=Amazon,TikTok"]) == 0
+    expected = product_ranking_slice(spark, awkward_tables, date(2024, 10, 1), platforms=["Amazon", "TikTok"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_check_fails_unless_the_violated_rules_are_allowed(spark, tmp_path):
+    command = ["check", "--tables", write_tables(tmp_path, tiktok_adjustments=[{"adjustment_id": "J1"}])]
+    assert main(command) == 1
+    assert main([*command, "--allow", "orphan_adjustment"]) == 0
+
+
 def test_refresh_fails_on_a_bad_master_and_resumes_with_a_good_one(spark, tmp_path, capsys):
     source = export_tables(tmp_path / "drop", awkward_rows(1))
     for name, rows in (("bad", PRODUCTS * 2), ("good", PRODUCTS)):

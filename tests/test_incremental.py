@@ -11,6 +11,7 @@ from tallyhouse.incremental.loads import Load, split_loads
 from tallyhouse.incremental.orders import LatestAmazonOrders, OrderFact
 from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
+from tallyhouse.incremental.tables import MergeTable
 from tallyhouse.sources.tables import scan_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, records
 
@@ -81,6 +82,22 @@ def test_a_load_that_crashes_after_each_of_its_writes_counts_once(spark, awkward
     assert_matches_sql(store.read(), awkward_tables, STATEMENTS[kind])
 
 
+def test_a_partition_lost_in_an_interrupted_write_is_noticed(spark, tmp_path, monkeypatch):
+    store = LatestAmazonOrders(spark, str(tmp_path))
+    store.apply(amazon_load(spark, "1", ("a", "2025-01-05", 1)))
+    late = amazon_load(spark, "2", ("b", "2025-01-06", 2))
+
+    def crash_in_mid_swap(table, rows):
+        (tmp_path / "orders" / "order_month=2025-01").rename(tmp_path / "out_of_sight")
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(MergeTable, "_replace_partitions", crash_in_mid_swap)
+        store.apply(late)
+    with pytest.raises(RuntimeError, match="2025-01.*rebuild"):
+        store.apply(late)
+
+
 def amazon_load(spark, load_id, *reports):
     rows = records("amazon_order_id purchase_date item_price", *((o, f"{day}T12:00:00Z", p) for o, day, p in reports))
     tables = {feed: frame(spark, feed, rows if feed == "amazon_orders" else []) for feed in DailySales.feeds}

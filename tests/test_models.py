@@ -206,12 +206,19 @@ def test_recommendations_beat_the_bestseller_list(spark, large_tables):
     assert sum(row.product_id in later.get(row.customer_email, ()) for row in rows) >= 1.05 * baseline
 
 
-def test_every_order_gets_an_anomaly_rank(spark, any_tables):
+def test_every_order_gets_an_anomaly_rank_or_a_failed_rule(spark, any_tables):
     result = predictions.order_anomaly_scores(spark, any_tables)
     expected = run_sql(any_tables, "SELECT platform, order_id, order_date_utc, gross_sales FROM order_headers")
     assert_same_rows(result.select(*expected.column_names), expected)
-    rows = result.toPandas()
+    rows = result.where("failed_rule IS NULL").toPandas()
     assert list(rows.anomaly_rank) == list(rows.groupby("platform").anomaly_score.rank(method="min", ascending=False))
+    caught = """
+        SELECT platform, order_id, NULL FROM fact_orders
+        WHERE coalesce(year(order_date_utc), 0) NOT IN (2024, 2025) OR product_id IS NULL OR coalesce(quantity, 0) < 1
+            OR (platform = 'Shopify' AND total <> gross_sales - discount_amount + shipping + tax)
+        UNION SELECT 'TikTok', order_id, NULL FROM tiktok_orders WHERE coalesce(currency, '') NOT IN ('USD', 'CAD')"""
+    known_problems = result.where("failed_rule IS NOT NULL").select("platform", "order_id", "anomaly_rank")
+    assert_same_rows(known_problems, run_sql(any_tables, caught))
 
 
 def test_planted_anomalies_reach_the_top_with_their_reason(spark, sample_tables):
@@ -231,7 +238,9 @@ def test_planted_anomalies_reach_the_top_with_their_reason(spark, sample_tables)
     lines = tables.fact_orders
     for reason, changes in planted.items():
         lines = lines.unionByName(line.withColumns({**changes, "order_id": F.lit(reason)}))
-    scores = anomalies.order_anomaly_scores(lines, tables.fact_financials, tables.dim_products)
+    scores = anomalies.order_anomaly_scores(
+        lines, tables.fact_financials, tables.raw("tiktok_orders"), tables.dim_products, rules=[]
+    )
     found = scores.where(F.col("order_id").isin(*planted)).collect()
     assert sorted((row.order_id, row.reason) for row in found) == sorted(zip(planted, planted))
     assert all(row.anomaly_rank <= 0.01 * scores.where("platform = 'Amazon'").count() for row in found)
