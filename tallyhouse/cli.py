@@ -20,6 +20,7 @@ from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.orders import LatestAmazonOrders, OrderFact
 from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
+from tallyhouse.incremental.sketches import DailyCustomerSketches
 from tallyhouse.plans import refresh
 from tallyhouse.plans.validation import ValidationError, require_none
 from tallyhouse.queries.quality import data_expectations
@@ -45,6 +46,7 @@ _PLAIN_STORES = {
     "latest-amazon-orders": LatestAmazonOrders,
     "address-history": AddressHistory,
     "settlement-matches": SettlementMatches,
+    "customer-sketches": DailyCustomerSketches,
 }
 _STREAM_JOBS = {"exports": ExportIngestion, "refund-totals": RefundTotals, "customer-profiles": CustomerProfiles}
 

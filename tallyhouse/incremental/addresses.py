@@ -1,20 +1,15 @@
-"""The customer dimension with history: which billing address was valid when."""
+"""The customers' address history, kept current load by load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.channels import SHOPIFY
-from tallyhouse.functions import dates
-from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.tables import AppendTable, MergeTable, by_hash
+from tallyhouse.operators.addresses import address_history, address_sightings
 from tallyhouse.operators.cleaning import prepare_shopify
-from tallyhouse.operators.filters import dated
-from tallyhouse.operators.frames import first_per_group
 
-_ADDRESS = {"billing_city": "city", "billing_province": "state", "billing_zip": "zip_code"}
 _SIGHTINGS = "customer_email string, order_date_utc timestamp, city string, state string, zip_code string"
 _HISTORY = (
     "customer_email string, version int, city string, state string, zip_code string, "
@@ -22,69 +17,6 @@ _HISTORY = (
 )
 
 
-def address_sightings(shopify: DataFrame) -> DataFrame:
-    """The distinct times and billing addresses of known customers, from cleaned Shopify lines."""
-    known = dated(shopify).where((F.col("customer_email") != UNKNOWN) & F.coalesce(*_ADDRESS).isNotNull())
-    return known.select("customer_email", "order_date_utc", *_ADDRESS).withColumnsRenamed(_ADDRESS).distinct()
-
-
-def address_history(sightings: DataFrame) -> DataFrame:
-    """One version per run of equal addresses of a customer. Of several addresses at one instant the smallest counts.
-
-    No window holds all sightings of a customer. Moves are found within each week; a second window over
-    one summary row per week finds the moves between weeks and numbers the versions across them.
-    """
-    parts = list(_ADDRESS.values())
-    keys = ["customer_email", "week"]
-    in_week = Window.partitionBy(*keys).orderBy("valid_from")
-    instants = first_per_group(sightings, ["customer_email", "order_date_utc"], [*map(F.asc_nulls_last, parts)]).select(
-        "customer_email",
-        dates.period_start("week").alias("week"),
-        F.col("order_date_utc").alias("valid_from"),
-        F.struct(*parts).alias("address"),
-    )
-    runs = (
-        instants.withColumn("moved", ~F.col("address").eqNullSafe(F.lag("address").over(in_week)))
-        .where("moved")
-        .withColumns({"run": F.row_number().over(in_week), "next_in_week": F.lead("valid_from").over(in_week)})
-    )
-    valid_to = F.coalesce("next_in_week", "next_after_week")
-    return (
-        runs.join(_link_weeks(runs), keys)
-        .where("run > continued")
-        .select(
-            "customer_email",
-            F.expr("int(earlier_versions + run - continued)").alias("version"),
-            "address.*",
-            "valid_from",
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-        )
-    )
-
-
-def _link_weeks(runs: DataFrame) -> DataFrame:
-    """Per customer and week: 1 if its first run only continues the last one, the versions before, the next move."""
-    weeks = runs.groupBy("customer_email", "week").agg(
-        F.count("*").alias("runs"),
-        F.min_by("address", "run").alias("first_address"),
-        F.max_by("address", "run").alias("last_address"),
-        F.min("valid_from").alias("first_start"),
-        F.min("next_in_week").alias("second_start"),
-    )
-    timeline = Window.partitionBy("customer_email").orderBy("week")
-    continued = F.col("first_address").eqNullSafe(F.lag("last_address").over(timeline))
-    versions = F.col("runs") - F.col("continued")
-    first_move = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    return weeks.withColumn("continued", continued.cast("int")).select(
-        "customer_email",
-        "week",
-        "continued",
-        (F.sum(versions).over(timeline) - versions).alias("earlier_versions"),
-        F.min(first_move).over(timeline.rowsBetween(1, Window.unboundedFollowing)).alias("next_after_week"),
-    )
-
-
 class AddressHistory(IncrementalStore):
     """The stored address history. A late order can close, split or backdate its customer's versions.
 

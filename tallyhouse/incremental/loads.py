@@ -66,7 +66,7 @@ class IncrementalStore(ABC):
         """The ids of all loads that are completely merged."""
         return self._logged("applied")
 
-    def backfill(self, raw: Callable[[str], DataFrame], cutoffs: Sequence[date]) -> list[Load]:
+    def backfill(self, raw: Callable[[str], DataFrame], cutoffs: Sequence[date] = ()) -> list[Load]:
         """Apply the history in the raw tables as consecutive loads, cut by ``loaded_at``, and return the loads."""
         loads = split_loads({feed: raw(feed) for feed in self.feeds}, cutoffs)
         for load in loads:

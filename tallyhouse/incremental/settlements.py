@@ -13,6 +13,7 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.tables import AppendTable, MergeTable, by_month
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.settlement import PRINCIPAL, SHIPPED
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import AMAZON_SETTLEMENT
@@ -70,12 +71,16 @@ class SettlementMatches(IncrementalStore):
         self._matches.merge(load.load_id, affected, lambda stored: self._match(stack([stored, shipped]), candidates))
 
     def _match(self, sightings: DataFrame, payments: DataFrame) -> DataFrame:
-        """Payments are summed per order and load time, so even the busiest order joins few rows."""
+        """One row per sighted order. Its payments join it from the left, so that a hot order can be split."""
         orders = sightings.groupBy(_ORDER).agg(F.min("shipped_seen_at").alias("shipped_seen_at"))
         in_time = (F.unix_micros("settled_at") - F.unix_micros("shipped_seen_at")).between(-self._early, self._due)
-        candidates = orders.join(payments, _ORDER, "left").withColumn("in_time", in_time)
-        return candidates.groupBy(_ORDER, "shipped_seen_at").agg(
-            F.sum(F.when(in_time, F.col("ledger_rows")).otherwise(0)).alias("matched_rows"),
-            money.total_or_zero("amount", where="in_time").alias("principal"),
-            F.min(F.when(in_time, F.col("settled_at"))).alias("first_settled_at"),
+        matched = splittable_join(payments, orders, [_ORDER], "inner").where(in_time)
+        return (
+            stack([orders, matched])
+            .groupBy(_ORDER, "shipped_seen_at")
+            .agg(
+                F.zeroifnull(F.sum("ledger_rows")).alias("matched_rows"),
+                money.total_or_zero("amount").alias("principal"),
+                F.min("settled_at").alias("first_settled_at"),
+            )
         )

@@ -2,7 +2,7 @@
 
 - From feeds to facts: ``cleaning``, ``settlement``, ``adjustments``, ``exchange`` and ``star``.
 - From facts to reports: ``filters``, ``marts``, ``cohorts``, ``kpis``, ``dashboards``, ``trends`` and ``fees``.
-- Customers and products: ``customers``, ``identity``, ``catalogue``, ``baskets`` and ``itemsets``.
+- Customers and products: ``customers``, ``identity``, ``addresses``, ``catalogue``, ``baskets`` and ``itemsets``.
 - Checks and estimates: ``quality``, ``expectations``, ``sketches`` and ``sampling``.
-- Building blocks that know nothing of commerce: ``frames``, ``joins``, ``skew``, ``fuzzy`` and ``components``.
+- General building blocks: ``frames``, ``joins``, ``asof``, ``skew``, ``fuzzy`` and ``components``.
 """

@@ -64,7 +64,8 @@ def _with_support_and_lift(sets: DataFrame, singles: DataFrame, all_baskets: int
     support = F.try_divide("baskets", F.lit(all_baskets))
     own_supports = singles.select(F.col("items")[0].alias("product_id"), support.alias("own_support"))
     members = look_up(sets.withColumn("product_id", F.explode("items")), own_supports, ["product_id"])
-    return members.groupBy("items", "baskets").agg(F.product("own_support").alias("if_independent")).select(
+    expected = members.groupBy("items", "baskets").agg(F.product("own_support").alias("if_independent"))
+    return expected.select(
         F.array_join("items", "+").alias("products"),
         F.size("items").alias("set_size"),
         "baskets",

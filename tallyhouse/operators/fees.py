@@ -12,6 +12,7 @@ from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK, Channel
 from tallyhouse.functions import money
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.frames import require_present, stack
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.kpis import total_fees
 from tallyhouse.operators.marts import by_period, enrich_products
 
@@ -105,7 +106,7 @@ def fee_schedule_audit(
 
 def _amazon_checks(settled_items: DataFrame, clean_amazon: DataFrame, schedule: FeeSchedule) -> DataFrame:
     ordered = clean_amazon.select(F.col(AMAZON.order_id).alias("order_id"), "sku", "quantity")
-    items = settled_items.where(F.col("item_revenue") > 0).join(ordered, ["order_id", "sku"], "left")
+    items = splittable_join(settled_items.where(F.col("item_revenue") > 0), ordered, ["order_id", "sku"])
     fulfilled_units = F.when(F.expr("quantity > 0 AND fba_fee != 0"), F.col("quantity"))
     return _one_row_per_check(
         items,

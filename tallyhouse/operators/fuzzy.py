@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import look_up
+
 
 def edit_distance_join(texts: DataFrame, text: str, names: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Every distinct pair of rows whose ``text`` and ``name`` are at most ``max_distance`` edits apart.
@@ -25,7 +27,7 @@ def edit_distance_join(texts: DataFrame, text: str, names: DataFrame, name: str,
         .withColumn("name_length", F.length(text) - F.col("growth"))
         .withColumn("piece", _piece(F.col(text), segments, F.col("shift")))
     )
-    candidates = probes.join(index, ["name_length", "segment", "piece"])
+    candidates = look_up(probes, index, ["name_length", "segment", "piece"], "inner")
     pairs = candidates.select(*texts.columns, *names.columns).distinct()
     return pairs.withColumn("distance", F.levenshtein(text, name, max_distance)).where(F.col("distance") >= 0)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates
 from tallyhouse.functions.text import UNKNOWN, fold_lower
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.session import materialize
 
@@ -31,12 +32,8 @@ def resolve_identities(clean_shopify: DataFrame) -> DataFrame:
     billed = sightings.where("name != '' AND zip != ''").select("name", "zip", "mailbox")
     links = with_group_aggregates(billed, ["name", "zip"], ["mailbox"], anchor=(F.min, "mailbox"))
     components = connected_components(links, "mailbox", "anchor").withColumnRenamed("node", "mailbox")
-    emails = (
-        sightings.groupBy("customer_email", "mailbox")
-        .agg(F.min("first_order").alias("first_order"))
-        .join(components, "mailbox", "left")
-        .select("customer_email", "first_order", F.coalesce("component", "mailbox").alias("person"))
-    )
+    spellings = sightings.groupBy("customer_email", "mailbox").agg(F.min("first_order").alias("first_order"))
+    emails = look_up(spellings, components, ["mailbox"]).withColumn("person", F.coalesce("component", "mailbox"))
     people = with_group_aggregates(
         emails,
         ["person"],

@@ -12,6 +12,8 @@ from tallyhouse.functions import dates
 from tallyhouse.operators.filters import identified_orders
 from tallyhouse.operators.frames import require_present, stack, top_per_group
 
+_SKETCHED = ("customers", "unique_orders")
+
 
 def daily_customer_sketches(lines: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Per day: the lines of known customers, and HyperLogLog sketches of their emails and orders.
@@ -26,12 +28,19 @@ def daily_customer_sketches(lines: DataFrame, lg_registers: int = 14) -> DataFra
     )
 
 
+def merge_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """Combine several sketches of the same day, such as those of different loads, into one."""
+    return sketches.groupBy("order_day").agg(
+        F.sum("line_count").alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED)
+    )
+
+
 def active_customers(sketches: DataFrame, grains: Sequence[str] = ("month", "quarter", "total")) -> DataFrame:
     """Estimate distinct customers and orders per period from daily sketches. Filter those for any other span."""
     periods = sketches.select("*", dates.each_period(grains, "order_day")).groupBy("grain", "period")
     return periods.agg(
         F.sum("line_count").alias("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("customers", "unique_orders")),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
     )
 
 

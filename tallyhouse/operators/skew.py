@@ -19,6 +19,7 @@ def with_group_aggregates(
 
     A group is salted into at most ``SALTS`` slices by the hash of ``spread_by``. Only the slices'
     partial aggregates meet in one task, and the rows join their own slice. Nothing is replicated.
+    Rows that also agree in ``spread_by`` share a slice, which adaptive execution splits if need be.
     The keys must not be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.validation import control_figures, examples, require_none
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.audit import UNREADABLE, export_inventory
 from tallyhouse.sources.dropfolder import DropFolder, typed_records
-from tallyhouse.sources.feeds import FEEDS, TEXT_FEEDS
+from tallyhouse.sources.feeds import FEEDS, SHEET_FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.warehouse import LayerTables
 
 log = logging.getLogger(__name__)
@@ -22,13 +24,19 @@ INVENTORY = "export_inventory"
 
 def build(source: DropFolder, tables: LayerTables) -> None:
     """Land the five raw tables and an inventory of the files, and check the one against the other."""
-    texts = {feed: source.text_chunks(feed) for feed in TEXT_FEEDS}
-    sheets = materialize(source.sheet_chunks(), "workbook-cells")
-    raw = {
-        feed.raw_table: feed.with_header_names(typed_records(texts.get(feed, sheets), feed))
-        for feed in FEEDS.values()
-    }
-    tables.write({**raw, INVENTORY: stack(map(export_inventory, [*texts.values(), sheets]))})
+
+    def land(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        tables.write({feed.raw_table: feed.with_header_names(typed_records(chunks, feed)) for feed in feeds})
+        return export_inventory(chunks)
+
+    def land_text(feed: Feed) -> DataFrame:
+        return land(source.text_chunks(feed), [feed])
+
+    def land_sheets() -> DataFrame:
+        return land(materialize(source.sheet_chunks(), "workbook-cells"), SHEET_FEEDS)
+
+    inventories = run_together(tables.spark, [land_sheets, *(partial(land_text, feed) for feed in TEXT_FEEDS)])
+    tables.write({INVENTORY: stack(inventories)})
     validate(tables)
 
 

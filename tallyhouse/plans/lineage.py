@@ -13,7 +13,7 @@ from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import bronze
 from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, TIKTOK_ADJUSTMENTS
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.tables import scan_checked_table, scan_table
 from tallyhouse.sources.warehouse import BRONZE, LayerTables, Warehouse
 
 
@@ -41,10 +41,15 @@ class Lineage:
         self.published = published or {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Lineage:
-        """Start from a folder of landed Parquet tables, or from the location of a warehouse."""
+    def from_folder(cls, spark: SparkSession, folder: str, check_schemas: bool = False) -> Lineage:
+        """Start from a folder of landed Parquet tables, or from the location of a warehouse.
+
+        ``check_schemas`` spends a small job per landed table on making sure that it has its declared columns.
+        """
         warehouse = Warehouse(spark, folder)
-        return cls.from_warehouse(warehouse) if warehouse.exists() else cls(partial(scan_table, spark, folder))
+        if warehouse.exists():
+            return cls.from_warehouse(warehouse)
+        return cls(partial(scan_checked_table if check_schemas else scan_table, spark, folder))
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Lineage:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import cohorts, customers, identity
+from tallyhouse.operators import addresses, cohorts, customers, identity
 from tallyhouse.plans.lineage import Lineage
+from tallyhouse.session import materialize
 
 
 def customer_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +77,10 @@ def first_product_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the customers who started with each product came back, and what they spent."""
     tables = Lineage.from_folder(spark, folder)
     return customers.first_product_retention(tables.shopify_lines, tables.dim_products)
+
+
+def order_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the version of its customer's address that was valid when it was placed."""
+    tables = Lineage.from_folder(spark, folder)
+    history = addresses.address_history(addresses.address_sightings(tables.clean_shopify))
+    return addresses.order_addresses(tables.shopify_lines, materialize(history, "address-history"))

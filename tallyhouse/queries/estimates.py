@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.incremental.sketches import DailyCustomerSketches
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.plans.lineage import Lineage
-from tallyhouse.session import materialize
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.session import scratch_folder
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct customers and orders per month, quarter and overall, estimated from stored daily sketches."""
-    daily = sketches.daily_customer_sketches(Lineage.from_folder(spark, folder).shopify_lines)
-    return sketches.active_customers(materialize(daily, "daily-customer-sketches"))
+    daily = DailyCustomerSketches(spark, target or scratch_folder(spark, "daily-customer-sketches"))
+    daily.backfill(Lineage.from_folder(spark, folder).raw)
+    return sketches.active_customers(daily.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,11 +22,12 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers, SKUs and creators with the most raw rows."""
+    raw = Lineage.from_folder(spark, folder).raw
     return sketches.heavy_hitters(
         {
-            "customer": scan_table(spark, folder, "shopify_orders").select("email"),
-            "sku": scan_table(spark, folder, "amazon_settlement").select("sku"),
-            "creator": scan_table(spark, folder, "tiktok_orders").select("affiliate_creator"),
+            "customer": raw("shopify_orders").select("email"),
+            "sku": raw("amazon_settlement").select("sku"),
+            "creator": raw("tiktok_orders").select("affiliate_creator"),
         }
     )
 

@@ -9,7 +9,7 @@ from tallyhouse.plans.silver import check_products
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension, checked against its schema. SKUs listed under several products are logged."""
-    products = Lineage.from_folder(spark, folder).dim_products
+    products = Lineage.from_folder(spark, folder, check_schemas=True).dim_products
     check_products(products)
     return products
 

@@ -19,7 +19,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def silver_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the star schema, and report on the stored facts per platform."""
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
-    return refresh.publish_star(warehouse, Lineage.from_folder(spark, folder))
+    return refresh.publish_star(warehouse, Lineage.from_folder(spark, folder, check_schemas=True))
 
 
 def gold_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

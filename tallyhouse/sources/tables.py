@@ -17,6 +17,14 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def scan_checked_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``scan_table``, but raise ``ValueError`` for a missing column instead of reading it as null."""
+    table = scan_table(spark, folder, name)
+    if missing := set(table.columns) - set(spark.read.parquet(f"{folder}/{name}.parquet").columns):
+        raise ValueError(f"{name} lacks the declared columns {', '.join(sorted(missing))}")
+    return table
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it vanish."""
     return spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS empty) WHERE false")

@@ -84,17 +84,17 @@ def tuples(result):
     return [tuple(map(_comparable, row)) for row in result]
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, subject="the result"):
     """Both hold the same rows equally often, in any order."""
     actual, expected = Counter(tuples(actual)), Counter(tuples(expected))
     surplus, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
-    assert not (surplus or missing), f"surplus rows: {surplus[:3]}\nmissing rows: {missing[:3]}"
+    assert not (surplus or missing), f"{subject} has surplus rows {surplus[:3]}\nand misses {missing[:3]}"
 
 
 def assert_matches_sql(result, folder, statement_name):
     expected = run_sql(folder, f"SELECT * FROM {statement_name}")
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_same_rows(result, expected, f"{statement_name} on {folder}")
 
 
 def physical_plan(result):

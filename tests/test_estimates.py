@@ -3,12 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.incremental.sketches import DailyCustomerSketches
 from tallyhouse.operators.sampling import order_audit_sample
-from tallyhouse.operators.sketches import heavy_hitters
+from tallyhouse.operators.sketches import active_customers, heavy_hitters
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries import estimates
 from tests.support import assert_same_rows, run_sql, settings, tuples
@@ -34,6 +36,16 @@ def test_active_customers(spark, tables):
         assert [row.customers, row.unique_orders] == pytest.approx(exact[row.period][1:], rel=0.04, abs=1)
 
 
+def test_sketches_merged_load_by_load_estimate_like_those_made_at_once(spark, sample_tables, tmp_path):
+    store = DailyCustomerSketches(spark, str(tmp_path))
+    store.backfill(Lineage.from_folder(spark, sample_tables).raw, [date(2024, 12, 1), date(2025, 7, 1)])
+    assert store.read().groupBy("order_day").count().where("count > 1").isEmpty()
+    merged = sorted(active_customers(store.read()).collect())
+    at_once = sorted(estimates.approx_active_customers(spark, sample_tables).collect())
+    for row, expected in zip(merged, at_once, strict=True):
+        assert row[:3] == expected[:3] and row[3:] == pytest.approx(expected[3:], rel=0.02)
+
+
 def test_order_value_quantiles(spark, tables):
     statement = """
         SELECT platform, period, list(total ORDER BY total)

@@ -1,8 +1,9 @@
-"""Title matching, identity resolution and product sets, each against a brute-force version."""
+"""Title matching, as-of joins, identity resolution and product sets, each against a brute-force version."""
 
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
@@ -10,11 +11,12 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.baskets import frequent_product_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tallyhouse.queries import catalogue, customers
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples, utc, write_tables
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -62,6 +64,26 @@ def test_title_match(spark, any_tables):
     assert_same_rows(catalogue.product_title_match(spark, any_tables), expected)
 
 
+def test_asof_join_takes_the_latest_version_at_or_before_each_row(spark):
+    rng = random.Random(3)
+    keys = ["hot"] * 5 + list("abcdefghi")
+    times = [utc(2025, 1, 6) + timedelta(hours=12 * step) for step in range(-100, 100)]
+    versions = {(rng.choice(keys), rng.choice(times)): rng.choice([None, 1, 2, 3]) for _ in range(120)}
+    rows = [(rng.choice([*keys, "unversioned", None]), rng.choice([*times, None])) for _ in range(1_500)]
+    expected = []
+    for key, time in rows:
+        start = max((since for owner, since in versions if owner == key and time and since <= time), default=None)
+        expected.append((key, time, start, versions.get((key, start))))
+    joined = asof_join(
+        spark.createDataFrame(rows, "key string, time timestamp"),
+        spark.createDataFrame([(*start, value) for start, value in versions.items()], ["key", "since", "value"]),
+        keys=["key"],
+        time="time",
+        valid_from="since",
+    )
+    assert_same_rows(joined, expected)
+
+
 def groups_of(links):
     groups = {}
     for left, right in links:

@@ -1,9 +1,12 @@
 """Every query that SQL can state returns exactly what DuckDB returns for that statement."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.cli import available_queries
 from tallyhouse.queries import sql
+from tallyhouse.session import run_together
 from tests.support import assert_matches_sql
 
 QUERIES = available_queries()
@@ -15,5 +18,8 @@ STATEMENTS = {name: name for name in sql.names() if name in QUERIES} | {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, any_tables, name):
-    assert_matches_sql(QUERIES[name](spark, any_tables), any_tables, STATEMENTS[name])
+def test_query_matches_its_statement(spark, sample_tables, awkward_tables, empty_tables, name):
+    def check(tables):
+        assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name])
+
+    run_together(spark, [partial(check, tables) for tables in (sample_tables, awkward_tables, empty_tables)])

@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import PRODUCTS, awkward_rows
 from tests.exports import LOADED_AT, deliver, export_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, tuples, write_tables
 
 
 def as_exported(seed):
@@ -131,3 +132,11 @@ def test_an_empty_drop_folder_gives_empty_tables(warehouse, products, tmp_path):
 def test_a_repeated_product_id_is_refused(products):
     with pytest.raises(ValidationError, match="P2"):
         silver.check_products(products.unionByName(products.where("product_id = 'P2'")))
+
+
+@pytest.mark.parametrize(("query", "table"), [("dim_products", "product_master"), ("silver_build", "tiktok_orders")])
+def test_a_landed_table_that_lost_a_column_is_refused(spark, tmp_path, query, table):
+    folder = write_tables(tmp_path)
+    pq.write_table(arrow_table(table, []).drop_columns("product_name"), tmp_path / f"{table}.parquet")
+    with pytest.raises((ValueError, refresh.LayerFailed), match=f"{table} lacks the declared columns product_name"):
+        available_queries()[query](spark, folder)
