@@ -15,7 +15,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.dropfolder import BINARY_FILE_SCHEMA, feed_pattern, read_export
 from tallyhouse.sources.feeds import FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.folders import escape_glob
-from tallyhouse.streaming.streams import FILES_PER_BATCH, file_stream_reader, start
+from tallyhouse.streaming.streams import FILES_PER_BATCH, file_stream, start
 
 
 class ExportIngestion:
@@ -35,9 +35,8 @@ class ExportIngestion:
         """
         arrivals = []
         for feed in TEXT_FEEDS:
-            pattern = f"{escape_glob(drop_folder)}/{feed_pattern(feed)}"
-            reader = file_stream_reader(self._spark, BINARY_FILE_SCHEMA, files_per_batch)
-            files = reader.load(pattern, "binaryFile", recursiveFileLookup=True)
+            pattern = feed_pattern(feed)
+            files = file_stream(self._spark, drop_folder, pattern, "binaryFile", BINARY_FILE_SCHEMA, files_per_batch)
             arrivals.append(files.select(F.lit(feed.name).alias("feed"), "path"))
         return start(stack(arrivals), self._land, f"{self._location}/checkpoint", every)
 

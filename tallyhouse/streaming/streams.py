@@ -1,6 +1,7 @@
 """Reading the landed feeds as streams, and starting queries on them.
 
-A landing area has one folder per feed, into which loads are added as Parquet files.
+Loads are added to a landing area as Parquet files. As in a drop folder, a file or subfolder belongs to
+the feed with whose name it starts.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.feeds import FEEDS
+from tallyhouse.sources.folders import Folder, escape_glob
 
 FILES_PER_BATCH = 10_000
 
@@ -19,14 +21,22 @@ FILES_PER_BATCH = 10_000
 _ANY_AGE = "36500d"
 
 
-def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    """A reader that takes every new file, however old its timestamp, and a bounded number of them per batch."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+def file_stream(
+    spark: SparkSession, folder: str, pattern: str, file_format: str, schema: str, files_per_batch: int
+) -> DataFrame:
+    """Every new file under the entries of ``folder`` that match ``pattern``, a bounded number per batch.
+
+    No entry need match yet, but a folder that does not exist is taken for a mistake.
+    """
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"no folder to watch at {folder}")
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE, "recursiveFileLookup": True}
+    return spark.readStream.load(f"{escape_glob(folder)}/{pattern}", file_format, schema, **options)
 
 
 def feed_stream(spark: SparkSession, landing: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of one feed as they land, with its declared schema."""
-    return file_stream_reader(spark, FEEDS[feed].schema, files_per_batch).parquet(f"{landing}/{feed}")
+    return file_stream(spark, landing, f"{feed}*", "parquet", FEEDS[feed].schema, files_per_batch)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

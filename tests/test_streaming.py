@@ -12,7 +12,7 @@ from tallyhouse.streaming.exports import ExportIngestion
 from tallyhouse.streaming.refunds import RefundTotals
 from tallyhouse.streaming.stores import follow
 from tests.exports import deliver, expected_records
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows
 
 BATCHES = 3
 AWKWARD_NAME = "export [1] {a}+100%.txt"
@@ -78,3 +78,17 @@ def test_each_export_lands_once(spark, sample_tables, tmp_path):
                 expected += rows
         assert_same_rows(landed.read(feed), expected)
     assert_same_rows(landed.landed_files(), summaries)
+
+
+def test_a_feed_may_start_late_but_the_landing_area_must_exist(spark, tmp_path):
+    store = SettlementMatches(spark, str(tmp_path / "store"))
+    with pytest.raises(FileNotFoundError):
+        follow(store, str(tmp_path / "landing"))
+    (tmp_path / "landing").mkdir()
+    for feed, row, status in (
+        ("amazon_orders", {"amazon_order_id": "A1", "order_status": "Shipped"}, "waiting"),
+        ("amazon_settlement", {"order_id": "A1", "amount_description": "Principal"}, "settled"),
+    ):
+        pq.write_table(arrow_table(feed, [row]), tmp_path / "landing" / f"{feed}_week1.parquet")
+        follow(store, str(tmp_path / "landing")).awaitTermination()
+        assert_same_rows(store.read().select("amazon_order_id", "status"), [("A1", status)])
