@@ -22,7 +22,7 @@ from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
 from tallyhouse.incremental.sketches import DailyCustomerSketches
 from tallyhouse.plans import refresh
-from tallyhouse.plans.validation import ValidationError, require_none
+from tallyhouse.plans.validation import ValidationError
 from tallyhouse.queries.quality import data_expectations
 from tallyhouse.session import build_session, materialize
 from tallyhouse.sources.audit import audit_drop_folder
@@ -116,6 +116,7 @@ def _parser() -> ArgumentParser:
     rebuild = command("refresh", _refresh)
     rebuild.add_argument("--source", help="drop folder")
     rebuild.add_argument("--format", default="parquet", help="file format of the tables")
+    rebuild.add_argument("--database", help="catalog database in which to keep a view of each table")
     start = rebuild.add_mutually_exclusive_group()
     start.add_argument("--from-layer", choices=LAYERS, default=BRONZE)
     start.add_argument("--resume", action="store_true", help="start where the last run stopped")
@@ -165,11 +166,12 @@ def _read_like(example: object, text: str) -> object:
     return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)
 
 
-def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+def _check(spark: SparkSession, options: Namespace) -> None:
     """Run the declared data tests, and fail if a rule is violated that is not allowed to be."""
     results = materialize(data_expectations(spark, options.tables), "expectations")
-    require_none(results.where(~results.passed & ~results.rule_name.isin(options.allow)), "rules are violated")
-    return results
+    results.orderBy("passed", "rule_name").show(options.rows, truncate=False)
+    if violated := {rule.rule_name for rule in results.collect() if not rule.passed} - set(options.allow):
+        raise ValidationError(f"violated rules: {', '.join(sorted(violated))}")
 
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -182,7 +184,7 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild raw tables, star schema and marts."""
-    warehouse = Warehouse(spark, options.target, options.format)
+    warehouse = Warehouse(spark, options.target, options.format, options.database)
     products = read_product_master(spark, options.products) if options.products else None
     if options.resume:
         return refresh.resume(warehouse, options.source, products)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _US_DAY = r"^\d\d/\d\d/(?!0000)\d{4}\z"
-_LABEL_FORMATS = {"day": "yyyy-MM-dd", "week": "yyyy-MM-dd", "month": "yyyy-MM", "quarter": "yyyy-'Q'Q", "year": "yyyy"}
+
+GRAINS = ("day", "week", "month", "quarter", "year")
 
 
 def parse_instant(text: Column) -> Column:
@@ -45,14 +46,22 @@ def period_start(grain: str, instant: Column | str = "order_date_utc") -> Column
 
     Group by this and label the groups afterwards: it spares formatting a string for every row.
     """
-    if grain not in _LABEL_FORMATS:
-        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(_LABEL_FORMATS)}")
+    _check_grain(grain)
     return utc_day(instant) if grain == "day" else F.trunc(utc_day(instant), grain)
 
 
 def period_label(grain: str, day: Column | str) -> Column:
-    """The name of a date's period: ``2025-07-14``, ``2025-07``, ``2025-Q3``, or ``all`` for grain ``total``."""
-    return F.lit("all") if grain == "total" else F.date_format(day, _LABEL_FORMATS[grain])
+    """The name of a date's period: ``2025-07-14``, ``2025-07``, ``2025-Q3``, or ``all`` for grain ``total``.
+
+    A week is named by its Monday.
+    """
+    if grain == "total":
+        return F.lit("all")
+    _check_grain(grain)
+    text = (F.trunc(day, grain) if grain == "week" else F.to_date(day)).cast("string")
+    if grain == "quarter":
+        return F.concat(F.substring(text, 1, 4), F.lit("-Q"), F.quarter(day))
+    return F.substring(text, 1, {"year": 4, "month": 7}.get(grain, 10))
 
 
 def each_period(grains: Sequence[str], day: Column | str) -> Column:
@@ -69,3 +78,8 @@ def month_from_label(label: Column | str) -> Column:
 def month_index(day: Column | str) -> Column:
     """A date's month as a number that rises by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)
+
+
+def _check_grain(grain: str) -> None:
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")

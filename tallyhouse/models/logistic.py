@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Spark adds up partial sums in no fixed order. Rounding the weights keeps that noise out of the scores.
 _WEIGHT_DIGITS = 5
 
 
-def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
+def learn_probability(examples: DataFrame, features: Mapping[str, str], outcome: str) -> Column:
     """Fit on ``examples`` and return the probability of ``outcome`` for any row that has the same columns.
 
-    A null feature counts as 0. Without examples of both outcomes, every row gets the smoothed base rate.
+    ``features`` names SQL expressions, of which a null counts as 0. Their weights are logged. Without
+    examples of both outcomes, every row gets the smoothed base rate.
     """
     rows, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    values = [F.expr(f"coalesce(double({formula}), 0)") for formula in features.values()]
     training = examples.select(
         array_to_vector(F.array(*values)).alias("features"), F.col(outcome).cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1 / rows).fit(training)
     intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    log.info("learned %s from %d examples: %s", outcome, rows, dict(zip(features, weights)))
     log_odds = sum((value * weight for value, weight in zip(values, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))

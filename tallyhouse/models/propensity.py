@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money
@@ -14,6 +14,18 @@ from tallyhouse.session import materialize
 
 _YEAR = timedelta(weeks=52)
 
+# Recency and tenure are the days since the customer's last and first order.
+_FEATURES = {
+    "orders": "ln(prior_orders)",
+    "has_repeated": "prior_orders > 1",
+    "recent_orders": "log1p(recent_orders)",
+    "spend": "log1p(greatest(spend, 0))",
+    "log_recency": "ln(recency)",
+    "root_recency": "sqrt(recency)",
+    "tenure": "ln(tenure)",
+    "regular_gone_quiet": "ln(prior_orders) * sqrt(recency)",
+}
+
 
 def repeat_purchase_propensity(lines: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """For each customer known before ``cutoff``: the chance of an order within the horizon, and what happened.
@@ -27,7 +39,8 @@ def repeat_purchase_propensity(lines: DataFrame, cutoff: date, horizon_days: int
     off_season = cutoff - horizon
     snapshots = materialize(_snapshots(lines, [cutoff, off_season, cutoff - _YEAR], horizon_days), "customer-snapshots")
     is_current = F.col("as_of") == cutoff
-    probability = learn_probability(snapshots.where(~is_current), _features(off_season), "bought_again")
+    features = _FEATURES | {"off_season": f"as_of = DATE '{off_season}'"}
+    probability = learn_probability(snapshots.where(~is_current), features, "bought_again")
     return snapshots.where(is_current).select(
         "customer_email", "prior_orders", "bought_again", probability.alias("probability")
     )
@@ -54,11 +67,3 @@ def _snapshots(lines: DataFrame, days: list[date], horizon_days: int) -> DataFra
         )
         .where("tenure > 0")
     )
-
-
-def _features(off_season: date) -> list[Column]:
-    return [
-        *map(F.expr, ("ln(prior_orders)", "prior_orders > 1", "log1p(recent_orders)", "log1p(greatest(spend, 0))")),
-        *map(F.expr, ("ln(recency)", "sqrt(recency)", "ln(tenure)", "ln(prior_orders) * sqrt(recency)")),
-        F.col("as_of") == off_season,
-    ]

@@ -18,17 +18,19 @@ from tallyhouse.session import materialize
 _FOLDS = 5
 # A refund rate measured on fewer orders than this leans mostly on the next coarser rate.
 _PRIOR_ORDERS = 200
+# A customer's refund rate is taken over this many more orders than they have, so that one refund says little.
+_CUSTOMER_PRIOR = 10
 
-_FEATURES = (
-    "ln(mean_product_lift)",
-    "ln(max_product_lift)",
-    "ln(line_count)",
-    "log1p(greatest(sales, 0))",
-    "least(greatest(try_divide(discount, sales), 0), 1)",
-    "loaded_at = customer_since",
-    f"customer_email = '{UNKNOWN}'",
-    "(customer_refunds - int(known_refund)) / (customer_orders - int(known) + 10)",
-)
+_FEATURES = {
+    "mean_product_risk": "ln(mean_product_lift)",
+    "highest_product_risk": "ln(max_product_lift)",
+    "lines": "ln(line_count)",
+    "sales": "log1p(greatest(sales, 0))",
+    "discount_share": "least(greatest(try_divide(discount, sales), 0), 1)",
+    "new_customer": "loaded_at = customer_since",
+    "guest": f"customer_email = '{UNKNOWN}'",
+    "other_orders_refunded": f"(customer_refunds - int(known_refund)) / (other_orders + {_CUSTOMER_PRIOR})",
+}
 
 
 def refund_risk(clean_shopify: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -53,8 +55,9 @@ def refund_risk(clean_shopify: DataFrame, products: DataFrame, cutoff: date) ->
         customer_orders=(F.sum, F.col("known").cast("int")),
         customer_refunds=(F.sum, F.col("known_refund").cast("int")),
     )
-    described = materialize(with_customers, "refund-features")
-    risk = learn_probability(described.where("known"), [*map(F.expr, _FEATURES)], "refunded")
+    other_orders = F.col("customer_orders") - F.col("known").cast("int")
+    described = materialize(with_customers, "refund-features").withColumn("other_orders", other_orders)
+    risk = learn_probability(described.where("known"), _FEATURES, "refunded")
     return described.where("NOT known").select("order_name", "line_count", "refunded", risk.alias("risk"))
 
 

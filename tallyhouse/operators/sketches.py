@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from tallyhouse.operators.filters import identified_orders
 from tallyhouse.operators.frames import require_present, stack, top_per_group
 
 _SKETCHED = ("customers", "unique_orders")
+# A task cuts its counts back to the capacity once they have grown to this many times that.
+_MERGE_AFTER = 16
 
 
 def daily_customer_sketches(lines: DataFrame, lg_registers: int = 14) -> DataFrame:
@@ -64,7 +67,7 @@ def order_value_quantiles(
 def heavy_hitters(dimensions: Mapping[str, DataFrame], k: int = 10, capacity: int = 4_096) -> DataFrame:
     """The ``k`` most frequent non-blank values of each named one-column frame.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` values, and only these are shuffled.
+    Each task reduces its rows to a Misra-Gries summary of ``capacity`` values, and only these are shuffled.
     An estimate is never too high, and too low by at most ``1 / capacity`` of the dimension's rows.
     """
     summaries = stack(
@@ -85,16 +88,26 @@ def heavy_hitters(dimensions: Mapping[str, DataFrame], k: int = 10, capacity: in
 def _frequent_values(values: DataFrame, capacity: int) -> DataFrame:
     """Per task: its frequent values, how often each was seen while tracked, and its row count under null."""
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, tracked = 0, pd.DataFrame({"credit": [], "seen": []})
+    def merge(summaries: list[pa.Table]) -> pa.Table:
+        """Add summaries up, keep the values with most ``credit``, and charge each the credit of the first one out."""
+        totals = pa.concat_tables(summaries).group_by("key_value", use_threads=False)
+        ranked = totals.aggregate([("seen", "sum"), ("credit", "sum")]).sort_by([("credit_sum", "descending")])
+        charge = ranked["credit_sum"][capacity] if len(ranked) > capacity else 0
+        kept = ranked[:capacity]
+        credit = pc.subtract(kept["credit_sum"], charge)
+        return pa.table({"key_value": kept["key_value"], "seen": kept["seen_sum"], "credit": credit})
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, summaries = 0, []
         for batch in batches:
             rows += len(batch)
-            counts = batch["key_value"].value_counts(sort=False)
-            tracked = tracked.add(pd.DataFrame({"credit": counts, "seen": counts}), fill_value=0)
-            if len(tracked) > capacity:
-                tracked = tracked.nlargest(capacity + 1, "credit")
-                tracked["credit"] -= tracked["credit"].iloc[-1]
-                tracked = tracked.iloc[:-1]
-        yield pd.DataFrame({"key_value": [*tracked.index, None], "seen": [*tracked["seen"].astype("int64"), rows]})
-
-    return values.toDF("key_value").where("key_value != ''").mapInPandas(summarise, "key_value string, seen bigint")
+            distinct, counts = batch["key_value"].value_counts().flatten()
+            summaries.append(pa.table({"key_value": distinct, "seen": counts, "credit": counts}))
+            if sum(map(len, summaries)) > _MERGE_AFTER * capacity:
+                summaries = [merge(summaries)]
+        if rows:
+            summary = merge(summaries).drop_columns("credit")
+            yield from summary.to_batches()
+            yield pa.RecordBatch.from_pylist([{"seen": rows}], summary.schema)
+
+    return values.toDF("key_value").where("key_value != ''").mapInArrow(summarise, "key_value string, seen bigint")

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.channels import SHOPIFY
+from tallyhouse.functions import money
+from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators import cohorts, dashboards, marts
-from tallyhouse.operators.filters import dated, identified_orders
-from tallyhouse.operators.frames import require_present, stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.plans.validation import control_figures, require_none
 from tallyhouse.sources.warehouse import LayerTables
 
@@ -18,18 +20,28 @@ log = logging.getLogger(__name__)
 
 
 class Mart(NamedTuple):
-    """A mart's grain, the amount by which it is checked against its fact, and the month that its rows belong to."""
+    """A mart's grain, and how it is checked: its ``control_column`` sums the rows of ``fact`` that it ``covers``."""
 
     keys: tuple[str, ...]
     control_column: str
+    covers: str
+    fact: str = "fact_orders"
     month_column: str = "order_month"
 
 
+_DATED = "order_date_utc IS NOT NULL"
+_FACT_AMOUNTS = {"fact_orders": "gross_sales", "fact_financials": "gross_revenue"}
+
 MARTS = {
-    "daily_sales_summary": Mart(("order_date", "platform"), "gmv"),
-    "product_performance": Mart(("product_id", "platform", "order_month"), "gmv"),
-    "channel_analysis": Mart(("platform", "order_month"), "gross_revenue"),
-    "customer_cohort": Mart(("cohort_month", "months_since_first"), "cohort_revenue", "cohort_month"),
+    "daily_sales_summary": Mart(("order_date", "platform"), "gmv", covers=_DATED),
+    "product_performance": Mart(("product_id", "platform", "order_month"), "gmv", covers="product_id IS NOT NULL"),
+    "channel_analysis": Mart(("platform", "order_month"), "gross_revenue", covers=_DATED, fact="fact_financials"),
+    "customer_cohort": Mart(
+        ("cohort_month", "months_since_first"),
+        "cohort_revenue",
+        covers=f"{_DATED} AND platform = '{SHOPIFY.platform}' AND customer_email != '{UNKNOWN}'",
+        month_column="cohort_month",
+    ),
 }
 
 
@@ -52,19 +64,25 @@ def build(star: LayerTables, tables: LayerTables) -> None:
 
 def validate(star: LayerTables, tables: LayerTables) -> None:
     """Fail unless each mart holds every line and every cent of the fact rows that belong in it."""
-    lines = star.table("fact_orders")
-    expected = stack(
-        [
-            control_figures("daily_sales_summary", dated(lines), "gross_sales"),
-            control_figures("product_performance", require_present(lines, "product_id"), "gross_sales"),
-            control_figures("channel_analysis", dated(star.table("fact_financials")), "gross_revenue"),
-            control_figures("customer_cohort", identified_orders(lines), "gross_sales"),
-        ]
-    ).toDF("table_name", "fact_lines", "fact_total")
-    compared = summary(tables).join(expected, "table_name")
+    covered = stack(_covered_rows(star.table(fact), fact) for fact in _FACT_AMOUNTS)
+    compared = summary(tables).join(covered, "table_name")
     require_none(compared.where("line_count != fact_lines OR control_total != fact_total"), "marts differ from facts")
 
 
+def _covered_rows(rows: DataFrame, fact: str) -> DataFrame:
+    """From one scan of a fact: the number and amount of its rows that each of its marts covers."""
+    figures = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.expr(mart.covers)).alias("fact_lines"),
+            money.total_or_zero(_FACT_AMOUNTS[fact], where=mart.covers).alias("fact_total"),
+        )
+        for name, mart in MARTS.items()
+        if mart.fact == fact
+    ]
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def summary(tables: LayerTables) -> DataFrame:
     """Rows, lines, the control total and the range of months of each stored mart."""
     return stack(

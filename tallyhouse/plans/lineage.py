@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property, partial, wraps
 
@@ -16,6 +17,8 @@ from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, TIKTOK_ADJUSTMENTS
 from tallyhouse.sources.tables import scan_checked_table, scan_table
 from tallyhouse.sources.warehouse import BRONZE, LayerTables, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _published_or_derived(derive: Callable[[Lineage], DataFrame]) -> cached_property:
     """Like ``cached_property``, but a published table of the same name is read instead of being derived again."""
@@ -54,6 +57,8 @@ class Lineage:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Lineage:
         """Start from what the refresh job has published, so that a report does not clean the feeds again."""
+        if layer := warehouse.first_stale_layer():
+            log.warning("%s is not up to date from its %s layer on; its tables may disagree", warehouse.location, layer)
         return cls(lambda feed: bronze.raw_table(warehouse.published(BRONZE), feed), warehouse.published_tables())
 
     @property

@@ -30,7 +30,10 @@ def build(lineage: Lineage, tables: LayerTables) -> None:
     """Store the dimensions and then the facts, and check the order fact against the raw tables."""
     check_products(lineage.dim_products)
     tables.write({"dim_products": lineage.dim_products, "dim_customers": lineage.dim_customers})
-    tables.write({"fact_orders": lineage.fact_orders, "fact_financials": lineage.fact_financials}, ["platform"])
+    # The writer sorts by platform anyway. Sorting by date too lets a report on a period skip most of each file.
+    facts = {"fact_orders": lineage.fact_orders, "fact_financials": lineage.fact_financials}
+    in_order = {name: fact.sortWithinPartitions("platform", "order_date_utc") for name, fact in facts.items()}
+    tables.write(in_order, partition_by=["platform"])
     validate(lineage, tables)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that store tables. Without a ``target`` they work in the session's shared scratch folder."""
+"""Jobs that store tables. Without a ``target`` they work in the session's shared scratch folder.
+
+An incremental store skips the loads that its target has already applied. Give it newer rows with ``apply``.
+"""
 
 from collections.abc import Sequence
 from datetime import date

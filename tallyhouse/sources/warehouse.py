@@ -47,14 +47,28 @@ class LayerTables:
         schema = StructType.fromJson(self.schemas[name])
         return self.spark.read.load(f"{self.folder}/{name}", self.table_format, schema).select(*schema.names)
 
+    def statement(self, name: str) -> str:
+        """SQL that reads a table in any session."""
+        fields = StructType.fromJson(self.schemas[name]).fields
+        if not Folder(self.spark, f"{self.folder}/{name}").count():
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        columns = [f"`{column.name}`" for column in fields]
+        return f"SELECT {', '.join(columns)} FROM {self.table_format}.`{self.folder}/{name}`"
+
 
 class Warehouse:
-    """The bronze, silver and gold tables under one location, in a file format such as Parquet or ORC."""
+    """The bronze, silver and gold tables under one location, in a file format such as Parquet or ORC.
+
+    With a ``database``, which must exist, each published table also gets a view of its name there, so that
+    dashboards and other applications can find it through the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet", database: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.table_format = table_format
+        self.database = database
         self._log = Folder(spark, f"{self.location}/runs")
 
     def exists(self) -> bool:
@@ -73,7 +87,7 @@ class Warehouse:
         raise LookupError(f"no table {name} has been published at {self.location}")
 
     def register_views(self) -> None:
-        """Make all published tables available to ``spark.sql`` and ``spark.table`` under their names."""
+        """Make all published tables available to this session's ``spark.sql`` and ``spark.table`` by name."""
         for name, tables in self.published_tables().items():
             tables.table(name).createOrReplaceTempView(name)
 
@@ -88,13 +102,23 @@ class Warehouse:
     def draft(self, layer: str) -> LayerTables:
         """The folder of the layer that readers are not using."""
         blue, green = (f"{self.location}/{layer}/{colour}" for colour in ("blue", "green"))
-        blue_in_use = self.last_run(layer, SUCCEEDED) and self.published(layer).folder == blue
-        return LayerTables(self.spark, green if blue_in_use else blue, self.table_format)
+        if not self.last_run(layer, SUCCEEDED):
+            return LayerTables(self.spark, blue, self.table_format)
+        current = self.published(layer)
+        # The last run may have died before it moved the views off the folder that is about to be overwritten.
+        self._point_views_at(current)
+        return LayerTables(self.spark, green if current.folder == blue else blue, self.table_format)
 
     def publish(self, run: int, layer: str, tables: LayerTables) -> None:
         """Record the layer's success, which makes its drafted tables the current ones."""
         folder = tables.folder.removeprefix(f"{self.location}/")
         self.record(run, layer, SUCCEEDED, folder=folder, format=tables.table_format, schemas=tables.schemas)
+        self._point_views_at(tables)
+
+    def _point_views_at(self, tables: LayerTables) -> None:
+        if self.database:
+            for name in tables.schemas:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {tables.statement(name)}")
 
     def record(self, run: int, layer: str, status: str, **details: object) -> None:
         """Add an entry to the run log. Entries are never changed or removed."""

@@ -129,6 +129,16 @@ def test_an_empty_drop_folder_gives_empty_tables(warehouse, products, tmp_path):
     assert {row.table_name: row.row_count for row in summary if row.row_count} == {"dim_products": len(PRODUCTS)}
 
 
+def test_catalog_views_follow_each_refresh(spark, source, products, tmp_path):
+    spark.sql("CREATE DATABASE shop")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database="shop")
+    for drop_folder in (str(tmp_path), source):
+        for table in refresh.refresh(warehouse, drop_folder, products).collect():
+            view = spark.newSession().table(f"shop.{table.table_name}")
+            assert view.dtypes == warehouse.table(table.table_name).dtypes
+            assert view.count() == table.row_count
+
+
 def test_a_repeated_product_id_is_refused(products):
     with pytest.raises(ValidationError, match="P2"):
         silver.check_products(products.unionByName(products.where("product_id = 'P2'")))

@@ -155,6 +155,17 @@ def test_which_report_is_kept_can_be_chosen(example, options, kept):
     assert printed(cleaning.dedup_orders(reports, **options).select("amazon_order_id", "sku")) == kept
 
 
+def test_days_roll_up_to_weeks_from_monday(example):
+    weeks = kpis.gmv(example.fact_orders, ["week"]).where("platform = 'All'")
+    assert printed(weeks.select("period", "gmv")) == [
+        "2025-01-06 60.00",
+        "2025-01-13 110.00",
+        "2025-01-20 57.00",
+        "2025-02-24 20.00",
+        "2025-12-29 50.00",
+    ]
+
+
 def test_preview_is_in_key_order(example):
     preview = dashboards.ordered_preview(example.daily_sales_summary, ["platform", "order_date"], 2)
     assert printed(preview.select("position", "order_date")) == ["1 2025-01-10", "2 2025-01-15"]
