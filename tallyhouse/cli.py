@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from types import ModuleType
@@ -76,8 +76,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.WARNING if options.quiet else logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     try:
-        result = options.run(SparkSession.getActiveSession() or build_session(), options)
+        result = options.run(spark, options)
     except refresh.LayerFailed:
         log.exception("the refresh stopped; fix the cause and run it again with --resume")
         return 1
@@ -93,6 +94,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Multi-channel commerce analytics on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     parser.add_argument("--quiet", action="store_true", help="log warnings only")
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting, in place of this library's default", **assignments)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
@@ -105,7 +108,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    query.add_argument("--set", help="a parameter of the query", **assignments)
 
     check = command("check", _check)
     check.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
@@ -143,18 +146,22 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run a ready-made query."""
     query = available_queries()[options.name]
-    result = query(spark, options.tables, **_parameters(query, options.set))
+    result = query(spark, options.tables, **_parameters(query, dict(options.set)))
     return result.write.parquet(options.output) if options.output else result
 
 
-def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` texts, each as the type of that parameter's default."""
+def _parameters(query: Callable[..., DataFrame], given: Mapping[str, str]) -> dict[str, object]:
+    """Read the given texts, each as the type of that parameter's default."""
     declared = inspect.signature(query).parameters.values()
     defaults = {one.name: one.default for one in declared if isinstance(one.default, (date, int, tuple))}
-    given = dict(assignment.partition("=")[::2] for assignment in assignments)
     if unknown := given.keys() - defaults.keys():
         raise SystemExit(f"{query.__name__} has no parameter {min(unknown)}; it takes: {', '.join(defaults) or 'none'}")
     return {name: _read_like(defaults[name], text) for name, text in given.items()}

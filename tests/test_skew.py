@@ -1,13 +1,16 @@
 """Joins and group aggregates when one key holds a third of the rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.incremental.tables import AppendTable, by_hash
 from tallyhouse.operators import joins
 from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries import star
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
 ROWS = 60_000
 
@@ -50,6 +53,29 @@ def test_group_aggregates_equal_a_window_but_keep_tasks_even(rows):
     assert largest_task(salted) < ROWS / 20
 
 
+def test_an_order_that_is_settled_in_very_many_batches_is_dated_by_many_tasks(spark, rows):
+    raw = {name: frame(spark, name) for name in ("product_master", "shopify_orders", "tiktok_orders")}
+    raw["amazon_orders"] = rows.selectExpr("string(key) AS amazon_order_id", "'2025-01-01T00:00:00Z' AS purchase_date")
+    raw["amazon_settlement"] = rows.selectExpr(
+        "xxhash64(value) AS settlement_id",
+        "string(key) AS order_id",
+        "'a' AS sku",
+        "'Principal' AS amount_description",
+        "CAST(hash(value) AS decimal(18,2)) AS amount",
+    )
+    by_task = Lineage(raw.get).fact_financials.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("order_date_utc").alias("dated"), F.sum("gross_revenue")).collect()
+    assert sum(task.dated for task in tasks) == ROWS
+    assert max(task.dated for task in tasks) < ROWS / 20
+
+
+def test_a_hot_partition_of_a_store_is_written_by_many_tasks(spark, rows, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "key bigint, value string", by_hash("key", 64))
+    table.add("only", rows)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < ROWS / 20
+    assert_same_rows(table.read().drop("bucket"), rows)
+
+
 def test_matching_takes_null_for_a_value(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), (None, None), ("a", "a")], "x string, y string")
     keys = spark.createDataFrame([("a", None), ("a", None), (None, None)], "x string, y string")
