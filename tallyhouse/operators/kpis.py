@@ -120,24 +120,19 @@ def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "mont
     saying so. Undated lines stay, under a null period.
     """
     period = f"order_{grain}"
-    # An order's products cannot outgrow the catalogue, so one shuffle by order serves both distinct counts.
-    orders = lines.groupBy("order_id", "platform", dates.period_start(grain).alias(period)).agg(
-        F.bool_or(is_refunded()).alias("by_status"),
-        F.collect_set("product_id").alias("products"),
-        F.collect_set(F.when(is_refunded(), F.col("product_id"))).alias("refunded_products"),
+    # Each line also counts under the null product, which stands for its order as a whole.
+    orders = (
+        lines.withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
+        .groupBy("order_id", "platform", dates.period_start(grain).alias(period), "product_id")
+        .agg(F.bool_or(is_refunded()).alias("by_status"))
     )
-    flagged = orders.join(refunded_orders.withColumn("adjusted", F.lit(True)), ["platform", "order_id"], "left")
-    # The null product stands for the order as a whole.
-    counted = flagged.withColumn("product_id", F.explode(F.array_append("products", F.lit(None).cast("string"))))
-    whole_order = F.isnull("product_id")
-    refunded = F.isnotnull("adjusted") | F.when(whole_order, F.col("by_status")).otherwise(
-        F.array_contains("refunded_products", F.col("product_id"))
-    )
-    rates = counted.groupBy(period, "platform", "product_id").agg(
-        F.count("*").alias("total_orders"), F.count_if(refunded).alias("refunded_orders")
+    rates = (
+        orders.join(refunded_orders.withColumn("adjusted", F.lit(True)), ["order_id", "platform"], "left")
+        .groupBy(period, "platform", "product_id")
+        .agg(F.count("*").alias("total_orders"), F.count_if(F.expr("by_status OR adjusted")).alias("refunded_orders"))
     )
     return rates.select(
-        F.when(whole_order, "platform").otherwise("product").alias("grain"),
+        F.when(F.isnull("product_id"), "platform").otherwise("product").alias("grain"),
         dates.period_label(grain, period).alias(period),
         "platform",
         "product_id",
