@@ -12,9 +12,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import TemporaryFolder
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,9 +43,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return TemporaryFolder(spark, _shared_root(spark), purpose).path
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -64,10 +63,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the copy survives lost executors, cuts the lineage, and tells the optimizer
     its true size, so that it is broadcast only if it really is small.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like ``materialize`` whose tables are removed at the end of the block."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    try:
+        yield lambda frame: _stored(frame, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

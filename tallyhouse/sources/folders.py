@@ -42,13 +42,6 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._list(pattern))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -81,3 +74,19 @@ class Folder:
         if not self.exists():
             return []
         return self._files.listStatus(self._root, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+class TemporaryFolder(Folder):
+    """A new folder of a random name in ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
