@@ -81,7 +81,8 @@ class WindowIndex:
         starts = np.searchsorted(self._sorted_keys, keys.ravel())
         hits = np.flatnonzero(self._sorted_keys.take(starts, mode="clip") == keys.ravel())
         counts = np.searchsorted(self._sorted_keys, keys.ravel()[hits], "right") - starts[hits]
-        pairs = np.unique(hits[owners_of(counts)] // keys.shape[1] << 32 | self._sequences[ranges(starts[hits], counts)])
+        rows = hits[owners_of(counts)] // keys.shape[1]
+        pairs = np.unique(rows << 32 | self._sequences[ranges(starts[hits], counts)])
         return pairs >> 32, pairs & 0xFFFFFFFF
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:

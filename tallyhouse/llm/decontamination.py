@@ -116,7 +116,8 @@ class BenchmarkIndex:
             pattern = self._words[self._starts[item] : self._starts[item + 1]].tolist()
             for row in range(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)):
                 if best := least.get((row, item), self._allowed[item] + 1):
-                    edits = distance_within(pattern, words[max(start, bounds[row]) : min(end, bounds[row + 1])].tolist())
+                    stretch = words[max(start, bounds[row]) : min(end, bounds[row + 1])]
+                    edits = distance_within(pattern, stretch.tolist())
                     if edits < best:
                         least[row, item] = edits
         rows, items = np.array(list(least), np.int64).reshape(-1, 2).T
@@ -141,7 +142,8 @@ class BenchmarkIndex:
                 starts = places[lot : lot + _WINDOWS_PER_LOT]
                 windows, pieces = index.look_up(padded[starts[:, None] + np.arange(index.width)])
                 items = owners[pieces]
-                cells.update(zip(items.tolist(), ((starts[windows] - offsets[pieces]) // self._lengths[items]).tolist()))
+                item_starts = starts[windows] - offsets[pieces]
+                cells.update(zip(items.tolist(), (item_starts // self._lengths[items]).tolist()))
         for item, cell in cells:
             length, slack = self._lengths[item], self._allowed[item]
             yield item, max(cell * length - slack, 0), min((cell + 2) * length + 2 * slack, len(words))

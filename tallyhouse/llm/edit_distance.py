@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def bigram_parity(text: Column) -> Column:
 
     def parity(characters: Column) -> Column:
         pairs = F.zip_with(characters, F.slice(characters, 2, F.size(characters)), lambda a, b: F.hash(a, b))
-        return F.aggregate(pairs, _word(0), lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", _word(1), at)))
+        flip = partial(F.call_function, "shiftleft", _word(1))
+        return F.aggregate(pairs, _word(0), lambda bits, pair: bits.bitwiseXOR(flip(pair)))
 
     return let(F.split(text, ""), parity)
 

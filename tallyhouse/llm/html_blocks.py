@@ -37,7 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[A-Za-z0-9]*\d[A-Za-z][A-Za-z0-9]*")
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]*\d[A-Za-z][A-Za-z0-9]*")
 
 
 class TagPath:
@@ -46,8 +46,10 @@ class TagPath:
     A step is a tag with the words of its class, id and role. ``elements`` counts those that have this path.
     """
 
-    def __init__(self, parent: TagPath | None, tag: str, names: frozenset[str]):
-        self.parent, self.tag, self.names, self.elements = parent, tag, names, 0
+    def __init__(self, parent: TagPath | None = None, tag: str = "", naming: str = ""):
+        self.parent, self.tag, self.elements = parent, tag, 0
+        self.is_named = bool(naming.strip())
+        self.names = frozenset(map(str.lower, _NAME_PART.findall(_GENERATED_NAME.sub("", naming))))
 
 
 class Block(NamedTuple):
@@ -69,7 +71,7 @@ class Page:
     """The ``blocks`` of a page in order, and all its ``paths``, each after its parent."""
 
     def __init__(self, html: str):
-        root = TagPath(None, "", frozenset())
+        root = TagPath()
         root.elements = 1
         self.blocks: list[Block] = []
         self._paths = {(): root}
@@ -77,7 +79,7 @@ class Page:
         self._pieces: list[str] = []
         self._linked_chars = 0
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self._add_text(parts[0])
         for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closes:
@@ -109,15 +111,14 @@ class Page:
         self._open_tags[tag] += 1
 
     def _step(self, parent: _Open, tag: str, attributes: dict[str, str]) -> TagPath:
-        """Nameless boxes and table cells are told apart by their place, or a page made of them would have one path."""
+        """Nameless boxes, rows and cells are told apart by their place, or a page of them would have one path."""
         naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         place = 0
-        if tag in ("div", "td") and naming.isspace():
+        if tag in ("div", "tr", "td") and naming.isspace():
             place = parent.children[tag] = parent.children[tag] + 1
         step = (parent.path, tag, attributes.get("class"), *_NAME_PART.findall(naming), place)
         if step not in self._paths:
-            names = _NAME_PART.findall(_GENERATED_NAME.sub("", naming))
-            self._paths[step] = TagPath(parent.path, tag, frozenset(map(str.lower, names)))
+            self._paths[step] = TagPath(parent.path, tag, naming)
         self._paths[step].elements += 1
         return self._paths[step]
 

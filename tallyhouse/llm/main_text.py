@@ -34,7 +34,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।،؟]")
 
 # How much more a path counts inside an article element, and in the box that has the page's title.
 _ARTICLE_WEIGHT, _TITLE_WEIGHT = 4, 3
-# The share of its score that a box lends to the boxes directly around and within it: inside an article, and elsewhere.
+# The share of its score that a box lends to the others of its article, and to those directly around and within it.
 _ARTICLE_SMOOTHING, _PAGE_SMOOTHING = 0.6, 0.2
 # A title takes on the score of this many blocks after it, which reaches across a date or a byline.
 _TITLE_REACH = 3
@@ -77,13 +77,13 @@ def main_text(html: str, threshold: float = 0.45) -> str:
 
 
 class _Layout:
-    """What the markup says of each path: whether it is ``furniture`` or in an ``article``, and its ``box``.
+    """What the markup says of each path: whether it is ``furniture``, its ``article`` if any, and its ``box``.
 
     The box is the innermost element that lays out the page, rather than structuring running text.
     """
 
     def __init__(self, page: Page):
-        chars = Counter()
+        chars, blocks = Counter(), Counter(block.path for block in page.blocks)
         for block in page.blocks:
             chars[block.path] += len(block.text) - block.linked_chars
         titled = {path for path in page.paths if path.tag in ("h1", "main")}
@@ -91,22 +91,31 @@ class _Layout:
             chars[path.parent] += chars[path]
             if path in titled:
                 titled.add(path.parent)
-        with_paragraphs = {path.parent for path in page.paths if path.tag == "p" or path.tag in HEADINGS}
+        compound = {path.parent for path in page.paths} | {path for path in blocks if blocks[path] > path.elements}
+        cells = [path for path in page.paths if path.tag == "td"]
+        layout_tables = {cell.parent.parent for cell in cells if cell in compound}
+        compound.update(cell for cell in cells if cell.parent.parent in layout_tables)
+        beside_title = {path.parent for path in page.paths if path.tag == "h1" and path.parent.parent}
 
-        self.furniture, self.article, self.box = set(), set(), {}
+        self.furniture, self.article, self.box = set(), {}, {}
         for path in page.paths:
             marked = path.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(path.names)
             wraps_page = path in titled and 2 * chars[path] > chars[None]
             if path.parent in self.furniture or marked and not wraps_page:
                 self.furniture.add(path)
             if path.parent in self.article or path.tag == "article":
-                self.article.add(path)
-            is_region = path.tag in ("td", "section") and path in with_paragraphs and path not in self.article
-            self.box[path] = self.box[path.parent] if path.tag in RUNNING_TEXT and not is_region else path
+                self.article[path] = self.article.get(path.parent, path)
+            # Within a story, plain boxes serve as paragraphs. Outside it, sections and table cells serve as boxes.
+            if path in self.article or self.box.get(path.parent) in beside_title:
+                plain = path.tag == "div" and path not in compound and (path.elements > 1 or not path.is_named)
+                runs_on = path.tag in RUNNING_TEXT or plain
+            else:
+                runs_on = path.tag in RUNNING_TEXT and not (path.tag in ("td", "section") and path in compound)
+            self.box[path] = self.box[path.parent] if runs_on else path
 
 
 def _smoothed(fused: dict[TagPath, float], layout: _Layout) -> dict[TagPath, float]:
-    """Each path's score with those of the other paths in its box, and a share of those in the adjoining boxes."""
+    """Each path's score with those of the other paths in its box, and a share of those in related boxes."""
     boxes, title_boxes = Counter(), {layout.box[path] for path in fused if path.tag == "h1"}
     for path, score in fused.items():
         box = layout.box[path]
@@ -114,12 +123,14 @@ def _smoothed(fused: dict[TagPath, float], layout: _Layout) -> dict[TagPath, flo
         # An article is one box, whereas comments and teasers are many boxes of one path.
         boxes[box] += weight * score / box.elements
 
-    smoothed = boxes.copy()
+    lent, articles = Counter(), Counter()
     for box in dict.fromkeys(layout.box.values()):
         if outer := layout.box.get(box.parent):
-            share = _ARTICLE_SMOOTHING if outer in layout.article else _PAGE_SMOOTHING
-            smoothed[box] += share * boxes[outer]
-            smoothed[outer] += share * boxes[box]
+            lent[box] += _PAGE_SMOOTHING * boxes[outer]
+            lent[outer] += _PAGE_SMOOTHING * boxes[box]
+        if box in layout.article:
+            articles[layout.article[box]] += _ARTICLE_SMOOTHING * boxes[box]
+    smoothed = {box: max(score + lent[box], articles[layout.article.get(box)]) for box, score in boxes.items()}
     return {path: smoothed[layout.box[path]] for path in fused}
 
 

@@ -91,7 +91,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The closest language of each document, learnt from three quarters of them, and whether the margin is too narrow."""
+    """Each document's closest language, learnt from three quarters of them, and whether its margin is too narrow."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     documents = read_table(spark, folder).withColumn("held_out", held_out)
     identified = language.identify_language(documents, language.fit_dictionaries(documents.where("NOT held_out")))

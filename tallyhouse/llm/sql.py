@@ -5,7 +5,8 @@ The statements work by brute force, and take ``doc_id`` to be unique.
 
 QUALITY_VERDICTS = r"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, source, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), lines AS (
     SELECT doc_id, source, digest, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
@@ -26,7 +27,8 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS gram
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS gram
     FROM words
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(gram) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1

@@ -93,7 +93,8 @@ def _nonbranching_paths(edges: DataFrame) -> DataFrame:
 def _verified(walks: DataFrame, documents: DataFrame, store: Store) -> DataFrame:
     """The walks whose words are those of an earlier walk along the same path."""
     requests = store(walks.groupBy(KEY).agg(F.collect_list(F.struct("start", "end", "edge")).alias("walks")))
-    digests = store(batches.map_texts(with_texts(requests, documents).select("text", "walks", *KEY), _digests, _DIGESTS))
+    texts = with_texts(requests, documents).select("text", "walks", *KEY)
+    digests = store(batches.map_texts(texts, _digests, _DIGESTS))
     sources = digests.groupBy("edge", "digest").agg(F.min(F.struct(*_PLACE)).alias("source"))
     spans = splittable_join(digests, sources, ["edge", "digest"], "inner")
     return spans.where(F.struct(*_PLACE) != F.col("source")).select(*_PLACE, "end", "source")

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "a",
     "It's we'll THEY'RE I'M don't ''s ' ll",
     "tabs\tand\vothers\fhere\r\nnext  two   three \n x ",
-    "no\xa0break \x85next em 　wide  \xa0x \x1c\x1f sep ​﻿ zero\x00nul",
-    "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ ﬁ é ́a Å",
-    "漢字かな交じり文、句読点。한국어 текст نص 👩‍👩‍👧 🇩🇪 𝒳 ½ Ⅷ ٣",
+    "no\xa0break \x85next\u2003em \u3000wide  \xa0x \x1c\x1f sep \u200b\ufeff zero\x00nul",
+    "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ ﬁ e\u0301 \u0301a A\u030a",
+    "漢字かな交じり文、句読点。한국어 текст نص 👩\u200d👩\u200d👧 🇩🇪 𝒳 ½ Ⅷ ٣",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|><|endoftext|><|endoftext|>!",
     "12345 3.14 #*$%&|<> ----------- ....... aaaaaaaaaaaaa",
     "a" * 101,
@@ -74,7 +74,8 @@ def mixed_rows(seed=0):
     texts += [f"{prose.text(2)}\n{notice}\n{prose.text(1)}" for _ in range(20)]
     texts += ODD_TEXTS + ODD_TEXTS[-6:] + [f"{prose.text(400)}\n{texts[3]}\n{passage}\n{texts[3]}"]
     prose.random.shuffle(texts)
-    rows = [(7 * number - 50, text, "xx", prose.random.choice(["a", "a", "b", None])) for number, text in enumerate(texts)]
+    hosts = ["a", "a", "b", None]
+    rows = [(7 * number - 50, text, "xx", prose.random.choice(hosts)) for number, text in enumerate(texts)]
     unique = (9000, prose.text(), None, "a")
     extra = [(None, passage, None, None), (None, prose.text(), "xx", "a"), (rows[5][0], prose.text(), "xx", "b")]
     return [*rows, *rows[:8], unique, unique, *extra]

@@ -34,7 +34,8 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall(words):
     prose = corpora.Prose(words)
     items = [prose.words(words) for _ in range(300)]
     index = BenchmarkIndex(pa.table({"item_id": range(300), "text": items}), Matching())
-    texts = [f"{prose.words(at % 7)} {prose.reworded(item, words // 5)} {prose.words(at % 5)}" for at, item in enumerate(items)]
+    copies = [prose.reworded(item, words // 5) for item in items]
+    texts = [f"{prose.words(at % 7)} {copy} {prose.words(at % 5)}" for at, copy in enumerate(copies)]
     found = pa.table(index.matches(pa.array(texts, pa.large_binary()), pa.array(range(300)), pa.array(range(300))))
     assert sum(match["doc_order"] == match["item_id"] for match in found.to_pylist()) >= 0.98 * 300
     for match in found.to_pylist()[:30]:

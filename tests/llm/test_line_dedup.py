@@ -22,7 +22,8 @@ def near_repeats(lines, matching):
         database.register("lines", pa.table({"place": range(len(lines)), "line": [x.translate(codes) for x in lines]}))
         found = database.sql(
             f"""SELECT b.place FROM lines a JOIN lines b ON a.place < b.place
-            WHERE if(abs(length(a.line) - length(b.line)) < 9, levenshtein(a.line, b.line), 9) <= {matching.max_edits}"""
+            WHERE if(abs(length(a.line) - length(b.line)) < 9, levenshtein(a.line, b.line), 9)
+                <= {matching.max_edits}"""
         )
         return {lines[place] for (place,) in found.fetchall()}
 
@@ -51,7 +52,8 @@ def test_the_bit_parallel_band_agrees_with_the_full_distance(spark):
     a, b, tests = F.col("a"), F.col("b"), []
     for edits in range(MAX_EDITS + 1):
         close = F.levenshtein(a, b) <= edits
-        tests += [within_edits(a, b, edits) == close, ~close | parities_allow(bigram_parity(a), bigram_parity(b), edits)]
+        allowed = parities_allow(bigram_parity(a), bigram_parity(b), edits)
+        tests += [within_edits(a, b, edits) == close, ~close | allowed]
     assert all(spark.createDataFrame(pa.Table.from_pylist(pairs)).select(*map(F.bool_and, tests)).first())
 
 

@@ -30,7 +30,8 @@ DESIGNS = {
     "named boxes": f"""<form><div class="page has-sidebar"><div class=cookie-bar>{BLURB}</div><div id=menu>{MENU}</div>
         <div class=post><h1>Title</h1><div class=when>Monday</div><div class=body>{STORY}{MENU}</div></div>
         <div class=sidebar><p>{PROSE.text(9)}</div></div></form>""",
-    "meaningless names": f"""<div class=a1>{MENU}</div><div class=b2><h1>Title</h1>{STORY}<div class=z>{BLURB}</div></div>
+    "meaningless names": f"""<div class=a1>{MENU}</div>
+        <div class=b2><h1>Title</h1>{STORY}<div class=z>{BLURB}</div></div>
         <div class=c3><h3>Have your say</h3>{REMARKS}</div><div class=d4><p>{BLURB}</div>""",
     "no names": f"<div><div>{MENU}</div><div><h1>Title</h1>{STORY}</div><div><p>{BLURB}</div></div><div>{BLURB}</div>",
     "layout table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY}<td><p>{BLURB}<tr><td>{BLURB}</table>",
@@ -43,6 +44,19 @@ def test_the_article_and_nothing_else(design):
     assert main_text(f"{head}<body class='with-sidebar'>{DESIGNS[design]}") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}</div><div>Short</div><div>{THIRD}</div></div><div>{BLURB}",
+        f"<table><tr><td>{BLURB}<tr><td>Title<br>{FIRST}<br>Short<br>{THIRD}<td>{BLURB}<tr><td>{BLURB}</table>",
+        f"<article><h1>Title</h1><div class=a><div class=b><p>{FIRST}</div></div><p>Short<div class=c><p>{THIRD}",
+    ],
+    ids=["boxes", "line breaks", "nested parts"],
+)
+def test_paragraphs_need_not_be_sibling_paragraph_elements(page):
+    assert main_text(page) == f"Title\n{FIRST}\nShort\n{THIRD}"
+
+
 @given(st.lists(st.sampled_from('< > </ <! <!-- = " / p div a td li script h1 & &#0; x'.split() + [" "]), max_size=60))
 def test_any_jumble_of_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))

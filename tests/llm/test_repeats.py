@@ -79,14 +79,16 @@ def test_repeated_bytes(spark, min_bytes, max_stretches):
 
 
 def test_repeated_bytes_query(spark, sample_tables):
-    expected = [(*row[:-1], sha256(row[-1]).hexdigest()) for row in expected_bytes(corpora.read_rows(sample_tables), 100)]
+    remainders = expected_bytes(corpora.read_rows(sample_tables), 100)
+    expected = [(*row[:-1], sha256(row[-1]).hexdigest()) for row in remainders]
     assert_same_rows(queries.repeated_bytes(spark, sample_tables), expected)
 
 
 @pytest.mark.parametrize("min_words", [20, 2])
 def test_repeated_passages(spark, min_words):
     rows = corpora.mixed_rows()
-    result = remove_repeated_passages(corpora.with_clashing_columns(corpora.documents(spark, rows)), min_words).collect()
+    documents = corpora.with_clashing_columns(corpora.documents(spark, rows))
+    result = remove_repeated_passages(documents, min_words).collect()
     corpora.assert_own_columns_pass(result)
     marks = removed_marks(rows, lambda text: tuple(corpora.words_of(text)), min_words)
     assert_same_rows(

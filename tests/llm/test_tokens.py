@@ -49,7 +49,8 @@ def merged_one_by_one(symbols, merges):
 def test_merging_at_once_equals_merging_one_by_one_for_any_order_of_ranks():
     draw = random.Random(0)
     for _ in range(200):
-        merges = {(draw.randrange(5), draw.randrange(5)): (rank, draw.randrange(6)) for rank in range(draw.randrange(14))}
+        ranks = range(draw.randrange(14))
+        merges = {(draw.randrange(5), draw.randrange(5)): (rank, draw.randrange(6)) for rank in ranks}
         sequences = [draw.choices(range(2), k=draw.randrange(25)) for _ in range(draw.randrange(12))]
         expected = [merged_one_by_one(sequence, merges) for sequence in sequences]
         lengths = np.array(list(map(len, sequences)), np.int64)
@@ -82,7 +83,7 @@ def test_token_counts_query(spark, sample_tables):
 
 
 @pytest.mark.parametrize("chunk_chars, overlap", [(32_768, 256), (50, 12), (7, 0)])
-def test_encoding_is_the_same_for_any_chunks_and_decodes_back(spark, rows, vocabulary, expected_ids, chunk_chars, overlap):
+def test_any_chunks_give_the_same_ids_which_decode_back(spark, rows, vocabulary, expected_ids, chunk_chars, overlap):
     documents = corpora.with_clashing_columns(corpora.documents(spark, rows))
     encoded = byte_bpe.encode(documents, vocabulary, chunk_chars, overlap)
     expected = [(row[0], expected_ids(row[1]), (row[1] or "").encode()) for row in rows]
