@@ -83,32 +83,40 @@ class Vocabulary:
         return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256, decoded: bool = False
+) -> DataFrame:
     """One row of ``doc_id`` and ``token_ids`` for each row of the documents, repeated ones too.
 
     No token is special, and a null or empty text has no ids. A chunk starts every ``chunk_chars`` characters and
-    reaches ``overlap`` characters into the next. Neither figure affects the result.
+    reaches ``overlap`` characters into the next. Neither figure affects the result. With ``decoded``, a column of
+    that name has what ``decode`` gives for the ids, which then need no second Python process.
     """
-    texts = documents.select(text_or_empty().alias("text"), F.col("doc_id").cast("bigint"))
-    fits = F.length("text") <= chunk_chars + overlap
-    encode_texts = batches.text_function(vocabulary.encode_texts, "array<int>")
-    short = texts.where(fits).select("doc_id", encode_texts(F.col("text")).alias("token_ids"))
+    schema = _ENCODED + ", decoded binary" * decoded
+    arrow_schema = batches.arrow_schema_of(schema)
 
-    long = texts.where(~fits).withColumn("text_hash", F.xxhash64("text"))
-    chunks = batches.map_texts(long, partial(_cut, chunk_chars, overlap), _CHUNKS)
-    scan = batches.text_function(partial(_boundaries, vocabulary.pattern), "array<int>")
-    scanned = chunks.groupBy(chunks.columns).count().withColumn("boundaries", scan(F.col("chunk")))
-    schema = batches.arrow_schema_of(_ENCODED)
+    def rows(doc_ids: pa.Array, ids: pa.Array) -> dict:
+        return {"doc_id": doc_ids, "token_ids": ids} | ({"decoded": vocabulary.decode(ids)} if decoded else {})
+
+    def encode_whole(texts: pa.Array, doc_ids: pa.Array) -> dict:
+        return rows(doc_ids, vocabulary.encode_texts(texts))
 
     def encode_chunks(table: pa.Table) -> pa.Table:
         table = table.sort_by("start")
         text = "".join(chunk[:chunk_chars] for chunk in table["chunk"].to_pylist())
         scans = (start + found for start, found in zip(table["start"].to_numpy(), table["boundaries"].to_numpy()))
         ids = _encode_between(vocabulary, text, stitch(vocabulary.pattern, text, scans))
-        row = pa.table({"doc_id": table["doc_id"][:1], "token_ids": [ids]}, schema)
+        row = pa.table(rows(table["doc_id"][:1], batches.list_array(ids, [len(ids)])), arrow_schema)
         return pa.concat_tables([row] * table["count"][0].as_py())
 
-    return short.unionByName(scanned.groupBy("doc_id", "text_hash").applyInArrow(encode_chunks, _ENCODED))
+    texts = documents.select(text_or_empty().alias("text"), F.col("doc_id").cast("bigint"))
+    fits = F.octet_length("text") <= chunk_chars + overlap
+    long = texts.where(~fits).withColumn("text_hash", F.xxhash64("text"))
+    chunks = batches.map_texts(long, partial(_cut, chunk_chars, overlap), _CHUNKS)
+    scan = batches.text_function(partial(_boundaries, vocabulary.pattern), "array<int>")
+    scanned = chunks.groupBy(chunks.columns).count().withColumn("boundaries", scan(F.col("chunk")))
+    stitched = scanned.groupBy("doc_id", "text_hash").applyInArrow(encode_chunks, schema)
+    return batches.map_texts(texts.where(fits), encode_whole, schema).unionByName(stitched)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -58,11 +58,11 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes they decode to."""
     vocabulary = byte_bpe.Vocabulary(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    return byte_bpe.encode(read_table(spark, folder), vocabulary).select(
+    return byte_bpe.encode(read_table(spark, folder), vocabulary, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
