@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.arrays import changes, hash_pairs, offsets_of, owners_of, ranges, window_hashes, window_minima
-from tallyhouse.llm.corpus import KEY, keyed, with_texts
+from tallyhouse.llm.corpus import KEY, join_sparse, keyed, with_texts
 from tallyhouse.operators.frames import first_per_group
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.session import Store
@@ -97,7 +97,7 @@ def repeat_candidates(
     texts = store(first_per_group(summaries, ["digest"], KEY).select(*KEY, "anchors"))
     uses = texts.select(*KEY, F.explode("anchors").alias("anchor"))
     repeated = store(uses.groupBy("anchor").count().where("count > 1").select("anchor"))
-    wanted = splittable_join(uses, repeated, ["anchor"], "semi").groupBy(KEY)
+    wanted = join_sparse(uses, repeated, ["anchor"], "semi").groupBy(KEY)
     wanted = store(wanted.agg(F.collect_set("anchor").alias("anchors")))
     return with_texts(wanted, documents).select("text", "anchors", *KEY), copies
 

@@ -31,6 +31,14 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join rows to a table with unique keys that is far smaller, but grows with the corpus and so is never broadcast.
+
+    Each task hashes its share of the table, which spares sorting the rows.
+    """
+    return splittable_join(rows, table.hint("shuffle_hash"), keys, how)
+
+
 def with_texts(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the ``text`` to rows that name a document by its ``KEY``. Repeated documents multiply nothing."""
     return requests.join(keyed(documents, "text").dropDuplicates(KEY), KEY)
@@ -42,7 +50,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left",
     These can use the findings' columns, which are null for a document without any, and the document's
     own as fields of ``document``. That struct is what keeps the names of the two sides apart.
     """
-    joined = splittable_join(keyed(documents, F.struct("*").alias("document")), findings, KEY, how)
+    joined = join_sparse(keyed(documents, F.struct("*").alias("document")), findings, KEY, how)
     columns = {name.lower(): F.col("document")[name].alias(name) for name in documents.columns}
     return joined.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())
 

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import batches
 from tallyhouse.llm.anchors import anchor_runs, repeat_candidates
 from tallyhouse.llm.arrays import covered, offsets_of, owners_of, ranges, window_hashes
-from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, with_current_length, with_findings, with_texts, workspace
+from tallyhouse.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    join_sparse,
+    with_current_length,
+    with_findings,
+    with_texts,
+    workspace,
+)
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.session import Store, materialize
 
@@ -64,7 +72,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
         visits = store(batches.map_texts(candidates, partial(_visits, min_words, anchor), _VISITS))
         paths = store(_nonbranching_paths(store(_repeated_edges(visits))))
         end = F.col("start") + F.col("edges") + (min_words - 1)
-        walks = splittable_join(visits, paths, ["edge"], "inner").select(*_PLACE, end.alias("end"), "edge")
+        walks = join_sparse(visits, paths, ["edge"], "inner").select(*_PLACE, end.alias("end"), "edge")
         source = F.col("original").withField("start", F.lit(0).cast("bigint"))
         whole = copies.select(*KEY, F.lit(0).alias("start"), F.col("length").alias("end"), source.alias("source"))
         return materialize(_verified(walks, documents, store).unionByName(whole), "passages")
