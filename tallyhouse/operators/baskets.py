@@ -1,9 +1,9 @@
 """Products that are ordered together, as candidates for bundles.
 
-Sets grow by one product per pass over the baskets: each task counts how the frequent sets so far
-extend within its own baskets, and Spark adds the counts up (the count distribution of Agrawal and
-Shafer, "Parallel Mining of Association Rules", 1996). Baskets are never regrouped by product, so a
-bestseller makes no hot task. MLlib's FPGrowth does regroup them, and its recursive trees overflow
+Sets grow by one product per level, as in Eclat (Zaki, "Scalable Algorithms for Association Mining", 2000). A row
+stands for all baskets that hold a frequent set and the same later products. Each level drops the later products
+that do not extend the set to a frequent one, which makes more rows equal. Counts are partial before every shuffle,
+so a bestseller makes no hot task. MLlib's FPGrowth regroups baskets by product, and its recursive trees overflow
 the stack on a wholesale order of a few hundred products.
 """
 
@@ -11,58 +11,54 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
-from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import itemsets
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.joins import look_up
-from tallyhouse.session import materialize
-
-cloudpickle.register_pickle_by_value(itemsets)
+from tallyhouse.session import materialize, temporary_tables
 
 
 def frequent_product_sets(
-    lines: DataFrame, min_baskets: int = 3, min_support: Decimal = Decimal("0.0002"), sets_per_pass: int = 200_000
+    lines: DataFrame, min_baskets: int = 3, min_support: Decimal = Decimal("0.0002")
 ) -> DataFrame:
     """Every set of two or more products found in at least ``min_baskets`` and ``min_support`` of all baskets.
 
     A basket is the set of an order's mapped products, so the catalogue bounds its size. ``lift`` is
-    how many times more often the set occurs than it would if its products sold independently. About
-    ``sets_per_pass`` sets are sent to the tasks at a time; more of them take more passes.
+    how many times more often the set occurs than it would if its products sold independently.
     """
     orders = require_present(lines, "product_id").groupBy("order_id", "platform")
-    baskets = materialize(orders.agg(F.collect_set("product_id").alias("items")).select("items"), "baskets")
-    all_baskets = baskets.count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_support * all_baskets))
+    baskets = orders.agg(F.sort_array(F.collect_set("product_id")).alias("later"))
+    with temporary_tables(lines.sparkSession, "baskets") as store:
+        rows = store(_merged(baskets.withColumns({"items": F.array().cast("array<string>"), "baskets": F.lit(1)})))
+        all_baskets = rows.select(F.sum("baskets")).first()[0] or 0
+        least, levels = max(min_baskets, math.ceil(min_support * all_baskets)), []
+        while not levels or not rows.isEmpty():
+            grown = rows.withColumn("product_id", F.explode("later")).groupBy("items", "product_id")
+            frequent = grown.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= least)
+            levels.append(materialize(frequent, "product-sets"))
+            rows = store(_next_level(rows, levels[-1]))
+    sets = stack(levels).select(F.array_append("items", F.col("product_id")).alias("items"), "baskets")
+    return _with_support_and_lift(sets.where(F.size("items") > 1), levels[0], all_baskets)
 
-    singles = baskets.select(F.explode("items").alias("product_id")).groupBy(F.array("product_id").alias("items"))
-    levels = [materialize(singles.agg(F.count("*").alias("baskets")).where(is_frequent), "product-sets")]
-    while found := levels[-1].count():
-        larger = baskets.where(F.size("items") > len(levels))
-        passes = math.ceil(found / sets_per_pass)
-        shares = (levels[-1].where(F.pmod(F.xxhash64("items"), F.lit(passes)) == number) for number in range(passes))
-        levels.append(stack(materialize(_extend(sets, larger).where(is_frequent), "product-sets") for sets in shares))
-    return _with_support_and_lift(stack(levels).where(F.size("items") > 1), levels[0], all_baskets)
 
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("items", "later").agg(F.sum("baskets").alias("baskets"))
 
-def _extend(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Count the baskets that hold each of a bounded number of ``sets`` and one further product."""
-    count_in_task = partial(itemsets.count_extensions, prefixes=[row["items"] for row in sets.collect()])
-    return (
-        baskets.mapInArrow(count_in_task, itemsets.EXTENSION_COUNTS)
-        .select("prefix", F.inline(F.arrays_zip("product_id", "baskets")))
-        .groupBy(F.array_append("prefix", F.col("product_id")).alias("items"))
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+
+def _next_level(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Move each later product that is a frequent extension into the set, followed by the other such products."""
+    extensions = frequent.groupBy("items").agg(F.collect_list("product_id").alias("extensions"))
+    pruned = look_up(rows, extensions, ["items"], "inner").withColumn("later", F.array_intersect("later", "extensions"))
+    grown = pruned.select("*", F.posexplode("later").alias("place", "product_id")).where("place + 1 < size(later)")
+    moved = ["array_append(items, product_id) AS items", "slice(later, place + 2, size(later)) AS later"]
+    return _merged(grown.selectExpr(*moved, "baskets"))
 
 
 def _with_support_and_lift(sets: DataFrame, singles: DataFrame, all_baskets: int) -> DataFrame:
     support = F.try_divide("baskets", F.lit(all_baskets))
-    own_supports = singles.select(F.col("items")[0].alias("product_id"), support.alias("own_support"))
+    own_supports = singles.select("product_id", support.alias("own_support"))
     members = look_up(sets.withColumn("product_id", F.explode("items")), own_supports, ["product_id"])
     expected = members.groupBy("items", "baskets").agg(F.product("own_support").alias("if_independent"))
     return expected.select(

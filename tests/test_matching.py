@@ -164,7 +164,7 @@ def test_a_basket_of_the_whole_catalogue_counts_like_any_other(spark):
     assert_same_rows(frequent_product_sets(lines, 3, Decimal("0.002")), all_frequent_sets(pairs, 3, Fraction(2, 1000)))
 
 
-def test_more_sets_than_can_be_sent_to_the_tasks_at_once_are_all_counted(spark):
+def test_equal_baskets_count_by_their_number_in_sets_of_every_size(spark):
     pairs = [(f"o{order}", product) for order in range(4) for product in "ABCDE"[order % 2 :]]
     lines = spark.createDataFrame([("Shopify", *pair) for pair in pairs], ["platform", "order_id", "product_id"])
-    assert_same_rows(frequent_product_sets(lines, 2, sets_per_pass=4), all_frequent_sets(pairs, 2))
+    assert_same_rows(frequent_product_sets(lines, 2), all_frequent_sets(pairs, 2))
