@@ -13,6 +13,7 @@ from tallyhouse.operators.expectations import Rule, first_broken_rule
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.marts import enrich_products
+from tallyhouse.operators.skew import block_offsets
 from tallyhouse.operators.star import FEE_COLUMNS
 from tallyhouse.session import materialize
 
@@ -31,7 +32,8 @@ _ORDER = ("platform", "order_id", "order_date_utc", "gross_sales", "failed_rule"
 _TAIL = 0.025
 _TAIL_DEVIATIONS = 1.96
 _SMALLEST_DEVIATION = 0.02
-_MEASURE_LIMIT = 20
+# Norms are learnt from values of this many significant digits, so that there are never many distinct ones.
+_NORM_DIGITS = 4
 
 
 def order_anomaly_scores(
@@ -54,10 +56,9 @@ def order_anomaly_scores(
         .select(*_ORDER, F.greatest(*map(_deviation, MEASURES)).alias("worst"))
         .withColumn("anomaly_score", F.coalesce("worst.score", F.lit(0.0)))
     )
-    # Scores have two decimals and cannot exceed 2,000, which bounds the ranks of a platform.
-    ranks = F.broadcast(_ranks(scored.where(F.isnull("failed_rule"))))
+    ranks = materialize(_ranks(scored.where(F.isnull("failed_rule"))), "order-ranks")
     rank = F.when(F.isnull("failed_rule"), F.col("rank")).alias("anomaly_rank")
-    return scored.join(ranks, ["platform", "anomaly_score"], "left").select(
+    return look_up(scored, ranks, ["platform", "anomaly_score"]).select(
         *_ORDER, "anomaly_score", rank, "worst.reason", "worst.observed", "worst.usual"
     )
 
@@ -97,18 +98,15 @@ def _order_totals(
 
 
 def _measures(totals: DataFrame) -> DataFrame:
-    """Measures are clamped and rounded, so that each takes a bounded number of values."""
-    measured = totals.selectExpr(*_ORDER, *(f"{formula} AS {name}" for name, formula in MEASURES.items()))
-    return measured.withColumns(
-        {name: _rounded(F.signum(name) * F.least(F.abs(name), F.lit(_MEASURE_LIMIT)), 3) for name in MEASURES}
-    )
+    return totals.select(*_ORDER, *(_rounded(F.expr(formula), 3).alias(name) for name, formula in MEASURES.items()))
 
 
 def _norms(orders: DataFrame) -> DataFrame:
-    """One row per platform, with each measure's exact low tail, median and high tail as ``<measure>_norm``."""
+    """One row per platform, with each measure's low tail, median and high tail as ``<measure>_norm``."""
     values = orders.select("platform", F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+    scale = F.pow(10.0, _NORM_DIGITS - 1 - F.floor(F.log10(F.greatest(F.abs("value"), F.lit(1.0)))))
     quantiles = (
-        values.groupBy("platform", "measure", "value")
+        values.groupBy("platform", "measure", (F.rint(F.col("value") * scale) / scale).alias("value"))
         .count()
         .groupBy("platform", "measure")
         .agg(F.percentile("value", [_TAIL, 0.5, 1 - _TAIL], F.col("count")).alias("norm"))
@@ -133,9 +131,12 @@ def _deviation(name: str) -> Column:
 
 def _ranks(scored: DataFrame) -> DataFrame:
     """The ``rank`` of each score within its platform. Only the distinct scores are sorted, not the orders."""
-    higher_first = Window.partitionBy("platform").orderBy(F.desc("anomaly_score"))
-    scores = scored.groupBy("platform", "anomaly_score").count()
-    return scores.withColumn("rank", F.sum("count").over(higher_first) - F.col("count") + 1)
+    block = -F.floor(64 * F.log1p("anomaly_score"))
+    scores = scored.groupBy("platform", "anomaly_score").count().withColumn("block", block)
+    placed = scores.join(block_offsets(scores, ["platform"], F.col("count")), ["platform", "block"])
+    higher_first = Window.partitionBy("platform", "block").orderBy(F.desc("anomaly_score"))
+    rank = F.col("block_offset") + F.sum("count").over(higher_first) - F.col("count") + 1
+    return placed.select("platform", "anomaly_score", rank.alias("rank"))
 
 
 def _rounded(value: Column, places: int) -> Column:

@@ -238,9 +238,17 @@ def test_planted_anomalies_reach_the_top_with_their_reason(spark, sample_tables)
     lines = tables.fact_orders
     for reason, changes in planted.items():
         lines = lines.unionByName(line.withColumns({**changes, "order_id": F.lit(reason)}))
-    scores = anomalies.order_anomaly_scores(
-        lines, tables.fact_financials, tables.raw("tiktok_orders"), tables.dim_products, rules=[]
-    )
+    financials = tables.fact_financials
+    for reason, fee in {"platform_fee": "platform_fee", "commission": "affiliate_commission"}.items():
+        planted[reason] = order = line.withColumn("order_id", F.lit(reason))
+        settled = order.selectExpr("order_id", "platform", "gross_sales AS gross_revenue", f"-gross_sales AS {fee}")
+        lines, financials = lines.unionByName(order), financials.unionByName(settled, allowMissingColumns=True)
+    for times in (25, 2_500):
+        overtaxed = line.withColumns({"tax": F.col("gross_sales") * times, "order_id": F.lit(f"x{times}")})
+        lines = lines.unionByName(overtaxed)
+    scores = anomalies.order_anomaly_scores(lines, financials, tables.raw("tiktok_orders"), tables.dim_products, [])
+    extremes = scores.where("order_id LIKE 'x%'").select("observed", "anomaly_rank")
+    assert_same_rows(extremes, [(2_500.0, 1), (25.0, 2)])
     found = scores.where(F.col("order_id").isin(*planted)).collect()
     assert sorted((row.order_id, row.reason) for row in found) == sorted(zip(planted, planted))
     assert all(row.anomaly_rank <= 0.01 * scores.where("platform = 'Amazon'").count() for row in found)
