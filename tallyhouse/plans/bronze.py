@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,55 +11,66 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.validation import control_figures, examples, require_none
-from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.audit import UNREADABLE, export_inventory
+from tallyhouse.session import run_together, temporary_tables
+from tallyhouse.sources.audit import UNCLOSED_QUOTE, UNREADABLE, export_inventory
 from tallyhouse.sources.dropfolder import DropFolder, typed_records
 from tallyhouse.sources.feeds import FEEDS, SHEET_FEEDS, TEXT_FEEDS, Feed
+from tallyhouse.sources.fields import RECORD_CHECKS
 from tallyhouse.sources.warehouse import LayerTables
 
 log = logging.getLogger(__name__)
 
-INVENTORY = "export_inventory"
+INVENTORY, RATES = "export_inventory", "fx_rates"
 
 
 def build(source: DropFolder, tables: LayerTables) -> None:
     """Land the five raw tables and an inventory of the files, and check the one against the other."""
 
-    def land(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-        tables.write({feed.raw_table: feed.with_header_names(typed_records(chunks, feed)) for feed in feeds})
-        return export_inventory(chunks)
+    def land(chunks: DataFrame, feeds: Sequence[Feed]) -> None:
+        records = {feed.raw_table: feed.with_header_names(typed_records(chunks, feed, RECORD_CHECKS)) for feed in feeds}
+        tables.write(records, hidden=RECORD_CHECKS)
 
     def land_text(feed: Feed) -> DataFrame:
-        return land(source.text_chunks(feed), [feed])
+        chunks = source.text_chunks(feed, include_empty=True)
+        land(chunks.where("length > 0"), [feed])
+        return chunks
 
     def land_sheets() -> DataFrame:
-        return land(materialize(source.sheet_chunks(), "workbook-cells"), SHEET_FEEDS)
-
-    inventories = run_together(tables.spark, [land_sheets, *(partial(land_text, feed) for feed in TEXT_FEEDS)])
-    tables.write({INVENTORY: stack(inventories)})
+        chunks = store(source.sheet_chunks(include_empty=True))
+        land(chunks, SHEET_FEEDS)
+        return chunks
+
+    with temporary_tables(tables.spark, "workbook-cells") as store:
+        files = run_together(tables.spark, [land_sheets, *(partial(land_text, feed) for feed in TEXT_FEEDS)])
+        landed = stack(
+            tables.stored(feed.raw_table).select(F.lit(name).alias("feed"), "file_id", *RECORD_CHECKS)
+            for name, feed in FEEDS.items()
+        )
+        tables.write({INVENTORY: export_inventory(files, landed)})
     validate(tables)
 
 
 def validate(tables: LayerTables) -> None:
-    """Fail unless each file has as many stored rows as records. Unreadable files are only reported."""
+    """Fail unless each file's stored records cover all its lines. Damaged files are only reported."""
     inventory = tables.table(INVENTORY)
-    if unreadable := examples(inventory.where(F.col("status") == UNREADABLE).select("feed", "file_id", "file_name")):
-        log.warning("unreadable files were skipped; %s lists them all, among them %s", INVENTORY, unreadable)
-    stored = [
-        tables.table(feed.raw_table).select(F.lit(name).alias("feed"), "file_id", F.lit(True).alias("stored"))
-        for name, feed in FEEDS.items()
-    ]
-    files = stack([inventory, *stored]).groupBy("feed", "file_id")
-    counts = files.agg(F.zeroifnull(F.sum("record_count")).alias("records"), F.count("stored").alias("stored_rows"))
-    require_none(counts.where("records != stored_rows"), "stored rows differ from the files' records")
-
-
-def raw_table(tables: LayerTables, feed_name: str) -> DataFrame:
-    """A landed feed in the shape that cleaning takes."""
-    if feed_name not in FEEDS:
-        raise LookupError(f"{feed_name} is not an export feed, so a warehouse does not hold it")
-    feed = FEEDS[feed_name]
-    return feed.with_column_names(tables.table(feed.raw_table)).drop("file_id", "malformed")
+    damaged = inventory.where(F.col("status").isin(UNREADABLE, UNCLOSED_QUOTE))
+    if found := examples(damaged.select("feed", "file_id", "file_name", "status")):
+        log.warning("some files are damaged; %s lists them all, among them %s", INVENTORY, found)
+    require_none(inventory.where("file_lines != landed_lines"), "stored rows differ from the files' records")
+
+
+def copy_landed(raw: Callable[[str], DataFrame], tables: LayerTables) -> None:
+    """Store landed tables as the raw tables, for feeds that do not come as files."""
+    tables.write({feed.raw_table: feed.with_header_names(raw(name)) for name, feed in FEEDS.items()})
+
+
+def raw_table(tables: LayerTables, name: str) -> DataFrame:
+    """A landed feed in the shape that cleaning takes, or the exchange rates."""
+    if name in FEEDS:
+        return FEEDS[name].with_column_names(tables.table(FEEDS[name].raw_table)).drop("file_id", "malformed")
+    if name not in tables.schemas:
+        raise LookupError(f"{name} is not an export feed, and this warehouse was not given it")
+    return tables.table(name)
 
 
 def summary(tables: LayerTables) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.sources.dropfolder import DropFolder, typed_chunk_rows
 from tallyhouse.sources.feeds import SHEET_FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.fields import FILE_COLUMNS
 
-UNREADABLE = "unreadable"
+UNREADABLE, UNCLOSED_QUOTE = "unreadable", "unclosed_quote"
 
 
 def _header_problem() -> Column:
@@ -22,14 +22,26 @@ def _header_problem() -> Column:
 
 
 def _status() -> Column:
-    return F.coalesce("problem", F.when(F.col("record_count") == 0, "no_records").otherwise("ok")).alias("status")
+    content = F.when(F.col("record_count") == 0, "no_records").when(F.col("unclosed_quotes") > 0, UNCLOSED_QUOTE)
+    return F.coalesce("problem", content, F.lit("ok")).alias("status")
 
 
-def export_inventory(chunks: DataFrame) -> DataFrame:
-    """Each file's and sheet's status and number of records, without looking into the records."""
-    files = chunks.groupBy(*FILE_COLUMNS, _header_problem().alias("problem"))
-    counted = files.agg(F.sum(F.size("records")).alias("record_count"))
-    return counted.select(*FILE_COLUMNS, _status(), "record_count")
+def export_inventory(chunks: Sequence[DataFrame], landed: DataFrame) -> DataFrame:
+    """Each file's and sheet's status, with the ``file_lines`` below its header and the ``landed_lines`` of its records.
+
+    ``landed`` has the ``feed``, ``file_id`` and ``RECORD_CHECKS`` of the stored records. The files' lines are counted
+    without cutting them into records, so the two figures are independent, and equal if nothing was lost.
+    """
+    files = (rows.select(*FILE_COLUMNS, _header_problem().alias("problem"), "lines") for rows in chunks)
+    both = stack([*files, landed]).groupBy("feed", "file_id")
+    counted = both.agg(
+        *(F.max(name).alias(name) for name in ("file_name", "loaded_at", "problem")),
+        F.count("source_lines").alias("record_count"),
+        F.count_if("unclosed_quote").alias("unclosed_quotes"),
+        F.zeroifnull(F.sum("lines")).alias("file_lines"),
+        F.zeroifnull(F.sum("source_lines")).alias("landed_lines"),
+    )
+    return counted.select(*FILE_COLUMNS, _status(), "record_count", "file_lines", "landed_lines")
 
 
 def export_file_audit(text_chunks: DataFrame, sheet_chunks: DataFrame) -> DataFrame:
@@ -71,10 +83,11 @@ def _inspect(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "extra_columns": F.sort_array(F.array_except(header, F.map_keys("declared"))),
     }
     described = chunks.withColumn("declared", declared).withColumns(facts)
-    records = typed_chunk_rows(described, feeds, keep=["feed", "file_name", "digest", *facts])
+    records = typed_chunk_rows(described, feeds, keep=["feed", "file_name", "digest", "unclosed_quote", *facts])
     return records.groupBy("feed", "file_id", "file_name", "digest", *facts).agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & F.col("malformed")).alias("malformed_count"),
+        F.count_if("unclosed_quote").alias("unclosed_quotes"),
     )
 
 

@@ -49,6 +49,11 @@ class Feed:
         """The names of the columns that hold amounts."""
         return [field.name for field in self.fields if field.type == MONEY]
 
+    @property
+    def control_header(self) -> str:
+        """The export's own name for the control column."""
+        return self.fields[self.columns.index(self.control_column)].header
+
     @property
     def schema(self) -> str:
         """The schema of the landed table: the export's columns and the time of the load."""

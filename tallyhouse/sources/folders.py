@@ -42,6 +42,14 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._list(pattern))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, found without bringing the others to Python."""
+        if not (entries := self._list(pattern)):
+            return None
+        wrapped = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(entries)
+        listed = getattr(self._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(wrapped)
+        return getattr(self._jvm, "java.util.Collections").max(listed).getPath().getName()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
@@ -33,23 +33,34 @@ class LayerTables:
     table_format: str
     schemas: dict[str, dict] = field(default_factory=dict)
 
-    def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Overwrite the named tables, side by side."""
+    def write(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = (), hidden: Sequence[str] = ()
+    ) -> None:
+        """Overwrite the named tables, side by side. ``hidden`` columns are stored for the jobs' own use."""
 
         def save(name: str) -> None:
-            tables[name].write.save(f"{self.folder}/{name}", self.table_format, "overwrite", list(partition_by))
-            self.schemas[name] = tables[name].schema.jsonValue()
+            writer = tables[name].write.option("partitionOverwriteMode", "static")
+            writer.save(f"{self.folder}/{name}", self.table_format, "overwrite", list(partition_by))
+            self.schemas[name] = tables[name].schema.jsonValue() | {"hidden": list(hidden)}
 
         run_together(self.spark, [partial(save, name) for name in tables])
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with the columns it was written with, even if it has no rows."""
+        """Read a table with the columns that it shows, even if it has no rows."""
+        return self.stored(name).select(*self._shown(name))
+
+    def stored(self, name: str) -> DataFrame:
+        """Read a table with its hidden columns too."""
         schema = StructType.fromJson(self.schemas[name])
         return self.spark.read.load(f"{self.folder}/{name}", self.table_format, schema).select(*schema.names)
 
+    def _shown(self, name: str) -> dict[str, StructField]:
+        fields, hidden = StructType.fromJson(self.schemas[name]).fields, self.schemas[name].get("hidden", ())
+        return {column.name: column for column in fields if column.name not in hidden}
+
     def statement(self, name: str) -> str:
         """SQL that reads a table in any session."""
-        fields = StructType.fromJson(self.schemas[name]).fields
+        fields = self._shown(name).values()
         if not Folder(self.spark, f"{self.folder}/{name}").count():
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields]
             return f"SELECT {', '.join(nulls)} WHERE false"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions import money
 from tallyhouse.incremental.tables import AppendTable
 from tallyhouse.operators.frames import stack
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, temporary_tables
 from tallyhouse.sources.dropfolder import BINARY_FILE_SCHEMA, feed_pattern, read_export
 from tallyhouse.sources.feeds import FEEDS, TEXT_FEEDS, Feed
 from tallyhouse.sources.folders import escape_glob
@@ -66,6 +66,7 @@ class ExportIngestion:
             paths.setdefault(FEEDS[feed], []).append(escape_glob(path))
 
         def append(feed: Feed) -> None:
-            self._table(feed).add(load_id, read_export(self._spark, paths[feed], feed))
+            with temporary_tables(self._spark, "export") as store:
+                self._table(feed).add(load_id, read_export(self._spark, paths[feed], feed, store=store))
 
         run_together(self._spark, [partial(append, feed) for feed in paths])

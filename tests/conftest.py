@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # The tests write thousands of tiny files, and a checksum file beside each would double that.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Far from UTC, and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -23,15 +25,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables_of_size(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
     """Enough rows for statements about accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables_of_size("sf0.1")
 
 
 @pytest.fixture(scope="session")
