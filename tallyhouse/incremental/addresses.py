@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.channels import SHOPIFY
 from tallyhouse.incremental.loads import IncrementalStore, Load
-from tallyhouse.incremental.tables import AppendTable, MergeTable, by_hash
+from tallyhouse.incremental.tables import AppendTable, MergeTable
 from tallyhouse.operators.addresses import address_history, address_sightings
 from tallyhouse.operators.cleaning import prepare_shopify
 
@@ -26,15 +26,14 @@ class AddressHistory(IncrementalStore):
 
     feeds = (SHOPIFY.feed,)
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._sightings = AppendTable(spark, f"{self.location}/sightings", _SIGHTINGS)
-        keys, partitioning = ["customer_email", "version"], by_hash("customer_email", buckets)
-        self._history = MergeTable(spark, f"{self.location}/history", _HISTORY, keys, partitioning)
+        self._history = MergeTable(spark, f"{self.location}/history", _HISTORY, ["customer_email", "version"])
 
     def read(self) -> DataFrame:
         """One row per customer and version."""
-        return self._history.read().drop("bucket")
+        return self._history.read()
 
     def _merge(self, load: Load) -> None:
         self._sightings.add(load.load_id, address_sightings(prepare_shopify(load.tables[SHOPIFY.feed])))

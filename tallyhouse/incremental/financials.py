@@ -43,17 +43,27 @@ class FinancialFact(IncrementalStore):
 
     def read(self) -> DataFrame:
         """One row per Shopify line, settled Amazon item and TikTok line."""
-        return stack([self._inserted.read(), self._settled.read()]).select(*star.FINANCIAL_FACT)
+        return self.read_by_month().select(*star.FINANCIAL_FACT)
+
+    def read_by_month(self) -> DataFrame:
+        """The stored rows, with the ``order_month`` by which they are divided."""
+        return stack([self._inserted.read(), self._settled.read()])
+
+    def merge_rows(self, load: Load) -> DataFrame:
+        """Merge a load without recording it, for a job that keeps its own record. Returns the rows that changed."""
+        steps = [lambda: self._insert_lines(load), lambda: self._merge_settlements(load)]
+        return stack(run_together(self.spark, steps))
 
     def _merge(self, load: Load) -> None:
-        run_together(self.spark, [lambda: self._insert_lines(load), lambda: self._merge_settlements(load)])
+        self.merge_rows(load)
 
-    def _insert_lines(self, load: Load) -> None:
+    def _insert_lines(self, load: Load) -> DataFrame:
         shopify = star.shopify_financials(cleaning.clean_shopify(load.tables[SHOPIFY.feed], self._products))
         tiktok = star.tiktok_financials(cleaning.clean_tiktok(load.tables[TIKTOK.feed], self._products))
         self._inserted.add(load.load_id, stack([shopify, tiktok]))
+        return self._inserted.read(load.load_id)
 
-    def _merge_settlements(self, load: Load) -> None:
+    def _merge_settlements(self, load: Load) -> DataFrame:
         reports, ledger = load.tables[AMAZON.feed], load.tables[AMAZON_SETTLEMENT.name]
         self._order_dates.add(load.load_id, settlement.amazon_order_dates(reports))
         affected = stack([ledger, self._order_dates.read(load.load_id)]).select("order_id")
@@ -68,7 +78,7 @@ class FinancialFact(IncrementalStore):
             totals = items.agg(*(money.total(name).alias(name) for name in star.FINANCIAL_AMOUNTS))
             return settlement.backfill_order_date(cleaning.map_sku(totals, self._products, AMAZON), order_dates)
 
-        self._settled.merge(load.load_id, affected, add_up_and_date)
+        return self._settled.merge(load.load_id, affected, add_up_and_date)
 
     @staticmethod
     def _undated_lines(ledger: DataFrame) -> DataFrame:

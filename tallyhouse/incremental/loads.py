@@ -6,13 +6,14 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.folders import Folder
 
 
@@ -67,16 +68,51 @@ class IncrementalStore(ABC):
         return self._logged("applied")
 
     def backfill(self, raw: Callable[[str], DataFrame], cutoffs: Sequence[date] = ()) -> list[Load]:
-        """Apply the history in the raw tables as consecutive loads, cut by ``loaded_at``, and return the loads."""
-        loads = split_loads({feed: raw(feed) for feed in self.feeds}, cutoffs)
+        """Apply the ``new_loads`` of the raw tables, and return them."""
+        loads = list(self.new_loads(raw, cutoffs).values())
         for load in loads:
             self.apply(load)
         return loads
 
+    def new_loads(self, raw: Callable[[str], DataFrame], cutoffs: Sequence[date] = ()) -> dict[int, Load]:
+        """The rows that no backfill has applied yet, as loads by the microsecond before which they were loaded.
+
+        Loads are cut at the ``cutoffs``, and the last one ends with the newest row, so that a later call goes on
+        from there. Rows added before that point cannot be told from applied ones, and raise ``ValueError``.
+        """
+        tables, loaded = {feed: raw(feed) for feed in self.feeds}, F.unix_micros("loaded_at")
+        start, applied_rows = max(self._backfills("applied"), default=(microsecond_of(date.min), 0))
+        interrupted = dict(self._backfills("pending"))
+        bounds = [bound for bound in sorted(map(microsecond_of, cutoffs)) if bound > max([start, *interrupted])]
+        times = stack(table.select("loaded_at") for table in tables.values())
+        rows_before = [F.count_if(loaded < bound) for bound in (start, *bounds)]
+        after_newest, early_rows, *counts = times.select(F.max(loaded) + 1, *rows_before, F.count(loaded)).first()
+        if early_rows > applied_rows:
+            raise ValueError(f"{early_rows - applied_rows} rows were added to loads that {self.location} has applied")
+
+        ends = [min(bound, after_newest) for bound in (*bounds, after_newest)] if counts[-1] else []
+        loads = {}
+        for end, rows in [*interrupted.items(), *zip(ends, counts)]:
+            if end > start:
+                period = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(at)) for at in (start, end - 1)))
+                within = {feed: table.where(period) for feed, table in tables.items()}
+                loads[end], start = Load(f"before_{end}_rows_{rows}", within), end
+        return loads
+
+    def _backfills(self, state: str) -> list[tuple[int, int]]:
+        """The end of each load that a backfill has cut, and the number of rows before it."""
+        named = (re.fullmatch(r"before_(-?\d+)_rows_(\d+)", load_id) for load_id in self._logged(state))
+        return [(int(match[1]), int(match[2])) for match in named if match]
+
     def _logged(self, state: str) -> set[str]:
         return {name.removesuffix(f".{state}") for name in self._log.names(f"*.{state}")}
 
 
+def microsecond_of(day: date) -> int:
+    """When a UTC date begins, in microseconds since 1970."""
+    return (day - date(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def split_loads(tables: Mapping[str, DataFrame], cutoffs: Sequence[date]) -> list[Load]:
     """Cut landed tables into the loads before, between and from the ``cutoffs`` (midnight UTC) on."""
     bounds = [None, *sorted(cutoffs), None]

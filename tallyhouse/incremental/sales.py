@@ -9,17 +9,13 @@ from tallyhouse.functions import dates, money
 from tallyhouse.functions.money import MONEY
 from tallyhouse.incremental.loads import IncrementalStore, Load
 from tallyhouse.incremental.orders import ORDER_FEEDS, AmazonLines, OrderLines, inserted_lines
-from tallyhouse.incremental.tables import UNDATED, MergeTable, PartitionedTable, Partitioning
+from tallyhouse.incremental.tables import MergeTable, MonthlyMart, Partitioning
 from tallyhouse.operators.filters import dated
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.marts import daily_sales_summary
 from tallyhouse.session import cached, materialize
 
 _DAILY_SALES_INPUTS = ("order_id", "platform", "order_date_utc", "quantity", "gross_sales", "discount_amount", "total")
-_DAILY_SALES = (
-    f"order_date string, platform string, order_count bigint, unique_orders bigint, gmv {MONEY}, "
-    f"total_discounts {MONEY}, total_revenue {MONEY}, avg_order_value {MONEY}, units_sold bigint"
-)
 _WINDOW_TOTALS = (
     f"window_start date, window_end date, product_id string, line_count bigint, units_sold bigint, gmv {MONEY}"
 )
@@ -37,23 +33,21 @@ class DailySales(IncrementalStore):
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
         self._lines = OrderLines(spark, self.location, products, _DAILY_SALES_INPUTS)
-        by_own_month = Partitioning("order_month", F.col("order_month"))
-        self._mart = PartitionedTable(spark, f"{self.location}/daily_sales_summary", _DAILY_SALES, by_own_month)
+        path, keys = f"{self.location}/daily_sales_summary", ["order_date", "platform"]
+        self._mart = MonthlyMart(path, self._lines.read, daily_sales_summary, keys)
 
     def read(self) -> DataFrame:
         """One row per day and platform."""
         return self._mart.read()
 
     def _merge(self, load: Load) -> None:
-        def summarise(months: set[str]) -> DataFrame:
-            return daily_sales_summary(self._lines.read().where(F.col("order_month").isin(sorted(months))))
-
-        self._mart.rewrite(self._lines.merge(load).where(F.col("order_month") != UNDATED), summarise)
+        self._mart.restate(load.load_id, self._lines.merge(load))
 
-    def restate(self, load: Load) -> DataFrame:
-        """Apply a load, and return each day and platform with its lines and GMV before and after."""
+    def restate(self, *loads: Load) -> DataFrame:
+        """Apply loads, and return each day and platform with its lines and GMV before and after."""
         before = materialize(self.read(), "daily-sales-before")
-        self.apply(load)
+        for load in loads:
+            self.apply(load)
         return compare_daily_sales(before, self.read())
 
 

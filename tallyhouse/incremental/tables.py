@@ -1,8 +1,4 @@
-"""Appends and upserts on plain partitioned Parquet tables, each safe to repeat after a crash.
-
-Any engine can read these tables as they are. The price is that a reader who looks while a load is
-being applied may see some partitions updated before others.
-"""
+"""Appends and upserts on Parquet folders. A load only adds files, so a job can stop anywhere and be run again."""
 
 from __future__ import annotations
 
@@ -13,15 +9,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import first_per_group, stack
 from tallyhouse.operators.joins import matching
+from tallyhouse.sources.feeds import schema_text
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import empty_table
 
 UNDATED = "undated"
-
-# Files in a load's journal: the partitions that the load found, and a mark that its changes are completely stored.
-_FOUND, _STAGED = "partitions_found", "staged"
+# A merge table is compacted after this many loads, which bounds the folders that a reader has to resolve.
+LOADS_PER_COMPACTION = 32
 
 
 class Partitioning(NamedTuple):
@@ -36,11 +32,6 @@ def by_month(instant: str = "order_date_utc", column: str = "order_month") -> Pa
     return Partitioning(column, F.coalesce(dates.period_label("month", dates.utc_day(instant)), F.lit(UNDATED)))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """For rows that can change at any age."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
-
-
 class AppendTable:
     """Rows that never change. Each load has its own folder, so writing a load again just replaces it."""
 
@@ -48,132 +39,171 @@ class AppendTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partitioning = partitioning
-        self._schema = f"{schema}, load string" + (f", {partitioning.column} string" if partitioning else "")
+        self._schema = schema + (f", {partitioning.column} string" if partitioning else "")
 
     def add(self, load_id: str, rows: DataFrame) -> None:
         """Store the rows of one load."""
-        writer = _partitioned_writer(rows, self._partitioning) if self._partitioning else rows.write
-        writer.parquet(f"{self._folder.path}/load={load_id}", mode="overwrite")
+        _writer(rows, self._partitioning).parquet(f"{self._folder.path}/load={load_id}")
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The rows of one load, or of all."""
-        rows = read_if_written(self._spark, self._folder, self._schema)
-        return (rows if load_id is None else rows.where(F.col("load") == load_id)).drop("load")
+        if load_id is None:
+            return self._with_loads().drop("load")
+        return read_if_written(self._spark, Folder(self._spark, f"{self._folder.path}/load={load_id}"), self._schema)
+
+    def read_others(self, load_id: str) -> DataFrame:
+        """The rows of all loads but one."""
+        return self._with_loads().where(F.col("load") != load_id).drop("load")
 
     def read_related(self, load_id: str, keys: DataFrame) -> DataFrame:
         """The rows of one load, and those rows of all other loads that match ``keys``."""
         if self._folder.count("load=*") <= 1:
             return self.read()
-        others = read_if_written(self._spark, self._folder, self._schema).where(F.col("load") != load_id)
-        return stack([self.read(load_id), matching(others.drop("load"), keys)])
+        return stack([self.read(load_id), matching(self.read_others(load_id), keys)])
 
+    def _with_loads(self) -> DataFrame:
+        return read_if_written(self._spark, self._folder, f"{self._schema}, load string")
 
-class PartitionedTable:
-    """A table whose partitions are replaced one by one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._partitioning = partitioning
-        self._row_schema = schema
-        self._schema = f"{schema}, {partitioning.column} string"
+class _Step(NamedTuple):
+    """A finished write of a merge table: its number, its generation, and the step with which that generation begins."""
 
-    def read(self) -> DataFrame:
-        """All rows, with the partition column last."""
-        return read_if_written(self._spark, self._folder, self._schema)
+    number: int
+    generation: int
+    base: int
 
-    def rewrite(self, changes: DataFrame, contents: Callable[[set[str]], DataFrame]) -> None:
-        """Replace the partitions in which ``changes`` adds (``sign`` 1) or withdraws (``sign`` -1) something.
 
-        ``contents`` gives the rows that a set of partitions should hold from now on.
-        """
-        column = self._partitioning.column
-        gains = dict(changes.groupBy(column).agg(F.max("sign") > 0).collect())
-        if not gains:
-            return
-        shrinking = {partition for partition, gained in gains.items() if not gained}
-        emptied = shrinking - self._partitions_of(contents(shrinking)) if shrinking else set()
-        self._replace_partitions(contents(set(gains)))
-        # A dynamic overwrite leaves a partition alone if there is no row to write to it.
-        for partition in emptied:
-            nothing = empty_table(self._spark, self._row_schema)
-            nothing.write.parquet(f"{self._folder.path}/{column}={partition}", mode="overwrite")
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        writer = _partitioned_writer(rows, self._partitioning).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite")
-
-    def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
-        return rows.where(F.col(self._partitioning.column).isin(sorted(partitions)))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._partitioning.column).distinct().collect()}
-
-
-class MergeTable(PartitionedTable):
-    """A table with one row per key, changed by rewriting only the partitions in which a row changes.
-
-    A load's changes are stored beside the table before it is touched. After a crash the stored changes
-    are applied again rather than worked out anew from a half-updated table.
+class MergeTable:
+    """A table with one row per key, stored as a base and the changes that each load has made since.
+
+    A load writes the rows that it withdraws (``sign`` -1) and adds (``sign`` 1) to a new folder, and then a marker
+    that makes them count. Readers take the newest change of each key. Now and then the whole table becomes the base
+    of a new generation. Two generations take turns in two folders, so the one in use is never overwritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
-        super().__init__(spark, path, schema, partitioning)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning | None = None
+    ):
+        self._spark = spark
+        self._path = path
+        self._markers = Folder(spark, f"{path}/steps")
         self._keys = list(keys)
+        self._partitioning = partitioning
+        self._nothing = empty_table(spark, schema)
+        self._types = dict(self._nothing.dtypes) | ({partitioning.column: "string"} if partitioning else {})
+        # A row that moves is withdrawn from its old partition, so each partition can be resolved and pruned alone.
+        self._identity = list(dict.fromkeys([*keys, *(partitioning[:1] if partitioning else ())]))
+
+    def read(self) -> DataFrame:
+        """All rows, with their partition column."""
+        last = self._last_step()
+        rows = self._stored(last)
+        base = rows.where(F.col("step") == last.base)
+        if last.base == last.number:
+            return base.drop("step", "sign")
+        changes = rows.where(F.col("step") > last.base)
+        unchanged = matching(base, changes.select(self._identity), "anti")
+        return stack([unchanged, self._newest(changes)]).drop("step", "sign")
 
     def upsert(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``merge`` new rows with the stored rows of their keys; ``combine`` reduces both to one row per key."""
         return self.merge(load_id, rows.select(*self._keys), lambda stored: combine(stack([stored, rows])))
 
-    def merge(self, load_id: str, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Put ``revise(rows)`` in place of the stored rows that match ``affected`` in all its columns.
+    def merge(self, load_id: str, affected: DataFrame | Column, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put ``revise(rows)`` in place of the ``affected`` rows, given as values of or a condition on key columns.
 
-        Returns the changes: withdrawn rows with ``sign`` -1 and new rows with ``sign`` 1.
+        Returns the changes with their ``sign``. If the load is merged already, it returns those that it made then.
         """
-        journal = self._open_journal(load_id)
-        if not journal.read_text(_FOUND):
-            # The first load is often the whole history. It depends on no stored row, so it is written just once.
-            nothing = empty_table(self._spark, self._row_schema)
-            self._replace_partitions(revise(nothing).select(*nothing.columns))
-            return self.read().withColumn("sign", F.lit(1))
-        if not journal.holds(_STAGED):
-            self._changes(affected, revise).write.parquet(f"{journal.path}/rows", mode="overwrite")
-            journal.add_text(_STAGED)
-        changes = self._spark.read.schema(f"{self._schema}, sign int").parquet(f"{journal.path}/rows")
-        self._apply(changes)
-        return changes
+
+        def changes() -> DataFrame:
+            if not (last := self._last_step()).number:
+                return revise(self._nothing).withColumn("sign", F.lit(1))
+            old = self._newest(self._narrowed(self._stored(last), affected)).select(self._nothing.columns)
+            both = stack([revise(old).withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
+            return both.groupBy(old.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
+
+        return self._add(load_id, changes)
 
     def replace(self, load_id: str, rows: DataFrame) -> None:
-        """Store finished rows in place of those with their keys. A key must always fall in the same partition."""
-        self._open_journal(load_id)
-        self._apply(rows.withColumn(*self._partitioning).withColumn("sign", F.lit(1)))
+        """Store finished rows in place of those with their keys, without reading any. No key may change partition."""
+        self._add(load_id, lambda: rows.withColumn("sign", F.lit(1)))
+
+    def _add(self, load_id: str, changes: Callable[[], DataFrame]) -> DataFrame:
+        if not (step := self._last_step(load_id)).number:
+            last = self._last_step()
+            if last.number - last.base >= LOADS_PER_COMPACTION:
+                last = self._compact(last)
+            step = last._replace(number=last.number + 1, base=last.base or 1)
+            rows = changes().select(*self._nothing.columns, "sign")
+            _writer(rows, self._partitioning).parquet(f"{self._folder(step).path}/step={step.number}")
+            self._mark(step, load_id)
+        return self._stored(step).where(F.col("step") == step.number).drop("step")
+
+    def _compact(self, last: _Step) -> _Step:
+        step = _Step(last.number + 1, last.generation + 1, last.number + 1)
+        rows = self.read().withColumns({"sign": F.lit(1), "step": F.lit(step.number)})
+        _writer(rows, self._partitioning, "step").parquet(self._folder(step).path)
+        self._mark(step, "_compaction")
+        return step
+
+    def _narrowed(self, rows: DataFrame, affected: DataFrame | Column) -> DataFrame:
+        if isinstance(affected, Column):
+            return rows.where(affected)
+        if self._partitioning:
+            # Searching the key columns first spares reading the wide rows of unaffected partitions.
+            holding = partition_values(matching(rows, affected), self._partitioning.column)
+            rows = rows.where(F.col(self._partitioning.column).isin(holding))
+        return matching(rows, affected)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self._identity, [F.desc("step"), F.desc("sign")]).where("sign > 0")
+
+    def _stored(self, step: _Step) -> DataFrame:
+        types = self._types | {"sign": "int", "step": "int"}
+        rows = read_if_written(self._spark, self._folder(step), schema_text(types))
+        return rows.where(F.col("step") <= step.number).select(*types)
+
+    def _folder(self, step: _Step) -> Folder:
+        return Folder(self._spark, f"{self._path}/{('blue', 'green')[step.generation % 2]}")
+
+    def _mark(self, step: _Step, load_id: str) -> None:
+        self._markers.add_text(f"{step.number:010d}.{step.generation}.{step.base}.{load_id}")
+
+    def _last_step(self, load_id: str = "*") -> _Step:
+        name = self._markers.last_name(f"[0-9]*.{load_id}") or "0.0.0"
+        return _Step(*map(int, name.split(".")[:3]))
+
+
+class MonthlyMart:
+    """A mart whose rows each depend on the input rows of one month alone. It is stored by that month."""
+
+    def __init__(
+        self,
+        path: str,
+        rows: Callable[[], DataFrame],
+        summarise: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        month: str = "order_month",
+    ):
+        self._rows, self._summarise, self._month = rows, summarise, month
+        shape = summarise(rows())
+        schema, partitioning = schema_text(dict(shape.dtypes)), Partitioning(month, F.col(month))
+        self._table = MergeTable(shape.sparkSession, path, schema, keys, partitioning)
 
-    def _open_journal(self, load_id: str) -> Folder:
-        """Note the table's partitions when a load is first tried, and check on a retry that all are still there.
+    def read(self) -> DataFrame:
+        """The mart's rows."""
+        return self._table.read().replace(UNDATED, None, [self._month])
 
-        Spark replaces a partition by deleting its folder and renaming the new one. A crash between the two
-        loses the partition's unchanged rows, which must not go unnoticed.
-        """
-        journal, partitions = Folder(self._spark, f"{self._folder.path}_changes/{load_id}"), self._folder.names()
-        if not journal.holds(_FOUND):
-            journal.add_text(_FOUND, "\n".join(partitions))
-        elif lost := set(journal.read_text(_FOUND).splitlines()) - set(partitions):
-            raise RuntimeError(f"{self._folder.path} lost {sorted(lost)} in an interrupted write; rebuild the store")
-        return journal
-
-    def _changes(self, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = self.read()
-        # Searching on the key columns first keeps the wide rows of unaffected partitions out of any shuffle.
-        holding = self._partitions_of(matching(stored, affected))
-        old = matching(self._within(stored, holding), affected).drop(self._partitioning.column)
-        both = stack([revise(old).withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
-        changes = both.groupBy(*old.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
-        return changes.withColumn(*self._partitioning)
-
-    def _apply(self, changes: DataFrame) -> None:
-        unchanged = matching(self.read(), changes.select(*self._keys), "anti")
-        rows = stack([unchanged, changes.where("sign > 0").drop("sign")])
-        self.rewrite(changes, lambda partitions: self._within(rows, partitions))
+    def restate(self, load_id: str, changes: DataFrame) -> None:
+        """Work out again the months in which the input has ``changes``. No other month is read or written."""
+        changed = F.col(self._month).isin(partition_values(changes, self._month))
+        current = self._summarise(self._rows().where(changed)).fillna(UNDATED, [self._month])
+        self._table.merge(load_id, changed, lambda stored: current)
+
+
+def partition_values(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a partition column, of which the calendar allows only few."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
 
 
 def read_if_written(spark: SparkSession, folder: Folder, schema: str) -> DataFrame:
@@ -181,6 +211,9 @@ def read_if_written(spark: SparkSession, folder: Folder, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(folder.path) if folder.exists() else empty_table(spark, schema)
 
 
-def _partitioned_writer(rows: DataFrame, partitioning: Partitioning) -> DataFrameWriter:
+def _writer(rows: DataFrame, partitioning: Partitioning | None, *folders: str) -> DataFrameWriter:
     """Rebalancing gives small partitions one file each and spreads large ones over many tasks."""
-    return rows.withColumn(*partitioning).hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)
+    if partitioning:
+        rows = rows.withColumn(*partitioning).hint("rebalance", partitioning.column)
+        folders = (*folders, partitioning.column)
+    return rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static")

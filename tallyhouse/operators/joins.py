@@ -40,7 +40,9 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """A splittable ``semi`` or ``anti`` join on all columns of ``keys``, in which null equals null."""
+    """A ``semi`` or ``anti`` join on all columns of ``keys``, in which null equals null, planned like ``look_up``."""
+    if estimated_bytes(keys) <= BROADCAST_LIMIT:
+        return _join(rows, F.broadcast(keys.distinct()), keys.columns, how, "{0} <=> {1}")
     return _join(rows, keys.distinct(), keys.columns, how, "xxhash64({0}) = xxhash64({1}) AND {0} <=> {1}")
 
 

@@ -17,6 +17,7 @@ from tallyhouse.sources.folders import TemporaryFolder
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -29,9 +30,7 @@ DEFAULT_SETTINGS = {
     # By default Spark spends a task of its own on looking up each file of a stream's batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No stream here has a watermark, so its state keeps growing and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

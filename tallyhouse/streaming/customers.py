@@ -10,7 +10,7 @@ from tallyhouse.channels import SHOPIFY
 from tallyhouse.functions import dates, money
 from tallyhouse.functions.money import MONEY
 from tallyhouse.functions.text import UNKNOWN
-from tallyhouse.incremental.tables import MergeTable, by_hash
+from tallyhouse.incremental.tables import MergeTable
 from tallyhouse.operators.cleaning import prepare_shopify
 from tallyhouse.operators.filters import dated
 from tallyhouse.operators.frames import stack
@@ -46,11 +46,10 @@ def running_profiles(shopify_stream: DataFrame) -> DataFrame:
 class CustomerProfiles:
     """The stored profiles. After each batch, the customers that it changed are upserted."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        partitioning = by_hash("customer_email", buckets)
-        self._profiles = MergeTable(spark, f"{location}/profiles", _PROFILES, ["customer_email"], partitioning)
+        self._profiles = MergeTable(spark, f"{location}/profiles", _PROFILES, ["customer_email"])
 
     def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume, reading Shopify's orders from a landing area."""
@@ -59,8 +58,10 @@ class CustomerProfiles:
 
     def read(self) -> DataFrame:
         """One row per customer."""
-        return self._profiles.read().drop("bucket")
+        return self._profiles.read()
 
     def _upsert(self, changed: DataFrame, load_id: str) -> None:
         with cached(changed):
+            # A batch that is run again may be stored already, but Spark saves the state only if its rows are computed.
+            changed.count()
             self._profiles.replace(load_id, changed)

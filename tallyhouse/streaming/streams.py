@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import DEFAULT_SETTINGS, STATE_STORE
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.folders import Folder, escape_glob
 
@@ -64,13 +65,16 @@ def start(
     """Call ``on_batch(rows, load_id)`` for each batch. A batch that is run again keeps its load id.
 
     The query works off what has arrived and then stops, unless ``every`` gives an interval such as
-    ``5 minutes`` at which to keep looking.
+    ``5 minutes`` at which to keep looking. Its state is kept off the heap, unless the session says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, f"batch-{number:08d}"))
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, number: on_batch(rows, f"batch-{number:08d}"))
+    writer = writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, None):
+        return writer.start()
+    settings.set(STATE_STORE, DEFAULT_SETTINGS[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        settings.unset(STATE_STORE)

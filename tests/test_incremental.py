@@ -1,19 +1,22 @@
 """Stores that are merged load by load equal a rebuild, whatever is repeated, reordered or interrupted."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.incremental import tables as tables_module
 from tallyhouse.incremental.addresses import AddressHistory
 from tallyhouse.incremental.financials import FinancialFact
 from tallyhouse.incremental.loads import Load, split_loads
 from tallyhouse.incremental.orders import LatestAmazonOrders, OrderFact
 from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
-from tallyhouse.incremental.tables import MergeTable
+from tallyhouse.queries import estimates, storage
 from tallyhouse.sources.tables import scan_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, records
+from tests.awkward import awkward_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, records, tuples, utc, write_tables
 
 STATEMENTS = {
     OrderFact: "fact_orders",
@@ -78,24 +81,61 @@ def test_a_load_that_crashes_after_each_of_its_writes_counts_once(spark, awkward
         except Crash:
             with pytest.raises(RuntimeError, match="deliver it again first"):
                 store.apply(Load("another", second.tables))
-    assert len(survived) >= 2
+    assert len(survived) >= (1 if kind is LatestAmazonOrders else 2)
     assert_matches_sql(store.read(), awkward_tables, STATEMENTS[kind])
 
 
-def test_a_partition_lost_in_an_interrupted_write_is_noticed(spark, tmp_path, monkeypatch):
-    store = LatestAmazonOrders(spark, str(tmp_path))
-    store.apply(amazon_load(spark, "1", ("a", "2025-01-05", 1)))
-    late = amazon_load(spark, "2", ("b", "2025-01-06", 2))
+def test_a_write_that_stops_halfway_loses_nothing_even_in_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables_module, "LOADS_PER_COMPACTION", 1)
+    store, write, tried = LatestAmazonOrders(spark, str(tmp_path)), DataFrameWriter.parquet, set()
 
-    def crash_in_mid_swap(table, rows):
-        (tmp_path / "orders" / "order_month=2025-01").rename(tmp_path / "out_of_sight")
-        raise Crash
+    def stop_halfway_once(writer, path):
+        write(writer, path)
+        if (number, path) not in tried:
+            tried.add((number, path))
+            for file in data_files(Path(path)):
+                file.write_bytes(b"cut off, made up for the test")
+            raise Crash
 
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(MergeTable, "_replace_partitions", crash_in_mid_swap)
-        store.apply(late)
-    with pytest.raises(RuntimeError, match="2025-01.*rebuild"):
-        store.apply(late)
+    def prices():
+        return dict(store.read().select("amazon_order_id", "item_price").collect())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_halfway_once)
+    expected = {}
+    for number in range(1, 5):
+        reports = (f"new{number}", "2025-01-05", 1), ("moves", f"2025-0{number}-06", number)
+        load = amazon_load(spark, str(number), *reports)
+        while load.load_id not in store.applied_loads():
+            try:
+                store.apply(load)
+            except Crash:
+                assert prices() == expected
+        expected |= {f"new{number}": 1, "moves": number}
+    assert len(tried) == 6 and prices() == expected and store.read().count() == len(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "kind"),
+    [
+        (storage.amazon_order_upsert, LatestAmazonOrders),
+        (storage.customer_address_history, AddressHistory),
+        (storage.daily_sales_restatement, DailySales),
+        (estimates.approx_active_customers, None),
+    ],
+)
+def test_a_reused_target_takes_in_the_rows_loaded_since(spark, awkward_tables, tmp_path, query, kind):
+    target, rows = str(tmp_path / "store"), awkward_rows(seed=1)
+    early = {feed: [row for row in rows[feed] if row["loaded_at"] < utc(2025, 7, 1)] for feed in DailySales.feeds}
+    query(spark, write_tables(tmp_path, **rows | early), target)
+    result, files = tuples(query(spark, awkward_tables, target)), data_files(tmp_path)
+    if kind:
+        assert_matches_sql(open_store(spark, kind, target, awkward_tables).read(), awkward_tables, STATEMENTS[kind])
+    else:
+        assert_same_rows(result, query(spark, awkward_tables))
+    query(spark, awkward_tables, target)
+    assert data_files(tmp_path) == files
+    with pytest.raises(ValueError, match="rows were added"):
+        query(spark, write_tables(tmp_path, **rows | {feed: rows[feed] * 2 for feed in early}), target)
 
 
 def amazon_load(spark, load_id, *reports):

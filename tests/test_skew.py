@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.tables import AppendTable, by_hash
+from tallyhouse.incremental.tables import AppendTable, Partitioning
 from tallyhouse.operators import joins
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.lineage import Lineage
@@ -70,7 +70,8 @@ def test_an_order_that_is_settled_in_very_many_batches_is_dated_by_many_tasks(sp
 
 
 def test_a_hot_partition_of_a_store_is_written_by_many_tasks(spark, rows, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "key bigint, value string", by_hash("key", 64))
+    by_key = Partitioning("bucket", (F.col("key") % 64).cast("string"))
+    table = AppendTable(spark, str(tmp_path), "key bigint, value string", by_key)
     table.add("only", rows)
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < ROWS / 20
     assert_same_rows(table.read().drop("bucket"), rows)

@@ -58,6 +58,18 @@ def test_stateful_jobs_keep_their_state(spark, awkward_tables, tmp_path, kind, s
     assert_matches_sql(kind(spark, str(tmp_path / "store")).read(), awkward_tables, statement)
 
 
+def test_a_small_batch_stores_its_own_customers_and_rewrites_no_file(spark, tmp_path):
+    profiles, stored = CustomerProfiles(spark, str(tmp_path / "store")), []
+    for buyers in (50, 1):
+        order = {"order_name": f"#{buyers}", "financial_status": "paid", "paid_at": "2025-01-05T10:00:00Z"}
+        rows = [order | {"email": f"buyer{number}@example.com"} for number in range(buyers)]
+        pq.write_table(arrow_table("shopify_orders", rows), tmp_path / f"shopify_orders_{buyers}.parquet")
+        profiles.follow(str(tmp_path)).awaitTermination()
+        stored.append(set((tmp_path / "store").rglob("*.parquet")))
+    assert stored[0] < stored[1] and sum(pq.read_metadata(file).num_rows for file in stored[1] - stored[0]) == 1
+    assert_same_rows(profiles.read().groupBy("unique_orders").count(), [(1, 49), (2, 1)])
+
+
 def test_each_export_lands_once(spark, sample_tables, tmp_path):
     files = pq.read_table(f"{sample_tables}/export_files.parquet").sort_by("loaded_at").to_pylist()
     drop_folder, location = tmp_path / "drop", tmp_path / "store"
