@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from types import ModuleType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,8 @@ from tallyhouse.incremental.orders import LatestAmazonOrders, OrderFact
 from tallyhouse.incremental.sales import DailySales, ProductVelocity
 from tallyhouse.incremental.settlements import SettlementMatches
 from tallyhouse.incremental.sketches import DailyCustomerSketches
-from tallyhouse.plans import refresh
+from tallyhouse.incremental.warehouse import IncrementalWarehouse
+from tallyhouse.plans import catalog, corrections, refresh
 from tallyhouse.plans.validation import ValidationError
 from tallyhouse.queries.quality import data_expectations
 from tallyhouse.session import build_session, materialize
@@ -49,6 +51,8 @@ _PLAIN_STORES = {
     "customer-sketches": DailyCustomerSketches,
 }
 _STREAM_JOBS = {"exports": ExportIngestion, "refund-totals": RefundTotals, "customer-profiles": CustomerProfiles}
+_CORRECTIONS = {"exchange-rates": corrections.restate_exchange_rates, "product-mapping": corrections.backfill_products}
+_TABLES = "a warehouse, a folder of landed Parquet tables, or catalog:NAMESPACE,..."
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -106,20 +110,19 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
-    query.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
+    query.add_argument("--tables", required=True, help=_TABLES)
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     query.add_argument("--set", help="a parameter of the query", **assignments)
 
     check = command("check", _check)
-    check.add_argument("--tables", required=True, help="a warehouse, or a folder of landed Parquet tables")
+    check.add_argument("--tables", required=True, help=_TABLES)
     check.add_argument("--allow", action="append", default=[], metavar="RULE", help="a rule that may be violated")
 
     command("audit", _audit).add_argument("--source", required=True, help="drop folder")
 
     rebuild = command("refresh", _refresh)
     rebuild.add_argument("--source", help="drop folder")
-    rebuild.add_argument("--format", default="parquet", help="file format of the tables")
-    rebuild.add_argument("--database", help="catalog database in which to keep a view of each table")
+    rebuild.add_argument("--rates", help="Parquet table of exchange rates to store beside the raw tables")
     start = rebuild.add_mutually_exclusive_group()
     start.add_argument("--from-layer", choices=LAYERS, default=BRONZE)
     start.add_argument("--resume", action="store_true", help="start where the last run stopped")
@@ -127,6 +130,23 @@ def _parser() -> ArgumentParser:
     land = command("land", _land)
     land.add_argument("--source", required=True, help="drop folder")
 
+    update = command("update", _update)
+    update.add_argument("--source", required=True, help="drop folder")
+    update.add_argument("--products", required=True, help="product master, as Parquet or CSV")
+
+    publish = command("publish", _publish)
+    publish.add_argument("--source", required=True, help="catalog namespace of the raw tables")
+    publish.add_argument("--target", required=True, help="catalog namespace for the star schema and the marts")
+
+    correct = command("correct", _correct)
+    correct.add_argument("correction", choices=_CORRECTIONS)
+    for subparser in (rebuild, correct):
+        subparser.add_argument("--format", default="parquet", help="file format of the tables")
+        subparser.add_argument("--database", help="catalog database in which to keep a view of each table")
+
+    show = command("show", _show)
+    show.add_argument("table", help="a published table, such as report_top_products")
+
     history = command("history", _history)
 
     merge = command("merge", _merge)
@@ -139,7 +159,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--source", required=True, help="landing area; for exports, the drop folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for subparser in (rebuild, land, history, merge, stream):
+    for subparser in (rebuild, land, update, correct, show, history, merge, stream):
         subparser.add_argument("--target", required=True, help="location of the stored tables")
     for subparser in (rebuild, merge, stream):
         subparser.add_argument("--products", help="product master, as Parquet or CSV")
@@ -159,18 +179,20 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 def _parameters(query: Callable[..., DataFrame], given: Mapping[str, str]) -> dict[str, object]:
-    """Read the given texts, each as the type of that parameter's default."""
-    declared = inspect.signature(query).parameters.values()
-    defaults = {one.name: one.default for one in declared if isinstance(one.default, (date, int, tuple))}
-    if unknown := given.keys() - defaults.keys():
-        raise SystemExit(f"{query.__name__} has no parameter {min(unknown)}; it takes: {', '.join(defaults) or 'none'}")
-    return {name: _read_like(defaults[name], text) for name, text in given.items()}
+    """Read the given texts, each as the declared type of its parameter."""
+    declared = list(get_type_hints(query).items())[2:-1]
+    readers = {name: reader for name, kind in declared if (reader := _reader(kind))}
+    if unknown := given.keys() - readers.keys():
+        raise SystemExit(f"{query.__name__} has no parameter {min(unknown)}; it takes: {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in given.items()}
 
 
-def _read_like(example: object, text: str) -> object:
-    if isinstance(example, tuple):
-        return tuple(_read_like(example[0], item) for item in text.split(","))
-    return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)
+def _reader(kind: object) -> Callable[[str], object] | None:
+    """How to read a value of a type, or of that type or None, from text. Commas separate the items of a sequence."""
+    if not (inner := get_args(kind)):
+        return {date: date.fromisoformat, int: int, str: str}.get(kind)
+    item = _reader(inner[0])
+    return (lambda text: tuple(map(item, text.split(",")))) if item and get_origin(kind) is Sequence else item
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -193,9 +215,32 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild raw tables, star schema and marts."""
     warehouse = Warehouse(spark, options.target, options.format, options.database)
     products = read_product_master(spark, options.products) if options.products else None
+    rates = spark.read.parquet(options.rates) if options.rates else None
     if options.resume:
-        return refresh.resume(warehouse, options.source, products)
-    return refresh.refresh(warehouse, options.source, products, options.from_layer)
+        return refresh.resume(warehouse, options.source, products, rates)
+    return refresh.refresh(warehouse, options.source, products, options.from_layer, rates)
+
+
+def _update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the same thirteen tables current from the new files alone, in a store of their own."""
+    warehouse = IncrementalWarehouse(spark, options.target, read_product_master(spark, options.products))
+    log.info("took in %d new files", warehouse.take_in(options.source))
+    return warehouse.read()
+
+
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the star schema and the marts from catalog tables into catalog tables."""
+    return catalog.publish(spark, options.source, options.target)
+
+
+def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Restate a warehouse at historical exchange rates, or repair its unmapped lines."""
+    return _CORRECTIONS[options.correction](Warehouse(spark, options.target, options.format, options.database))
+
+
+def _show(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show a table or report of a warehouse."""
+    return Warehouse(spark, options.target).table(options.table)
 
 
 def _land(spark: SparkSession, options: Namespace) -> DataFrame:

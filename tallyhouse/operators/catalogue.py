@@ -13,6 +13,7 @@ from tallyhouse.functions.text import fold_lower
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.star import SOURCE_SKU
 from tallyhouse.session import materialize
 
 
@@ -93,6 +94,30 @@ def product_title_match(lines: DataFrame, products: DataFrame, max_distance: int
     )
 
 
+def repair_unmapped_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give a line without a product the one whose SKU differs only in case or padding from its ``source_sku``.
+
+    Failing that, it gets the product of ``product_title_match`` if there is just one candidate. ``matched_by`` is
+    then ``sku`` or ``title``, beside the ``matched_text``; both are null on all other lines.
+    """
+    by_sku = _products_per_sku(channel_listings(products), fold_lower("sku").alias("folded"))
+    clear_titles = product_title_match(lines, products).where("candidates = 1")
+    by_title = clear_titles.selectExpr("title", "product_id AS by_title")
+    unmapped, sku = F.isnull("product_id"), F.col(SOURCE_SKU)
+    texts = {
+        "folded": F.when(unmapped & (sku != ""), fold_lower(SOURCE_SKU)),
+        "title": F.when(unmapped, fold_lower("product_name")),
+    }
+    found = look_up(lines.withColumns(texts), by_sku, ["platform", "folded"])
+    found = look_up(found, materialize(by_title, "title-matches"), ["title"])
+    has_sku, has_title = F.isnotnull("mapped_product_id"), F.isnotnull("by_title")
+    return found.withColumn("product_id", F.coalesce("product_id", "mapped_product_id", "by_title")).select(
+        *lines.columns,
+        F.when(has_sku, "sku").when(has_title, "title").alias("matched_by"),
+        F.when(has_sku, sku).when(has_title, F.col("title")).alias("matched_text"),
+    )
+
+
 def cross_channel_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's units and realised unit price on each platform, the spread, and where it sells most."""
     platforms = [channel.platform for channel in CHANNELS]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, money
 from tallyhouse.operators.filters import identified_orders
 from tallyhouse.operators.frames import numbered, require_present
-from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.operators.joins import splittable_join
 
 
 def first_purchase(lines: DataFrame) -> DataFrame:
@@ -28,17 +28,9 @@ def cohort_sizes(first_purchases: DataFrame) -> DataFrame:
 
 def assign_cohort(lines: DataFrame) -> DataFrame:
     """Tag every line of a known customer with ``cohort_month`` and ``months_since_first``, for drilling down."""
-    tagged = with_group_aggregates(
-        identified_orders(lines),
-        ["customer_email"],
-        spread_by=["order_id", "order_date_utc"],
-        first_day=(F.min, dates.utc_day()),
-    )
-    return tagged.select(
-        *lines.columns,
-        dates.period_label("month", "first_day").alias("cohort_month"),
-        (dates.month_index(dates.utc_day()) - dates.month_index("first_day")).alias("months_since_first"),
-    )
+    tagged = splittable_join(identified_orders(lines), first_purchase(lines), ["customer_email"], "inner")
+    elapsed = dates.month_index(dates.utc_day()) - dates.month_index(dates.month_from_label("cohort_month"))
+    return tagged.withColumn("months_since_first", elapsed)
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
@@ -56,7 +48,7 @@ def customer_months(lines: DataFrame) -> DataFrame:
 
 def customer_cohort(lines: DataFrame) -> DataFrame:
     """Active customers, lines, revenue and retention per cohort and month since the first order."""
-    return _cohort_mart(customer_months(lines))
+    return cohort_mart(with_cohorts(customer_months(lines)))
 
 
 def person_cohort(lines: DataFrame, identities: DataFrame) -> DataFrame:
@@ -71,11 +63,16 @@ def person_cohort(lines: DataFrame, identities: DataFrame) -> DataFrame:
         .groupBy(F.col("person_id").alias("customer"), "month")
         .agg(F.sum("lines").alias("lines"), money.total("revenue").alias("revenue"))
     )
-    return _cohort_mart(person_months)
+    return cohort_mart(with_cohorts(person_months))
+
+
+def with_cohorts(active_months: DataFrame) -> DataFrame:
+    """Add to the rows of ``customer_months`` each customer's first month as ``cohort``."""
+    return active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
 
 
-def _cohort_mart(active_months: DataFrame) -> DataFrame:
-    with_cohort = active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
+def cohort_mart(with_cohort: DataFrame) -> DataFrame:
+    """The cohort mart from the rows of ``with_cohorts``."""
     activity = with_cohort.groupBy("cohort", "month").agg(
         dates.period_label("month", "cohort").alias("cohort_month"),
         (dates.month_index("month") - dates.month_index("cohort")).alias("months_since_first"),
@@ -134,7 +131,8 @@ def customer_lifecycle(lines: DataFrame) -> DataFrame:
     """Each month's customers and their GMV by ``stage``, to show where growth comes from.
 
     An active customer is ``new``, ``retained`` from the month before, or ``reactivated`` after a pause.
-    ``lapsed`` counts those active in the month before but not in this one, with what they spent then.
+    ``lapsed`` counts those active in the month before but not in this one, with what they spent then. Nobody
+    lapses in the month of the latest order, as that month may not be over.
     """
     history = Window.partitionBy("customer").orderBy("month")
     previous, following = F.lag("month").over(history), F.lead("month").over(history)
@@ -151,8 +149,8 @@ def customer_lifecycle(lines: DataFrame) -> DataFrame:
         require_present(events, "month")
         .groupBy("month", "stage")
         .agg(F.count("*").alias("customers"), money.total_or_zero("revenue").alias("gmv"))
-        # Everyone seems to lapse in the month after the data ends, so that last row is left out.
-        .withColumn("is_observed", F.col("month") < F.max("month").over(Window.partitionBy()))
+        .withColumn("current_month", F.expr("max(if(stage = 'lapsed', NULL, month))").over(Window.partitionBy()))
     )
     month_label = dates.period_label("month", "month").alias("order_month")
-    return stages.where("is_observed").select(month_label, "stage", "customers", "gmv")
+    observed = stages.where("stage != 'lapsed' OR month < current_month")
+    return observed.select(month_label, "stage", "customers", "gmv")

@@ -12,14 +12,15 @@ from tallyhouse.operators.frames import require_present, stack, top
 from tallyhouse.operators.marts import enrich_products
 
 
-def executive_summary(lines: DataFrame, financials: DataFrame) -> DataFrame:
-    """One row: GMV, orders, average order value and net revenue before refunds, over both whole facts."""
-    sales = lines.groupBy("platform").agg(
+def executive_summary(lines: DataFrame, financials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """GMV, orders, average order value and net revenue before refunds: one row, or one for each value of ``by``."""
+    sales = lines.groupBy("platform", *by).agg(
         money.total("gross_sales").alias("gmv"),
         F.count_distinct("order_id").alias("orders"),
         money.total("total").alias("paid"),
     )
-    return stack([sales, financials.select("net_revenue")]).agg(
+    both = stack([sales, financials.select("net_revenue", *by)])
+    return both.groupBy(*by).agg(
         money.total("gmv").alias("total_gmv"),
         F.zeroifnull(F.sum("orders")).alias("total_orders"),
         money.per(money.total("paid"), F.sum("orders")).alias("aov"),
@@ -59,14 +60,14 @@ def channel_margin_summary(channel_months: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue(performance: DataFrame) -> DataFrame:
+def category_revenue(performance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Products sold, units, GMV and share of GMV per category."""
-    categories = performance.groupBy("category").agg(
+    categories = performance.groupBy(*by, "category").agg(
         F.count_distinct("product_id").alias("products"),
         F.sum("units_sold").alias("units_sold"),
         money.total("gmv").alias("gmv"),
     )
-    return categories.withColumn("share_pct", money.percent("gmv", F.sum("gmv").over(Window.partitionBy())))
+    return categories.withColumn("share_pct", money.percent("gmv", F.sum("gmv").over(Window.partitionBy(*by))))
 
 
 def product_ranking(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.channels import TIKTOK
 from tallyhouse.functions import dates, money
-from tallyhouse.operators.cleaning import FIXED_RATES
+from tallyhouse.operators.cleaning import FIXED_RATES, map_sku, parse_us_date
 from tallyhouse.operators.joins import look_up
+from tallyhouse.sources.feeds import TIKTOK_ORDERS
 
 
 def attach_rate_asof(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
@@ -43,6 +44,17 @@ def convert_currency_asof(rows: DataFrame, rates: DataFrame, amounts: Mapping[st
     return attach_rate_asof(rows, rates, day).withColumns(converted)
 
 
+def clean_tiktok_asof(raw: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """``clean_tiktok`` at each line's own ``usd_rate``. A line for which there is none is cleaned as usual."""
+    lines = parse_us_date(raw, TIKTOK.date_text).withColumn("order_day", dates.utc_day())
+    converted = {
+        name: F.coalesce(money.cents(F.col(name) * F.col("usd_rate")), money.in_dollars(name, "currency", FIXED_RATES))
+        for name in TIKTOK_ORDERS.money_columns
+    }
+    labels = {"currency": F.lit("USD"), "original_currency": F.col("currency")}
+    return map_sku(attach_rate_asof(lines, rates, "order_day").withColumns(converted | labels), products, TIKTOK)
+
+
 def historical_fx_conversion(
     tiktok_orders: DataFrame, rates: DataFrame, fixed_rates: Mapping[str, Decimal] = FIXED_RATES
 ) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK, Channel
-from tallyhouse.functions import money
+from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.filters import is_refunded
 from tallyhouse.operators.frames import require_present, stack
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.kpis import total_fees
 from tallyhouse.operators.marts import by_period, enrich_products
+from tallyhouse.operators.star import FEE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,7 @@ STANDARD_FEES = FeeSchedule()
 
 def estimate_processing_fees(headers: DataFrame, schedule: FeeSchedule = STANDARD_FEES) -> DataFrame:
     """Shopify's monthly margin after the payment fee that each order with a positive total pays once."""
-    fee = money.cents(F.col("total") * schedule.shopify_processing_rate + schedule.shopify_processing_per_order)
-    orders = headers.where(F.col("platform") == SHOPIFY.platform).withColumn("fee", F.when(F.col("total") > 0, -fee))
+    orders = headers.where(F.col("platform") == SHOPIFY.platform).withColumn("fee", _processing_fee(schedule))
     months = by_period(
         orders,
         "month",
@@ -51,6 +52,48 @@ def estimate_processing_fees(headers: DataFrame, schedule: FeeSchedule = STANDAR
     return months.withColumns({"net_revenue": net, "net_margin_pct": money.percent(net, "gross_revenue")})
 
 
+def _processing_fee(schedule: FeeSchedule) -> Column:
+    fee = money.cents(F.col("total") * schedule.shopify_processing_rate + schedule.shopify_processing_per_order)
+    return F.when(F.col("total") > 0, -fee)
+
+
+def channel_profitability(
+    lines: DataFrame, financials: DataFrame, adjusted_orders: DataFrame, schedule: FeeSchedule = STANDARD_FEES
+) -> DataFrame:
+    """What each platform keeps of its GMV, per month and in ``all``, with every deduction that any of them has.
+
+    The marts show Shopify at a margin of 100%, as its export has no fees. Here it bears its estimated payment fees,
+    and all platforms their discounts and refunds. A refunded line is deducted in full, so its discount is not.
+    """
+    place = ("platform", "order_date_utc")
+    shopify_orders = lines.where(F.col("platform") == SHOPIFY.platform).groupBy("order_id", "platform")
+    shopify_orders = shopify_orders.agg(
+        F.min("order_date_utc").alias("order_date_utc"), money.total("total").alias("total")
+    )
+    amounts = [
+        lines.select(
+            *place,
+            F.col("gross_sales").alias("gmv"),
+            F.when(~is_refunded(), -F.col("discount_amount")).alias("discounts"),
+            F.when(is_refunded(), -F.col("gross_sales")).alias("refunds"),
+        ),
+        financials.select(*place, money.cents(sum(map(money.or_zero, FEE_COLUMNS))).alias("marketplace_fees")),
+        shopify_orders.select(*place, _processing_fee(schedule).alias("processing_fees")),
+        adjusted_orders.withColumn("platform", F.lit(TIKTOK.platform)).selectExpr(
+            *place, "refund_usd AS refunds", "correction_usd AS corrections"
+        ),
+    ]
+    parts = ("gmv", "discounts", "marketplace_fees", "processing_fees", "refunds", "corrections")
+    sums = [money.total_or_zero(part).alias(part) for part in parts]
+    months = stack(amounts).groupBy("platform", dates.period_start("month").alias("month")).agg(*sums)
+    also_in_all = months.select("*", dates.each_period(["month", "total"], "month"))
+    periods = also_in_all.groupBy("platform", "period").agg(*sums)
+    net, sales = money.cents(" + ".join(parts)), F.when(F.col("gmv") > 0, F.col("gmv"))
+    fee_ratio = money.percent("-(marketplace_fees + processing_fees)", sales)
+    margin = money.percent(net, sales)
+    return periods.withColumns({"net_revenue": net, "fee_ratio_pct": fee_ratio, "net_margin_pct": margin})
+
+
 def order_net_margin(lines: DataFrame, financials: DataFrame) -> DataFrame:
     """Revenue, fees and net margin of every order; null for an order that has no financial rows yet."""
     ordered = lines.select("platform", "order_id", "order_date_utc", "gross_sales", F.lit(False).alias("financial"))

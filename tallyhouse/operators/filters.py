@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from tallyhouse.operators.frames import require_present
 
 # How Shopify and Amazon spell the status of an order whose money went back.
 REFUND_STATUSES = ("refunded", "Cancelled")
+# The column by which stored facts are divided, as in 2025-07. Reports do not show it.
+STORED_MONTH = "stored_month"
 
 
 def is_refunded(statuses: Sequence[str] = REFUND_STATUSES) -> Column:
@@ -27,8 +29,15 @@ def refunded_lines(lines: DataFrame, statuses: Sequence[str] = REFUND_STATUSES)
     return lines.where(is_refunded(statuses))
 
 
+def as_stored(table: DataFrame) -> DataFrame:
+    """Note that a table's dates come from storage, where a filter on them can skip files."""
+    return table.withMetadata("order_date_utc", {"stored": True}) if "order_date_utc" in table.columns else table
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that can be placed in time."""
+    if lines.schema["order_date_utc"].metadata.get("stored"):
+        return require_present(lines, "order_date_utc")
     # A bare filter is pushed below the step that parses the date, and every date is then parsed twice.
     # No filter is pushed through a generator.
     parsed_once = lines.withColumn("order_date_utc", F.explode(F.array("order_date_utc")))
@@ -48,6 +57,9 @@ def reporting_slice(
         lines = lines.where(F.col("order_date_utc") >= dates.midnight(start))
     if end is not None:
         lines = lines.where(F.col("order_date_utc") < dates.midnight(end))
+    if STORED_MONTH in lines.columns and (start or end):
+        first, last = start or date.min, end - timedelta(days=1) if end else date.max
+        lines = lines.where(F.col(STORED_MONTH).between(first.isoformat()[:7], last.isoformat()[:7]))
     if platforms is not None:
         lines = lines.where(F.col("platform").isin(list(platforms)))
     return lines

@@ -46,22 +46,29 @@ def gmv(lines: DataFrame, grains: Sequence[str] = ("day", "month", "total"), by:
 
 
 def net_revenue(
-    lines: DataFrame, financials: DataFrame, adjusted_orders: DataFrame, grains: Sequence[str] = ("day", "month")
+    lines: DataFrame,
+    financials: DataFrame,
+    adjusted_orders: DataFrame,
+    grains: Sequence[str] = ("day", "month"),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """GMV less fees, commissions and refunds. Deductions are negative; undated rows have a null period."""
-    identity = ("order_date_utc", "platform")
-    sales = lines.select(
-        *identity, F.col("gross_sales").alias("gmv"), F.when(is_refunded(), -F.col("gross_sales")).alias("refunds")
-    )
+    """GMV less fees, commissions and refunds. Deductions are negative; undated rows have a null period.
+
+    Amounts from an input that lacks a column of ``by``, as TikTok's refunds lack a product, fall under null.
+    """
+
+    def amounts(rows: DataFrame, **named: Column) -> DataFrame:
+        keys = [name for name in ("order_date_utc", "platform", *by) if name in rows.columns]
+        return rows.select(*keys, *(amount.alias(name) for name, amount in named.items()))
+
+    sales = amounts(lines, gmv=F.col("gross_sales"), refunds=F.when(is_refunded(), -F.col("gross_sales")))
     fee_names = ("platform_fees", "fulfillment_fees", "creator_commissions")
-    fees = financials.select(*identity, *FEE_COLUMNS).toDF(*identity, *fee_names)
-    adjustments = adjusted_orders.select(
-        "order_date_utc", F.lit(TIKTOK.platform).alias("platform"), F.col("refund_usd").alias("refunds")
-    )
+    fees = amounts(financials, **dict(zip(fee_names, map(F.col, FEE_COLUMNS))))
+    adjustments = amounts(adjusted_orders.withColumn("platform", F.lit(TIKTOK.platform)), refunds=F.col("refund_usd"))
     parts = ("gmv", *fee_names, "refunds")
     sums = [money.total_or_zero(part).alias(part) for part in parts]
-    days = stack([sales, fees, adjustments]).groupBy(dates.utc_day().alias("day"), "platform").agg(*sums)
-    periods = _in_each_period(days, grains).groupBy("grain", "period", "platform").agg(*sums)
+    days = stack([sales, fees, adjustments]).groupBy(dates.utc_day().alias("day"), "platform", *by).agg(*sums)
+    periods = _in_each_period(days, grains).groupBy("grain", "period", "platform", *by).agg(*sums)
     return periods.withColumn("net_revenue", money.cents(" + ".join(parts)))
 
 
@@ -94,17 +101,22 @@ def average_order_value(lines: DataFrame, grain: str = "month", by: Sequence[str
 
 
 def top_skus(
-    lines: DataFrame, products: DataFrame, grains: Sequence[str] = ("month", "quarter"), k: int = 5
+    lines: DataFrame,
+    products: DataFrame,
+    grains: Sequence[str] = ("month", "quarter"),
+    k: int = 5,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` products with the highest revenue in each period, over all platforms."""
     sums = [money.total("gross_sales").alias("gross_sales"), F.sum("quantity").alias("quantity")]
     mapped = require_present(dated(lines), "product_id")
-    days = mapped.groupBy(dates.utc_day().alias("day"), "product_id").agg(*sums)
-    periods = _in_each_period(days, grains).groupBy("grain", "period", "product_id").agg(*sums)
-    best = top_per_group(periods, ["grain", "period"], [F.desc("gross_sales"), "product_id"], k)
+    days = mapped.groupBy(dates.utc_day().alias("day"), "product_id", *by).agg(*sums)
+    periods = _in_each_period(days, grains).groupBy("grain", "period", "product_id", *by).agg(*sums)
+    best = top_per_group(periods, ["grain", "period", *by], [F.desc("gross_sales"), "product_id"], k)
     return enrich_products(best, products, "product_name").select(
         "grain",
         "period",
+        *by,
         "position",
         "product_id",
         "product_name",
@@ -113,7 +125,9 @@ def top_skus(
     )
 
 
-def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "month") -> DataFrame:
+def refund_rate(
+    lines: DataFrame, refunded_orders: DataFrame, grain: str = "month", by: Sequence[str] = ()
+) -> DataFrame:
     """The share of orders refunded, per platform (``grain`` column ``platform``) and per product.
 
     ``refunded_orders`` lists once each ``(platform, order_id)`` that was refunded without its status
@@ -123,12 +137,12 @@ def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "mont
     # Each line also counts under the null product, which stands for its order as a whole.
     orders = (
         lines.withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
-        .groupBy("order_id", "platform", dates.period_start(grain).alias(period), "product_id")
+        .groupBy("order_id", "platform", dates.period_start(grain).alias(period), "product_id", *by)
         .agg(F.bool_or(is_refunded()).alias("by_status"))
     )
     rates = (
         orders.join(refunded_orders.withColumn("adjusted", F.lit(True)), ["order_id", "platform"], "left")
-        .groupBy(period, "platform", "product_id")
+        .groupBy(period, "platform", "product_id", *by)
         .agg(F.count("*").alias("total_orders"), F.count_if(F.expr("by_status OR adjusted")).alias("refunded_orders"))
     )
     return rates.select(
@@ -136,6 +150,7 @@ def refund_rate(lines: DataFrame, refunded_orders: DataFrame, grain: str = "mont
         dates.period_label(grain, period).alias(period),
         "platform",
         "product_id",
+        *by,
         "total_orders",
         "refunded_orders",
         money.percent("refunded_orders", "total_orders").alias("refund_rate_pct"),
@@ -156,24 +171,24 @@ def platform_fee_ratio(
     return periods.withColumn("fee_ratio_pct", money.percent("total_fees", "gmv"))
 
 
-def channel_revenue_mix(lines: DataFrame, grain: str = "month") -> DataFrame:
+def channel_revenue_mix(lines: DataFrame, grain: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """Each platform's share of the period's GMV."""
-    periods = by_period(dated(lines), grain, ["platform"], money.total("gross_sales").alias("gmv"))
+    periods = by_period(dated(lines), grain, ["platform", *by], money.total("gross_sales").alias("gmv"))
     whole = f"{grain}_gmv"
-    totalled = periods.withColumn(whole, money.cents(F.sum("gmv").over(Window.partitionBy(f"order_{grain}"))))
+    totalled = periods.withColumn(whole, money.cents(F.sum("gmv").over(Window.partitionBy(f"order_{grain}", *by))))
     return totalled.withColumn("share_pct", money.percent("gmv", whole))
 
 
-def repeat_purchase_rate(lines: DataFrame, grain: str = "quarter") -> DataFrame:
+def repeat_purchase_rate(lines: DataFrame, grain: str = "quarter", by: Sequence[str] = ()) -> DataFrame:
     """The share of known customers with at least two orders within the period."""
     period = f"order_{grain}"
     # Two different extremes prove two orders, without the extra shuffle of a distinct count.
     customers = (
         identified_orders(lines)
-        .groupBy("customer_email", dates.period_start(grain).alias(period))
+        .groupBy("customer_email", dates.period_start(grain).alias(period), *by)
         .agg((F.min("order_id") != F.max("order_id")).alias("repeats"))
     )
-    rates = customers.groupBy(period).agg(
+    rates = customers.groupBy(period, *by).agg(
         F.count("*").alias("customers"),
         F.count_if("repeats").alias("repeat_customers"),
         money.percent(F.count_if("repeats"), F.count("*")).alias("repeat_rate_pct"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK
+from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK, Channel
 from tallyhouse.functions import money
 from tallyhouse.functions.money import MONEY
 from tallyhouse.functions.text import UNKNOWN
@@ -69,6 +69,8 @@ TIKTOK_ORDER_MAPPING = {
     "customer_email": f"'{UNKNOWN}'",
     "state": f"'{UNKNOWN}'",
 }
+_ORDER_MAPPINGS = {SHOPIFY: SHOPIFY_ORDER_MAPPING, AMAZON: AMAZON_ORDER_MAPPING, TIKTOK: TIKTOK_ORDER_MAPPING}
+SOURCE_SKU = "source_sku"
 
 _NO_FEES = dict.fromkeys(FEE_COLUMNS, "0")
 SHOPIFY_FINANCIAL_MAPPING = _NO_FEES | {
@@ -100,6 +102,12 @@ def order_lines(clean: DataFrame, platform: str, mapping: Mapping[str, str]) ->
     return clean.selectExpr(*fact_expressions(ORDER_FACT, platform, mapping))
 
 
+def lines_with_sku(channel: Channel, clean: DataFrame) -> DataFrame:
+    """A known channel's share of the order fact, followed by the SKU under which each line was sold."""
+    columns = fact_expressions(ORDER_FACT, channel.platform, _ORDER_MAPPINGS[channel])
+    return clean.selectExpr(*columns, f"{channel.sku} AS {SOURCE_SKU}")
+
+
 def financial_lines(clean: DataFrame, platform: str, mapping: Mapping[str, str]) -> DataFrame:
     """One channel's share of the financial fact. Fees are negative."""
     return clean.selectExpr(*fact_expressions(FINANCIAL_FACT, platform, mapping))
@@ -151,6 +159,11 @@ def dim_products(master: DataFrame) -> DataFrame:
 
 def dim_customers(clean_shopify: DataFrame) -> DataFrame:
     """One row per known email, with the billing details of the customer's earliest line."""
+    return earliest_details(billing_details(clean_shopify)).drop("order_date_utc")
+
+
+def billing_details(clean_shopify: DataFrame) -> DataFrame:
+    """The name and address on each line of a known customer, with the line's date."""
     details = {
         "billing_name": "customer_name",
         "billing_city": "city",
@@ -158,8 +171,13 @@ def dim_customers(clean_shopify: DataFrame) -> DataFrame:
         "billing_zip": "zip_code",
     }
     known = clean_shopify.where(F.col("customer_email") != UNKNOWN)
-    earliest = first_per_group(known, ["customer_email"], [*map(F.asc_nulls_last, ["order_date_utc", *details])])
-    return earliest.select("customer_email", *details).withColumnsRenamed(details)
+    return known.select("customer_email", *details, "order_date_utc").withColumnsRenamed(details)
+
+
+def earliest_details(details: DataFrame) -> DataFrame:
+    """Of each customer's ``billing_details``, the earliest, and of equally early ones the smallest."""
+    order = map(F.asc_nulls_last, ["order_date_utc", "customer_name", "city", "state", "zip_code"])
+    return first_per_group(details, ["customer_email"], list(order))
 
 
 def order_headers(lines: DataFrame) -> DataFrame:

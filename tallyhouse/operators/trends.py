@@ -11,8 +11,8 @@ from tallyhouse.functions import dates, money
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.filters import dated, is_refunded
 from tallyhouse.operators.frames import require_present, stack
-from tallyhouse.operators.kpis import also_under_all_platforms
-from tallyhouse.operators.marts import by_period
+from tallyhouse.operators.kpis import also_under_all_platforms, total_fees
+from tallyhouse.operators.marts import by_period, enrich_products
 
 WEEK_DAYS = 7
 YEAR_DAYS = 52 * WEEK_DAYS
@@ -49,35 +49,47 @@ def weekly_period_comparison(lines: DataFrame) -> DataFrame:
     )
 
 
-def weekly_scorecard(lines: DataFrame, financials: DataFrame) -> DataFrame:
-    """The four executive cards per week, for each platform and for all, beside the prior week and last year.
+def weekly_scorecard(
+    lines: DataFrame, financials: DataFrame, refunded_orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The dashboard's cards per week, for each platform and for all, beside the prior week and last year.
 
-    ``card`` is ``gmv``, ``orders``, ``aov`` or ``net_revenue``, each as in ``executive_summary``.
+    ``card`` is ``gmv``, ``orders``, ``aov`` or ``net_revenue`` as in ``executive_summary``; ``refund_rate_pct`` or
+    ``fee_ratio_pct`` as in the KPIs; ``net_margin_pct`` as in the channel mart; or ``gmv:`` and a category.
     """
     keys = ["platform", dates.period_start("week").alias("week_start")]
-    sales = dated(lines).groupBy(*keys)
+    orders = dated(lines).groupBy("order_id", *keys)
+    orders = orders.agg(
+        money.total("gross_sales").alias("gmv"),
+        money.total("total").alias("paid"),
+        F.bool_or(is_refunded()).alias("by_status"),
+    )
+    orders = orders.join(refunded_orders.withColumn("adjusted", F.lit(True)), ["order_id", "platform"], "left")
+    sales = orders.groupBy("platform", "week_start").agg(
+        *(money.total(name).alias(name) for name in ("gmv", "paid")),
+        F.count("order_id").alias("orders"),
+        F.count_if(F.expr("by_status OR adjusted")).alias("refunded"),
+    )
     earnings = dated(financials).groupBy(*keys)
-    totals = stack(
-        [
-            sales.agg(
-                money.total("gross_sales").alias("gmv"),
-                F.count_distinct("order_id").alias("orders"),
-                money.total("total").alias("paid"),
-            ),
-            earnings.agg(money.total("net_revenue").alias("net_revenue")),
-        ]
-    )
-    cards = (
-        also_under_all_platforms(totals)
-        .groupBy("platform", "week_start")
-        .agg(
-            money.total("gmv").alias("gmv"),
-            money.cents(F.sum("orders")).alias("orders"),
-            money.per(money.total("paid"), F.sum("orders")).alias("aov"),
-            money.total("net_revenue").alias("net_revenue"),
-        )
-        .unpivot(["platform", "week_start"], None, "card", "value")
+    earnings = earnings.agg(
+        *(money.total(name).alias(name) for name in ("gross_revenue", "net_revenue")), total_fees().alias("fees")
     )
+    figures = {
+        "gmv": money.total("gmv"),
+        "orders": F.sum("orders"),
+        "aov": money.per(money.total("paid"), F.sum("orders")),
+        "net_revenue": money.total("net_revenue"),
+        "refund_rate_pct": money.percent(F.sum("refunded"), F.sum("orders")),
+        "fee_ratio_pct": money.percent(-money.total_or_zero("fees"), money.total("gmv")),
+        "net_margin_pct": money.percent(money.total("net_revenue"), money.total("gross_revenue")),
+    }
+    weeks = also_under_all_platforms(stack([sales, earnings])).groupBy("platform", "week_start")
+    totals = weeks.agg(*(money.cents(figure).alias(name) for name, figure in figures.items()))
+
+    sold = dated(lines).groupBy(*keys, "product_id").agg(money.total("gross_sales").alias("gmv"))
+    sold = also_under_all_platforms(require_present(enrich_products(sold, products, "category"), "category"))
+    categories = sold.groupBy("platform", "week_start", F.concat(F.lit("gmv:"), "category").alias("card"))
+    cards = totals.unpivot(["platform", "week_start"], None, "card", "value").union(categories.agg(money.total("gmv")))
     return period_over_period(cards, {"value": "value"}, ["platform", "card"]).withColumns(
         {
             "wow_pct": money.growth_percent("value", "prior_week_value"),
@@ -92,7 +104,7 @@ def gmv_variance_bridge(performance: DataFrame) -> DataFrame:
     Among products with units in both months, ``volume_effect`` is what more units brought at the old
     average price, ``mix_effect`` the shift to dearer or cheaper products, and ``price_effect`` the change
     in each product's own price. Other products count as ``new_products`` if they have units now, and
-    else as ``lost_products``.
+    else as ``lost_products``. ``is_complete`` is false for the latest month, which may not be over.
     """
     month = dates.month_from_label("order_month")
     sold = require_present(performance, "order_month").select(
@@ -123,6 +135,7 @@ def gmv_variance_bridge(performance: DataFrame) -> DataFrame:
             money.total_or_zero("now - before", where="units_now <= 0").alias("lost_products"),
         )
         .withColumn("volume_effect", money.or_zero(money.pro_rata("base", "more_units", "base_units")))
+        .withColumn("is_complete", F.add_months("month", 1) < F.max("month").over(Window.partitionBy()))
     )
     return months.where("sold_in_both").select(
         "platform",
@@ -134,6 +147,7 @@ def gmv_variance_bridge(performance: DataFrame) -> DataFrame:
         "new_products",
         "lost_products",
         "gmv",
+        "is_complete",
     )
 
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators import cohorts, dashboards, marts
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.validation import control_figures, require_none
+from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import LayerTables
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ MARTS = {
 
 
 def build(star: LayerTables, tables: LayerTables) -> None:
-    """Store the marts, check them against the facts, and log the business reports."""
+    """Store the marts, check them against the facts, and store the business reports beside them."""
     lines = star.table("fact_orders")
     tables.write(
         {
@@ -56,10 +57,8 @@ def build(star: LayerTables, tables: LayerTables) -> None:
             "customer_cohort": cohorts.customer_cohort(lines),
         }
     )
-    validate(star, tables)
-    if log.isEnabledFor(logging.INFO):
-        for title, rows in reports(tables).items():
-            log.info("%s\n%s", title, rows.toPandas().to_string(index=False))
+    run_together(tables.spark, [lambda: validate(star, tables), lambda: tables.write(reports(tables))])
+    log.info("stored the reports %s", ", ".join(name for name in tables.schemas if name not in MARTS))
 
 
 def validate(star: LayerTables, tables: LayerTables) -> None:
@@ -102,9 +101,9 @@ def reports(tables: LayerTables) -> dict[str, DataFrame]:
     """What a person reads after a refresh. Each report is a top-k list or has a few rows per calendar month."""
     stored = {name: tables.table(name) for name in MARTS}
     return {
-        "monthly GMV": dashboards.monthly_gmv(stored["daily_sales_summary"]).orderBy("order_month", "platform"),
-        "top products": dashboards.top_products(stored["product_performance"]),
-        "channel margins": dashboards.channel_margin_summary(stored["channel_analysis"]).orderBy("platform"),
-        "early retention": cohorts.early_retention(stored["customer_cohort"]),
-        **{f"first rows of {name}": dashboards.ordered_preview(stored[name], MARTS[name].keys) for name in MARTS},
+        "report_monthly_gmv": dashboards.monthly_gmv(stored["daily_sales_summary"]),
+        "report_top_products": dashboards.top_products(stored["product_performance"]),
+        "report_channel_margins": dashboards.channel_margin_summary(stored["channel_analysis"]),
+        "report_early_retention": cohorts.early_retention(stored["customer_cohort"]),
+        **{f"preview_{name}": dashboards.ordered_preview(stored[name], MARTS[name].keys) for name in MARTS},
     }

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.channels import AMAZON, CHANNELS, SHOPIFY, TIKTOK, Channel
 from tallyhouse.operators import adjustments, cleaning, cohorts, marts, settlement, star
-from tallyhouse.operators.filters import reporting_slice
+from tallyhouse.operators.filters import STORED_MONTH, as_stored, reporting_slice
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import bronze
-from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, TIKTOK_ADJUSTMENTS
+from tallyhouse.sources.feeds import AMAZON_SETTLEMENT, FEEDS, TIKTOK_ADJUSTMENTS
 from tallyhouse.sources.tables import scan_checked_table, scan_table
-from tallyhouse.sources.warehouse import BRONZE, LayerTables, Warehouse
+from tallyhouse.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
 
+CATALOG = "catalog:"
+
+_HIDDEN = (STORED_MONTH, star.SOURCE_SKU)
+
 
 def _published_or_derived(derive: Callable[[Lineage], DataFrame]) -> cached_property:
     """Like ``cached_property``, but a published table of the same name is read instead of being derived again."""
@@ -26,7 +32,7 @@ def _published_or_derived(derive: Callable[[Lineage], DataFrame]) -> cached_prop
 
     @wraps(derive)
     def table(lineage: Lineage) -> DataFrame:
-        return lineage.published[name].table(name) if name in lineage.published else derive(lineage)
+        return lineage.stored(name).drop(*_HIDDEN) if lineage.is_published(name) else derive(lineage)
 
     return cached_property(table)
 
@@ -35,20 +41,22 @@ class Lineage:
     """Every table that derives from one set of raw tables.
 
     ``raw`` maps a raw table's name to its rows, and is asked only for the tables that a result needs.
-    ``published`` says which layer of a warehouse already holds a derived table. Nothing is computed or
+    ``published`` has a reader for each derived table that is already stored. Nothing is computed or
     cached here, so Spark optimizes each report end to end.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame], published: Mapping[str, LayerTables] | None = None):
+    def __init__(self, raw: Callable[[str], DataFrame], published: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.raw = cache(raw)
-        self.published = published or {}
+        self._published = published or {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, check_schemas: bool = False) -> Lineage:
-        """Start from a folder of landed Parquet tables, or from the location of a warehouse.
+        """Start from a folder of landed Parquet tables, the location of a warehouse, or ``catalog:<namespace>,...``.
 
         ``check_schemas`` spends a small job per landed table on making sure that it has its declared columns.
         """
+        if folder.startswith(CATALOG):
+            return cls.from_catalog(spark, folder.removeprefix(CATALOG).split(","))
         warehouse = Warehouse(spark, folder)
         if warehouse.exists():
             return cls.from_warehouse(warehouse)
@@ -59,7 +67,44 @@ class Lineage:
         """Start from what the refresh job has published, so that a report does not clean the feeds again."""
         if layer := warehouse.first_stale_layer():
             log.warning("%s is not up to date from its %s layer on; its tables may disagree", warehouse.location, layer)
-        return cls(lambda feed: bronze.raw_table(warehouse.published(BRONZE), feed), warehouse.published_tables())
+        published = {name: partial(layer.stored, name) for name, layer in warehouse.published_tables().items()}
+        return cls(lambda feed: bronze.raw_table(warehouse.published(BRONZE), feed), published)
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespaces: Sequence[str]) -> Lineage:
+        """Start from tables of the session's catalog, each from the first namespace that has it.
+
+        A feed's table is called ``<feed>_raw``, and may name its columns as the export does.
+        """
+        readers = {}
+        for namespace in reversed(namespaces):
+            listed = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [namespace]).collect()
+            names = [table.tableName for table in listed if not table.isTemporary]
+            readers |= {name: partial(spark.table, f"{namespace}.{name}") for name in names}
+
+        def raw(name: str) -> DataFrame:
+            table = FEEDS[name].raw_table if name in FEEDS else name
+            if table not in readers:
+                raise LookupError(f"no table {table} in {', '.join(namespaces)}")
+            if name not in FEEDS:
+                return readers[table]()
+            return FEEDS[name].with_column_names(readers[table]()).select(*FEEDS[name].columns, "loaded_at")
+
+        return cls(raw, readers)
+
+    def sliced(
+        self, start: date | None = None, end: date | None = None, platforms: Sequence[str] | None = None
+    ) -> Lineage:
+        """The same facts and marts for ``platforms`` from ``start`` up to ``end``. The filter follows cleaning."""
+        return self if (start, end, platforms) == (None, None, None) else _Slice(self, start, end, platforms)
+
+    def is_published(self, name: str) -> bool:
+        """Whether a table is read from storage rather than derived."""
+        return name in self._published
+
+    def stored(self, name: str) -> DataFrame:
+        """A published table, with any columns that it hides."""
+        return as_stored(self._published[name]())
 
     @property
     def raw_orders(self) -> dict[Channel, DataFrame]:
@@ -109,7 +154,7 @@ class Lineage:
     @cached_property
     def shopify_lines(self) -> DataFrame:
         """The Shopify part of the order fact, which is the only part that names customers."""
-        if "fact_orders" in self.published:
+        if self.is_published("fact_orders"):
             return reporting_slice(self.fact_orders, platforms=[SHOPIFY.platform])
         return star.shopify_order_lines(self.clean_shopify)
 
@@ -150,3 +195,45 @@ class Lineage:
     def customer_cohort(self) -> DataFrame:
         """One row per cohort and month since the first order."""
         return cohorts.customer_cohort(self.shopify_lines)
+
+
+class _Slice(Lineage):
+    """A period and some platforms of another lineage. Its marts are derived from its facts, never read."""
+
+    def __init__(self, whole: Lineage, start: date | None, end: date | None, platforms: Sequence[str] | None):
+        super().__init__(whole.raw)
+        if unknown := set(platforms or ()) - {channel.platform for channel in CHANNELS}:
+            raise ValueError(f"unknown platforms: {', '.join(sorted(unknown))}")
+        self._whole, self._within = whole, partial(reporting_slice, start=start, end=end, platforms=platforms)
+
+    def is_published(self, name: str) -> bool:
+        return name.startswith(("dim_", "fact_")) and self._whole.is_published(name)
+
+    def stored(self, name: str) -> DataFrame:
+        return self._whole.stored(name)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self._fact("fact_orders")
+
+    @cached_property
+    def fact_financials(self) -> DataFrame:
+        return self._fact("fact_financials")
+
+    @cached_property
+    def shopify_lines(self) -> DataFrame:
+        return reporting_slice(self.fact_orders, platforms=[SHOPIFY.platform])
+
+    @cached_property
+    def clean_tiktok(self) -> DataFrame:
+        return self._of_tiktok(self._whole.clean_tiktok)
+
+    @cached_property
+    def adjusted_tiktok_orders(self) -> DataFrame:
+        return self._of_tiktok(self._whole.adjusted_tiktok_orders)
+
+    def _fact(self, name: str) -> DataFrame:
+        return self._within(self.stored(name) if self.is_published(name) else getattr(self._whole, name)).drop(*_HIDDEN)
+
+    def _of_tiktok(self, rows: DataFrame) -> DataFrame:
+        return self._within(rows.withColumn("platform", F.lit(TIKTOK.platform))).drop("platform")

@@ -7,6 +7,7 @@ first failure stops the run, and that layer and all later ones keep their last g
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,16 @@ class LayerFailed(Exception):
 
 
 def refresh(
-    warehouse: Warehouse, source: str | None = None, products: DataFrame | None = None, from_layer: str = BRONZE
+    warehouse: Warehouse,
+    source: str | None = None,
+    products: DataFrame | None = None,
+    from_layer: str = BRONZE,
+    rates: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild ``from_layer`` and all later layers, and return the rows and control total of all thirteen tables.
 
     Only bronze needs ``source``, the drop folder, and only silver needs ``products``, the product master.
+    Exchange ``rates`` are stored beside the raw tables, and stay there until a refresh brings others.
     """
     if from_layer not in LAYERS:
         raise ValueError(f"unknown layer {from_layer!r}; choose from {', '.join(LAYERS)}")
@@ -45,7 +51,7 @@ def refresh(
         return products if name == "product_master" else bronze.raw_table(warehouse.published(BRONZE), name)
 
     builders = {
-        BRONZE: lambda tables: bronze.build(DropFolder(warehouse.spark, source), tables),
+        BRONZE: partial(_land, warehouse, source, rates),
         SILVER: lambda tables: silver.build(Lineage(landed), tables),
         GOLD: lambda tables: gold.build(warehouse.published(SILVER), tables),
     }
@@ -53,18 +59,35 @@ def refresh(
     return warehouse_summary(warehouse)
 
 
-def resume(warehouse: Warehouse, source: str | None = None, products: DataFrame | None = None) -> DataFrame:
+def resume(
+    warehouse: Warehouse, source: str | None = None, products: DataFrame | None = None, rates: DataFrame | None = None
+) -> DataFrame:
     """Finish a refresh that failed or was killed, from the first layer that the run log shows to be stale."""
     layer = warehouse.first_stale_layer()
-    return refresh(warehouse, source, products, layer) if layer else warehouse_summary(warehouse)
+    return refresh(warehouse, source, products, layer, rates) if layer else warehouse_summary(warehouse)
 
 
 def land_exports(warehouse: Warehouse, source: str) -> DataFrame:
     """Rebuild the bronze layer alone from a drop folder, and return its summary."""
-    _run(warehouse, {BRONZE: lambda tables: bronze.build(DropFolder(warehouse.spark, source), tables)})
+    _run(warehouse, {BRONZE: partial(_land, warehouse, source, None)})
     return bronze.summary(warehouse.published(BRONZE))
 
 
+def land_tables(warehouse: Warehouse, lineage: Lineage) -> None:
+    """Rebuild the bronze layer alone from landed tables and their exchange rates."""
+
+    def copy(tables: LayerTables) -> None:
+        bronze.copy_landed(lineage.raw, tables)
+        tables.write({bronze.RATES: lineage.raw(bronze.RATES)})
+
+    _run(warehouse, {BRONZE: copy})
+
+
+def publish_star_and_marts(warehouse: Warehouse, build_star: Callable[[LayerTables], None]) -> None:
+    """Rebuild the silver layer in a way of the caller's own, and then the marts."""
+    _run(warehouse, {SILVER: build_star, GOLD: lambda tables: gold.build(warehouse.published(SILVER), tables)})
+
+
 def publish_star(warehouse: Warehouse, lineage: Lineage) -> DataFrame:
     """Rebuild the silver layer alone from any raw tables, and return its report per platform."""
     _run(warehouse, {SILVER: lambda tables: silver.build(lineage, tables)})
@@ -87,6 +110,12 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _land(warehouse: Warehouse, source: str, rates: DataFrame | None, tables: LayerTables) -> None:
+    bronze.build(DropFolder(warehouse.spark, source), tables)
+    if rates is not None or bronze.RATES in warehouse.published_tables():
+        tables.write({bronze.RATES: warehouse.table(bronze.RATES) if rates is None else rates})
+
+
 def _run(warehouse: Warehouse, builders: Mapping[str, Callable[[LayerTables], None]]) -> None:
     run, pending = warehouse.last_run() + 1, list(builders)
     while pending:

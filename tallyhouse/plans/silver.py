@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import AMAZON, SHOPIFY, TIKTOK
+from tallyhouse.functions import dates
 from tallyhouse.operators.catalogue import shared_skus
 from tallyhouse.operators.cleaning import FIXED_RATES, drop_voided
+from tallyhouse.operators.filters import STORED_MONTH
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.quality import channel_figures, side_by_side, star_summary, table_row_counts
+from tallyhouse.operators.star import SOURCE_SKU, lines_with_sku
 from tallyhouse.plans.lineage import Lineage
-from tallyhouse.plans.validation import ValidationError, control_figures, examples, require_none
+from tallyhouse.plans.validation import ValidationError, control_figures, require_none
 from tallyhouse.sources.warehouse import LayerTables
 
 log = logging.getLogger(__name__)
@@ -24,34 +28,60 @@ CONTROL_COLUMNS = {
     "fact_orders": "gross_sales",
     "fact_financials": "net_revenue",
 }
+DIMENSIONS, FACTS = ("dim_products", "dim_customers"), ("fact_orders", "fact_financials")
 
 
 def build(lineage: Lineage, tables: LayerTables) -> None:
-    """Store the dimensions and then the facts, and check the order fact against the raw tables."""
+    """Store the dimensions, then the facts, then the reports on them, and check the order fact against the raw rows."""
+    store_dimensions(lineage, tables)
+    store_facts(tables, facts_to_store(lineage))
+    counts = table_row_counts({name: tables.table(name) for name in CONTROL_COLUMNS})
+    tables.write({"report_cleaning": line_accounts(lineage, tables.table("fact_orders")), "report_row_counts": counts})
+    validate(tables)
+
+
+def store_dimensions(lineage: Lineage, tables: LayerTables) -> None:
+    """Store both dimensions, and the list of SKUs that several products claim."""
     check_products(lineage.dim_products)
-    tables.write({"dim_products": lineage.dim_products, "dim_customers": lineage.dim_customers})
-    # The writer sorts by platform anyway. Sorting by date too lets a report on a period skip most of each file.
-    facts = {"fact_orders": lineage.fact_orders, "fact_financials": lineage.fact_financials}
-    in_order = {name: fact.sortWithinPartitions("platform", "order_date_utc") for name, fact in facts.items()}
-    tables.write(in_order, partition_by=["platform"])
-    validate(lineage, tables)
+    dimensions = {name: getattr(lineage, name) for name in DIMENSIONS}
+    tables.write(dimensions | {"report_shared_skus": shared_skus(lineage.dim_products)})
+
+
+def facts_to_store(lineage: Lineage) -> dict[str, DataFrame]:
+    """Both facts. Order lines keep the SKU they were sold under, so that an unmapped one can be repaired later."""
+    lines = stack(lines_with_sku(channel, rows) for channel, rows in lineage.clean_orders.items())
+    return {"fact_orders": lines, "fact_financials": lineage.fact_financials}
+
+
+def store_facts(tables: LayerTables, facts: Mapping[str, DataFrame]) -> None:
+    """Store facts by platform and month. Rebalancing gives a small month one file and a large one many tasks."""
+    month, folders = dates.period_label("month", dates.utc_day()), ["platform", STORED_MONTH]
+    divided = {name: fact.withColumn(STORED_MONTH, month).hint("rebalance", *folders) for name, fact in facts.items()}
+    tables.write(divided, folders, hidden=[STORED_MONTH, SOURCE_SKU])
+
+
+def revise(current: LayerTables, tables: LayerTables, changed: Mapping[str, DataFrame]) -> None:
+    """Store the ``changed`` tables, and carry the layer's other tables over as they are."""
+    revised = {name: current.stored(name) if name in FACTS else current.table(name) for name in current.schemas}
+    revised |= changed
+    store_facts(tables, {name: revised.pop(name) for name in FACTS})
+    tables.write(revised)
 
 
 def check_products(products: DataFrame) -> None:
-    """Fail on a missing or repeated product id, which would multiply mart rows. Warn of SKUs listed twice."""
+    """Fail on a missing or repeated product id, which would multiply mart rows. Warn of every SKU listed twice."""
     ids = products.groupBy("product_id").count()
     require_none(ids.where("product_id IS NULL OR count > 1"), "product master: ids must be present and unique")
-    if shared := examples(shared_skus(products)):
-        log.warning("some SKUs are listed under several products, among them %s", shared)
+    for shared in shared_skus(products).toLocalIterator():
+        log.warning("%s SKU %r is listed under several products (%d); its sales go to %s", *shared)
 
 
-def validate(lineage: Lineage, tables: LayerTables) -> None:
-    """Log what cleaning did to each channel, and fail if the fact has not the number of lines it should."""
-    accounts = examples(line_accounts(lineage, tables.table("fact_orders")))
+def validate(tables: LayerTables) -> None:
+    """Log the stored reports, and fail if the fact has not the number of lines it should."""
+    accounts = [row.asDict() for row in tables.table("report_cleaning").collect()]
     for account in accounts:
         log.info("cleaned %s", account)
-    if log.isEnabledFor(logging.INFO):
-        log.info("stored %s", examples(table_row_counts({name: tables.table(name) for name in CONTROL_COLUMNS})))
+    log.info("stored %s", dict(tables.table("report_row_counts").collect()))
     if wrong := [account for account in accounts if account["stored_lines"] != account["expected_lines"]]:
         raise ValidationError(f"fact_orders does not account for the raw rows: {wrong}")
 

@@ -1,9 +1,12 @@
 """Payouts, fees, margins and exchange rates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import exchange, fees, settlement, star
 from tallyhouse.plans.lineage import Lineage
+from tallyhouse.queries.settings import Platforms
 
 
 def tiktok_order_adjustments(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +25,14 @@ def shopify_processing_fees(spark: SparkSession, folder: str) -> DataFrame:
     return fees.estimate_processing_fees(star.order_headers(Lineage.from_folder(spark, folder).shopify_lines))
 
 
+def channel_profitability(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
+    """The platforms' margins on equal terms: after discounts, all fees, refunds and corrections."""
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return fees.channel_profitability(tables.fact_orders, tables.fact_financials, tables.adjusted_tiktok_orders)
+
+
 def order_net_margin(spark: SparkSession, folder: str) -> DataFrame:
     """The net margin of every order."""
     tables = Lineage.from_folder(spark, folder)

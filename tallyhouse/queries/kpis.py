@@ -1,72 +1,108 @@
-"""The business KPIs and sales trends."""
+"""The business KPIs and sales trends.
+
+``start``, ``end`` (excluded) and ``platforms`` narrow the cleaned rows before any ranking, share or comparison.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.channels import ALL_PLATFORMS, CHANNELS
 from tallyhouse.operators import kpis, trends
 from tallyhouse.operators.adjustments import refunded_orders
+from tallyhouse.plans import dashboard
 from tallyhouse.plans.lineage import Lineage
-from tallyhouse.queries.settings import BUSINESS_YEARS
+from tallyhouse.queries.settings import BUSINESS_END, BUSINESS_YEARS, REPORTING_START, Platforms
+from tallyhouse.session import scratch_folder
 
 
-def gmv_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def gmv_rollup(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """GMV by day, by month and overall, per platform and for all together."""
-    return kpis.gmv(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.gmv(tables.fact_orders)
 
 
-def net_revenue_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
+def net_revenue_after_refunds(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """GMV less fees, commissions and refunds, by day and by month."""
-    tables = Lineage.from_folder(spark, folder)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
     return kpis.net_revenue(tables.fact_orders, tables.fact_financials, tables.adjusted_tiktok_orders)
 
 
-def revenue_growth_mom(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_growth_mom(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Month-over-month growth of GMV."""
-    return kpis.revenue_growth_mom(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.revenue_growth_mom(tables.fact_orders)
 
 
-def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+def average_order_value(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Order totals over distinct orders, per month."""
-    return kpis.average_order_value(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.average_order_value(tables.fact_orders)
 
 
-def top_skus(spark: SparkSession, folder: str) -> DataFrame:
+def top_skus(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The five best-selling products of every month and quarter."""
-    tables = Lineage.from_folder(spark, folder)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
     return kpis.top_skus(tables.fact_orders, tables.dim_products)
 
 
-def order_refund_rate(spark: SparkSession, folder: str) -> DataFrame:
+def order_refund_rate(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The share of orders refunded per month, platform and product, TikTok's adjustments included."""
-    tables = Lineage.from_folder(spark, folder)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
     return kpis.refund_rate(tables.fact_orders, refunded_orders(tables.raw("tiktok_adjustments")))
 
 
-def platform_fee_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def platform_fee_ratio(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """All fees as a percentage of GMV, per month and platform."""
-    tables = Lineage.from_folder(spark, folder)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
     return kpis.platform_fee_ratio(tables.fact_orders, tables.fact_financials)
 
 
-def channel_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+def channel_revenue_mix(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Each platform's share of every month's GMV."""
-    return kpis.channel_revenue_mix(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.channel_revenue_mix(tables.fact_orders)
 
 
-def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_rate(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The share of Shopify customers who order more than once within a quarter."""
-    return kpis.repeat_purchase_rate(Lineage.from_folder(spark, folder).shopify_lines)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.repeat_purchase_rate(tables.shopify_lines)
 
 
-def creator_roi(spark: SparkSession, folder: str) -> DataFrame:
+def creator_roi(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """GMV per dollar of commission, per TikTok creator and month."""
-    return kpis.creator_roi(Lineage.from_folder(spark, folder).clean_tiktok)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return kpis.creator_roi(tables.clean_tiktok)
 
 
-def weekly_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_period_comparison(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Each week's GMV and orders beside the week before and the same week a year before."""
-    return trends.weekly_period_comparison(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return trends.weekly_period_comparison(tables.fact_orders)
 
 
 def daily_gmv_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,17 +115,36 @@ def category_seasonality(spark: SparkSession, folder: str, years: Sequence[int]
     return trends.category_seasonality(Lineage.from_folder(spark, folder).product_performance, years)
 
 
-def state_sales(spark: SparkSession, folder: str) -> DataFrame:
+def state_sales(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Orders, sales, shipping and collected tax per state, platform and quarter."""
-    return trends.state_sales(Lineage.from_folder(spark, folder).fact_orders)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return trends.state_sales(tables.fact_orders)
 
 
-def weekly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """GMV, orders, order value and net revenue per week, beside the prior week and last year."""
-    tables = Lineage.from_folder(spark, folder)
-    return trends.weekly_scorecard(tables.fact_orders, tables.fact_financials)
+def weekly_scorecard(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
+    """Sales, refund rate, fee ratio, margin and category revenue per week, beside the prior week and last year."""
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    refunded = refunded_orders(tables.raw("tiktok_adjustments"))
+    return trends.weekly_scorecard(tables.fact_orders, tables.fact_financials, refunded, tables.dim_products)
 
 
 def gmv_variance_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's change in GMV, split into volume, mix, price, new products and lost products."""
     return trends.gmv_variance_bridge(Lineage.from_folder(spark, folder).product_performance)
+
+
+def dashboard_report(
+    spark: SparkSession,
+    folder: str,
+    start: date = REPORTING_START,
+    end: date = BUSINESS_END,
+    selections: Sequence[str] = (*(channel.platform for channel in CHANNELS), ALL_PLATFORMS),
+    target: str | None = None,
+) -> DataFrame:
+    """Store the executive cards, the ten KPIs and category revenue for a period and each selection of platforms."""
+    path = f"{target or scratch_folder(spark, 'dashboard')}/dashboard_report"
+    return dashboard.publish(Lineage.from_folder(spark, folder), path, start, end, selections)

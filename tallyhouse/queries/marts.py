@@ -1,4 +1,4 @@
-"""The marts and the dashboard figures drawn from them."""
+"""The marts and the dashboard figures drawn from them, for all sales or for a period and some platforms."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,24 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.channels import SHOPIFY, TIKTOK
 from tallyhouse.operators import dashboards, marts
-from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.plans.lineage import Lineage
-from tallyhouse.queries.settings import BUSINESS_END, REPORTING_START
+from tallyhouse.queries.settings import BUSINESS_END, REPORTING_START, Platforms
 
 
-def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales_summary(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Lines, orders, GMV, discounts, revenue and units per day and platform."""
-    return Lineage.from_folder(spark, folder).daily_sales_summary
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return tables.daily_sales_summary
 
 
-def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+def product_performance(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Lines, units, GMV and refunds per product, platform and month."""
-    return Lineage.from_folder(spark, folder).product_performance
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return tables.product_performance
 
 
-def channel_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def channel_analysis(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Revenue, fees, fee ratio and net margin per platform and month."""
-    return Lineage.from_folder(spark, folder).channel_analysis
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return tables.channel_analysis
 
 
 def refund_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,35 +40,52 @@ def refund_counts(spark: SparkSession, folder: str) -> DataFrame:
     return marts.refund_counts(Lineage.from_folder(spark, folder).fact_orders)
 
 
-def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+def executive_summary(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The headline cards: GMV, orders, average order value and net revenue."""
-    tables = Lineage.from_folder(spark, folder)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
     return dashboards.executive_summary(tables.fact_orders, tables.fact_financials)
 
 
-def monthly_gmv(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_gmv(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """GMV per month and platform."""
-    return dashboards.monthly_gmv(daily_sales_summary(spark, folder))
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.monthly_gmv(tables.daily_sales_summary)
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_products(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The five product names with the highest GMV."""
-    return dashboards.top_products(product_performance(spark, folder))
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.top_products(tables.product_performance)
 
 
-def top_product_months(spark: SparkSession, folder: str) -> DataFrame:
+def top_product_months(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """The fifteen best combinations of product, platform and month."""
-    return dashboards.top_product_months(product_performance(spark, folder))
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.top_product_months(tables.product_performance)
 
 
-def channel_margin_summary(spark: SparkSession, folder: str) -> DataFrame:
+def channel_margin_summary(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """Each platform's revenue and its average monthly fee ratio and margin."""
-    return dashboards.channel_margin_summary(channel_analysis(spark, folder))
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.channel_margin_summary(tables.channel_analysis)
 
 
-def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def category_revenue(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None, platforms: Platforms = None
+) -> DataFrame:
     """GMV, units and share per product category."""
-    return dashboards.category_revenue(product_performance(spark, folder))
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.category_revenue(tables.product_performance)
 
 
 def product_ranking_slice(
@@ -71,5 +96,5 @@ def product_ranking_slice(
     platforms: Sequence[str] = (SHOPIFY.platform, TIKTOK.platform),
 ) -> DataFrame:
     """All products ranked by GMV within a period and a set of platforms."""
-    tables = Lineage.from_folder(spark, folder)
-    return dashboards.product_ranking(reporting_slice(tables.fact_orders, start, end, platforms), tables.dim_products)
+    tables = Lineage.from_folder(spark, folder).sliced(start, end, platforms)
+    return dashboards.product_ranking(tables.fact_orders, tables.dim_products)

@@ -1,7 +1,11 @@
 """The dates and choices that the ready-made queries use unless they are given others."""
 
+from collections.abc import Sequence
 from datetime import date
 
+# A report's choice of platforms, where None means all.
+Platforms = Sequence[str] | None
+
 BUSINESS_START = date(2024, 1, 1)
 BUSINESS_END = date(2026, 1, 1)
 BUSINESS_YEARS = tuple(range(BUSINESS_START.year, BUSINESS_END.year))
@@ -14,3 +18,6 @@ LOAD_CUTOFFS = (MID_YEAR_LOAD, YEAR_END_LOAD)
 
 HOLIDAY_QUARTER_START = date(2025, 10, 1)
 PEAK_WEEKS_START = date(2025, 11, 3)
+
+# The declared rules that keep an order out of the marts when it breaks them.
+BLOCKING_RULES = ("out_of_period", "bad_quantity", "total_mismatch", "unconverted_currency")

@@ -18,5 +18,5 @@ SELECT strftime(first_day, '%Y-%m') AS order_month,
 FROM active
 FULL JOIN carried USING (customer_email, first_day)
 JOIN first_purchase USING (customer_email)
-WHERE first_day <= (SELECT max(first_day) FROM active)
+WHERE active.spent IS NOT NULL OR first_day < (SELECT max(first_day) FROM active)
 GROUP BY ALL

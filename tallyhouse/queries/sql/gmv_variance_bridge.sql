@@ -22,7 +22,8 @@ SELECT platform, strftime(first_day, '%Y-%m') AS order_month,
     coalesce(sum(gmv_now - at_old_price) FILTER (continuing), 0)::DECIMAL(18, 2) AS price_effect,
     coalesce(sum(gmv_now - gmv_before) FILTER (units_now > 0 AND NOT continuing), 0)::DECIMAL(18, 2) AS new_products,
     coalesce(sum(gmv_now - gmv_before) FILTER (units_now <= 0), 0)::DECIMAL(18, 2) AS lost_products,
-    sum(gmv_now)::DECIMAL(18, 2) AS gmv
+    sum(gmv_now)::DECIMAL(18, 2) AS gmv,
+    first_day < (SELECT max(first_day) FROM sold) AS is_complete
 FROM products
 SEMI JOIN sold USING (platform, first_day)
 SEMI JOIN carried USING (platform, first_day)

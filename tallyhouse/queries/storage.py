@@ -1,20 +1,29 @@
 """Jobs that store tables. Without a ``target`` they work in the session's shared scratch folder.
 
-An incremental store skips the loads that its target has already applied. Give it newer rows with ``apply``.
+On a target that it has filled before, an incremental store takes in the rows that were loaded since.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.addresses import AddressHistory
-from tallyhouse.incremental.loads import split_loads
+from tallyhouse.incremental.loads import microsecond_of
 from tallyhouse.incremental.orders import LatestAmazonOrders
 from tallyhouse.incremental.sales import DailySales
-from tallyhouse.plans import refresh
+from tallyhouse.operators.expectations import standard_rules
+from tallyhouse.plans import corrections, quarantine, refresh, silver
 from tallyhouse.plans.lineage import Lineage
-from tallyhouse.queries.settings import LOAD_CUTOFFS, MID_YEAR_LOAD, YEAR_END_LOAD
+from tallyhouse.queries.settings import (
+    BLOCKING_RULES,
+    BUSINESS_END,
+    BUSINESS_START,
+    LOAD_CUTOFFS,
+    MID_YEAR_LOAD,
+    YEAR_END_LOAD,
+)
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -32,15 +41,41 @@ def gold_build(spark: SparkSession, folder: str, target: str | None = None) -> D
     return refresh.publish_marts(Warehouse(spark, target))
 
 
+def order_quarantine(
+    spark: SparkSession, folder: str, target: str | None = None, blocking: Sequence[str] = BLOCKING_RULES
+) -> DataFrame:
+    """Publish facts and marts without the orders that break a blocking rule, and keep those apart with the reasons."""
+    declared = {rule.name: rule for rule in standard_rules(BUSINESS_START, BUSINESS_END)}
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    return quarantine.publish(warehouse, Lineage.from_folder(spark, folder), [declared[name] for name in blocking])
+
+
+def fx_restatement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish a warehouse, restate it at historical exchange rates, and show how TikTok's months change."""
+    tables = Lineage.from_folder(spark, folder)
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    refresh.land_tables(warehouse, tables)
+    refresh.publish_star_and_marts(warehouse, partial(silver.build, tables))
+    return corrections.restate_exchange_rates(warehouse)
+
+
+def product_mapping_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish a warehouse, repair its unmapped lines by SKU and title, and show the sales that products regain."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    refresh.publish_star_and_marts(warehouse, partial(silver.build, Lineage.from_folder(spark, folder)))
+    return corrections.backfill_products(warehouse)
+
+
 def daily_sales_restatement(
     spark: SparkSession, folder: str, target: str | None = None, cutoff: date = YEAR_END_LOAD
 ) -> DataFrame:
     """Store the daily mart as it stood at ``cutoff``, apply all later loads, and show what they changed."""
     tables = Lineage.from_folder(spark, folder)
     mart = DailySales(spark, target or scratch_folder(spark, "daily-sales"), tables.dim_products)
-    earlier, later = split_loads({feed: tables.raw(feed) for feed in mart.feeds}, [cutoff])
-    mart.apply(earlier)
-    return mart.restate(later)
+    loads = mart.new_loads(tables.raw, [cutoff])
+    for end in [end for end in loads if end <= microsecond_of(cutoff)]:
+        mart.apply(loads.pop(end))
+    return mart.restate(*loads.values())
 
 
 def amazon_order_upsert(

@@ -10,7 +10,8 @@ from xml.sax.saxutils import escape
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.sources.dropfolder import WORKBOOK_FOLDER
-from tallyhouse.sources.feeds import SHEET_FEEDS, TEXT_FEEDS
+from tallyhouse.sources.feeds import FEEDS, SHEET_FEEDS, TEXT_FEEDS
+from tests.awkward import awkward_rows
 from tests.support import utc
 
 LOADED_AT = utc(2025, 1, 6)
@@ -80,6 +81,16 @@ def sheet_rows(feed, rows):
     return [[field.header for field in feed.fields], *([cell(row, field) for field in feed.fields] for row in rows)]
 
 
+def as_exported(seed):
+    """Rows as a file can hold them: one load time, and no difference between empty and null."""
+    tables = awkward_rows(seed)
+
+    def exported(row):
+        return {name: value for name, value in row.items() if value != ""} | {"loaded_at": LOADED_AT}
+
+    return {feed: [exported(row) for row in tables[feed]] for feed in FEEDS}
+
+
 def export_tables(drop_folder, tables, file_id=1):
     """Deliver rows of the five feeds as three text files and one workbook."""
     for feed in TEXT_FEEDS:

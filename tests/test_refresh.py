@@ -1,6 +1,8 @@
 """The refresh job, from export files to the thirteen published tables."""
 
 import logging
+import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,22 +12,22 @@ from tallyhouse.cli import available_queries
 from tallyhouse.operators import marts, star
 from tallyhouse.plans import bronze, gold, refresh, silver
 from tallyhouse.plans.validation import ValidationError
-from tallyhouse.sources.dropfolder import WORKBOOK_FOLDER
+from tallyhouse.sources.dropfolder import WORKBOOK_FOLDER, DropFolder
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import PRODUCTS, awkward_rows
-from tests.exports import LOADED_AT, deliver, export_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, tuples, write_tables
-
-
-def as_exported(seed):
-    """Rows as a file can hold them: one load time, and no difference between empty and null."""
-    tables = awkward_rows(seed)
-
-    def exported(row):
-        return {name: value for name, value in row.items() if value != ""} | {"loaded_at": LOADED_AT}
-
-    return {feed: [exported(row) for row in tables[feed]] for feed in FEEDS}
+from tests.exports import RawCell, as_exported, deliver, export_tables, workbook
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    run_sql,
+    settings,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -48,7 +50,7 @@ def test_files_become_thirteen_tables_and_reruns_change_nothing(spark, warehouse
     with caplog.at_level(logging.INFO, "tallyhouse"):
         summary = tuples(refresh.refresh(warehouse, source, products))
     assert len(summary) == 13
-    assert all(word in caplog.text for word in ("unreadable", "several products", "removed_rows", "top products"))
+    assert all(word in caplog.text for word in ("unreadable", "several products", "removed_rows", "top_products"))
 
     exported = as_exported(1)
     landed = write_tables(tmp_path, **exported, product_master=PRODUCTS)
@@ -65,19 +67,70 @@ def test_files_become_thirteen_tables_and_reruns_change_nothing(spark, warehouse
 
 
 def test_queries_on_a_warehouse_read_the_latest_layer_that_serves(spark, warehouse, source, products, tmp_path):
-    refresh.refresh(warehouse, source, products)
-    landed = write_tables(tmp_path, **as_exported(1), product_master=PRODUCTS)
+    rates = awkward_rows(1)["fx_rates"]
+    refresh.refresh(warehouse, source, products, rates=frame(spark, "fx_rates", rates))
+    refresh.land_exports(warehouse, source)
+    landed = write_tables(tmp_path, **as_exported(1), product_master=PRODUCTS, fx_rates=rates)
     for name, layer in (
         ("top_products", "gold"),
         ("platform_fee_ratio", "silver"),
         ("repeat_purchase_rate", "silver"),
         ("settlement_payouts", "bronze"),
+        ("historical_fx_conversion", "bronze"),
     ):
         result = available_queries()[name](spark, warehouse.location)
         assert all(f"/warehouse/{layer}/" in file for file in result.inputFiles())
         assert_matches_sql(result, landed, name)
-    with pytest.raises(LookupError, match="fx_rates"):
-        available_queries()["historical_fx_conversion"](spark, warehouse.location)
+
+    top_skus, period = available_queries()["top_skus"], (date(2025, 1, 15), date(2025, 7, 1), ["Amazon"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
+        plan = physical_plan(top_skus(spark, warehouse.location, *period))
+    assert re.search(r"PartitionFilters: .*stored_month#\d+ >= 2025-01.*stored_month#\d+ <= 2025-06.*= Amazon", plan)
+    assert "PushedFilters: [IsNotNull(order_date_utc)" in plan
+    assert_same_rows(top_skus(spark, warehouse.location, *period), top_skus(spark, landed, *period))
+
+
+def test_reports_are_stored_beside_each_layer_at_any_log_level(spark, warehouse, awkward_tables):
+    available_queries()["gold_build"](spark, awkward_tables, warehouse.location)
+    for report in ("monthly_gmv", "top_products", "early_retention"):
+        assert_matches_sql(warehouse.table(f"report_{report}"), awkward_tables, report)
+    assert_matches_sql(warehouse.table("report_channel_margins"), awkward_tables, "channel_margin_summary")
+    for name, mart in gold.MARTS.items():
+        first_rows = run_sql(awkward_tables, f"SELECT * FROM {name} ORDER BY {', '.join(mart.keys)} LIMIT 10")
+        assert tuples(warehouse.table(f"preview_{name}").orderBy("position").drop("position")) == tuples(first_rows)
+    counts = " UNION ".join(f"SELECT '{name}', count(*) FROM {name}" for name in silver.CONTROL_COLUMNS)
+    assert_same_rows(warehouse.table("report_row_counts"), run_sql(awkward_tables, counts))
+    assert_same_rows(
+        warehouse.table("report_cleaning").select("platform", "stored_lines", "unmapped_lines"),
+        run_sql(awkward_tables, "SELECT platform, order_count, unmapped_lines FROM platform_order_summary"),
+    )
+
+
+def test_bronze_agrees_with_the_readers_on_damaged_files_and_lists_them(spark, warehouse, tmp_path):
+    # The damage is made up for the test.
+    sheets = {"Orders": [["Order ID"], ["T1"]], "Adjustments": [["Adjustment ID"], ["J1"], [RawCell("><v>unclosed")]]}
+    deliver(tmp_path, WORKBOOK_FOLDER, 1, workbook(sheets))
+    deliver(tmp_path, WORKBOOK_FOLDER, 2, b"")
+    deliver(tmp_path, "amazon_settlement", 3, 'sku\tamount\n\npan 12"\t1\r\n"two\n\nlines"\t2\ntea\t3')
+    refresh.land_exports(warehouse, str(tmp_path))
+    for feed in FEEDS.values():
+        assert_same_rows(warehouse.table(feed.raw_table), DropFolder(spark, str(tmp_path)).read(feed))
+    assert_same_rows(
+        warehouse.table(bronze.INVENTORY).select("feed", "file_id", "status", "record_count", "file_lines"),
+        [
+            ("tiktok_orders", 1, "ok", 1, 1),
+            ("tiktok_adjustments", 1, "unreadable", 0, 0),
+            ("tiktok_orders", 2, "unreadable", 0, 0),
+            ("tiktok_adjustments", 2, "unreadable", 0, 0),
+            ("amazon_settlement", 3, "unclosed_quote", 3, 4),
+        ],
+    )
+
+
+def test_every_shared_sku_is_reported(spark, caplog):
+    products = [{"product_id": f"P{number}", "amazon_sku": f"twin-{number // 2}"} for number in range(22)]
+    silver.check_products(frame(spark, "product_master", products))
+    assert all(f"'twin-{number}'" in caplog.text for number in range(11))
 
 
 def test_a_failure_in_mid_write_keeps_the_last_good_tables(spark, warehouse, source, products, tmp_path, monkeypatch):
@@ -111,7 +164,7 @@ def test_a_failure_in_mid_write_keeps_the_last_good_tables(spark, warehouse, sou
 
 @pytest.mark.parametrize(
     ("layer", "module", "step"),
-    [("bronze", bronze, "typed_records"), ("silver", star, "amazon_order_lines"), ("gold", marts, "channel_analysis")],
+    [("bronze", bronze, "typed_records"), ("silver", silver, "lines_with_sku"), ("gold", marts, "channel_analysis")],
 )
 def test_a_layer_that_loses_rows_is_not_published(warehouse, source, products, monkeypatch, layer, module, step):
     whole = getattr(module, step)
