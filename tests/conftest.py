@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # The tests write thousands of tiny files, and a checksum file beside each would double that.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Far from UTC, and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
