@@ -48,7 +48,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     prose = corpora.Prose(0)
     clean, item, notice, shared = [prose.text() for _ in range(8)], prose.words(20), prose.words(8), prose.words(12)
-    texts = [f"{text}\n{notice}" for text in clean[:5]] + [f"{clean[5]}\n{shared}", f"{shared}!\n{clean[6]}", clean[7]]
+    clean[5] += f"\n{shared}"
+    texts = [f"{text}\n{notice}" for text in clean[:5]] + [clean[5], f"{shared}!\n{clean[6]}", clean[7]]
     texts += [None, "Too short.", clean[7], clean[7].replace("\n", " "), f"{prose.text()} {item}"]
     rows = [(number, text, None, None) for number, text in enumerate(texts)]
     folder = write_corpus(tmp_path, [*rows, rows[0]], [item])
