@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column
@@ -12,13 +13,15 @@ from tallyhouse.llm.corpus import let
 # The bit vectors for 0 to 4 edits are the most that fit one 64-bit word together.
 MAX_EDITS = 4
 
+_HALVING = [1 << power for power in reversed(range(31))]
+
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn one non-empty string into the other.
+    """Whether at most ``edits`` insertions, deletions and substitutions turn one string into the other.
 
     Only the band of ``2 * edits + 1`` diagonals of the distance table can matter. For each number of edits there is
     a bit vector of the diagonals that it reaches, and all vectors lie side by side in one word. A character of
-    ``right`` advances the whole band with a few shifts.
+    ``right`` advances the whole band with a few shifts. What both strings begin and end with is skipped.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be between 0 and {MAX_EDITS}")
@@ -44,7 +47,27 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
         final = F.aggregate(places, _word(1 << edits), advance, skipping_left)
         return F.call_function("shiftright", final, gap + edits).bitwiseAND(main_diagonal >> edits) != 0
 
-    return (F.abs(gap) <= edits) & let(F.array(F.split(left, ""), F.split(right, "")), reaches_corner)
+    return (F.abs(gap) <= edits) & let(_differing_parts(left, right), reaches_corner)
+
+
+def _differing_parts(left: Column, right: Column) -> Column:
+    """The characters of both strings without their common start and end, each after a mark that keeps it non-empty."""
+
+    def longest(limit: Column, agree: Callable[[Column], Column]) -> Column:
+        def extend(found: Column, step: Column, most: Column) -> Column:
+            return F.when((step <= most - found) & agree(found + step), found + step).otherwise(found)
+
+        return let(limit, lambda most: F.aggregate(F.lit(_HALVING), F.lit(0), lambda at, by: extend(at, by, most)))
+
+    def after_start(start: Column) -> Column:
+        def between(end: Column) -> Column:
+            parts = (F.substring(text, start + 1, F.length(text) - start - end) for text in (left, right))
+            return F.array(*(F.split(F.concat(F.lit("^"), part), "") for part in parts))
+
+        return let(longest(shorter - start, lambda count: F.endswith(left, F.right(right, count))), between)
+
+    shorter = F.least(F.length(left), F.length(right))
+    return let(longest(shorter, lambda count: F.startswith(left, F.left(right, count))), after_start)
 
 
 def bigram_parity(text: Column) -> Column:
@@ -59,8 +82,11 @@ def bigram_parity(text: Column) -> Column:
 
 
 def parities_allow(left: Column, right: Column, edits: int) -> Column:
-    """A cheap test that all texts within ``edits`` pass: an edit takes away two pairs and adds two at most."""
-    return F.bit_count(left.bitwiseXOR(right)) <= 4 * edits
+    """A cheap test that all texts within ``edits`` pass: an edit takes away two pairs and adds two at most.
+
+    A null parity rules nothing out.
+    """
+    return F.coalesce(F.bit_count(left.bitwiseXOR(right)), F.lit(0)) <= 4 * edits
 
 
 def _union(*bits: Column) -> Column:

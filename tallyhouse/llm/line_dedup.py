@@ -20,12 +20,14 @@ from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import KEY
 from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits
 from tallyhouse.operators.frames import first_per_group, stack
-from tallyhouse.operators.joins import splittable_join
 from tallyhouse.session import Store, materialize
 
 _PLACE = [*KEY, "number"]
-# Lengths share an index in steps of this many characters, so that a line probes two indexes at most.
-_LENGTH_STEP = 8
+# Lengths share an index in steps: of 8 characters at first, and wider ones from these lengths on. A line probes a
+# second index only if its length is close to a step.
+_LENGTH_STEP, _WIDER_STEPS = 8, {256: 128, 64: 32}
+# A line's parity rules out most partners at once, but costs as much to compute as this many verifications.
+_PARITY_ABOVE = 32
 
 
 @dataclass(frozen=True)
@@ -76,14 +78,14 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
 def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """By document ``KEY``, the ``numbers`` from 0 of the repeated lines, and how many of them are ``exact`` repeats."""
     lines = corpus.keyed(documents, "text").select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
-    lines = lines.withColumns({"line_hash": F.xxhash64("line"), "length": F.length("line")})
-    second_hash, keys = F.xxhash64("line_hash", "line").alias("check"), _keys(matching.max_edits, matching.min_chars)
+    lines = lines.withColumn("line", _trimmed(F.col("line"))).withColumn("length", F.length("line"))
+    hashes = F.xxhash64("line").alias("line_hash"), F.xxhash64("length", "line").alias("check")
     with corpus.workspace(documents.sparkSession, "repeated-lines") as store:
-        hashed = store(lines.select(*_PLACE, "line_hash", second_hash, keys))
-        distinct = store(first_per_group(hashed, ["line_hash", "check"], _PLACE).drop("check"))
+        hashed = store(_with_keys(lines, matching).select(*_PLACE, *hashes, "length", "keys")).where("length > 0")
+        distinct = store(first_per_group(hashed, ["line_hash", "check"], _PLACE).drop("check", "length"))
         exact = hashed.select(_PLACE).distinct().join(distinct, _PLACE, "anti")
-        near = _near_repeats(store(_entries_with_text(distinct, lines, matching.max_edits, store)), matching, store)
+        meeting = store(_entries_with_text(distinct, documents, matching.max_edits, store))
+        near = _near_repeats(meeting, matching, store)
         repeats = stack([exact.withColumn("exact", F.lit(True)), near]).groupBy(KEY)
         numbers = F.sort_array(F.collect_list("number")).alias("numbers")
         return materialize(repeats.agg(numbers, F.count("exact").alias("exact")), "lines")
@@ -93,42 +95,51 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(corpus.WHITE_SPACE))
 
 
-def _keys(edits: int, min_chars: int) -> Column:
-    """The hashes with which a line probes. The first ``edits + 1`` are its own segments, by which it is indexed.
+def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the ``keys`` with which a line probes. The first ``max_edits + 1`` are its own segments, which index it.
 
     Some intact segment has no more edits before it than segments, and likewise behind it. Segments are placed from
     the nearer end of the line, which leaves the fewest shifts to try.
     """
-    line, length = F.col("line"), F.col("length")
+    edits, length, own = matching.max_edits, F.col("length"), F.col("own_index")
 
     def index_for(chars: Column) -> Column:
-        return chars - chars % _LENGTH_STEP
+        steps = (F.when(chars >= since, step) for since, step in _WIDER_STEPS.items())
+        return chars - chars % F.coalesce(*steps, F.lit(_LENGTH_STEP))
 
     def key(index: Column, segment: int, shift: int) -> Column:
         width = (index / (edits + 1)).cast("int")
         start = width * segment if 2 * segment <= edits else length - width * (edits + 1 - segment)
-        return F.xxhash64(index, F.lit(segment), F.substring(line, start + shift + 1, width))
+        return F.xxhash64(index, F.lit(segment), F.substring("line", start + (shift + 1), width))
 
     reaches = {segment: min(segment, edits - segment) for segment in range(edits + 1)}
     tries = [(segment, shift) for segment, reach in reaches.items() for shift in range(-reach, reach + 1)]
     tries.sort(key=lambda entry: abs(entry[1]))
-    own, shorter, longer = map(index_for, (length, F.greatest(length - edits, F.lit(min_chars)), length + edits))
-    at_home, next_door = (F.array(*(key(index, *entry) for entry in tries)) for index in (own, shorter + longer - own))
-    keys = F.concat(at_home, F.when(shorter != longer, next_door).otherwise(F.array()))
-    return F.when(length >= min_chars, F.array_distinct(keys)).alias("keys")
+    shorter, longer = index_for(F.greatest(length - edits, F.lit(matching.min_chars))), index_for(length + edits)
+    lines = lines.withColumn("own_index", index_for(length)).withColumn("other_index", shorter + longer - own)
+    indexes = F.when(F.col("other_index") == own, F.array(own)).otherwise(F.array(own, "other_index"))
+    keys = F.flatten(F.transform(indexes, lambda index: F.array(*(key(index, *entry) for entry in tries))))
+    return lines.withColumn("keys", F.when(length >= matching.min_chars, keys))
 
 
-def _entries_with_text(distinct: DataFrame, lines: DataFrame, edits: int, store: Store) -> DataFrame:
+def _entries_with_text(distinct: DataFrame, documents: DataFrame, edits: int, store: Store) -> DataFrame:
     """The distinct lines that meet another one in the index, with the ``entries`` by which they do."""
     entries = distinct.select("line_hash", F.posexplode("keys").alias("rank", "key"))
     entries = entries.select("line_hash", "key", (F.col("rank") <= edits).alias("indexed"))
     counts = entries.groupBy("key").agg(F.count("*").alias("lines"), F.count_if("indexed").alias("crowd"))
     shared = store(counts.where("lines > 1 AND crowd > 0").drop("lines"))
-    wanted = splittable_join(entries, shared, ["key"], "inner").groupBy("line_hash")
-    wanted = store(wanted.agg(F.collect_list(F.struct("key", "indexed", "crowd")).alias("entries")))
-    firsts = first_per_group(splittable_join(lines, wanted, ["line_hash"], "inner"), ["line_hash", "line"], _PLACE)
-    parity = bigram_parity(F.col("line")).alias("parity")
-    return firsts.select(F.struct(*_PLACE).alias("place"), "line_hash", "line", "length", parity, "entries")
+    wanted = corpus.join_sparse(entries, shared, ["key"], "inner").groupBy("line_hash")
+    wanted = wanted.agg(F.collect_set(F.struct("key", "indexed", "crowd")).alias("entries"))
+    requests = distinct.join(wanted, "line_hash").groupBy(KEY)
+    requests = store(requests.agg(F.collect_list(F.struct("number", "line_hash", "entries")).alias("wanted")))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", _trimmed(lines[one["number"]])))
+
+    found = corpus.with_texts(requests, documents).select(*KEY, F.inline(corpus.let(F.split("text", "\n"), picked)))
+    parity = F.when(F.array_max("entries.crowd") > _PARITY_ABOVE, bigram_parity(F.col("line")))
+    described = found.withColumns({"length": F.length("line"), "parity": parity})
+    return described.select(F.struct(*_PLACE).alias("place"), "line_hash", "line", "length", "parity", "entries")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
