@@ -2,8 +2,9 @@
 
 1. Each text is sketched. Texts with the same shingle set become one node, so copies cost nothing further.
 2. The registers are banded. Buckets of a band with the same most popular member form one neighbourhood.
+   The texts of all members are fetched once.
 3. A neighbourhood is dealt into blocks of bounded size. Within each block, pairs are estimated from their
-   sketches, and only nodes with a likely partner fetch their text to be verified on the full sets.
+   sketches, and only nodes with a likely partner are verified, on the full sets.
 4. Where that leaves a neighbourhood of several blocks in several components, the nodes outside its main component
    are compared with all others, block against block.
 
@@ -35,6 +36,7 @@ _TILE = ["pivot", "low", "high"]
 _SKETCH = "struct<set_digest: binary, n_shingles: bigint, registers: binary>"
 # A block is measured in documents of up to this many shingles. A longer one counts as several.
 _SHINGLES_PER_DOCUMENT = 2000
+_LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -91,20 +93,21 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity,
     def blocks_for(weight: str) -> Column:
         return F.ceil(F.col(weight) / similarity.block_documents)
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        sketches = nodes.select("node", *KEY, "n_shingles", "registers")
+    def links_in(tiles: DataFrame, candidates: DataFrame) -> DataFrame:
+        sketches, texts = candidates.select("node", "n_shingles", "registers"), candidates.select("node", "text")
         tiles = splittable_join(tiles.select(*_TILE, "block", "node", "component"), sketches, ["node"], "inner")
         likely = tiles.groupBy(_TILE).applyInArrow(lambda tile: _screen(similarity, tile), tiles.schema)
-        full = with_texts(likely, documents).groupBy(_TILE)
+        full = likely.join(texts, "node").groupBy(_TILE)
         return store(full.applyInArrow(lambda tile: _verify(similarity, tile), "node bigint, partner bigint"))
 
     members = store(_neighbourhoods(nodes, store).withColumn("blocks", blocks_for("total")))
+    candidates = nodes.join(members.groupBy("node").agg(F.max("blocks").alias("blocks")), "node")
+    candidates = store(with_texts(candidates, documents).select("node", "blocks", "n_shingles", "registers", "text"))
     draw = F.xxhash64("pivot", "node")
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(draw, "blocks"))
     block = F.explode(F.when(F.col("node") == F.col("pivot"), every_block).otherwise(own_block))
     within_blocks = members.withColumn("block", block).selectExpr("*", "block low", "block high", "node component")
-    links = links_in(within_blocks)
-    components = connected_components(links, "node", "partner")
+    components = _connected(links_in(within_blocks, candidates))
 
     large = members.where("blocks > 1")
     if large.isEmpty() or (divided := store(_divided_neighbourhoods(_labelled(large, components)))).isEmpty():
@@ -115,7 +118,25 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity,
     other = F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1))
     tiles = divided.select("*", block.alias("block"), other.alias("other"))
     across_blocks = tiles.selectExpr("*", "least(block, other) low", "greatest(block, other) high")
-    return connected_components(components.toDF("node", "partner").union(links_in(across_blocks)), "node", "partner")
+    return _connected(links_in(across_blocks, candidates.where("blocks > 1")).union(components))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Each task first turns its share of the links into stars, which spares the distributed search most passes."""
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    return connected_components(links.repartition(tasks).mapInArrow(_stars, links.schema), "node", "partner")
+
+
+def _stars(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (pairs := [np.column_stack(batch.columns) for batch in links]):
+        return
+    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
+        np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "partner": nodes[roots]})
 
 
 def _neighbourhoods(nodes: DataFrame, store: Store) -> DataFrame:
