@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_bytes, byte_lengths, struct_array, text_function
+from tallyhouse.llm.corpus import workspace
 from tallyhouse.operators.frames import top_per_group
 from tallyhouse.operators.joins import look_up
 from tallyhouse.session import materialize
@@ -22,6 +23,8 @@ from tallyhouse.session import materialize
 UNDETERMINED = "und"
 
 _EXCERPT_BYTES = 512
+# With this margin, the chance that too few draws are ranked is below 1e-25 for a sample of any size.
+_SPARE_DRAWS = 100
 _LEVEL = 5
 # A long text would soon refer to itself instead of the dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 2048
@@ -44,8 +47,7 @@ def fit_dictionaries(
     excerpt = F.substring(F.col("text").cast("binary"), F.pmod(draw, room).cast("int") + 1, _EXCERPT_BYTES)
     excerpts = rows.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
 
-    draws = top_per_group(excerpts.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_documents)
-    sample = look_up(excerpts, materialize(draws, "language-sample"), ["lang", "draw"], "semi").distinct()
+    sample = look_up(excerpts, lowest_draws(excerpts, sample_documents), ["lang", "draw"], "semi").distinct()
     in_order = Window.partitionBy("lang").orderBy("draw")
     filled = F.sum(F.length("excerpt")).over(in_order) - F.length("excerpt")
     needed = sample.withColumn("filled", filled).where(F.col("filled") < dictionary_bytes)
@@ -56,6 +58,20 @@ def fit_dictionaries(
     return {language: _folded(b" ".join(parts))[:dictionary_bytes] for language, parts in languages}
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` lowest distinct values of ``draw``, a 64-bit hash, for each ``lang``.
+
+    Hashes are spread evenly, so a draw's value tells its rank closely. Only those expected among the lowest
+    ``2 * count + _SPARE_DRAWS`` are ranked, and a language's task gets that many however large the corpus is.
+    """
+    with workspace(rows.sparkSession, "language-draws") as store:
+        draws = store(rows.select("lang", "draw").distinct())
+        sized = look_up(draws, store(draws.groupBy("lang").agg(F.count("*").alias("texts"))), ["lang"], "inner")
+        expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+        low = sized.where(expected_rank <= 2 * count + _SPARE_DRAWS)
+        return materialize(top_per_group(low, ["lang"], ["draw"], count).select("lang", "draw"), "language-sample")
+
+
 def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add the language of each whole text, judged by the text alone.
 

@@ -5,8 +5,9 @@ from zlib import crc32
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language import fit_dictionaries, identify_language
+from tallyhouse.llm.language import fit_dictionaries, identify_language, lowest_draws
 from tests.llm import corpora
+from tests.support import assert_same_rows
 
 
 def test_held_out_accuracy(spark, sample_tables):
@@ -35,3 +36,9 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark):
     assert [row.closest_lang for row in result] == ["n", "s", "n", "und", "und", "und"]
     assert [row.detected_lang for row in result] == ["n", "s", "und", "und", "und", "und"]
     assert {(row.closest_lang, row.margin) for row in identify_language(documents, {}).collect()} == {("und", 0)}
+
+
+def test_the_sample_is_the_lowest_draws_of_a_dominant_language_and_all_of_a_rare_one(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 7, 'rare', 'common') AS lang", "xxhash64(id % 20000) AS draw")
+    distinct = sorted(set(map(tuple, rows.collect())))
+    assert_same_rows(lowest_draws(rows, 50), distinct[:50] + distinct[-7:])
