@@ -6,6 +6,8 @@ and on the longest text, but not on the size of a partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -56,6 +58,18 @@ def _lots_of(arrays: Sequence[pa.Array], lot_bytes: int) -> Iterator[list[pa.Arr
     texts = arrays[0].cast(pa.large_binary()).fill_null(b"")
     for lot in lots(byte_lengths(texts) + _ROW_BYTES, lot_bytes):
         yield [array[lot] for array in (texts, *arrays[1:])]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, and both Arrow's and C's allocator keep what was freed. A worker would
+    otherwise hold on to the peak of its most demanding task for the rest of the application.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def arrow_schema_of(schema: str) -> pa.Schema:
