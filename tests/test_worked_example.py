@@ -214,4 +214,5 @@ def test_a_change_in_gmv_is_explained_to_the_cent(spark):
     ]
     mart = spark.createDataFrame(sales, "product_id string, order_month string, units_sold bigint, gmv int")
     bridge = trends.gmv_variance_bridge(mart.selectExpr("*", "'Shopify' AS platform"))
-    assert printed(bridge) == ["Shopify 2025-01 407.00 200.00 100.00 20.00 40.00 -7.00 760.00"]
+    assert printed(bridge.drop("is_complete")) == ["Shopify 2025-01 407.00 200.00 100.00 20.00 40.00 -7.00 760.00"]
+    assert bridge.first().is_complete is False
