@@ -52,7 +52,7 @@ def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int, anchor: i
 
     A run has at most ``window - anchor + 1`` windows. If two windows are equal, their anchor has at least two runs.
     """
-    reach = window - anchor + 1
+    reach, text_starts = window - anchor + 1, offsets_of(lengths)[:-1]
     heads, values = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
     for base in range(0, len(symbols) - window + 1, _BLOCK):
         block = symbols[base : base + _BLOCK + window - 1].astype(np.uint64)
@@ -60,14 +60,14 @@ def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int, anchor: i
         places = window_minima(hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), reach) & _PLACE_MASK
         moves = np.flatnonzero(changes(places))
         chosen = hashes[places[moves]]
-        # Periodic text moves to an equal anchor at every step. Two runs are enough to show that it repeats.
+        # Periodic text moves to an equal anchor at every step. Two runs in each text show that it repeats.
         new = changes(chosen)
         new[1:] |= new[:-1].copy()
+        new |= changes(np.searchsorted(text_starts, base + moves))
         heads.append(base + moves[new])
         values.append(chosen[new])
     heads, values = np.concatenate(heads), np.concatenate(values)
 
-    text_starts = offsets_of(lengths)[:-1]
     text_stops = text_starts + np.maximum(lengths - window + 1, 0)
     bounds = np.sort(np.concatenate([heads, text_starts, text_stops]), kind="stable")
     starts, texts = bounds[:-1], np.searchsorted(text_starts, bounds[:-1], "right") - 1

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
@@ -56,6 +56,7 @@ def test_deep_shallow_sorting_gives_the_suffix_array(text, depth):
 
 @settings(deadline=None)
 @given(st.lists(PERIODIC, min_size=1, max_size=5), st.integers(1, 10), st.integers(0, 30))
+@example([b"a", b"aaaa"], 1, 2)
 def test_runs_hold_every_window_once_and_show_every_repeat(texts, anchor, slack):
     data, lengths, width = b"".join(texts), np.array(list(map(len, texts))), anchor + slack
     runs = anchor_runs(np.frombuffer(data, np.uint8), lengths, width, anchor)
