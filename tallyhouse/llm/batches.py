@@ -1,7 +1,8 @@
 """Running array code over texts inside Spark tasks, a few megabytes at a time.
 
 The code sees texts as an Arrow array of UTF-8 bytes without nulls. Its memory depends on the size of a lot
-and on the longest text, but not on the size of a partition.
+and on the longest text, but not on the size of a partition. To that end the session's limit on Arrow batches is
+lowered, unless the session has a limit of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -24,16 +25,24 @@ from tallyhouse.llm.arrays import lots, offsets_of, sums
 LOT_BYTES = 4 << 20
 # What a text costs besides its bytes, so that a lot of very short texts is bounded too.
 _ROW_BYTES = 256
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under two lots, so that a batch of ordinary texts leaves no sliver for a third.
+BATCH_BYTES = 7 << 20
 
 
 def text_function(kernel: Callable[..., pa.Array], returns: str, lot_bytes: int = LOT_BYTES) -> Callable[..., Column]:
     """A column function from ``kernel(texts, *further_arrays)``, which gives one value for each text."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def in_lots(*arrays: pa.Array) -> pa.Array:
-        results = [kernel(*lot).cast(arrow_type) for lot in _lots_of(arrays, lot_bytes)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def in_lots(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Spark passes a lone argument without a tuple around it.
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            results = [kernel(*lot).cast(arrow_type) for lot in _lots_of(arrays, lot_bytes)]
+            yield pa.chunked_array(results, arrow_type).combine_chunks()
+        release_memory()
 
+    _limit_batches(SparkSession.active())
     in_lots.__name__ = getattr(kernel, "func", kernel).__name__
     function = F.arrow_udf(in_lots, returns)
     return lambda text, *further: function(text.cast("binary"), *further)
@@ -50,15 +59,25 @@ def map_texts(frame: DataFrame, kernel: Callable[..., dict], schema: str) -> Dat
         for batch in batches:
             for lot in _lots_of(batch.columns, LOT_BYTES):
                 yield pa.record_batch(kernel(*lot), arrow_schema)
+        release_memory()
 
+    _limit_batches(frame.sparkSession)
     return frame.mapInArrow(in_lots, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch and its result are each held several times outside the heap, in the JVM and in the worker.
+
+    Spark reads the limit when a plan runs, which is after a lazy operator has returned, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def _lots_of(arrays: Sequence[pa.Array], lot_bytes: int) -> Iterator[list[pa.Array]]:
     texts = arrays[0].cast(pa.large_binary()).fill_null(b"")
     for lot in lots(byte_lengths(texts) + _ROW_BYTES, lot_bytes):
         yield [array[lot] for array in (texts, *arrays[1:])]
-    release_memory()
 
 
 def release_memory() -> None:
