@@ -47,11 +47,20 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
         final = F.aggregate(places, _word(1 << edits), advance, skipping_left)
         return F.call_function("shiftright", final, gap + edits).bitwiseAND(main_diagonal >> edits) != 0
 
-    return (F.abs(gap) <= edits) & let(_differing_parts(left, right), reaches_corner)
+    characters = F.transform(_differing_parts(left, right), lambda part: F.split(part, ""))
+    return (F.abs(gap) <= edits) & let(characters, reaches_corner)
+
+
+def within_limit(left: Column, right: Column, edits: Column) -> Column:
+    """Like ``within_edits``, for a limit of any size that may differ from row to row.
+
+    Such a band need not fit a word, so Spark's own banded distance table is used on what differs.
+    """
+    return let(_differing_parts(left, right), lambda pair: F.call_function("levenshtein", pair[0], pair[1], edits) >= 0)
 
 
 def _differing_parts(left: Column, right: Column) -> Column:
-    """The characters of both strings without their common start and end, each after a mark that keeps it non-empty."""
+    """Both strings without their common start and end, each after a mark that keeps it non-empty."""
 
     def longest(limit: Column, agree: Callable[[Column], Column]) -> Column:
         def extend(found: Column, step: Column, most: Column) -> Column:
@@ -62,7 +71,7 @@ def _differing_parts(left: Column, right: Column) -> Column:
     def after_start(start: Column) -> Column:
         def between(end: Column) -> Column:
             parts = (F.substring(text, start + 1, F.length(text) - start - end) for text in (left, right))
-            return F.array(*(F.split(F.concat(F.lit("^"), part), "") for part in parts))
+            return F.array(*(F.concat(F.lit("^"), part) for part in parts))
 
         return let(longest(shorter - start, lambda count: F.endswith(left, F.right(right, count))), between)
 

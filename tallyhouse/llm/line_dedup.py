@@ -2,38 +2,42 @@
 
 ``k`` edits leave one of ``k + 1`` segments of a line intact, and shift it by a known small amount (Li, Deng, Wang
 and Feng, "PASS-JOIN", VLDB 2011). Each distinct line is indexed by its segments, and probes that index with its
-substrings at those shifts.
+substrings at those shifts. ``k`` grows with the length of a line, so each class of lengths has an index of its own.
 
 1. Exact repeats are settled by hash, so a line that a million documents share is joined once.
-2. Index entries and probes are counted as bare hashes. Only lines that meet another one fetch their text.
+2. Index entries and probes are joined as bare hashes. Only lines that meet another one fetch their text.
 3. A semi join looks for one earlier line within the distance, and stops at the first. No pairs are formed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import KEY
-from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits
+from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits, within_limit
 from tallyhouse.operators.frames import first_per_group, stack
 from tallyhouse.session import Store, materialize
 
 _PLACE = [*KEY, "number"]
-# Lengths share an index in steps: of 8 characters at first, and wider ones from these lengths on. A line probes a
-# second index only if its length is close to a step.
-_LENGTH_STEP, _WIDER_STEPS = 8, {256: 128, 64: 32}
+# Lengths share an index in steps: of 8 characters at first, and then of an eighth of the length.
+_LENGTH_STEP = 8
+_LONGEST_STRING = (1 << 31) - 1
+# The probes take many times the room of the text. The length classes take turns, so only a share is on disk at once.
+_TURN_CHARS, _MOST_TURNS = 24_000_000, 12
 # A line's parity rules out most partners at once, but costs as much to compute as this many verifications.
 _PARITY_ABOVE = 32
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """A line is a repeat if one earlier in the corpus is within ``max_edits`` character edits of it.
+    """A line is a repeat if one earlier in the corpus is within a limit of character edits of it.
 
+    The limit is ``edit_percent`` of the longer of the two lines, rounded down, or ``max_edits`` if that is more.
     Lines end at a line feed and are compared without the white space around them, all as they are in the input.
     Lines of fewer than ``min_chars`` characters match only exactly, as a few edits make them say something else.
     Blank lines match nothing. ``block_lines`` bounds the index entries that one probe meets at a time, and does not
@@ -43,10 +47,18 @@ class LineMatching:
     max_edits: int = 2
     min_chars: int = 24
     block_lines: int = 2048
+    edit_percent: int = 5
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= MAX_EDITS or self.min_chars < _LENGTH_STEP:
             raise ValueError(f"max_edits must be 0 to {MAX_EDITS}, and min_chars at least {_LENGTH_STEP}")
+        if not 0 <= self.edit_percent <= 25:
+            raise ValueError("edit_percent must be 0 to 25")
+
+    def limit(self, longer: Column) -> Column:
+        """The edits allowed between two lines, given the length of the longer one."""
+        share = F.floor(longer.cast("bigint") * self.edit_percent / 100).cast("int")
+        return F.greatest(share, F.lit(self.max_edits))
 
 
 def remove_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -81,10 +93,10 @@ def repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()
     lines = lines.withColumn("line", _trimmed(F.col("line"))).withColumn("length", F.length("line"))
     hashes = F.xxhash64("line").alias("line_hash"), F.xxhash64("length", "line").alias("check")
     with corpus.workspace(documents.sparkSession, "repeated-lines") as store:
-        hashed = store(_with_keys(lines, matching).select(*_PLACE, *hashes, "length", "keys")).where("length > 0")
-        distinct = store(first_per_group(hashed, ["line_hash", "check"], _PLACE).drop("check", "length"))
+        hashed = lines.where("length > 0").select(*_PLACE, *hashes, "length", "line")
+        distinct = store(first_per_group(hashed, ["line_hash", "check"], _PLACE).drop("check"))
         exact = hashed.select(_PLACE).distinct().join(distinct, _PLACE, "anti")
-        meeting = store(_entries_with_text(distinct, documents, matching.max_edits, store))
+        meeting = store(_meeting_lines(distinct, matching, store))
         near = _near_repeats(meeting, matching, store)
         repeats = stack([exact.withColumn("exact", F.lit(True)), near]).groupBy(KEY)
         numbers = F.sort_array(F.collect_list("number")).alias("numbers")
@@ -95,77 +107,112 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(corpus.WHITE_SPACE))
 
 
-def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add the ``keys`` with which a line probes. The first ``max_edits + 1`` are its own segments, which index it.
+def _length_classes(spark: SparkSession, matching: LineMatching) -> DataFrame:
+    """A row for each class of lengths from ``low`` to ``high``, whose partners have ``shortest`` to ``longest``.
 
-    Some intact segment has no more edits before it than segments, and likewise behind it. Segments are placed from
-    the nearer end of the line, which leaves the fewest shifts to try.
+    They are at most ``edits`` away, and have room for ``edits + 1`` segments of ``width`` characters. Where the shifts
+    of neighbouring segments overlap, a ``run`` of them shares its probes, which keeps those linear in the length.
+    """
+    rows, low, percent = [], matching.min_chars, matching.edit_percent
+    while low <= _LONGEST_STRING:
+        high = low + max(_LENGTH_STEP, low // _LENGTH_STEP) - 1
+        edits = max(matching.max_edits, high * percent // (100 - percent))
+        shortest = max(matching.min_chars, low - max(matching.max_edits, low * percent // 100))
+        width = shortest // (edits + 1)
+        run = 1 if edits <= 2 * width else ceil(2 * edits / width)
+        rows.append(str((len(rows), low, high, shortest, high + edits, edits, width, run)))
+        low = high + 1
+    return spark.sql(f"VALUES {', '.join(rows)} AS classes(class, low, high, shortest, longest, edits, width, run)")
+
+
+def _entries(lines: DataFrame, classes: DataFrame, probing: bool) -> DataFrame:
+    """The ``key`` of each segment by which a line is ``indexed``, for every class in which it can have a partner.
+
+    With ``probing``, also the shifted substrings with which it probes its own class. Some intact segment has no more
+    edits before it than segments, and likewise behind it. Segments are placed from the nearer end of the line, which
+    leaves the fewest shifts to try.
     """
-    edits, length, own = matching.max_edits, F.col("length"), F.col("own_index")
-
-    def index_for(chars: Column) -> Column:
-        steps = (F.when(chars >= since, step) for since, step in _WIDER_STEPS.items())
-        return chars - chars % F.coalesce(*steps, F.lit(_LENGTH_STEP))
-
-    def key(index: Column, segment: int, shift: int) -> Column:
-        width = (index / (edits + 1)).cast("int")
-        start = width * segment if 2 * segment <= edits else length - width * (edits + 1 - segment)
-        return F.xxhash64(index, F.lit(segment), F.substring("line", start + (shift + 1), width))
-
-    reaches = {segment: min(segment, edits - segment) for segment in range(edits + 1)}
-    tries = [(segment, shift) for segment, reach in reaches.items() for shift in range(-reach, reach + 1)]
-    tries.sort(key=lambda entry: abs(entry[1]))
-    shorter, longer = index_for(F.greatest(length - edits, F.lit(matching.min_chars))), index_for(length + edits)
-    lines = lines.withColumn("own_index", index_for(length)).withColumn("other_index", shorter + longer - own)
-    indexes = F.when(F.col("other_index") == own, F.array(own)).otherwise(F.array(own, "other_index"))
-    keys = F.flatten(F.transform(indexes, lambda index: F.array(*(key(index, *entry) for entry in tries))))
-    return lines.withColumn("keys", F.when(length >= matching.min_chars, keys))
-
-
-def _entries_with_text(distinct: DataFrame, documents: DataFrame, edits: int, store: Store) -> DataFrame:
-    """The distinct lines that meet another one in the index, with the ``entries`` by which they do."""
-    entries = distinct.select("line_hash", F.posexplode("keys").alias("rank", "key"))
-    entries = entries.select("line_hash", "key", (F.col("rank") <= edits).alias("indexed"))
-    counts = entries.groupBy("key").agg(F.count("*").alias("lines"), F.count_if("indexed").alias("crowd"))
-    shared = store(counts.where("lines > 1 AND crowd > 0").drop("lines"))
-    wanted = corpus.join_sparse(entries, shared, ["key"], "inner").groupBy("line_hash")
-    wanted = wanted.agg(F.collect_set(F.struct("key", "indexed", "crowd")).alias("entries"))
-    requests = distinct.join(wanted, "line_hash").groupBy(KEY)
-    requests = store(requests.agg(F.collect_list(F.struct("number", "line_hash", "entries")).alias("wanted")))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", _trimmed(lines[one["number"]])))
-
-    found = corpus.with_texts(requests, documents).select(*KEY, F.inline(corpus.let(F.split("text", "\n"), picked)))
-    parity = F.when(F.array_max("entries.crowd") > _PARITY_ABOVE, bigram_parity(F.col("line")))
-    described = found.withColumns({"length": F.length("line"), "parity": parity})
-    return described.select(F.struct(*_PLACE).alias("place"), "line_hash", "line", "length", "parity", "entries")
+    length, width, run, zone, offset = map(F.col, ["length", "width", "run", "zone", "offset"])
+    # With four bytes to each character, a substring is found without walking the line.
+    coded = lines.join(F.broadcast(classes), length.between(F.col("shortest"), F.col("longest")))
+    coded = coded.withColumn("codes", F.encode("line", "UTF-32"))
+    # Naming the codes here makes Spark compute them once for the line, and not for each row that it explodes into.
+    zones = F.when(F.col("codes").isNotNull(), F.sequence(F.lit(0), (F.col("edits") / run).cast("int") + 1))
+
+    from_end, first = zone % 2, F.shiftright(zone, 1) * run
+    last = F.least(first + run - 1, F.shiftright(F.col("edits") - from_end, 1))
+    offsets = F.sequence(first * width, last * width, width)
+    if probing:
+        shifted = F.sequence(first * width - first, last * width + last)
+        offsets = F.when(length.between(F.col("low"), F.col("high")), shifted).otherwise(offsets)
+    tries = coded.withColumn("zone", F.explode(zones)).where(first <= last).withColumn("offset", F.explode(offsets))
+
+    start = F.when(from_end == 0, offset).otherwise(length - width - offset)
+    key = F.xxhash64("class", zone, F.substring("codes", 4 * start + 1, 4 * width))
+    indexed = (offset % width == 0) & offset.between(first * width, last * width)
+    return tries.select("line_hash", key.alias("key"), indexed.alias("indexed"))
+
+
+def _shared_entries(lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """The entries by which lines meet, with the ``crowd`` that the key indexes and the lowest hash in it, ``head``."""
+    index = _entries(lines, classes, probing=False).groupBy("key")
+    index = index.agg(F.count("*").alias("crowd"), F.min("line_hash").alias("head"))
+    hits = corpus.join_sparse(_entries(lines, classes, probing=True), index, ["key"], "inner")
+    own, head = F.struct("line_hash", "indexed"), F.expr("struct(head AS line_hash, true AS indexed)")
+    both = F.when(F.col("crowd") == 1, F.array(own, head)).otherwise(F.array(own))
+    return hits.where("crowd > 1 OR head != line_hash").select("key", "crowd", "head", F.inline(both))
+
+
+def _meeting_lines(distinct: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """The lines that meet another one in the index, with the ``keys`` by which they do, and those of ``segments``.
+
+    A line's ``family`` is the lowest head of its segments, which most of its near copies have too.
+    """
+    classes = _length_classes(distinct.sparkSession, matching)
+    turns = min(ceil((distinct.agg(F.sum("length")).first()[0] or 1) / _TURN_CHARS), _MOST_TURNS)
+    shares = (classes.where(F.col("class") % turns == turn) for turn in range(turns))
+    entries, indexed = stack([store(_shared_entries(distinct, share)) for share in shares]), F.col("indexed")
+    wanted = entries.groupBy("line_hash").agg(
+        F.collect_set("key").alias("keys"),
+        F.collect_set(F.when(indexed, F.col("key"))).alias("segments"),
+        F.min(F.when(indexed, F.col("head"))).alias("family"),
+        F.max("crowd").alias("crowd"),
+    )
+    found = distinct.join(wanted, "line_hash").withColumn("edits", matching.limit(F.col("length")))
+    parity = F.when((F.col("crowd") > _PARITY_ABOVE) & (F.col("edits") <= MAX_EDITS), bigram_parity(F.col("line")))
+    described = {"place": F.struct(*_PLACE), "parity": parity, "family": F.coalesce("family", "line_hash")}
+    return found.withColumns(described).drop(*_PLACE, "crowd")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """The places of the lines that have an earlier one within the distance.
 
-    A crowded key's entries are dealt into blocks. A line tries its own block first, which settles most lines of a
-    large family, and only those left try the other blocks.
+    Families are dealt into blocks. A line tries its own block first, which settles most lines of a large family. Only
+    those left try the other blocks that index one of their keys. A line is in one block alone, so two lines are
+    compared once, however many segments they share.
     """
-    entries = lines.select("place", "line_hash", "line", "length", "parity", F.inline("entries"))
-    entries = entries.withColumn("blocks", F.ceil(F.col("crowd") / matching.block_lines))
-    entries = entries.withColumn("block", F.pmod("line_hash", "blocks"))
-    settled = store(_with_earlier_match(entries, entries, matching.max_edits))
-
-    crowded = entries.where("blocks > 1")
-    other_blocks = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    remaining = crowded.join(settled, "place", "anti").withColumn("block", other_blocks)
-    return settled.union(_with_earlier_match(remaining, crowded, matching.max_edits)).select("place.*")
-
-
-def _with_earlier_match(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
-    matches = (
-        F.expr("probe.key = entry.key AND probe.block = entry.block")
-        & (F.abs(F.col("probe.length") - F.col("entry.length")) <= edits)
+    sizes = lines.groupBy("family").agg(F.ceil(F.count("*") / matching.block_lines).alias("blocks"))
+    lines = corpus.join_sparse(lines, store(sizes.where("blocks > 1")), ["family"], "left")
+    lines = lines.withColumn("block", F.xxhash64("family", F.pmod("line_hash", F.coalesce("blocks", F.lit(1)))))
+    settled = store(_with_earlier_match(lines, lines, matching))
+
+    remaining = lines.join(settled, "place", "anti").withColumnRenamed("block", "own_block")
+    homes = lines.select("block", "place", F.explode("segments").alias("key")).groupBy("key", "block")
+    homes = homes.agg(F.min("place.doc_order").alias("since"))
+    visits = remaining.select("line_hash", "place.doc_order", "own_block", F.explode("keys").alias("key"))
+    visits = visits.join(homes, "key").where("block != own_block AND since <= doc_order")
+    probes = remaining.join(visits.select("line_hash", "block").distinct(), "line_hash")
+    return settled.union(store(_with_earlier_match(probes, lines, matching))).select("place.*")
+
+
+def _with_earlier_match(probes: DataFrame, entries: DataFrame, matching: LineMatching) -> DataFrame:
+    pair, edits = (F.col("probe.line"), F.col("entry.line")), F.greatest("probe.edits", "entry.edits")
+    possible = (
+        (F.abs(F.col("probe.length") - F.col("entry.length")) <= edits)
         & parities_allow(F.col("probe.parity"), F.col("entry.parity"), edits)
         & (F.col("entry.place") < F.col("probe.place"))
-        & within_edits(F.col("probe.line"), F.col("entry.line"), edits)
+        & F.arrays_overlap("probe.keys", "entry.segments")
     )
-    index = entries.where("indexed").alias("entry")
-    return probes.alias("probe").join(index, matches, "semi").select("place").distinct()
+    narrow = F.when(edits == matching.max_edits, within_edits(*pair, matching.max_edits))
+    matches = F.expr("probe.block = entry.block") & F.when(possible, narrow.otherwise(within_limit(*pair, edits)))
+    return probes.alias("probe").join(entries.alias("entry"), matches, "semi").select("place").distinct()

@@ -101,6 +101,6 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that the corpus had before, exactly or within two edits."""
+    """Each document without the lines that the corpus had before, exactly or within 5% of edits, two at least."""
     cleaned = remove_repeated_lines(read_table(spark, folder))
     return cleaned.select("doc_id", "n_lines", "n_exact_lines", "n_near_lines", "text")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WHITE_SPACE
-from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits
+from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits, within_limit
 from tallyhouse.llm.line_dedup import LineMatching, drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpora
 from tests.support import assert_same_rows, physical_plan
@@ -20,10 +20,11 @@ def near_repeats(lines, matching):
     codes = {ord(character): 1 + number % 127 for number, character in enumerate(dict.fromkeys("".join(lines)))}
     with duckdb.connect() as database:
         database.register("lines", pa.table({"place": range(len(lines)), "line": [x.translate(codes) for x in lines]}))
+        longer = "greatest(length(a.line), length(b.line))"
+        limit = f"greatest({matching.max_edits}, {longer} * {matching.edit_percent} // 100)"
         found = database.sql(
             f"""SELECT b.place FROM lines a JOIN lines b ON a.place < b.place
-            WHERE if(abs(length(a.line) - length(b.line)) < 9, levenshtein(a.line, b.line), 9)
-                <= {matching.max_edits}"""
+            WHERE if(abs(length(a.line) - length(b.line)) <= {limit}, levenshtein(a.line, b.line) <= {limit}, false)"""
         )
         return {lines[place] for (place,) in found.fetchall()}
 
@@ -53,7 +54,7 @@ def test_the_bit_parallel_band_agrees_with_the_full_distance(spark):
     for edits in range(MAX_EDITS + 1):
         close = F.levenshtein(a, b) <= edits
         allowed = parities_allow(bigram_parity(a), bigram_parity(b), edits)
-        tests += [within_edits(a, b, edits) == close, ~close | allowed]
+        tests += [within_edits(a, b, edits) == close, within_limit(a, b, F.lit(edits)) == close, ~close | allowed]
     assert all(spark.createDataFrame(pa.Table.from_pylist(pairs)).select(*map(F.bool_and, tests)).first())
 
 
@@ -71,6 +72,34 @@ def test_repeated_lines(spark, matching):
     assert_same_rows(found, expected_lines(rows, matching))
 
 
+def test_a_long_line_with_one_word_replaced_is_a_repeat(spark):
+    # Made up for the test: a paragraph, and a copy of it with another word in the middle.
+    prose = corpora.Prose(5)
+    before, after = prose.words(70), prose.words(70)
+    texts = [f"{before} {word} {after}" for word in ("that", "unquestionably")]
+    result = remove_repeated_lines(corpora.documents(spark, texts)).select("doc_id", "text", "n_near_lines")
+    assert_same_rows(result, [(0, texts[0], 0), (1, "", 1)])
+
+
+@pytest.mark.parametrize("percent", [0, 5, 10])
+def test_copies_match_up_to_their_limit_and_no_further(spark, monkeypatch, percent):
+    # Made up for the test: random lines, and copies in which each edit adds, or puts in, a sign that they lack.
+    draw, texts, repeats = random.Random(percent), [], []
+    for length in [*range(40, 1000, 7), 2500, 9000]:
+        for beyond in (0, 1):
+            edits, inserted = max(2, length * percent // 100) + beyond, draw.choice([0, 0.5, 1])
+            plain = draw.choices("abcdefghé😀", k=length)
+            marked, step = list(plain), min(length // edits, draw.choice([7, 14, 16, 20]))
+            for place in range(0, edits * step, step):
+                marked[place], plain[place] = "#", "" if draw.random() < inserted else plain[place]
+            direction = draw.choice([1, -1])
+            texts += draw.sample(["".join(plain[::direction]), "".join(marked[::direction])], 2)
+            repeats += [0, 1 - beyond]
+    monkeypatch.setattr("tallyhouse.llm.line_dedup._TURN_CHARS", 200_000)
+    result = remove_repeated_lines(corpora.documents(spark, texts), LineMatching(edit_percent=percent))
+    assert_same_rows(result.select("doc_id", "n_near_lines"), list(enumerate(repeats)))
+
+
 def test_emptied_documents_are_dropped_and_no_step_runs_python(spark, monkeypatch):
     line = "Sign up for our weekly newsletter"
     documents = corpora.documents(spark, [f"One\n{line}", f" {line}!\n", f"{line}\n\nTwo", None])
