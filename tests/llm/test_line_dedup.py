@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import WHITE_SPACE
 from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits, within_limit
 from tallyhouse.llm.line_dedup import LineMatching, drop_repeated_lines, remove_repeated_lines
@@ -109,3 +110,24 @@ def test_emptied_documents_are_dropped_and_no_step_runs_python(spark, monkeypatc
     kept = drop_repeated_lines(documents.withColumn("n_chars", F.lit(0))).select("doc_id", "text", "n_chars")
     assert_same_rows(kept, [(0, f"One\n{line}", 37), (2, "\nTwo", 4)])
     assert plans and not any(word in plan for plan in [*plans, physical_plan(kept)] for word in ("Python", "Arrow"))
+
+
+def equally_long_pairs(spark, count, length):
+    """Made up for the test: random lines of one length, each followed by a copy with another last character."""
+    draw = random.Random(0)
+    starts = ["".join(draw.choices("abcdefgh", k=length - 1)) for _ in range(count)]
+    return corpora.documents(spark, [start + end for start in starts for end in ".!"])
+
+
+def test_the_probes_of_equally_long_lines_take_turns(spark, monkeypatch):
+    probes, join = [], corpus.join_sparse
+
+    def counting(rows, table, keys, how):
+        probes.append(rows.count() if keys == ["key"] else 0)
+        return join(rows, table, keys, how)
+
+    monkeypatch.setattr(corpus, "join_sparse", counting)
+    monkeypatch.setattr("tallyhouse.llm.line_dedup._TURN_CHARS", 120_000)
+    result = remove_repeated_lines(equally_long_pairs(spark, 50, 400))
+    assert_same_rows(result.select("doc_id", "n_near_lines"), [(number, number % 2) for number in range(100)])
+    assert max(probes) < sum(probes) / 2
