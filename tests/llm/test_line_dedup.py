@@ -1,12 +1,15 @@
 """The edit join on lines, against a full distance table for all pairs."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import session
 from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import WHITE_SPACE
 from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits, within_limit
@@ -131,3 +134,21 @@ def test_the_probes_of_equally_long_lines_take_turns(spark, monkeypatch):
     result = remove_repeated_lines(equally_long_pairs(spark, 50, 400))
     assert_same_rows(result.select("doc_id", "n_near_lines"), [(number, number % 2) for number in range(100)])
     assert max(probes) < sum(probes) / 2
+
+
+def test_texts_are_compared_in_turns_after_the_copy_of_all_lines_is_gone(spark, monkeypatch):
+    copies, comparisons, stored = [], [], session._stored
+
+    def watching(frame, folder):
+        table = stored(frame, folder)
+        if {"line", "number"} <= set(table.columns):
+            copies.extend(Path(urlparse(file).path) for file in table.inputFiles())
+        if table.columns == ["place"]:
+            comparisons.append((table.count(), any(file.exists() for file in copies)))
+        return table
+
+    monkeypatch.setattr(session, "_stored", watching)
+    monkeypatch.setattr("tallyhouse.llm.line_dedup._TURN_CHARS", 10_000)
+    result = remove_repeated_lines(equally_long_pairs(spark, 100, 50))
+    assert_same_rows(result.select("doc_id", "n_near_lines"), [(number, number % 2) for number in range(200)])
+    assert copies and comparisons and all(matches < 60 and not copy_left for matches, copy_left in comparisons)
