@@ -71,6 +71,8 @@ class FinancialFact(IncrementalStore):
             self._order_dates.read_related(load.load_id, affected)
             .groupBy("order_id")
             .agg(F.min("order_date_utc").alias("order_date_utc"))
+            # There is a date for each order of the load, which is too many to broadcast through the driver.
+            .hint("merge")
         )
 
         def add_up_and_date(stored: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from tallyhouse.incremental.orders import OrderLines
 from tallyhouse.incremental.tables import AppendTable, MergeTable, MonthlyMart, Partitioning
 from tallyhouse.operators import cleaning, cohorts, marts, star
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import matching
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.validation import control_figures
-from tallyhouse.session import run_together, temporary_tables
+from tallyhouse.session import LISTING_TASKS, default_setting, run_together, temporary_tables
 from tallyhouse.sources import dropfolder
 from tallyhouse.sources.feeds import FEEDS, SHEET_FEEDS, TABLE_SCHEMAS, TEXT_FEEDS, Feed
 from tallyhouse.sources.folders import escape_glob
@@ -77,7 +78,7 @@ class IncrementalWarehouse(IncrementalStore):
         while True:
             load_id, interrupted = f"files-{len(self.applied_loads()) + 1:08d}", self._logged("pending")
             if not interrupted:
-                new = present.join(self._files.read_others(load_id), "path", "anti")
+                new = matching(present, self._files.read_others(load_id).select("path"), "anti")
                 if new.isEmpty():
                     return taken
                 self._files.add(load_id, new.orderBy("path").limit(files_per_load))
@@ -132,7 +133,7 @@ class IncrementalWarehouse(IncrementalStore):
             for feed in feeds:
                 self._raw[feed].add(load.load_id, dropfolder.typed_records(chunks, feed))
 
-        with temporary_tables(self.spark, "exports") as store:
+        with default_setting(self.spark, LISTING_TASKS), temporary_tables(self.spark, "exports") as store:
             run_together(self.spark, [partial(land, feeds) for feeds in (SHEET_FEEDS, *zip(TEXT_FEEDS))])
 
     def _merge_orders(self, load: Load) -> None:

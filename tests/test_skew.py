@@ -89,3 +89,13 @@ def test_a_catalogue_beyond_the_broadcast_limit_gives_the_same_fact(spark, awkwa
     fact = star.fact_orders(spark, awkward_tables)
     assert "Broadcast" not in physical_plan(fact)
     assert_matches_sql(fact, awkward_tables, "fact_orders")
+
+
+def test_the_keys_of_a_large_load_do_not_pass_through_the_driver(spark, rows, tmp_path):
+    rows.where("key > 0").select("value").write.parquet(f"{tmp_path}/keys")
+    keys = spark.read.parquet(f"{tmp_path}/keys")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        for how, expected in {"semi": "key > 0", "anti": "key = 0"}.items():
+            matched = joins.matching(rows, keys, how)
+            assert_same_rows(matched, rows.where(expected))
+            assert "Broadcast" not in physical_plan(matched)

@@ -160,3 +160,20 @@ def test_new_files_alone_keep_all_tables_current_through_a_stop(spark, tmp_path,
         assert_matches_sql(warehouse.table(name), landed, name)
     rows = {row.table_name: row.row_count for row in warehouse.read().collect()}
     assert len(rows) == 13 and all(rows[f"{feed}_raw"] == len(early[feed] + late[feed]) for feed in FEEDS)
+
+
+def test_a_load_does_not_spend_a_task_on_looking_up_each_file(spark, tmp_path, monkeypatch):
+    for number in range(100):
+        deliver(tmp_path / "drop", "amazon_orders", number, "")
+    warehouse = IncrementalWarehouse(spark, f"{tmp_path}/store", frame(spark, "product_master", PRODUCTS))
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+    def stop_at_the_listing(*arguments, **options):
+        raise InterruptedError(spark.conf.get(setting))
+
+    monkeypatch.setattr("tallyhouse.sources.dropfolder.read_text_chunks", stop_at_the_listing)
+    with settings(spark, {setting: 1}):
+        spark.conf.unset(setting)
+        with pytest.raises(InterruptedError, match="^32$"):
+            warehouse.take_in(f"{tmp_path}/drop")
+        assert spark.conf.get(setting, None) is None
