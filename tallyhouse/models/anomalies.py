@@ -51,15 +51,11 @@ def order_anomaly_scores(
     """
     orders = materialize(_measures(_order_totals(lines, financials, tiktok_orders, products, rules)), "order-measures")
     norms = materialize(_norms(orders.where(F.isnull("failed_rule"))), "order-norms")
-    scored = (
-        look_up(orders, norms, ["platform"])
-        .select(*_ORDER, F.greatest(*map(_deviation, MEASURES)).alias("worst"))
-        .withColumn("anomaly_score", F.coalesce("worst.score", F.lit(0.0)))
-    )
+    scored = materialize(_scored(orders, norms), "order-scores")
     ranks = materialize(_ranks(scored.where(F.isnull("failed_rule"))), "order-ranks")
     rank = F.when(F.isnull("failed_rule"), F.col("rank")).alias("anomaly_rank")
     return look_up(scored, ranks, ["platform", "anomaly_score"]).select(
-        *_ORDER, "anomaly_score", rank, "worst.reason", "worst.observed", "worst.usual"
+        *_ORDER, "anomaly_score", rank, "reason", "observed", "usual"
     )
 
 
@@ -118,15 +114,39 @@ def _norms(orders: DataFrame) -> DataFrame:
     return quantiles.groupBy("platform").agg(*norms)
 
 
-def _deviation(name: str) -> Column:
-    value = F.col(name)
-    low, median, high = (F.col(f"{name}_norm")[index] for index in range(3))
-    reach = F.when(value > median, high - median).otherwise(median - low)
-    score = F.abs(value - median) / F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_SMALLEST_DEVIATION))
-    finding = F.struct(
-        _rounded(score, 2).alias("score"), F.lit(name).alias("reason"), value.alias("observed"), median.alias("usual")
+def _scored(orders: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each order's highest score and the measure that has it. Of equal scores, the last measure by name counts.
+
+    An order meets only plain numbers. With arrays and structs, the code that Spark generates for a row
+    outgrows what the JVM compiles, and runs many times slower.
+    """
+    flat = {}
+    for name in MEASURES:
+        low, median, high = (F.col(f"{name}_norm")[index] for index in range(3))
+        flat[f"{name}_usual"] = median
+        for side, reach in {"below": median - low, "above": high - median}.items():
+            flat[f"{name}_{side}"] = F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_SMALLEST_DEVIATION))
+    norms = norms.select("platform", *(value.alias(name) for name, value in flat.items()))
+    scores = {f"{name}_score": _deviation(name) for name in MEASURES}
+    scored = look_up(orders, norms, ["platform"]).withColumns(scores).withColumn("worst", F.greatest(*scores))
+
+    def of_worst(template: str) -> Column:
+        cases = (f"WHEN {name}_score THEN {template.format(name)}" for name in sorted(MEASURES, reverse=True))
+        return F.expr(f"CASE worst {' '.join(cases)} END")
+
+    return scored.select(
+        *_ORDER,
+        F.coalesce("worst", F.lit(0.0)).alias("anomaly_score"),
+        of_worst("'{}'").alias("reason"),
+        of_worst("{}").alias("observed"),
+        of_worst("{}_usual").alias("usual"),
     )
-    return F.when(value.isNotNull() & median.isNotNull(), finding)
+
+
+def _deviation(name: str) -> Column:
+    value, median = F.col(name), F.col(f"{name}_usual")
+    deviation = F.when(value > median, F.col(f"{name}_above")).otherwise(F.col(f"{name}_below"))
+    return _rounded(F.abs(value - median) / deviation, 2)
 
 
 def _ranks(scored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out time, never look ahead, and are repeatable."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -12,7 +13,8 @@ from tallyhouse.models import anomalies, forecasts, propensity, refunds, seasona
 from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries import predictions
-from tests.support import assert_same_rows, run_sql, tuples
+from tallyhouse.session import materialize
+from tests.support import assert_same_rows, run_sql, settings, tuples
 
 OCTOBER = date(2025, 10, 1)
 
@@ -252,3 +254,11 @@ def test_planted_anomalies_reach_the_top_with_their_reason(spark, sample_tables)
     found = scores.where(F.col("order_id").isin(*planted)).collect()
     assert sorted((row.order_id, row.reason) for row in found) == sorted(zip(planted, planted))
     assert all(row.anomaly_rank <= 0.01 * scores.where("platform = 'Amazon'").count() for row in found)
+
+
+def test_orders_are_scored_by_code_that_the_jvm_compiles(spark, awkward_tables, monkeypatch, capsys):
+    """The JVM only ever interprets a method of more than 8,000 bytes."""
+    monkeypatch.setattr(anomalies, "materialize", lambda rows, name: rows.explain("codegen") or materialize(rows, name))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        predictions.order_anomaly_scores(spark, awkward_tables).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
