@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.session import materialize
 
 _WHOLE_CATALOGUE = 0
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 5, prior_weight: float = 3.0) -> DataFrame:
@@ -27,9 +30,13 @@ def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 5, p
     purchases = require_present(identified_orders(lines), "product_id").select("customer_email", "product_id")
     purchases = materialize(purchases.distinct(), "purchases")
     catalogue = materialize(_popularity(purchases, products), "popularity")
+    # Spark would size the tasks by the purchases alone, though each brings up to k + 1 candidates from two lists.
+    tasks = ceil(purchases.count() * 2 * (k + 1) / _CANDIDATES_PER_TASK)
+    tasks = max(tasks, lines.sparkSession.sparkContext.defaultParallelism)
     # The catalogue bounds the set of even the largest account.
     customers = (
         look_up(purchases, catalogue, ["product_id"], "inner")
+        .repartition(tasks, "customer_email")
         .groupBy("customer_email")
         .agg(F.collect_set(F.struct("product_id", "category_id")).alias("owned"))
     )
@@ -45,11 +52,12 @@ def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 5, p
         "*", f"stack(2, category_id, place_in_category, {_WHOLE_CATALOGUE}, place_overall) AS (list_id, place)"
     )
     taste = (owned_in("category_id") + prior_weight * F.col("category_share")) / (F.size("owned") + prior_weight)
+    # The best products of a customer's own categories come from those categories' lists, so none comes up twice.
+    first_offer = (F.col("list_id") != _WHOLE_CATALOGUE) | ~F.array_contains("owned.category_id", F.col("category_id"))
     candidates = (
         look_up(places, lists, ["list_id", "place"], "inner")
-        .where(~F.array_contains("owned.product_id", F.col("product_id")))
+        .where(first_offer & ~F.array_contains("owned.product_id", F.col("product_id")))
         .select("customer_email", "product_id", (taste * F.col("share_in_category")).alias("score"))
-        .distinct()
     )
     best = top_per_group(candidates, ["customer_email"], [F.desc("score"), "product_id"], k)
     return best.select("customer_email", "position", "product_id", "score")

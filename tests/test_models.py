@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import anomalies, forecasts, propensity, refunds, seasonal, segments
+from tallyhouse.models import anomalies, forecasts, propensity, recommendations, refunds, seasonal, segments
 from tallyhouse.operators.filters import reporting_slice
 from tallyhouse.plans.lineage import Lineage
 from tallyhouse.queries import predictions
@@ -262,3 +262,17 @@ def test_orders_are_scored_by_code_that_the_jvm_compiles(spark, awkward_tables,
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         predictions.order_anomaly_scores(spark, awkward_tables).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_the_tasks_that_rank_products_multiply_with_the_purchases(spark, monkeypatch):
+    products = spark.range(20).selectExpr("string(id) AS product_id", "string(id % 3) AS category")
+    lines = spark.range(4000).selectExpr(
+        "'Shopify' AS platform",
+        "timestamp_seconds(id) AS order_date_utc",
+        "string(id DIV 2) AS customer_email",
+        "string(id % 20) AS product_id",
+    )
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 1200, raising=False)
+    suggested = recommendations.product_recommendations(lines, products)
+    tasks = Counter(task for (task,) in suggested.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 5 * 2000 and max(tasks.values()) <= 600
