@@ -38,9 +38,8 @@ def restate_exchange_rates(warehouse: Warehouse) -> DataFrame:
         earnings = earnings.selectExpr("order_month", f"total_fees AS fees_{version}", f"net_revenue AS net_{version}")
         return earnings.join(sales.agg(money.total("gmv").alias(f"gmv_{version}")), "order_month", "left")
 
-    before, current = materialize(monthly_figures("before"), "before-restatement"), warehouse.published(SILVER)
-    facts = {name: stack([current.stored(name).where(~on_tiktok), rows]) for name, rows in restated.items()}
-    refresh.publish_star_and_marts(warehouse, lambda draft: silver.revise(current, draft, facts))
+    before = materialize(monthly_figures("before"), "before-restatement")
+    refresh.revise_platform(warehouse, TIKTOK.platform, restated)
 
     foreign = clean.where("original_currency IS DISTINCT FROM 'USD'")
     counts = [F.count("usd_rate").alias("restated_lines"), F.count_if(F.isnull("usd_rate")).alias("unrated_lines")]

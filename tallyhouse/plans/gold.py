@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.channels import SHOPIFY
@@ -48,15 +48,33 @@ MARTS = {
 
 def build(star: LayerTables, tables: LayerTables) -> None:
     """Store the marts, check them against the facts, and store the business reports beside them."""
-    lines = star.table("fact_orders")
-    tables.write(
-        {
-            "daily_sales_summary": marts.daily_sales_summary(lines),
-            "product_performance": marts.product_performance(lines, star.table("dim_products")),
-            "channel_analysis": marts.channel_analysis(star.table("fact_financials")),
-            "customer_cohort": cohorts.customer_cohort(lines),
-        }
-    )
+    _store(star, tables, _marts(star, F.lit(True)))
+
+
+def revise(current: LayerTables, platform: str, star: LayerTables, tables: LayerTables) -> None:
+    """Like ``build``, when only one platform's facts have changed since the ``current`` marts were built."""
+    changed = F.col("platform") == platform
+    revised = _marts(star, changed)
+    for name, mart in MARTS.items():
+        if "platform" in mart.keys:
+            revised[name] = stack([current.table(name).where(~changed), revised[name]])
+        elif platform != SHOPIFY.platform:
+            revised[name] = current.table(name)
+    _store(star, tables, revised)
+
+
+def _marts(star: LayerTables, within: Column) -> dict[str, DataFrame]:
+    lines = star.table("fact_orders").where(within)
+    return {
+        "daily_sales_summary": marts.daily_sales_summary(lines),
+        "product_performance": marts.product_performance(lines, star.table("dim_products")),
+        "channel_analysis": marts.channel_analysis(star.table("fact_financials").where(within)),
+        "customer_cohort": cohorts.customer_cohort(lines),
+    }
+
+
+def _store(star: LayerTables, tables: LayerTables, built: dict[str, DataFrame]) -> None:
+    tables.write(built)
     run_together(tables.spark, [lambda: validate(star, tables), lambda: tables.write(reports(tables))])
     log.info("stored the reports %s", ", ".join(name for name in tables.schemas if name not in MARTS))
 

@@ -88,6 +88,20 @@ def publish_star_and_marts(warehouse: Warehouse, build_star: Callable[[LayerTabl
     _run(warehouse, {SILVER: build_star, GOLD: lambda tables: gold.build(warehouse.published(SILVER), tables)})
 
 
+def revise_platform(warehouse: Warehouse, platform: str, facts: Mapping[str, DataFrame]) -> None:
+    """Put ``facts`` in place of one platform's fact rows, and work out its rows of the marts again.
+
+    If an earlier run has left the warehouse stale, the marts are rebuilt whole.
+    """
+    star, stale = warehouse.published(SILVER), warehouse.first_stale_layer()
+    build_marts = gold.build if stale else partial(gold.revise, warehouse.published(GOLD), platform)
+    builders = {
+        SILVER: lambda tables: silver.revise(star, tables, facts, platform),
+        GOLD: lambda tables: build_marts(warehouse.published(SILVER), tables),
+    }
+    _run(warehouse, builders)
+
+
 def publish_star(warehouse: Warehouse, lineage: Lineage) -> DataFrame:
     """Rebuild the silver layer alone from any raw tables, and return its report per platform."""
     _run(warehouse, {SILVER: lambda tables: silver.build(lineage, tables)})

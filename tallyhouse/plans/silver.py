@@ -29,6 +29,7 @@ CONTROL_COLUMNS = {
     "fact_financials": "net_revenue",
 }
 DIMENSIONS, FACTS = ("dim_products", "dim_customers"), ("fact_orders", "fact_financials")
+_FOLDERS, _HIDDEN = ("platform", STORED_MONTH), (STORED_MONTH, SOURCE_SKU)
 
 
 def build(lineage: Lineage, tables: LayerTables) -> None:
@@ -54,18 +55,33 @@ def facts_to_store(lineage: Lineage) -> dict[str, DataFrame]:
 
 
 def store_facts(tables: LayerTables, facts: Mapping[str, DataFrame]) -> None:
-    """Store facts by platform and month. Rebalancing gives a small month one file and a large one many tasks."""
-    month, folders = dates.period_label("month", dates.utc_day()), ["platform", STORED_MONTH]
-    divided = {name: fact.withColumn(STORED_MONTH, month).hint("rebalance", *folders) for name, fact in facts.items()}
-    tables.write(divided, folders, hidden=[STORED_MONTH, SOURCE_SKU])
-
-
-def revise(current: LayerTables, tables: LayerTables, changed: Mapping[str, DataFrame]) -> None:
-    """Store the ``changed`` tables, and carry the layer's other tables over as they are."""
-    revised = {name: current.stored(name) if name in FACTS else current.table(name) for name in current.schemas}
-    revised |= changed
-    store_facts(tables, {name: revised.pop(name) for name in FACTS})
-    tables.write(revised)
+    """Store facts by platform and month."""
+    tables.write({name: _divided(fact) for name, fact in facts.items()}, _FOLDERS, _HIDDEN)
+
+
+def _divided(fact: DataFrame) -> DataFrame:
+    """Rebalancing gives a small month one file and a large one many tasks."""
+    return fact.withColumn(STORED_MONTH, dates.period_label("month", dates.utc_day())).hint("rebalance", *_FOLDERS)
+
+
+def revise(
+    current: LayerTables, tables: LayerTables, changed: Mapping[str, DataFrame], platform: str | None = None
+) -> None:
+    """Store the ``changed`` tables, and carry the layer's other tables over as they are.
+
+    With a ``platform``, a changed fact replaces only that platform's rows. Rows that are carried over are
+    divided by platform and month already, so they are not shuffled again.
+    """
+
+    def fact(name: str) -> DataFrame:
+        if name not in changed:
+            return current.stored(name)
+        others = [current.stored(name).where(F.col("platform") != platform)] if platform else []
+        return stack([*others, _divided(changed[name])])
+
+    tables.write({name: fact(name) for name in FACTS}, _FOLDERS, _HIDDEN)
+    revised = {name: current.table(name) for name in current.schemas} | dict(changed)
+    tables.write({name: table for name, table in revised.items() if name not in FACTS})
 
 
 def check_products(products: DataFrame) -> None:

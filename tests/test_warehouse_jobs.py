@@ -1,5 +1,6 @@
 """The jobs around the warehouse: catalog build, dashboard, corrections, quarantine and the incremental refresh."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,10 +11,19 @@ from tallyhouse.incremental.warehouse import IncrementalWarehouse
 from tallyhouse.plans import catalog, corrections, gold, silver
 from tallyhouse.queries import kpis, sql, storage
 from tallyhouse.sources.feeds import FEEDS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import LayerTables, Warehouse
 from tests.awkward import PRODUCTS
 from tests.exports import as_exported, deliver, export_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, records, run_sql, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 DERIVED = (*silver.CONTROL_COLUMNS, *gold.MARTS)
 # Each report of the dashboard: its metrics, and its period, platform and item.
@@ -177,3 +187,21 @@ def test_a_load_does_not_spend_a_task_on_looking_up_each_file(spark, tmp_path, m
         with pytest.raises(InterruptedError, match="^32$"):
             warehouse.take_in(f"{tmp_path}/drop")
         assert spark.conf.get(setting, None) is None
+
+
+def test_restating_exchange_rates_carries_other_platforms_over_unshuffled(spark, awkward_tables, tmp_path, monkeypatch):
+    plans, write = {}, LayerTables.write
+
+    def spying(layer, tables, *arguments, **options):
+        plans.update({name: physical_plan(table) for name, table in tables.items() if name in DERIVED})
+        write(layer, tables, *arguments, **options)
+
+    monkeypatch.setattr(LayerTables, "write", spying)
+    warehouse = Warehouse(spark, str(tmp_path))
+    storage.fx_restatement(spark, awkward_tables, warehouse.location)
+    for name in DERIVED:
+        assert re.search("Exchange|FileScan", plans[name])[0] == "FileScan", name
+    assert_matches_sql(warehouse.table("customer_cohort"), awkward_tables, "customer_cohort")
+    for name in gold.MARTS.keys() - {"customer_cohort"}:
+        others = run_sql(awkward_tables, f"SELECT * FROM {name} WHERE platform != 'TikTok'")
+        assert_same_rows(warehouse.table(name).where("platform != 'TikTok'"), others)
