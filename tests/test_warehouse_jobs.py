@@ -21,6 +21,7 @@ from tests.support import (
     physical_plan,
     records,
     run_sql,
+    settings,
     tuples,
     write_tables,
 )
