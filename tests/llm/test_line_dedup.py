@@ -1,6 +1,7 @@
 """The edit join on lines, against a full distance table for all pairs."""
 
 import random
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -152,3 +153,84 @@ def test_texts_are_compared_in_turns_after_the_copy_of_all_lines_is_gone(spark,
     result = remove_repeated_lines(equally_long_pairs(spark, 100, 50))
     assert_same_rows(result.select("doc_id", "n_near_lines"), [(number, number % 2) for number in range(200)])
     assert copies and comparisons and all(matches < 60 and not copy_left for matches, copy_left in comparisons)
+
+
+def copies_around_the_limit(lengths, percent):
+    """Made up for the test: random lines, each with a copy that has just the edits allowed, or one more."""
+    draw, texts, repeats = random.Random(percent), [], []
+    for length in lengths:
+        for beyond in (0, 1):
+            edits, inserted = max(2, length * percent // 100) + beyond, draw.choice([0, 0.5, 1])
+            plain, sign = draw.choices(draw.choice(["abcdefghij", "abcdefghé😀"]), k=length), draw.choice("#§")
+            marked, step = list(plain), min(length // edits, draw.choice([1, 7, 16, 19, 20]))
+            for place in range(0, edits * step, step):
+                marked[place], plain[place] = sign, "" if draw.random() < inserted else plain[place]
+            direction = draw.choice([1, -1])
+            texts += draw.sample(["".join(plain[::direction]), "".join(marked[::direction])], 2)
+            repeats += [0, 1 - beyond]
+    return texts, repeats
+
+
+@pytest.fixture
+def shuffled_probes(monkeypatch):
+    probes, join = [], corpus.join_sparse
+
+    def watching(rows, table, keys, how):
+        probes.extend([rows] if keys == ["key"] else [])
+        return join(rows, table, keys, how)
+
+    monkeypatch.setattr(corpus, "join_sparse", watching)
+    return probes
+
+
+def test_probes_stay_in_the_task_that_makes_them(spark, monkeypatch, shuffled_probes):
+    texts, repeats = copies_around_the_limit([*range(40, 1000, 3), 2500, 9000], 5)
+    plans, stored = [], session._stored
+
+    def watching(frame, folder):
+        plans.extend([physical_plan(frame)] if "head" in frame.columns else [])
+        return stored(frame, folder)
+
+    monkeypatch.setattr(session, "_stored", watching)
+    result = remove_repeated_lines(corpora.documents(spark, texts))
+    assert_same_rows(result.select("doc_id", "n_near_lines"), list(enumerate(repeats)))
+    assert plans and not shuffled_probes and not any("hashpartitioning" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("percent", [5, 10])
+def test_zones_too_large_for_a_task_lose_no_copy(spark, monkeypatch, shuffled_probes, percent):
+    texts, repeats = copies_around_the_limit([*range(40, 1000, 5), 2500, 9000], percent)
+    monkeypatch.setattr("tallyhouse.llm.line_dedup._FEW_SEGMENTS", 0)
+    monkeypatch.setattr("tallyhouse.llm.line_dedup._TASK_SEGMENTS", 200)
+    result = remove_repeated_lines(corpora.documents(spark, texts), LineMatching(edit_percent=percent))
+    assert_same_rows(result.select("doc_id", "n_near_lines"), list(enumerate(repeats)))
+    assert shuffled_probes
+
+
+def test_the_bounds_on_the_distance_change_no_verdict(spark):
+    # Made up for the test: prose and periodic lines, and misspelt copies of which some lack a stretch.
+    draw, prose, pairs = random.Random(1), corpora.Prose(1), []
+    for _ in range(150):
+        left = draw.choice([prose.words(300), "abé😀" * 400, "a" * 1600])[: draw.randint(700, 1200)]
+        right, cut = prose.misspelt(left, draw.randrange(60)), draw.randrange(600)
+        pairs.append({"a": left, "b": right[:cut] + "#" + right[cut + draw.choice([0, 0, 90]) :]})
+    pairs += [{"a": pair["b"], "b": pair["a"]} for pair in pairs]
+    a, b, distance = F.col("a"), F.col("b"), F.col("distance")
+    pairs = spark.createDataFrame(pa.Table.from_pylist(pairs)).withColumn("distance", F.levenshtein(a, b))
+    tests = within_limit(a, b, distance), within_limit(a, b, distance + 9), ~within_limit(a, b, distance - 1)
+    assert all(pairs.select(*map(F.bool_and, tests)).first())
+
+
+def test_a_very_long_copy_is_confirmed_far_faster_than_by_the_distance_table(spark):
+    # Made up for the test: a random line, and a copy with a sign put in after every 500 characters.
+    line = "".join(random.Random(0).choices("abcdefgh", k=50_000))
+    copy = "#".join(line[start : start + 500] for start in range(0, len(line), 500))
+    pair = spark.createDataFrame(pa.table({"a": [line], "b": [copy]}))
+
+    def seconds(close):
+        verdicts, start = pair.select(close.alias("close")), time.perf_counter()
+        assert verdicts.first().close
+        return time.perf_counter() - start
+
+    bounded = min(seconds(within_limit(pair.a, pair.b, F.lit(200))) for _ in range(2))
+    assert 3 * bounded < seconds(F.levenshtein(pair.a, pair.b, 200) >= 0)
