@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import session
-from tallyhouse.llm import corpus
+from tallyhouse.llm import corpus, line_dedup
 from tallyhouse.llm.corpus import WHITE_SPACE
 from tallyhouse.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits, within_limit
 from tallyhouse.llm.line_dedup import LineMatching, drop_repeated_lines, remove_repeated_lines
@@ -234,3 +234,66 @@ def test_a_very_long_copy_is_confirmed_far_faster_than_by_the_distance_table(spa
 
     bounded = min(seconds(within_limit(pair.a, pair.b, F.lit(200))) for _ in range(2))
     assert 3 * bounded < seconds(F.levenshtein(pair.a, pair.b, 200) >= 0)
+
+
+@pytest.mark.parametrize("bounds_above", [0, 8000])
+def test_every_verdict_is_exact_at_the_limit(spark, monkeypatch, bounds_above):
+    # Made up for the test: random strings, some of characters that share their lowest byte, with edits at their ends.
+    draw, prose, pairs = random.Random(2), corpora.Prose(2), [("", ""), ("", "ab"), ("a", "š")]
+    for _ in range(1500):
+        alphabet = draw.choice(["a", "ab", "aš\0Ā😀", "abcdefghé"])
+        left, start, end = ("".join(draw.choices(alphabet, k=draw.randrange(most))) for most in (160, 3, 6))
+        pairs.append((left, start + prose.misspelt(left, draw.randint(0, len(left) // 8)) + end))
+    pairs = [{"a": left, "b": right} for pair in pairs for left, right in (pair, pair[::-1])]
+    monkeypatch.setattr("tallyhouse.llm.edit_distance._BOUNDS_ABOVE", bounds_above)
+    a, b, distance = F.col("a"), F.col("b"), F.col("distance")
+    pairs = spark.createDataFrame(pa.Table.from_pylist(pairs)).withColumn("distance", F.levenshtein(a, b))
+    tests = within_limit(a, b, distance), within_limit(a, b, distance + 9), ~within_limit(a, b, distance - 1)
+    assert all(pairs.select(*(F.bool_and(test.eqNullSafe(True)) for test in tests)).first())
+
+
+def test_a_very_long_near_miss_is_refused_far_faster_than_by_the_distance_table(spark):
+    # Made up for the test: a random line, and a copy with two signs swapped after every 400 characters.
+    draw = random.Random(0)
+    stretches = ["".join(draw.choices("abcdefgh", k=400)) for _ in range(151)]
+    pair = spark.createDataFrame(pa.table({"a": ["<>".join(stretches)], "b": ["><".join(stretches)]}))
+
+    def seconds(close):
+        verdicts, start = pair.select(close.alias("close")), time.perf_counter()
+        assert verdicts.first().close is False
+        return time.perf_counter() - start
+
+    bounded = min(seconds(within_limit(pair.a, pair.b, F.lit(299))) for _ in range(2))
+    assert 3 * bounded < seconds(F.levenshtein(pair.a, pair.b, 299) >= 0)
+
+
+def test_a_costly_block_is_compared_in_several_lanes_and_loses_no_copy(spark, monkeypatch):
+    # Made up for the test: copies of one line, misspelt so that some are within the limit of another and some are not.
+    prose, matching, lanes, compare = corpora.Prose(4), LineMatching(block_lines=30), [], line_dedup._with_earlier_match
+    line = f"{prose.words(25)} ж😀é {prose.words(25)}"
+    texts = [prose.misspelt(line, prose.random.randint(3, 24)) for _ in range(90)]
+
+    def watching(probes, entries, matching):
+        lanes.append(probes.agg(F.max("lanes")).first()[0])
+        return compare(probes, entries, matching)
+
+    monkeypatch.setattr(line_dedup, "_with_earlier_match", watching)
+    monkeypatch.setattr(line_dedup, "_LANE_CELLS", 1_000_000)
+    result = remove_repeated_lines(corpora.documents(spark, texts), matching).select("doc_id", "n_near_lines")
+    near = near_repeats(texts, matching)
+    assert_same_rows(result, [(number, int(text in near)) for number, text in enumerate(texts)])
+    assert 0 < len(near) < 80 and len(lanes) > 1 and min(lanes) > 1
+
+
+def test_zones_that_few_lines_reach_share_a_task(spark, monkeypatch):
+    texts, repeats = copies_around_the_limit([*range(40, 1000, 5), 2500, 9000], 5)
+    documents = corpora.documents(spark, texts)
+    tasks, deal = [], type(documents).repartitionById
+
+    def watching(frame, count, column):
+        tasks.append(count)
+        return deal(frame, count, column)
+
+    monkeypatch.setattr(type(documents), "repartitionById", watching)
+    assert_same_rows(remove_repeated_lines(documents).select("doc_id", "n_near_lines"), list(enumerate(repeats)))
+    assert 0 < sum(tasks) < 10
